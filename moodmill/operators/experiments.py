@@ -1,0 +1,281 @@
+"""Compare classifiers: sweeps over settings, learning curves, early stopping and one model per topic.
+
+Unless stated otherwise, examples are materialized rows with ``tokens``, ``label`` and ``split``.
+Every model is a distributed fit of its own. A fit is a long chain of short jobs, so several run at
+once to keep the cluster busy.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from itertools import pairwise, product
+from typing import NamedTuple, TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from moodmill.functions.hashing import drawn
+from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, has_keyword, keyword_tokens
+from moodmill.functions.text import sentiment_to_label, split_on_space
+from moodmill.operators.balancing import union_classes
+from moodmill.operators.boosting import (
+    DEEP_TREES,
+    STANDARD_TREES,
+    TreeSettings,
+    UntrainableError,
+    first_trees,
+    predict_labels,
+    staged_predictions,
+    train_gbt,
+    train_while_improving,
+)
+from moodmill.operators.evaluation import error_rate, split_error, split_errors
+from moodmill.operators.keyword_labels import keyword_counts, keyword_examples
+from moodmill.operators.labeller import Labeller, model_examples
+from moodmill.operators.labeller_checks import split_corpus
+from moodmill.operators.messages import count_messages, select_text
+from moodmill.operators.splitting import TRAIN, VALID, in_split, train_valid_split
+from moodmill.operators.topics import topic_mentions
+from moodmill.sources.scratch import materialize, stage_table
+
+CONCURRENT_FITS_SETTING = "spark.moodmill.concurrentFits"
+DEFAULT_CONCURRENT_FITS = 4
+
+# One tree votes between -1 and 1, so its log loss is below ln(1 + e^2).
+_MAX_FIRST_TREE_LOSS = 2.2
+
+Case = TypeVar("Case")
+Outcome = TypeVar("Outcome")
+
+
+class Selection(NamedTuple):
+    """The report of a search, and the model that it chose."""
+
+    report: DataFrame
+    model: GBTClassificationModel
+
+
+def split_keyword_examples(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+    """The balanced keyword examples with their 70/30 split, materialized and without their text."""
+    return materialize(train_valid_split(keyword_examples(tweets, keywords).drop("text")))
+
+
+def parameter_sweep(examples: DataFrame, grid: Mapping[str, Sequence], base: TreeSettings = STANDARD_TREES) -> DataFrame:
+    """The `split_errors` of every combination in a grid, whose keys are fields of `TreeSettings`."""
+    return _grid_report(examples, grid, _fit_grid(examples, grid, base))
+
+
+def depth_sweep(examples: DataFrame, depths: Sequence[int], base: TreeSettings = STANDARD_TREES) -> DataFrame:
+    """Errors per ``max_depth``. Their ``gap``, validation minus training, measures overfitting."""
+    errors = parameter_sweep(examples, {"max_depth": depths}, base)
+    return errors.withColumn("gap", F.col("valid_error") - F.col("train_error"))
+
+
+def split_ratio_sweep(
+    examples: DataFrame, train_percents: Sequence[int], settings: TreeSettings = STANDARD_TREES, key: str = "tweet_id"
+) -> DataFrame:
+    """Errors per ``train_pct``, each on a split of its own. A smaller training side is part of every larger one."""
+
+    def trial(percent: int) -> DataFrame:
+        split = train_valid_split(examples, key, weights=(percent, 100 - percent))
+        return _errors(_fit_if_any(split, settings), split).select(F.lit(percent).alias("train_pct"), "*")
+
+    return union_classes(*_concurrently(examples.sparkSession, trial, train_percents))
+
+
+def tune_classifier(examples: DataFrame, grid: Mapping[str, Sequence], base: TreeSettings = STANDARD_TREES) -> Selection:
+    """A `parameter_sweep` that marks the lowest validation error as ``is_best``; ties go to the smaller model."""
+    models = _fit_grid(examples, grid, base)
+    if None in models.values():
+        raise UntrainableError("cannot tune a classifier: the training set is empty")
+    by_size = [name for name in ("n_trees", "max_depth", "width") if name in grid]
+    report = materialize(_grid_report(examples, grid, models).withColumn("is_best", _is_first("valid_error", *by_size, *grid)))
+    best = report.where("is_best").select(*grid).first()
+    return Selection(report, models[replace(base, **best.asDict())])
+
+
+def iteration_sweep(examples: DataFrame, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
+    """Errors after each tree of one fit. ``is_best`` marks the fewest trees with the lowest validation error."""
+    model = train_gbt(examples.where(in_split(TRAIN)), settings, allow_one_class=True)
+    errors = split_errors(staged_predictions(model, examples), "n_trees")
+    return errors.withColumn("is_best", _is_first("valid_error", "n_trees"))
+
+
+def early_stopping(examples: DataFrame, settings: TreeSettings = STANDARD_TREES, min_gain: float = 0.001) -> Selection:
+    """Add trees until one lowers the validation log loss by less than ``min_gain``, or there are ``n_trees``.
+
+    The report has a row per tree up to that last one, and ``kept`` marks the lowest loss.
+    """
+    spark, valid = examples.sparkSession, examples.where(in_split(VALID))
+    if valid.isEmpty():
+        raise UntrainableError("cannot stop early: the validation set is empty")
+
+    def learning_path(model: GBTClassificationModel) -> tuple[list, bool]:
+        losses = staged_predictions(model, valid).groupBy("n_trees").agg(F.avg("log_loss").alias("loss"), split_error(VALID))
+        steps = sorted(losses.collect())
+        stops = [after.n_trees for before, after in pairwise(steps) if before.loss - after.loss < min_gain]
+        return steps[: min(stops, default=None)], bool(stops) or len(steps) == settings.n_trees
+
+    # The trainer's own rule is relative. Scaled like this, it never stops before ours would.
+    model = train_while_improving(examples, settings, min_gain / _MAX_FIRST_TREE_LOSS)
+    steps, finished = learning_path(model)
+    if not finished:
+        # Both rules stopped at the same tree, and the trainer has discarded it.
+        model = train_while_improving(examples, replace(settings, n_trees=len(steps) + 1), None)
+        steps, _ = learning_path(model)
+
+    kept = min(steps, key=lambda step: step.loss).n_trees
+    path = spark.createDataFrame(steps, "n_trees int, valid_loss double, valid_error double")
+    report = path.select(
+        "n_trees",
+        count_messages(examples).scalar().alias("examples"),
+        "valid_loss",
+        "valid_error",
+        (F.col("n_trees") == kept).alias("kept"),
+    )
+    return Selection(report, first_trees(spark, model, kept))
+
+
+def learning_curve(
+    tweets: DataFrame,
+    fractions: Sequence[float],
+    settings: TreeSettings = DEEP_TREES,
+    keywords: Keywords = DEFAULT_KEYWORDS,
+) -> DataFrame:
+    """The keyword classifier's errors on nested samples of the tweets, one row per ``fraction``.
+
+    Each sample is balanced, split and fitted on its own. One that cannot be has null errors.
+    """
+    samples = [drawn(F.col("tweet_id"), fraction, seed="sample") for fraction in fractions]
+    sizes = tweets.agg(*(F.count_if(sample) for sample in samples)).first()
+    matching = stage_table(select_text(tweets).where(has_keyword("text", keywords)))
+
+    def trial(index: int) -> DataFrame:
+        errors = _keyword_trial(matching.where(samples[index]), settings, keywords)
+        return errors.select(
+            F.lit(float(fractions[index])).alias("fraction"), F.lit(sizes[index]).cast("long").alias("analysed"), "*"
+        )
+
+    return union_classes(*_concurrently(tweets.sparkSession, trial, range(len(fractions))))
+
+
+def per_topic_errors(
+    tweets: DataFrame,
+    topics: DataFrame,
+    settings: TreeSettings = DEEP_TREES,
+    keywords: Keywords = DEFAULT_KEYWORDS,
+    min_examples: int = 200,
+) -> DataFrame:
+    """For every topic, the errors of a keyword classifier that knows only that topic's tweets.
+
+    A topic with too few examples, an empty side or one class has null errors and holds up no other.
+    The tweets are scanned twice in all: to count, and to store each topic's keyword rows apart.
+    """
+    spark = tweets.sparkSession
+    mentions = topic_mentions(select_text(tweets), topics)
+    sizes = materialize(
+        keyword_counts(mentions, keywords, by=["topic"]).select("topic", "analysed", (2 * F.col("branch_size")).alias("examples"))
+    )
+    # A hash makes a safe folder name for any topic.
+    matching = stage_table(mentions.where(has_keyword("text", keywords)).withColumn("folder", F.xxhash64("topic")), "folder")
+
+    def trial(topic: str) -> tuple:
+        own = matching.where((F.col("folder") == F.xxhash64(F.lit(topic))) & (F.col("topic") == topic))
+        errors = _keyword_trial(own, settings, keywords).first()
+        return topic, errors.train_error, errors.valid_error
+
+    largest_first = sizes.where(F.col("examples") >= min_examples).orderBy(F.desc("examples")).collect()
+    outcomes = _concurrently(spark, trial, [row.topic for row in largest_first])
+    errors = spark.createDataFrame(outcomes, "topic string, train_error double, valid_error double")
+    every_topic = topics.select("topic").join(sizes, "topic", "left").fillna(0, ["analysed", "examples"])
+    return every_topic.join(errors, "topic", "left")
+
+
+def compare_label_sources(
+    tweets: DataFrame, corpus: DataFrame, settings: TreeSettings = STANDARD_TREES, keywords: Keywords = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """The error on held-out hand labels of the labeller alone, and of trees on each source of labels."""
+    sentences = split_corpus(corpus)
+    train, valid = sentences.where(in_split(TRAIN)), sentences.where(in_split(VALID))
+    labeller = Labeller.fit(train)
+    raw, scrubbed = split_on_space("text"), keyword_tokens("text", keywords)
+    sources = {
+        "labeller_trees": (model_examples(tweets.select("text"), labeller), raw),
+        "keyword_trees": (keyword_examples(tweets, keywords), scrubbed),
+        "corpus_trees": (train.withColumn("tokens", raw), raw),
+    }
+
+    def trial(approach: str) -> DataFrame:
+        examples, tokens = sources[approach]
+        model = train_gbt(materialize(examples.select("label", "tokens")), settings, allow_one_class=True)
+        return predict_labels(model, valid.withColumn("tokens", tokens))
+
+    predictions = dict(zip(sources, _concurrently(tweets.sparkSession, trial, sources)))
+    verdicts = labeller.score(valid, ["train_id", "label"])
+    predictions["labeller"] = verdicts.withColumn("prediction", sentiment_to_label("sentiment"))
+    return union_classes(*(error_rate(rows).select(F.lit(name).alias("approach"), "*") for name, rows in predictions.items()))
+
+
+def _fit_grid(
+    examples: DataFrame, grid: Mapping[str, Sequence], base: TreeSettings
+) -> dict[TreeSettings, GBTClassificationModel | None]:
+    """A model per combination. Those that differ only in ``n_trees`` are cut from one fit of the longest."""
+    families = defaultdict(list)
+    for values in product(*grid.values()):
+        settings = replace(base, **dict(zip(grid, values)))
+        families[replace(settings, n_trees=max(grid.get("n_trees", [base.n_trees])))].append(settings)
+    spark = examples.sparkSession
+    fitted = _concurrently(spark, lambda longest: _fit_if_any(examples, longest), families)
+    return {
+        settings: model and first_trees(spark, model, settings.n_trees)
+        for members, model in zip(families.values(), fitted)
+        for settings in members
+    }
+
+
+def _grid_report(
+    examples: DataFrame, grid: Mapping[str, Sequence], models: Mapping[TreeSettings, GBTClassificationModel | None]
+) -> DataFrame:
+    return union_classes(
+        *(
+            _errors(model, examples).select(*(F.lit(getattr(settings, name)).alias(name) for name in grid), "*")
+            for settings, model in models.items()
+        )
+    )
+
+
+def _keyword_trial(tweets: DataFrame, settings: TreeSettings, keywords: Keywords) -> DataFrame:
+    """``examples`` and both errors of a keyword classifier; null errors for an empty side or one class."""
+    examples = split_keyword_examples(tweets, keywords)
+    testable = not examples.where(in_split(VALID)).isEmpty()
+    model = _fit_if_any(examples, settings, allow_one_class=False) if testable else None
+    return _errors(model, examples).drop("train_examples")
+
+
+def _fit_if_any(examples: DataFrame, settings: TreeSettings, allow_one_class: bool = True) -> GBTClassificationModel | None:
+    try:
+        return train_gbt(examples.where(in_split(TRAIN)), settings, allow_one_class)
+    except UntrainableError:
+        return None
+
+
+def _errors(model: GBTClassificationModel | None, examples: DataFrame) -> DataFrame:
+    if model is None:
+        return split_errors(examples.withColumn("prediction", F.lit(None).cast("double")))
+    return split_errors(predict_labels(model, examples))
+
+
+def _is_first(*order_by: str) -> Column:
+    """True in the one row of a short report that sorts first."""
+    return F.row_number().over(Window.orderBy(*(F.asc_nulls_last(name) for name in order_by))) == 1
+
+
+def _concurrently(spark: SparkSession, trial: Callable[[Case], Outcome], cases: Iterable[Case]) -> list[Outcome]:
+    """Run the trials on ``spark.moodmill.concurrentFits`` threads that share the caller's job group and pool."""
+    threads = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS)))
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(trial), case) for case in cases]
+        return [each.result() for each in running]
