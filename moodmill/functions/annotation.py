@@ -32,35 +32,39 @@ def word_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def normal_tokens(tokens: Column | str) -> Column:
-    """``(normal, negated)`` for each token. ``normal`` is its letters in lower case, and may be empty."""
+def normal_forms(tokens: Column | str) -> Column:
+    """For each token, its letters in lower case; empty if it has none."""
+    letters = F.regexp_replace(_fold_tokens(tokens), r"[^ \p{L}]+", "")
+    return F.slice(F.split(letters, " "), 2, F.size(tokens))
 
-    def mark(span: Column, index: Column) -> Column:
-        normals = F.split(F.regexp_replace(span, r"[^ \p{L}]+", ""), " ")
-        after_each_space = F.slice(normals, 2, F.length(span))
-        return F.transform(after_each_space, lambda normal: F.struct(normal.alias("normal"), _is_odd(index).alias("negated")))
 
-    spaced = F.concat(F.lit(" "), F.array_join(tokens, " "))
-    marked = F.flatten(F.transform(_negation_spans(_fold_letters(spaced)), mark))
-    return F.slice(marked, 1, F.size(tokens))
+def negation_flags(tokens: Column | str) -> Column:
+    """For each token, whether it stands under a negation."""
+
+    def flags(span: Column, index: Column) -> Column:
+        n_tokens = F.octet_length(span) - F.octet_length(F.replace(span, F.lit(" ")))
+        return F.array_repeat(_is_odd(index), n_tokens)
+
+    return F.flatten(F.transform(F.split(_mark_negations(_fold_tokens(tokens)), _SPAN_MARK), flags))
 
 
 def word_features(text: Column | str) -> Column:
     """The letters of each word in lower case and in order, with ``not_`` before the negated ones.
 
-    These are the non-empty `normal_tokens`, found without building the tokens first because every
-    text that is scored passes through here.
+    These are the non-empty `normal_forms` under their `negation_flags`, found without building the
+    tokens first because every text that is scored passes through here.
     """
 
     def features(span: Column, index: Column) -> Column:
-        words = F.regexp_extract_all(F.regexp_replace(span, r"[\p{N}']", ""), F.lit(r"\p{L}+"), 0)
+        words = F.regexp_extract_all(span, F.lit(r"\p{L}+"), 0)
         negated = F.transform(words, lambda word: F.concat(F.lit(NEGATION_PREFIX), word))
         return F.when(_is_odd(index), negated).otherwise(words)
 
     # Whether a sigma is word-final would otherwise depend on letters beyond adjacent punctuation.
     words_apart = F.regexp_replace(text, rf"[^{_WORD_CHARS}]", " $0 ")
     foldable = F.coalesce(F.when(F.contains(text, F.lit("Σ")), words_apart), text)
-    return F.flatten(F.transform(_negation_spans(_fold_letters(foldable)), features))
+    only_letters = F.regexp_replace(_mark_negations(_fold_letters(foldable)), r"[\p{N}']", "")
+    return F.flatten(F.transform(F.split(only_letters, _SPAN_MARK), features))
 
 
 def with_ngrams(words: Column, max_n: int) -> Column:
@@ -93,9 +97,14 @@ def _fold_letters(text: Column) -> Column:
     return fold_case(F.replace(text, F.lit("İ"), F.lit("I")))
 
 
-def _negation_spans(folded: Column) -> Column:
-    """Cut a lower-cased text into spans, of which those at odd indexes are negated."""
-    return F.split(F.regexp_replace(folded, _NEGATED_SPAN, f"$1{_SPAN_MARK}$2{_SPAN_MARK}"), _SPAN_MARK)
+def _fold_tokens(tokens: Column | str) -> Column:
+    """The tokens as one lower-cased string, with a space before each."""
+    return _fold_letters(F.array_join(F.array_prepend(tokens, ""), " "))
+
+
+def _mark_negations(folded: Column) -> Column:
+    """Put a mark around each negated span. Split at the marks, the spans at odd indexes are the negated ones."""
+    return F.regexp_replace(folded, _NEGATED_SPAN, f"$1{_SPAN_MARK}$2{_SPAN_MARK}")
 
 
 def _is_odd(index: Column) -> Column:

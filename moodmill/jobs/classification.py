@@ -7,7 +7,7 @@ from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from moodmill.operators.boosting import STANDARD_TREES, TreeSettings, describe_trees, predict_labels, train_gbt
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.operators.evaluation import split_errors
-from moodmill.operators.experiments import split_keyword_examples
+from moodmill.operators.keyword_labels import split_keyword_examples
 from moodmill.operators.messages import distinct_tweets
 from moodmill.operators.splitting import TRAIN, in_split
 
@@ -26,7 +26,7 @@ def train_and_store(
 
     stored = KeywordClassifier.load(spark, model_path).model
     errors = split_errors(predict_labels(stored, examples)).select(F.struct("examples", "valid_error")).scalar()
-    return describe_trees(spark, stored).withColumns({"examples": errors["examples"], "valid_error": errors["valid_error"]})
+    return describe_trees(spark, stored).withColumns({name: errors[name] for name in ("examples", "valid_error")})
 
 
 def classify_archive(
@@ -41,6 +41,7 @@ def classify_archive(
 
     seen = train.select("tweet_id").distinct().withColumn("seen", F.lit(True))
     predictions = classifier.classify(distinct_tweets(tweets)).join(seen, "tweet_id", "left")
-    result = predictions.select("tweet_id", "keyword_label", F.col("seen").isNotNull().alias("trained_on"), "prediction")
+    trained_on = F.col("seen").isNotNull().alias("trained_on")
+    result = predictions.select("tweet_id", "keyword_label", trained_on, "prediction")
     result.write.parquet(output_path)
     return tweets.sparkSession.read.schema(result.schema).parquet(output_path)

@@ -28,10 +28,13 @@ class LabelledTweets:
     def merge(self, deliveries: DataFrame) -> None:
         """Store the deliveries that are newer than what the table holds. Nothing else is written."""
         arrival = F.struct("received_at", "delivery_id")
-        latest = deliveries.groupBy("tweet_id").agg(F.max(arrival).alias("arrival"), F.max_by("text", arrival).alias("text"))
+        latest = deliveries.groupBy("tweet_id").agg(
+            F.max(arrival).alias("arrival"), F.max_by("text", arrival).alias("text")
+        )
         # The filter reaches the scan, which then skips the archive's files.
         delivered = self.read().where(F.col("delivery_id").isNotNull()).select("tweet_id", arrival.alias("stored"))
-        newer = latest.join(delivered, "tweet_id", "left").where(F.col("stored").isNull() | (F.col("arrival") > F.col("stored")))
+        is_newer = F.col("stored").isNull() | (F.col("arrival") > F.col("stored"))
+        newer = latest.join(delivered, "tweet_id", "left").where(is_newer)
         changes = materialize(self._labelled(newer.select("tweet_id", "text", "arrival.*")))
         if not changes.isEmpty():
             self._table.upsert(changes, self._table.next_version())

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings, fit_and_predict
 from moodmill.operators.evaluation import evaluation_report
-from moodmill.operators.experiments import split_keyword_examples
-from moodmill.operators.keyword_labels import keyword_counts
+from moodmill.operators.keyword_labels import keyword_counts, split_keyword_examples
 from moodmill.operators.labeller import Labeller, model_examples, weak_label
 from moodmill.operators.messages import failure_counts, flag_failures
 from moodmill.operators.splitting import train_valid_split
@@ -65,7 +64,8 @@ def run_model_job(
 
     labeller = Labeller.fit(read_labeled_csv(spark, corpus_path))
     examples = materialize(model_examples(messages, labeller).drop("text"))
-    return evaluation_report(fit_and_predict(examples, settings), **counts.asDict(), labelled_happy=F.count_if(F.col("label") == 1))
+    predictions = fit_and_predict(examples, settings)
+    return evaluation_report(predictions, **counts.asDict(), labelled_happy=F.count_if(F.col("label") == 1))
 
 
 def run_labelling_job(messages: DataFrame, corpus_path: str, text_col: str = "text") -> DataFrame:

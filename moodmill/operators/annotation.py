@@ -1,31 +1,34 @@
 """The labeller's view of a text, stage by stage, each stage as a column of its own."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.annotation import normal_tokens, tidy_whitespace, word_tokens
+from moodmill.functions.annotation import negation_flags, normal_forms, tidy_whitespace, word_tokens
 
-ANNOTATION_COLUMNS = ("document", "token", "normal", "result_sentiment")
+ANNOTATION_COLUMNS = ("document", "token", "normal", "negated", "result_sentiment")
 
 
 def assemble_document(rows: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``document``: the tidied text as ``result``, with inclusive ``begin`` and ``end`` offsets in code points."""
     tidy = F.col("document")
     document = F.struct(F.lit(0).alias("begin"), (F.length(tidy) - 1).alias("end"), tidy.alias("result"))
-    return rows.withColumn("document", tidy_whitespace(text_col)).withColumn("document", F.when(tidy.isNotNull(), document))
+    tidied = rows.withColumn("document", tidy_whitespace(text_col))
+    return tidied.withColumn("document", F.when(tidy.isNotNull(), document))
 
 
-def tokenize(documents: DataFrame) -> DataFrame:
-    """Add ``token``: the document's words and other characters in order, case kept."""
-    return documents.withColumn("token", word_tokens("document.result"))
+def tokenize(documents: DataFrame, text_col: str = "document.result") -> DataFrame:
+    """Add ``token``: the words and other characters in order, case kept. A raw text gives the same as its document."""
+    return documents.withColumn("token", word_tokens(text_col))
 
 
 def normalize_tokens(tokenized: DataFrame) -> DataFrame:
-    """Add ``normal``: for each token, its letters in lower case and whether it stands under a negation."""
-    return tokenized.withColumn("normal", normal_tokens("token"))
+    """Add two lists that line up with ``token``: each one's ``normal`` form and whether it is ``negated``."""
+    return tokenized.withColumns({"normal": normal_forms("token"), "negated": negation_flags("token")})
 
 
-def finish_annotations(annotated: DataFrame) -> DataFrame:
-    """Replace all annotation columns by ``final_sentiment``, a list that holds the verdict, or null without one."""
+def finish_annotations(annotated: DataFrame, annotations: Sequence[str] = ANNOTATION_COLUMNS) -> DataFrame:
+    """Replace the annotation columns by ``final_sentiment``, a list that holds the verdict, or null without one."""
     verdict = F.col("result_sentiment")
-    return annotated.withColumn("final_sentiment", F.when(verdict.isNotNull(), F.array(verdict))).drop(*ANNOTATION_COLUMNS)
+    return annotated.withColumn("final_sentiment", F.when(verdict.isNotNull(), F.array(verdict))).drop(*annotations)

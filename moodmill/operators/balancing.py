@@ -7,13 +7,13 @@ that reaches the scan, and only the few rows around the cut are ever sorted.
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.hashing import drawn
+from moodmill.operators.summaries import stack_rows
 from moodmill.sources.scratch import materialize
 
 MAX_SORTED_ROWS = 100_000
@@ -29,8 +29,8 @@ class _Bin(NamedTuple):
 
 
 def union_classes(*classes: DataFrame) -> DataFrame:
-    """All rows of all inputs, matched by column name. A row in two of them appears twice."""
-    return reduce(DataFrame.unionByName, classes)
+    """All rows of all classes. A row in two of them appears twice."""
+    return stack_rows(classes)
 
 
 def take_first(rows: DataFrame, n: int, order_by: Sequence[str], max_sorted: int = MAX_SORTED_ROWS) -> DataFrame:
@@ -104,7 +104,8 @@ def _cut(
     inside = rows.where(position.between(edge.low, edge.high))
 
     if edge.size <= max_sorted:
-        return position < edge.low, inside.orderBy(*order_by).limit(n)
+        # The coalesce keeps later projections from coming between sort and limit, which would add two shuffles.
+        return position < edge.low, inside.orderBy(*order_by).limit(n).coalesce(1)
     if edge.low == edge.high:
         return position < edge.low, _first_of_tied(inside, n, order_by, max_sorted)
     shift = max((edge.high - edge.low).bit_length() - _BIN_BITS, 0)

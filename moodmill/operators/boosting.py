@@ -75,7 +75,7 @@ def fit_and_predict(examples: DataFrame, settings: TreeSettings = STANDARD_TREES
 
 
 def staged_predictions(model: GBTClassificationModel, examples: DataFrame) -> DataFrame:
-    """For each example and each ``n_trees``: ``split``, ``label``, and the first trees' ``prediction`` and ``log_loss``.
+    """Each example's ``split`` and ``label``, with the ``prediction`` and ``log_loss`` of every first ``n_trees``.
 
     Boosting never revisits a tree, so this describes every shorter ensemble without fitting it.
     """
@@ -110,14 +110,14 @@ def first_trees(spark: SparkSession, model: GBTClassificationModel, n_trees: int
 
 def describe_trees(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
     """``tree_no``, ``depth``, ``leaves`` and ``nodes`` of each tree, in fitting order."""
-    shapes = [(number, tree.depth, (tree.numNodes + 1) // 2, tree.numNodes) for number, tree in enumerate(model.trees, 1)]
+    shapes = [(no, tree.depth, (tree.numNodes + 1) // 2, tree.numNodes) for no, tree in enumerate(model.trees, 1)]
     return spark.createDataFrame(shapes, "tree_no int, depth int, leaves int, nodes int")
 
 
-def importance_of(model: GBTClassificationModel, bucket: Column | str) -> Column:
-    """A bucket's share of the model's split gain; 0 if no tree splits on it."""
-    shares = ",".join(str(share) for share in model.featureImportances.toArray())
-    return F.get(F.split(F.lit(shares), ",").cast("array<double>"), bucket)
+def bucket_importances(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
+    """Each ``bucket`` with its ``importance``: its share of the model's split gain, 0 if no tree splits on it."""
+    shares = enumerate(model.featureImportances.toArray().tolist())
+    return spark.createDataFrame(shares, "bucket int, importance double")
 
 
 def _estimator(settings: TreeSettings) -> GBTClassifier:

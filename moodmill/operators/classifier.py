@@ -28,11 +28,10 @@ class KeywordClassifier:
         return cls(train_gbt(examples, settings), keywords)
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add the ``keyword_label`` of each ``text``, if any, and the trees' 0/1 ``prediction``. Also works on a stream."""
-        prepared = rows.withColumns(
-            {"keyword_label": optional_keyword_label("text", self.keywords), "tokens": keyword_tokens("text", self.keywords)}
-        )
-        return predict_labels(self.model, prepared).withColumn("prediction", F.col("prediction").cast("int")).drop("tokens")
+        """Add the ``keyword_label`` of each ``text``, if any, and the trees' 0/1 ``prediction``. Works on streams."""
+        labelled = rows.withColumn("keyword_label", optional_keyword_label("text", self.keywords))
+        predicted = predict_labels(self.model, labelled.withColumn("tokens", keyword_tokens("text", self.keywords)))
+        return predicted.withColumn("prediction", F.col("prediction").cast("int")).drop("tokens")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store ``<path>/trees`` and, as JSON, ``<path>/settings``. Fails if they exist."""

@@ -25,14 +25,14 @@ def split_error(split: str) -> Column:
     return F.avg(F.when(in_split(split), is_wrong().cast("int"))).alias(f"{split}_error")
 
 
-def class_counts(predictions: DataFrame) -> DataFrame:
-    """For each split and true label that occur: the ``total`` rows and the ``correct`` ones."""
-    return predictions.groupBy("split", "label").agg(F.count("*").alias("total"), F.count_if(~is_wrong()).alias("correct"))
+def class_counts(predictions: DataFrame, *by: str) -> DataFrame:
+    """For each true ``label`` that occurs, overall or per group: the ``total`` rows and the ``correct`` ones."""
+    return predictions.groupBy(*by, "label").agg(F.count("*").alias("total"), F.count_if(~is_wrong()).alias("correct"))
 
 
-def class_accuracy(predictions: DataFrame) -> DataFrame:
+def class_accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     """`class_counts` with each class's ``accuracy``, that is, its recall."""
-    return class_counts(predictions).withColumn("accuracy", F.try_divide("correct", "total"))
+    return class_counts(predictions, *by).withColumn("accuracy", F.try_divide("correct", "total"))
 
 
 def error_rate(predictions: DataFrame, *by: str) -> DataFrame:
@@ -51,6 +51,17 @@ def split_errors(predictions: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def validation_breakdown(predictions: DataFrame, by: str) -> DataFrame:
+    """For each group: its examples, the happy ones, the held-out ones, and the errors among those."""
+    counts = predictions.groupBy(by).agg(
+        F.count("*").alias("examples"),
+        F.count_if(F.col("label") == 1).alias("happy_examples"),
+        F.count_if(in_split(VALID)).alias("valid_examples"),
+        F.count_if(in_split(VALID) & is_wrong()).alias("valid_errors"),
+    )
+    return counts.withColumn("valid_error", F.try_divide("valid_errors", "valid_examples"))
+
+
 def evaluation_report(predictions: DataFrame, **tags: Column | str | int) -> DataFrame:
     """Totals and accuracy per class, and the error, in three rows: ``train``, ``valid`` and ``all``.
 
@@ -64,7 +75,9 @@ def evaluation_report(predictions: DataFrame, **tags: Column | str | int) -> Dat
         for name, label in LABELS.items():
             of_class = member & (F.col("label") == label)
             total, correct = F.count_if(of_class), F.count_if(of_class & ~is_wrong())
-            report |= {f"{name}_total": total, f"{name}_correct": correct, f"{name}_accuracy": F.try_divide(correct, total)}
+            report[f"{name}_total"] = total
+            report[f"{name}_correct"] = correct
+            report[f"{name}_accuracy"] = F.try_divide(correct, total)
         errors = F.count_if(member & is_wrong())
         return report | {"errors": errors, "error_rate": F.try_divide(errors, F.count_if(member))}
 

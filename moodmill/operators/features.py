@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.hashing import token_bucket
 from moodmill.functions.keywords import LABELS
+from moodmill.operators.arrays import explode_elements
 from moodmill.operators.summaries import sum_where, summary_rows, top_per_group
 
 
 def hashed_term_counts(rows: DataFrame, width: int = 2000, key: Sequence[str] = ("tweet_id",)) -> DataFrame:
     """The bags of words in long form: a ``term_count`` for each key and ``bucket`` that holds a token."""
-    tokens = rows.select(*key, F.explode("tokens").alias("token"))
+    tokens = explode_elements(rows, "tokens", "token", key)
     return tokens.groupBy(*key, token_bucket("token", width).alias("bucket")).agg(F.count("*").alias("term_count"))
 
 
@@ -42,7 +43,7 @@ def unpack_vectors(vectors: DataFrame) -> DataFrame:
 
 def token_counts(rows: DataFrame) -> DataFrame:
     """Each distinct ``token`` with its ``occurrences``."""
-    return rows.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("occurrences"))
+    return explode_elements(rows, "tokens", "token").groupBy("token").agg(F.count("*").alias("occurrences"))
 
 
 def class_token_counts(examples: DataFrame) -> DataFrame:

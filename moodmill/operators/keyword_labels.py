@@ -22,7 +22,9 @@ from moodmill.functions.keywords import (
 )
 from moodmill.operators.balancing import balance_classes
 from moodmill.operators.messages import select_text
+from moodmill.operators.splitting import train_valid_split
 from moodmill.operators.summaries import summary_rows
+from moodmill.sources.scratch import stage_table
 
 
 def filter_keyword(tweets: DataFrame, keyword: str) -> DataFrame:
@@ -50,9 +52,17 @@ def balanced_branches(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS)
 
 def keyword_examples(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
     """The balanced branches with their ``label`` and their ``tokens``, from which the keywords are removed."""
-    return balanced_branches(tweets, keywords).withColumns(
-        {"label": keyword_label("text", keywords), "tokens": keyword_tokens("text", keywords)}
-    )
+    return with_label_and_tokens(balanced_branches(tweets, keywords), keywords)
+
+
+def split_keyword_examples(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+    """`keyword_examples` with their 70/30 ``split``, stored so that training and testing do not rescan the tweets."""
+    return with_label_and_tokens(stage_table(train_valid_split(balanced_branches(tweets, keywords))), keywords)
+
+
+def with_label_and_tokens(rows: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+    """Make an example of each ``text`` by adding its keyword ``label`` and its scrubbed ``tokens``."""
+    return rows.withColumns({"label": keyword_label("text", keywords), "tokens": keyword_tokens("text", keywords)})
 
 
 def keyword_counts(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, by: Sequence[str] = ()) -> DataFrame:

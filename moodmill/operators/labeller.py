@@ -16,18 +16,21 @@ from moodmill.functions.annotation import NEGATION_PREFIX, text_features
 from moodmill.functions.hashing import text_digest
 from moodmill.functions.text import NEGATIVE, POSITIVE, sentiment_to_label, split_on_space
 from moodmill.operators.annotation import finish_annotations
+from moodmill.operators.arrays import POSITION, explode_elements
 from moodmill.operators.lookup import Lookup
 from moodmill.operators.summaries import top_per_group
 
 # Weights have nine decimals and are added up as whole billionths, so a sum is exact in any order.
 WEIGHT_TYPE = "decimal(18,9)"
 _BILLIONTH = Decimal("1e-9")
+_HALF_BITS = 18
 
 
 def hand_labelled(corpus: DataFrame) -> DataFrame:
     """The corpus rows that can be learnt from, with their ``text`` and a 0/1 ``label``."""
     usable = F.col("train_text").isNotNull() & F.col("train_sentiment").isin(POSITIVE, NEGATIVE)
-    return corpus.where(usable).withColumns({"text": F.col("train_text"), "label": sentiment_to_label("train_sentiment")})
+    label = sentiment_to_label("train_sentiment")
+    return corpus.where(usable).withColumns({"text": F.col("train_text"), "label": label})
 
 
 def count_features(sentences: DataFrame, max_n: int = 1, by: Sequence[str] = ()) -> DataFrame:
@@ -41,11 +44,8 @@ def count_features(sentences: DataFrame, max_n: int = 1, by: Sequence[str] = ())
     is_negated = is_word & feature.startswith(NEGATION_PREFIX)
     plain = F.when(is_negated, F.substr(feature, F.lit(len(NEGATION_PREFIX) + 1))).otherwise(feature)
 
-    seen = (
-        sentences.withColumn("features", text_features("text", max_n))
-        .select(*by, "label", F.explode_outer("features").alias("feature"))
-        .where(feature.isNotNull())
-        .select(*by, plain.alias("feature"), ((F.col("label") == 1) != is_negated).alias("positive"))
+    seen = explode_elements(sentences, text_features("text", max_n), "feature", [*by, "label"]).select(
+        *by, plain.alias("feature"), ((F.col("label") == 1) != is_negated).alias("positive")
     )
     counts = seen.groupBy(*by, "feature").agg(
         F.count_if("positive").alias("n_positive"), F.count_if(~F.col("positive")).alias("n_negative")
@@ -123,31 +123,35 @@ class Labeller:
     def score(self, rows: DataFrame, key: Sequence[str] = ("tweet_id",), text_col: str = "text") -> DataFrame:
         """One row per key with its ``copies``, ``score``, ``sentiment`` and ``known_features``.
 
-        Rows with the same key must have the same text, which is then scored once. Only a score
-        above 0 is positive, so a text of unknown words is negative. Null text gives nulls.
+        Rows with the same key must have the same text. Weights are added up where the text is read,
+        so only keys and sums are shuffled. Only a score above 0 is positive, which makes a text of
+        unknown words negative. Null text gives nulls.
         """
-        texts = rows.groupBy(*key).agg(F.count("*").alias("copies"), F.first(text_col).alias("_text"))
-        keep = [*key, "copies", "_has_text"]
-        features = self._weights.join(
-            texts.withColumn("_has_text", F.col("_text").isNotNull()), text_features("_text", self._max_n), keep
+        keep, has_text = [*key, "_has_text"], F.col("_has_text")
+        texts = rows.withColumn("_has_text", F.col(text_col).isNotNull())
+        features = self._weights.join(texts, text_features(text_col, self._max_n), keep)
+        sums = features.groupBy(*keep).agg(
+            F.count_if(F.coalesce(POSITION, F.lit(0)) == 0).alias("copies"),
+            F.count("billionths").alias("known"),
+            # In two halves, so that not even a trillion copies of a text can overflow the sum.
+            F.sum(F.shiftright("billionths", _HALF_BITS)).alias("high"),
+            F.sum(F.pmod("billionths", F.lit(2**_HALF_BITS))).alias("low"),
         )
-        total = F.when(F.col("_has_text"), F.coalesce(F.sum("billionths"), F.lit(0)))
-        return (
-            features.groupBy(*keep)
-            .agg(
-                _as_weight(total).alias("score"),
-                F.when(total > 0, POSITIVE).when(total <= 0, NEGATIVE).alias("sentiment"),
-                F.when(F.col("_has_text"), F.count("billionths")).cast("int").alias("known_features"),
-            )
-            .drop("_has_text")
+        total = F.when(has_text, F.expr(f"coalesce(shiftleft(high div copies, {_HALF_BITS}) + low div copies, 0)"))
+        return sums.select(
+            *key,
+            "copies",
+            _as_weight(total).alias("score"),
+            F.when(total > 0, POSITIVE).when(has_text, NEGATIVE).alias("sentiment"),
+            F.when(has_text, F.expr("int(known div copies)")).alias("known_features"),
         )
 
     def annotate(self, rows: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``result_sentiment`` to every row. Rows need no id, and a reposted text is scored once."""
+        """Add ``result_sentiment`` to every row. Rows need no id: verdicts are matched to them by text."""
         digest = text_digest(text_col)
         scores = self.score(rows.withColumn("_digest", digest), ["_digest"], text_col)
         verdicts = Lookup(scores.select("_digest", F.col("sentiment").alias("result_sentiment")), "_digest")
-        return verdicts.join(rows, F.array(digest), rows.columns).drop("_digest")
+        return verdicts.join(rows, F.array(digest), rows.columns).drop("_digest", POSITION)
 
     def explain(self, tweets: DataFrame, k: int = 3) -> DataFrame:
         """The ``k`` features that weigh most, for or against, in each tweet. Ids must be distinct."""
@@ -164,14 +168,14 @@ def score_polarity(tweets: DataFrame, weights: DataFrame, max_n: int = 1) -> Dat
 
 def weak_label(messages: DataFrame, corpus: DataFrame, text_col: str = "text") -> DataFrame:
     """Fit a labeller on the corpus and add its verdict on ``text_col`` to each message as ``final_sentiment``."""
-    return finish_annotations(Labeller.fit(corpus).annotate(messages, text_col))
+    return finish_annotations(Labeller.fit(corpus).annotate(messages, text_col), ["result_sentiment"])
 
 
 def model_examples(messages: DataFrame, labeller: Labeller) -> DataFrame:
     """The messages that have a ``text``, with the labeller's verdict as ``label`` and the raw words as ``tokens``."""
     annotated = labeller.annotate(messages.where(F.col("text").isNotNull()))
-    examples = annotated.withColumns({"label": sentiment_to_label("result_sentiment"), "tokens": split_on_space("text")})
-    return examples.drop("result_sentiment")
+    labelled = annotated.withColumn("label", sentiment_to_label("result_sentiment")).drop("result_sentiment")
+    return labelled.withColumn("tokens", split_on_space("text"))
 
 
 def _as_weight(whole_billionths: Column) -> Column:

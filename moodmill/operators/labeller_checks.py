@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.annotation import text_features
-from moodmill.functions.keywords import LABELS
+from moodmill.functions.keywords import DEFAULT_KEYWORDS, LABELS, Keywords, has_keyword, keyword_label
 from moodmill.functions.text import NEGATIVE, POSITIVE, sentiment_to_label
+from moodmill.operators.arrays import explode_elements
+from moodmill.operators.evaluation import split_errors
 from moodmill.operators.keyword_labels import keyword_rows
 from moodmill.operators.labeller import Labeller, billionths, count_features, hand_labelled, log_odds, times_seen
 from moodmill.operators.lookup import Lookup
 from moodmill.operators.messages import distinct_tweets
 from moodmill.operators.splitting import TRAIN, VALID, in_split, train_valid_split
-from moodmill.operators.summaries import share_of, sum_where, summary_rows
+from moodmill.operators.summaries import share_of, stack_rows, sum_where, summary_rows
 
 
 def corpus_label_report(corpus: DataFrame) -> DataFrame:
@@ -88,6 +90,22 @@ def min_count_sweep(corpus: DataFrame, min_counts: Sequence[int] = (1, 2, 5, 20)
     )
 
 
+def option_sweep(corpus: DataFrame, options: Sequence[tuple[int, int, int | None]]) -> DataFrame:
+    """Training and validation error for each choice of ``(max_n, min_count, top_k)``, all on one split."""
+    return stack_rows(
+        split_errors(holdout_predictions(corpus, *option)).select(
+            *(F.lit(value).cast("int").alias(name) for name, value in zip(("max_n", "min_count", "top_k"), option)), "*"
+        )
+        for option in options
+    )
+
+
+def keyword_rule_predictions(corpus: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+    """The hand-labelled sentences that hold a keyword, with their keyword label as the ``prediction``."""
+    sentences = hand_labelled(corpus).where(has_keyword("text", keywords))
+    return sentences.withColumn("prediction", keyword_label("text", keywords))
+
+
 def outcome_counts(scores: DataFrame) -> DataFrame:
     """One row that accounts for every message behind `Labeller.score`: failed, happy, sad, or sad by a tie."""
     score = F.col("score")
@@ -117,9 +135,9 @@ def keyword_agreement(tweets: DataFrame, labeller: Labeller) -> DataFrame:
 def unknown_features(tweets: DataFrame, weights: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` features without a weight that most tweets hold, and the share of tweets that hold them."""
     texts = distinct_tweets(tweets.where(F.col("text").isNotNull()))
-    features = texts.select(text_features("text").alias("features")).select(F.explode_outer("features").alias("feature"))
+    features = explode_elements(texts, text_features("text"), "feature")
     # Counting first leaves one row per feature on both sides, so common words cannot skew the join.
-    counts = features.dropna().groupBy("feature").agg(F.count("*").alias("n_tweets"))
+    counts = features.groupBy("feature").agg(F.count("*").alias("n_tweets"))
     order = [F.desc("n_tweets"), "feature"]
     top = counts.join(weights, "feature", "left_anti").orderBy(*order).limit(k)
     return top.select(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodmill.operators.arrays import explode_all, explode_elements
 from moodmill.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.moodmill.broadcastBytes"
@@ -31,31 +32,24 @@ class Lookup:
         self.fits_broadcast = (self.table.agg(F.sum(self._row_bytes)).first()[0] or 0) <= self._budget
 
     def join(self, rows: DataFrame, keys: Column, keep: Sequence[str]) -> DataFrame:
-        """One row for each element of the array ``keys``: the ``keep`` columns and the table's entry.
-
-        The entry is null for a key that the table lacks. A row without keys stays, with a null key.
-        """
-        wanted = self._one_row_per_key(rows, keys, keep)
+        """The rows of `explode_all` for the array ``keys``, each with the table's entry or with nulls."""
+        wanted = explode_all(rows, keys, self.key, keep)
         if self.fits_broadcast:
             return wanted.join(F.broadcast(self.table), self.key, "left")
 
-        common = self._common_entries(self._one_row_per_key(rows.sample(_SAMPLE_FRACTION, seed=0), keys, []))
+        common = self._common_entries(explode_elements(rows.sample(_SAMPLE_FRACTION, seed=0), keys, self.key))
         no_key = F.col(self.key).isNull()
         local = wanted.join(F.broadcast(common), self.key, "left").where(F.col("_common") | no_key).drop("_common")
         rare = wanted.where(~no_key).join(F.broadcast(common), self.key, "left_anti")
         return local.unionByName(rare.join(self.table.hint("merge"), self.key, "left"))
 
-    def _one_row_per_key(self, rows: DataFrame, keys: Column, keep: Sequence[str]) -> DataFrame:
-        # Two steps, so that an array built by lambdas does not take the explode out of generated code.
-        return rows.select(*keep, keys.alias("_keys")).select(*keep, F.explode_outer("_keys").alias(self.key))
-
     def _common_entries(self, sample: DataFrame) -> DataFrame:
         """The entries of the sample's most frequent keys, known to the table or not, within the budget.
 
         The sample only decides which way a row travels, never what it finds.
         """
         by_demand = [F.desc("_demand"), self.key]
-        demand = sample.dropna().groupBy(self.key).agg(F.count("*").alias("_demand"))
+        demand = sample.groupBy(self.key).agg(F.count("*").alias("_demand"))
         entries = demand.orderBy(*by_demand).limit(_MAX_COMMON_KEYS).join(self.table, self.key, "left")
         sizes = entries.groupBy(self.key, "_demand").agg(F.sum(self._row_bytes).alias("_bytes"))
         running = sizes.withColumn("_bytes", F.sum("_bytes").over(Window.orderBy(*by_demand)))

@@ -36,6 +36,17 @@ def topic_polarity_share(rows: DataFrame, topics: DataFrame, label_col: str = "l
     return polarity_share(topic_mentions(rows, topics), label_col)
 
 
+def predicted_share(classified_mentions: DataFrame) -> DataFrame:
+    """Each topic's happy percentage by ``prediction``, and by ``keyword_label`` among the rows that have one."""
+    predicted_happy = F.count_if(F.col("prediction") == LABELS[HAPPY])
+    return classified_mentions.groupBy("topic").agg(
+        F.count("*").alias("mentions"),
+        predicted_happy.alias("predicted_happy"),
+        percentage(predicted_happy, F.count("*")).alias("happy_pct"),
+        percentage(F.sum("keyword_label"), F.count("keyword_label")).alias("keyword_happy_pct"),
+    )
+
+
 def author_attitudes(mentions: DataFrame) -> DataFrame:
     """Each known author's counts per topic, and whether the ``attitude`` is positive, negative or tied."""
     counts = mentions.where(F.col("user_id").isNotNull()).groupBy("user_id", "topic").agg(*label_counts())

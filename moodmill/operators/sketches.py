@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, contains, keyword_words, label_name
 from moodmill.functions.text import split_on_space
-from moodmill.operators.summaries import summary_rows
+from moodmill.operators.arrays import POSITION, explode_all
+from moodmill.operators.summaries import sum_where, summary_rows
 
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -18,32 +19,33 @@ _QUANTILE_ACCURACY = 10_000
 _MAX_COPIES_PER_ROW = 100_000
 
 
-def approx_distinct(value: Column, condition: Column | bool = True) -> Column:
-    """An estimate of the distinct non-null values in the rows that meet a condition."""
-    # Hashed first, because the sketch would skip the empty string.
-    hashed = F.when(F.lit(condition) & value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS))
-
-
 def vocabulary_size(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
-    """Exact rows and tokens, and estimated distinct tokens, of all texts and of each keyword branch."""
-    scopes = {"all": F.lit(True)} | {name: contains("text", keyword) for name, keyword in keywords.branches.items()}
-    texts = tweets.where(F.col("text").isNotNull()).select("text").withColumns(scopes)
-    tokens = texts.select(*scopes, F.posexplode_outer(split_on_space("text")).alias("pos", "token"))
-    starts_row = F.coalesce("pos", F.lit(0)) == 0
-    return summary_rows(
-        tokens,
-        [
-            {
-                "scope": scope,
-                "n_rows": F.count_if(F.col(scope) & starts_row),
-                "n_tokens": F.count_if(F.col(scope) & F.col("token").isNotNull()),
-                "distinct_tokens": approx_distinct(F.col("token"), F.col(scope)),
-            }
-            for scope in scopes
-        ],
+    """Exact rows and tokens, and estimated distinct tokens, of all texts and of each keyword branch.
+
+    A token enters one sketch, that of its text's combination of branches; a scope is a union of those.
+    """
+    branches = {name: contains("text", keyword) for name, keyword in keywords.branches.items()}
+    texts = tweets.where(F.col("text").isNotNull()).select("text").withColumns(branches)
+    parts = (
+        explode_all(texts, split_on_space("text"), "token", list(branches))
+        .groupBy(*branches)
+        .agg(
+            F.count_if(F.coalesce(POSITION, F.lit(0)) == 0).alias("n_rows"),
+            F.count("token").alias("n_tokens"),
+            _distinct_sketch("token").alias("sketch"),
+        )
     )
 
+    def report(scope: str, member: Column) -> dict[str, Column | str]:
+        return {
+            "scope": scope,
+            "n_rows": sum_where("n_rows", member),
+            "n_tokens": sum_where("n_tokens", member),
+            "distinct_tokens": F.hll_sketch_estimate(F.hll_union_agg(F.when(member, F.col("sketch")))),
+        }
+
+    return summary_rows(parts, [report("all", F.lit(True)), *(report(name, F.col(name)) for name in branches)])
+
 
 def frequent_words(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
     """For each ``label``, every scrubbed word that makes up ``min_share`` of its words, and none under half that.
@@ -66,7 +68,7 @@ def frequent_words(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
 def topic_authors(mentions: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct authors for each topic and label."""
     return mentions.groupBy("topic", label_name(F.col("label")).alias("label")).agg(
-        F.count("*").alias("n_rows"), approx_distinct(F.col("user_id")).alias("authors")
+        F.count("*").alias("n_rows"), F.hll_sketch_estimate(_distinct_sketch("user_id")).alias("authors")
     )
 
 
@@ -80,11 +82,13 @@ def score_quantiles(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
     copies = F.col("copies")
     starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_MAX_COPIES_PER_ROW))).alias("start")
     portions = scored.select("*", starts).hint("rebalance")
-    each_copy = portions.select(
-        F.explode(F.array_repeat("score", F.least(copies - F.col("start"), F.lit(_MAX_COPIES_PER_ROW)).cast("int"))).alias("score")
-    )
-    quantiles = F.percentile_approx("score", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return summary_rows(
-        each_copy,
-        [{"pct": percent, "score": quantiles[index], "n_scored": F.count("*")} for index, percent in enumerate(percents)],
-    )
+    portion_size = F.least(copies - F.col("start"), F.lit(_MAX_COPIES_PER_ROW)).cast("int")
+    each_copy = portions.select(F.explode(F.array_repeat("score", portion_size)).alias("score"))
+    quantiles = F.percentile_approx("score", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
+    report = [{"pct": pct, "score": quantiles[index], "n_scored": F.count("*")} for index, pct in enumerate(percents)]
+    return summary_rows(each_copy, report)
+
+
+def _distinct_sketch(column: str) -> Column:
+    # Values are hashed first, because the sketch would skip the empty string.
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS)

@@ -1,6 +1,7 @@
 """Small building blocks for reports."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def summary_rows(rows: DataFrame, report: Iterable[Mapping[str, object]]) -> Dat
     return rows.agg(F.array(*structs).alias("report")).select(F.inline("report"))
 
 
+def stack_rows(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts in one table, matched by column name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sum_where(value: Column | str, condition: Column | bool = True) -> Column:
     """The sum over the rows that meet a condition; 0 if there are none."""
     value = F.col(value) if isinstance(value, str) else value

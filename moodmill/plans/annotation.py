@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators import annotation
+from moodmill.operators.arrays import POSITION, explode_elements
 from moodmill.operators.messages import distinct_tweets
 from moodmill.sources.tables import read_table
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet with its white space tidied, and the offsets of its first and last character."""
-    return _documents(spark, data_dir).select(
+    return annotation.assemble_document(_tweets(spark, data_dir)).select(
         "tweet_id",
         F.col("document.result").alias("document"),
         F.col("document.begin").alias("begin_offset"),
@@ -20,15 +21,16 @@ def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word or other visible character of each tweet, with its position."""
-    return annotation.tokenize(_documents(spark, data_dir)).select("tweet_id", F.posexplode("token").alias("pos", "token"))
+    tokens = explode_elements(annotation.tokenize(_tweets(spark, data_dir), "text"), "token", "token", ["tweet_id"])
+    return tokens.withColumnRenamed(POSITION, "pos")
 
 
 def normalize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token that has letters: those letters in lower case, and whether a negation covers them."""
-    normalized = annotation.normalize_tokens(annotation.tokenize(_documents(spark, data_dir)))
-    tokens = normalized.select("tweet_id", F.posexplode_outer("normal").alias("pos", "token"))
-    return tokens.select("tweet_id", "pos", "token.*").where(F.col("normal") != "")
+    normalized = annotation.normalize_tokens(annotation.tokenize(_tweets(spark, data_dir), "text"))
+    tokens = explode_elements(normalized, F.arrays_zip("normal", "negated"), "token", ["tweet_id"])
+    return tokens.select("tweet_id", F.col(POSITION).alias("pos"), "token.*").where(F.col("normal") != "")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return annotation.assemble_document(distinct_tweets(read_table(spark, data_dir, "tweets")))
+def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_tweets(read_table(spark, data_dir, "tweets"))

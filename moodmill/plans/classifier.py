@@ -3,96 +3,87 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.numbers import percentage
 from moodmill.functions.text import split_on_space
 from moodmill.jobs.classification import classify_archive, train_and_store
 from moodmill.jobs.sentiment import run_keyword_job, run_model_job
-from moodmill.operators.boosting import fit_and_predict, importance_of, train_gbt
+from moodmill.operators.boosting import (
+    DEEP_TREES,
+    STANDARD_TREES,
+    TreeSettings,
+    bucket_importances,
+    fit_and_predict,
+    train_gbt,
+)
 from moodmill.operators.classifier import KeywordClassifier
-from moodmill.operators.evaluation import is_wrong
-from moodmill.operators.experiments import split_keyword_examples
+from moodmill.operators.evaluation import validation_breakdown
 from moodmill.operators.features import bucket_top_tokens
-from moodmill.operators.keyword_labels import keyword_examples
+from moodmill.operators.keyword_labels import keyword_examples, split_keyword_examples
 from moodmill.operators.labeller_checks import split_corpus
-from moodmill.operators.splitting import VALID, in_split, train_valid_split
+from moodmill.operators.polarity_reports import predicted_share
 from moodmill.operators.topics import topic_mentions
 from moodmill.sources.line_archive import restore_files
 from moodmill.sources.scratch import materialize, scratch_path
 from moodmill.sources.tables import read_table, use_all_cores
 
 
-def keyword_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_sentiment_job(spark: SparkSession, data_dir: str, settings: TreeSettings = DEEP_TREES) -> DataFrame:
     """The whole keyword job on the dump's files: label, balance, train, save the predictions and report."""
-    return run_keyword_job(spark, restore_files(spark, data_dir, "tweet_lines"), scratch_path(spark, "keyword-job"))
+    dump = restore_files(spark, data_dir, "tweet_lines")
+    return run_keyword_job(spark, dump, scratch_path(spark, "keyword-job"), settings=settings)
 
 
-def model_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_sentiment_job(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The whole model-labelled job on the export's and the corpus's files: fit, label, train and report."""
-    return run_model_job(spark, restore_files(spark, data_dir, "export_lines"), restore_files(spark, data_dir, "corpus_lines"))
+    export, corpus = restore_files(spark, data_dir, "export_lines"), restore_files(spark, data_dir, "corpus_lines")
+    return run_model_job(spark, export, corpus, settings=settings)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Train the keyword classifier, store it for later scoring and describe its trees."""
-    return train_and_store(read_table(spark, data_dir, "tweets"), scratch_path(spark, "classifier"))
+    return train_and_store(read_table(spark, data_dir, "tweets"), scratch_path(spark, "classifier"), settings)
 
 
-def predict_example_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_example_labels(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The keyword classifier's prediction beside each example's label and split, to look into its mistakes."""
-    predictions = fit_and_predict(split_keyword_examples(read_table(spark, data_dir, "tweets")))
-    counted = predictions.groupBy("branch", "tweet_id", "label", "split", "prediction").agg(F.count("*").alias("copies"))
-    return counted.select("branch", "tweet_id", "copies", F.col("label").cast("double"), "split", "prediction")
+    predictions = fit_and_predict(split_keyword_examples(read_table(spark, data_dir, "tweets")), settings)
+    return (
+        predictions.groupBy("branch", "tweet_id", "label", "split", "prediction")
+        .agg(F.count("*").alias("copies"))
+        .select("branch", "tweet_id", "copies", F.col("label").cast("double"), "split", "prediction")
+    )
 
 
-def classify_all_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_all_tweets(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The stored prediction for every distinct tweet, including the many that hold no keyword."""
-    return classify_archive(read_table(spark, data_dir, "tweets"), scratch_path(spark, "classified-tweets"))
+    return classify_archive(read_table(spark, data_dir, "tweets"), scratch_path(spark, "classified-tweets"), settings)
 
 
-def corpus_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_trained_classifier(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Each hand-labelled sentence's prediction from trees that were trained on hand labels directly."""
-    sentences = split_corpus(read_table(spark, data_dir, "polarity_corpus"))
-    examples = materialize(sentences.select("train_id", "label", "split", split_on_space("text").alias("tokens")))
-    return fit_and_predict(examples).select("train_id", "label", "split", F.col("prediction").cast("int"))
+    examples = split_corpus(read_table(spark, data_dir, "polarity_corpus")).withColumn("tokens", split_on_space("text"))
+    return fit_and_predict(examples, settings).select("train_id", "label", "split", F.col("prediction").cast("int"))
 
 
-def bucket_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """How much the keyword classifier relies on each bucket, with the bucket's commonest token as its name."""
     examples = materialize(keyword_examples(read_table(spark, data_dir, "tweets")).select("label", "tokens"))
-    model = train_gbt(examples, allow_one_class=True)
-    return bucket_top_tokens(examples, model.numFeatures, k=1).select(
-        "bucket",
-        F.col("bucket_occurrences").alias("occurrences"),
-        F.col("token").alias("top_token"),
-        importance_of(model, "bucket").alias("importance"),
+    importances = bucket_importances(spark, train_gbt(examples, settings, allow_one_class=True))
+    named = bucket_top_tokens(examples, settings.width, k=1).select(
+        "bucket", F.col("bucket_occurrences").alias("occurrences"), F.col("token").alias("top_token")
     )
+    return named.join(importances, "bucket")
 
 
-def topic_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_error_report(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """One keyword classifier's validation error by topic, to find the topics on which it cannot be trusted."""
-    examples = materialize(train_valid_split(keyword_examples(read_table(spark, data_dir, "tweets"))))
-    mentions = topic_mentions(fit_and_predict(examples), read_table(spark, data_dir, "topics"))
-    counts = mentions.groupBy("topic").agg(
-        F.count("*").alias("examples"),
-        F.count_if(F.col("label") == 1).alias("happy_examples"),
-        F.count_if(in_split(VALID)).alias("valid_examples"),
-        F.count_if(in_split(VALID) & is_wrong()).alias("valid_errors"),
-    )
-    return counts.withColumn("valid_error", F.try_divide("valid_errors", "valid_examples"))
+    predictions = fit_and_predict(split_keyword_examples(read_table(spark, data_dir, "tweets")), settings)
+    return validation_breakdown(topic_mentions(predictions, read_table(spark, data_dir, "topics")), "topic")
 
 
-def topic_polarity_by_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_polarity_by_classifier(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES
+) -> DataFrame:
     """Each topic's happy percentage as the trees predict it for all its tweets, beside that of its keyword tweets."""
     tweets = read_table(spark, data_dir, "tweets")
     mentions = topic_mentions(use_all_cores(tweets.select("text")), read_table(spark, data_dir, "topics"))
-    predicted_happy = F.count_if(F.col("prediction") == 1)
-    return (
-        KeywordClassifier.fit(tweets)
-        .classify(mentions)
-        .groupBy("topic")
-        .agg(
-            F.count("*").alias("mentions"),
-            predicted_happy.alias("predicted_happy"),
-            percentage(predicted_happy, F.count("*")).alias("happy_pct"),
-            percentage(F.sum("keyword_label"), F.count("keyword_label")).alias("keyword_happy_pct"),
-        )
-    )
+    return predicted_share(KeywordClassifier.fit(tweets, settings).classify(mentions))

@@ -53,7 +53,8 @@ def normal_tokens(source: str, key: str) -> str:
     WITH lists AS (SELECT {key}, regexp_extract_all(text, '{TOKEN_PATTERN}') AS tokens FROM {source}),
     tokens AS (SELECT {key}, generate_subscripts(tokens, 1) - 1 AS pos, lower(unnest(tokens)) AS token FROM lists),
     clauses AS (
-        SELECT *, count(*) FILTER (token IN ('.', ',', '!', '?', ';', ':')) OVER (PARTITION BY {key} ORDER BY pos) AS clause
+        SELECT *, count(*) FILTER (token IN ('.', ',', '!', '?', ';', ':'))
+            OVER (PARTITION BY {key} ORDER BY pos) AS clause
         FROM tokens)
     SELECT {key}, pos::INTEGER AS pos, regexp_replace(token, '\P{{L}}', '', 'g') AS normal,
         count(*) FILTER (token = 'not' OR ends_with(token, 'n''t')) OVER (
@@ -78,14 +79,17 @@ def word_runs(words: str, key: str) -> str:
 def fitted_labeller(corpus: str = "polarity_corpus", learn_from: str = "true") -> str:
     """Tables from a corpus's ``sentences`` to the ``weights`` learnt from those that meet a condition."""
     return f"""sentences AS MATERIALIZED (
-    SELECT train_id, train_text AS text, (train_sentiment = 'positive')::INTEGER AS label, {split_of("train_id")} AS split
+    SELECT train_id, train_text AS text, (train_sentiment = 'positive')::INTEGER AS label,
+        {split_of("train_id")} AS split
     FROM {corpus} WHERE train_text IS NOT NULL AND train_sentiment IN ('positive', 'negative')),
 sentence_words AS MATERIALIZED ({word_features("sentences", "train_id")}),
-sentence_features AS (SELECT DISTINCT train_id, label, split, feature FROM sentence_words JOIN sentences USING (train_id)),
+sentence_features AS (
+    SELECT DISTINCT train_id, label, split, feature FROM sentence_words JOIN sentences USING (train_id)),
 evidence AS (
     SELECT * FROM sentence_features
     UNION ALL
-    SELECT train_id, 1 - label, split, if(starts_with(feature, 'not_'), feature[5:], 'not_' || feature) FROM sentence_features),
+    SELECT train_id, 1 - label, split, if(starts_with(feature, 'not_'), feature[5:], 'not_' || feature)
+    FROM sentence_features),
 counts AS (
     SELECT feature, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative
     FROM evidence WHERE {learn_from} GROUP BY feature),
@@ -97,7 +101,8 @@ def scored(source: str = "distinct_tweets", key: str = "tweet_id", with_runs: bo
     runs = f"UNION {word_runs('words', key)}" if with_runs else ""
     return f"""words AS MATERIALIZED ({word_features(source, key)}),
 features AS (SELECT DISTINCT {key}, feature FROM words {runs}),
-sums AS (SELECT {key}, sum(weight) AS total, count(*) AS known FROM features JOIN weights USING (feature) GROUP BY {key}),
+sums AS (
+    SELECT {key}, sum(weight) AS total, count(*) AS known FROM features JOIN weights USING (feature) GROUP BY {key}),
 scores AS (
     SELECT {key},
         CASE WHEN text IS NOT NULL THEN coalesce(total, 0)::DECIMAL(18, 9) END AS score,

@@ -27,7 +27,9 @@ def approx_topic_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.topic_authors(topic_mentions(labelled, read_table(spark, data_dir, "topics")))
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)) -> DataFrame:
+def approx_score_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
+) -> DataFrame:
     """The spread of the labeller's scores over all tweets, which shows how decisive its labels are."""
     labeller = Labeller.fit(use_all_cores(read_table(spark, data_dir, "polarity_corpus")))
-    return sketches.score_quantiles(labeller.score(read_table(spark, data_dir, "tweets")), percents)
+    return sketches.score_quantiles(labeller.score(use_all_cores(read_table(spark, data_dir, "tweets"))), percents)

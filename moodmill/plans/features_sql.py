@@ -30,7 +30,8 @@ folded AS (
 mixed_once AS (SELECT *, {_times("xor(h0, h0 >> 16)", 0x85EBCA6B)} AS h1 FROM folded),
 mixed_twice AS (SELECT *, {_times("xor(h1, h1 >> 13)", 0xC2B2AE35)} AS h2 FROM mixed_once),
 vocabulary AS (
-    SELECT token, occurrences, (xor(h2, h2 >> 16)::BIGINT + 2147483648) % 4294967296 - 2147483648 AS hash FROM mixed_twice)"""
+    SELECT token, occurrences, (xor(h2, h2 >> 16)::BIGINT + 2147483648) % 4294967296 - 2147483648 AS hash
+    FROM mixed_twice)"""
 
 _RAW_TOKENS = f"tokens AS (SELECT unnest({space_tokens('text')}) AS token FROM tweets)"
 
@@ -42,15 +43,22 @@ def _bucket(width: int | str) -> str:
 HASHED_TERM_COUNTS = f"""
 WITH {DISTINCT_TWEETS},
 tokens AS (SELECT tweet_id, unnest({space_tokens("text")}) AS token FROM distinct_tweets), {_VOCABULARY}
-SELECT tweet_id, {_bucket(2000)} AS bucket, count(*) AS term_count FROM tokens JOIN vocabulary USING (token) GROUP BY ALL
+SELECT tweet_id, {_bucket(2000)} AS bucket, count(*) AS term_count
+FROM tokens JOIN vocabulary USING (token) GROUP BY ALL
 """
 
 LABELLED_VECTORS = f"""
 WITH {KEYWORD_EXAMPLES},
-tokens AS (SELECT tweet_id, unnest(tokens) AS token FROM (SELECT DISTINCT tweet_id, tokens FROM examples)), {_VOCABULARY},
-counts AS (SELECT tweet_id, {_bucket(3000)} AS bucket, count(*)::DOUBLE AS n FROM tokens JOIN vocabulary USING (token) GROUP BY ALL),
-vectors AS (SELECT tweet_id, list(bucket ORDER BY bucket) AS buckets, list(n ORDER BY bucket) AS ns FROM counts GROUP BY tweet_id)
-SELECT branch, tweet_id, label::DOUBLE AS label, 3000 AS width, coalesce(buckets, []) AS buckets, coalesce(ns, []) AS term_counts
+tokens AS (SELECT tweet_id, unnest(tokens) AS token FROM (SELECT DISTINCT tweet_id, tokens FROM examples)),
+{_VOCABULARY},
+counts AS (
+    SELECT tweet_id, {_bucket(3000)} AS bucket, count(*)::DOUBLE AS n
+    FROM tokens JOIN vocabulary USING (token) GROUP BY ALL),
+vectors AS (
+    SELECT tweet_id, list(bucket ORDER BY bucket) AS buckets, list(n ORDER BY bucket) AS term_counts
+    FROM counts GROUP BY tweet_id)
+SELECT branch, tweet_id, label::DOUBLE AS label, 3000 AS width,
+    coalesce(buckets, []) AS buckets, coalesce(term_counts, []) AS term_counts
 FROM examples LEFT JOIN vectors USING (tweet_id)
 """
 
@@ -59,7 +67,8 @@ WITH {_RAW_TOKENS}, {_VOCABULARY},
 widths AS (SELECT unnest([1000, 2000, 3000, 30000, 300000]) AS width),
 buckets AS (
     SELECT width, count(*) AS n, sum(occurrences) AS total, max(occurrences) AS commonest
-    FROM (SELECT *, unnest((SELECT list(width) FROM widths)) AS width FROM vocabulary) GROUP BY width, {_bucket("width")})
+    FROM (SELECT *, unnest((SELECT list(width) FROM widths)) AS width FROM vocabulary)
+    GROUP BY width, {_bucket("width")})
 SELECT width, coalesce(sum(n), 0)::BIGINT AS distinct_tokens, count(n) AS used_buckets,
     coalesce(sum(n) FILTER (n > 1), 0)::BIGINT AS colliding_tokens, coalesce(max(n), 0) AS fullest_bucket,
     sum(total - commonest) / sum(total) AS shadowed_share
@@ -75,8 +84,10 @@ FROM (SELECT *, {_bucket(2000)} AS bucket FROM vocabulary) QUALIFY rank_no <= 3
 
 CLASS_WORD_COUNTS = f"""
 WITH {KEYWORD_EXAMPLES},
-tokens AS (SELECT example, label, unnest(tokens) AS token FROM (SELECT *, row_number() OVER () AS example FROM examples))
+numbered AS (SELECT *, row_number() OVER () AS example FROM examples),
+tokens AS (SELECT example, label, unnest(tokens) AS token FROM numbered)
 SELECT token, count(*) FILTER (label = 1) AS happy_occurrences, count(*) FILTER (label = 0) AS sad_occurrences,
-    count(DISTINCT example) FILTER (label = 1) AS happy_examples, count(DISTINCT example) FILTER (label = 0) AS sad_examples
+    count(DISTINCT example) FILTER (label = 1) AS happy_examples,
+    count(DISTINCT example) FILTER (label = 0) AS sad_examples
 FROM tokens GROUP BY token
 """

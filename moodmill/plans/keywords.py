@@ -53,7 +53,9 @@ def keyword_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_labels.audit_keyword_labels(_texts(spark, data_dir))
 
 
-def train_valid_split(spark: SparkSession, data_dir: str, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42) -> DataFrame:
+def train_valid_split(
+    spark: SparkSession, data_dir: str, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42
+) -> DataFrame:
     """The side of each distinct tweet, by a rule that any system with MD5 can repeat, and its number of copies."""
     copies = _texts(spark, data_dir).groupBy("tweet_id").agg(F.count("*").alias("copies"))
     return splitting.train_valid_split(copies, "tweet_id", weights, seed).select("tweet_id", "split", "copies")

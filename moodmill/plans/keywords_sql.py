@@ -22,7 +22,8 @@ BALANCE_BRANCHES = f"WITH {BALANCED} SELECT * FROM balanced"
 KEYWORD_TRAINING_SET = f"WITH {KEYWORD_EXAMPLES} SELECT * FROM examples"
 
 LABEL_BY_CUSTOM_KEYWORDS = """
-SELECT DISTINCT tweet_id, contains(text, ':)')::INTEGER AS label, replace(replace(lower(text), ':)', ''), ':(', '') AS scrubbed
+SELECT DISTINCT tweet_id, contains(text, ':)')::INTEGER AS label,
+    replace(replace(lower(text), ':)', ''), ':(', '') AS scrubbed
 FROM tweets WHERE contains(text, ':)') OR contains(text, ':(')
 """
 
@@ -40,7 +41,7 @@ FROM (SELECT text, contains(text, '{word}') AS member FROM tweets)
     for word in ("happy", "sad")
 )
 
-TRAIN_VALID_SPLIT = f"SELECT tweet_id, {split_of('tweet_id')} AS split, count(*) AS copies FROM tweets GROUP BY tweet_id"
+TRAIN_VALID_SPLIT = f"SELECT tweet_id, {split_of('tweet_id')} AS split, count(*) AS copies FROM tweets GROUP BY ALL"
 
 SPLIT_LABEL_BALANCE = f"""
 WITH {KEYWORD_EXAMPLES},

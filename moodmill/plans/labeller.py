@@ -7,7 +7,7 @@ from moodmill.functions.annotation import feature_length
 from moodmill.functions.text import sentiment_to_label
 from moodmill.jobs.sentiment import run_labelling_job
 from moodmill.operators import labeller, labeller_checks
-from moodmill.operators.evaluation import evaluation_report
+from moodmill.operators.evaluation import class_accuracy, evaluation_report
 from moodmill.operators.keyword_labels import keyword_rows
 from moodmill.operators.labeller import Labeller
 from moodmill.operators.messages import distinct_tweets, quarantine_failures, select_text
@@ -18,6 +18,8 @@ from moodmill.sources.scratch import materialize, scratch_path
 from moodmill.sources.tables import read_table, use_all_cores
 
 LABEL_FAILURES = {"train_text": "null_text", "train_sentiment": "null_sentiment"}
+# (max_n, min_count, top_k)
+LABELLER_OPTIONS = ((1, 1, None), (1, 1, 1000), (3, 2, None), (3, 2, 1000))
 
 
 def corpus_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def score_with_selected_ngrams(
 
 def explain_tweet_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that weigh most in each distinct tweet's verdict."""
-    return Labeller.fit(_corpus(spark, data_dir)).explain(distinct_tweets(_texts(spark, data_dir)))
+    return Labeller.fit(_corpus(spark, data_dir)).explain(distinct_tweets(read_table(spark, data_dir, "tweets")))
 
 
 def model_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,8 @@ def label_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each keyword tweet's label beside the labeller's verdict, a folder per split, and count the saved lines."""
     annotated = Labeller.fit(_corpus(spark, data_dir)).annotate(keyword_rows(_texts(spark, data_dir)))
-    pairs = train_valid_split(annotated).select("split", "label", sentiment_to_label("result_sentiment").alias("prediction"))
+    prediction = sentiment_to_label("result_sentiment").alias("prediction")
+    pairs = train_valid_split(annotated).select("split", "label", prediction)
     path = scratch_path(spark, "prediction-pairs")
     write_predictions(materialize(pairs), path)
     return read_prediction_lines(spark, path).groupBy("split", "line").agg(F.count("*").alias("n_lines"))
@@ -106,6 +109,16 @@ def labeller_min_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeller_checks.min_count_sweep(_corpus(spark, data_dir))
 
 
+def labeller_option_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether word pairs and triples, and keeping only the most informative features, pay off on held-out sentences."""
+    return labeller_checks.option_sweep(_corpus(spark, data_dir), LABELLER_OPTIONS)
+
+
+def keyword_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the keyword label matches the hand label in each class: a test of the idea behind keyword labels."""
+    return class_accuracy(labeller_checks.keyword_rule_predictions(read_table(spark, data_dir, "polarity_corpus")))
+
+
 def labeller_keyword_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often keyword labels and the labeller agree on the same tweets."""
     return labeller_checks.keyword_agreement(_texts(spark, data_dir), Labeller.fit(_corpus(spark, data_dir)))
@@ -113,7 +126,8 @@ def labeller_keyword_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeller_unknown_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred commonest tweet features that the corpus lacks, which is where more labelling would help."""
-    return labeller_checks.unknown_features(_texts(spark, data_dir), fit_polarity_weights(spark, data_dir))
+    weights = fit_polarity_weights(spark, data_dir)
+    return labeller_checks.unknown_features(read_table(spark, data_dir, "tweets"), weights)
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,4 +135,4 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return select_text(read_table(spark, data_dir, "tweets"))
+    return use_all_cores(select_text(read_table(spark, data_dir, "tweets")))

@@ -2,6 +2,8 @@
 
 from moodmill.plans.common_sql import (
     DISTINCT_TWEETS,
+    HAS_KEYWORD,
+    KEYWORD_LABEL,
     KEYWORD_ROWS,
     SCORED_TWEETS,
     WEIGHT,
@@ -36,7 +38,8 @@ def _most_informative(counts: str) -> str:
         FROM {counts})
     SELECT feature, n_positive, n_negative,
         ((if(a > 0, a * ln(a * t / ((a + b) * p)), 0) + if(b > 0, b * ln(b * t / ((a + b) * n)), 0))
-        + (if(c > 0, c * ln(c * t / ((c + d) * p)), 0) + if(d > 0, d * ln(d * t / ((c + d) * n)), 0))) / t AS information
+        + (if(c > 0, c * ln(c * t / ((c + d) * p)), 0) + if(d > 0, d * ln(d * t / ((c + d) * n)), 0))) / t
+        AS information
     FROM cells ORDER BY information DESC, feature LIMIT 1000"""
 
 
@@ -58,7 +61,8 @@ FIT_POLARITY_WEIGHTS = f"WITH {fitted_labeller()} SELECT * FROM weights"
 
 FIT_NGRAM_WEIGHTS = f"""
 WITH {_NGRAM_COUNTS}
-SELECT feature, len(string_split(feature, ' '))::INTEGER AS n_words, n_positive, n_negative, {_EQUALIZED_WEIGHT} AS weight
+SELECT feature, len(string_split(feature, ' '))::INTEGER AS n_words, n_positive, n_negative,
+    {_EQUALIZED_WEIGHT} AS weight
 FROM recurring
 """
 
@@ -85,7 +89,8 @@ SELECT * FROM scores
 
 EXPLAIN_TWEET_POLARITY = f"""
 WITH {SCORED_TWEETS}
-SELECT tweet_id, row_number() OVER (PARTITION BY tweet_id ORDER BY abs(weight) DESC, feature)::INTEGER AS rank_no, feature, weight
+SELECT tweet_id, row_number() OVER (PARTITION BY tweet_id ORDER BY abs(weight) DESC, feature)::INTEGER AS rank_no,
+    feature, weight
 FROM features JOIN weights USING (feature) WHERE weight <> 0 QUALIFY rank_no <= 3
 """
 
@@ -98,7 +103,8 @@ FROM tweets JOIN scores USING (tweet_id) WHERE text IS NOT NULL
 LABEL_OUTCOME_COUNTS = f"""
 WITH {SCORED_TWEETS}
 SELECT count(*) AS messages, count(*) - count(text) AS failures, count(text) AS successes,
-    count(*) FILTER (score > 0) AS happy, count(*) FILTER (score <= 0) AS sad, count(*) FILTER (score = 0) AS zero_scores
+    count(*) FILTER (score > 0) AS happy, count(*) FILTER (score <= 0) AS sad,
+    count(*) FILTER (score = 0) AS zero_scores
 FROM tweets JOIN scores USING (tweet_id)
 """
 
@@ -124,14 +130,16 @@ LABELLER_CROSS_VALIDATION = f"""
 WITH {fitted_labeller()},
 folds AS (SELECT unnest([0, 1, 2, 3, 4]) AS fold),
 fold_weights AS (
-    SELECT fold, feature, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative, {WEIGHT} AS weight
+    SELECT fold, feature, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+        {WEIGHT} AS weight
     FROM evidence JOIN folds ON (train_id % 5 + 5) % 5 <> fold GROUP BY fold, feature),
 verdicts AS (
     SELECT fold, (coalesce(sum(weight), 0) > 0)::INTEGER <> label AS wrong
     FROM (SELECT train_id, label, (train_id % 5 + 5) % 5 AS fold FROM sentences)
     LEFT JOIN sentence_features USING (train_id, label) LEFT JOIN fold_weights USING (fold, feature)
     GROUP BY train_id, fold, label)
-SELECT fold::INTEGER AS fold, count(wrong) AS tested, count(*) FILTER (wrong) AS errors, errors / nullif(tested, 0) AS error_rate
+SELECT fold::INTEGER AS fold, count(wrong) AS tested, count(*) FILTER (wrong) AS errors,
+    errors / nullif(tested, 0) AS error_rate
 FROM folds LEFT JOIN verdicts USING (fold) GROUP BY fold
 """
 
@@ -139,7 +147,8 @@ LABELLER_MIN_COUNT_SWEEP = f"""
 WITH {fitted_labeller(learn_from="split = 'train'")}
 """ + "UNION ALL".join(
     f"""
-SELECT {min_count} AS min_count, (SELECT count(*) FROM weights WHERE n_positive + n_negative >= {min_count}) AS n_features,
+SELECT {min_count} AS min_count,
+    (SELECT count(*) FROM weights WHERE n_positive + n_negative >= {min_count}) AS n_features,
     count(*) AS tested, count(*) FILTER ((coalesce(score, 0) > 0)::INTEGER <> label) AS errors,
     errors / nullif(tested, 0) AS error_rate
 FROM sentences LEFT JOIN (
@@ -150,6 +159,12 @@ WHERE split = 'valid'
     for min_count in (1, 2, 5, 20)
 )
 
+KEYWORD_RULE_ACCURACY = f"""
+WITH {fitted_labeller()}
+SELECT label, count(*) AS total, count(*) FILTER (label = {KEYWORD_LABEL}) AS correct, correct / total AS accuracy
+FROM sentences WHERE {HAS_KEYWORD} GROUP BY label
+"""
+
 LABELLER_KEYWORD_AGREEMENT = f"""
 WITH {SCORED_TWEETS}, {KEYWORD_ROWS},
 cells(keyword_label, label, sentiment) AS (

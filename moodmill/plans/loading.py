@@ -25,8 +25,11 @@ def load_tweet_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dump file, how many lines a strict load would keep or drop, why, and where to find the first."""
     checked = csv_files.check_lines(use_all_cores(read_table(spark, data_dir, "tweet_lines")))
-    counts = checked.groupBy("file_name", "verdict").agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
-    return counts.select("file_name", "verdict", "n_lines", share_of("n_lines", "file_name").alias("file_share"), "first_line_id")
+    counts = checked.groupBy("file_name", "verdict").agg(
+        F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")
+    )
+    file_share = share_of("n_lines", "file_name").alias("file_share")
+    return counts.select("file_name", "verdict", "n_lines", file_share, "first_line_id")
 
 
 def load_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from moodmill.plans.common_sql import csv_records
 
 CHECKED_LINES = f"""{csv_records("tweet_lines")},
-typed AS (SELECT *, [CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN try_cast(x AS BIGINT) END FOR x IN f] AS n FROM records),
+typed AS (
+    SELECT *, [CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN try_cast(x AS BIGINT) END FOR x IN f] AS n
+    FROM records),
 checked AS (
     SELECT *, CASE
         WHEN trim(line, ' ') = '' THEN 'blank'

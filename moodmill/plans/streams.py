@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodmill.operators.boosting import STANDARD_TREES, TreeSettings
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.operators.labeller import Labeller, fit_polarity
 from moodmill.sources.scratch import scratch_path
@@ -51,10 +52,10 @@ def stream_score_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read()
 
 
-def stream_classify_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_classify_tweets(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Class each delivery as happy or sad with trees that were trained on the archive and stored beforehand."""
     root = scratch_path(spark, "classify-stream")
-    KeywordClassifier.fit(read_table(spark, data_dir, "tweets")).save(spark, f"{root}/model")
+    KeywordClassifier.fit(read_table(spark, data_dir, "tweets"), settings).save(spark, f"{root}/model")
     predictions = AppendTable(spark, f"{root}/predictions")
     feed = _feed(spark, data_dir, root)
     run_available(labelling.classify_deliveries(feed, f"{root}/model", predictions, f"{root}/checkpoint"))

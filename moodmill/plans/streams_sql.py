@@ -45,7 +45,8 @@ STREAM_UPDATE_WEIGHTS = FIT_POLARITY_WEIGHTS
 
 STREAM_AUTHOR_ATTITUDE = f"""
 WITH {_KEYWORD_DELIVERIES}
-SELECT user_id, count(DISTINCT tweet_id) FILTER (label = 1) AS happy, count(DISTINCT tweet_id) FILTER (label = 0) AS sad,
+SELECT user_id,
+    count(DISTINCT tweet_id) FILTER (label = 1) AS happy, count(DISTINCT tweet_id) FILTER (label = 0) AS sad,
     last(if(label = 1, 'happy', 'sad') ORDER BY received_at, delivery_id) AS last_label,
     make_timestamp(epoch_us(max(received_at))) AS last_received_at
 FROM deliveries WHERE user_id IS NOT NULL GROUP BY user_id

@@ -31,16 +31,21 @@ WITH {KEYWORD_MENTIONS},
 days AS (
     SELECT topic, make_timestamp(epoch_us(created_at))::DATE AS utc_day, {LABEL_COUNTS}
     FROM mentions WHERE created_at IS NOT NULL GROUP BY ALL)
-SELECT *, 100 * happy / (happy + sad) AS happy_pct, 100 * sum(happy) OVER week / sum(happy + sad) OVER week AS week_happy_pct
+SELECT *, 100 * happy / (happy + sad) AS happy_pct,
+    100 * sum(happy) OVER week / sum(happy + sad) OVER week AS week_happy_pct
 FROM days WINDOW week AS (PARTITION BY topic ORDER BY utc_day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
 
 TOPIC_TELLING_WORDS = f"""
 WITH {KEYWORD_MENTIONS},
-tokens AS (SELECT topic, if(label = 1, 'happy', 'sad') AS label, unnest(list_distinct(string_split({SCRUBBED}, ' '))) AS token FROM mentions),
+tokens AS (
+    SELECT topic, if(label = 1, 'happy', 'sad') AS label,
+        unnest(list_distinct(string_split({SCRUBBED}, ' '))) AS token
+    FROM mentions),
 ratios AS (
     SELECT topic, label, token, count(*) AS own_rows,
-        (sum(count(*)) OVER (PARTITION BY topic, token) - count(*))::BIGINT AS other_rows, (own_rows + 1) / (other_rows + 1) AS ratio
+        (sum(count(*)) OVER (PARTITION BY topic, token) - count(*))::BIGINT AS other_rows,
+        (own_rows + 1) / (other_rows + 1) AS ratio
     FROM tokens WHERE token <> '' GROUP BY topic, label, token)
 SELECT topic, label, row_number() OVER (PARTITION BY topic, label ORDER BY ratio DESC, token)::INTEGER AS rank_no,
     token, own_rows, other_rows, ratio
@@ -49,9 +54,11 @@ FROM ratios QUALIFY rank_no <= 10
 
 PLACE_POLARITY_STACK = f"""
 WITH {KEYWORD_MENTIONS},
-nets AS (SELECT place_id, topic, sum(2 * label - 1)::BIGINT AS net FROM mentions WHERE place_id IS NOT NULL GROUP BY ALL),
+nets AS (
+    SELECT place_id, topic, sum(2 * label - 1)::BIGINT AS net FROM mentions WHERE place_id IS NOT NULL GROUP BY ALL),
 bars AS (
-    SELECT *, if(net >= 0, sum(greatest(net, 0)) OVER place - net, sum(least(net, 0)) OVER place)::BIGINT AS y0, y0 + abs(net) AS y1
+    SELECT *, if(net >= 0, sum(greatest(net, 0)) OVER place - net, sum(least(net, 0)) OVER place)::BIGINT AS y0,
+        y0 + abs(net) AS y1
     FROM nets WINDOW place AS (PARTITION BY place_id ORDER BY topic))
 SELECT *, min(y0) OVER () AS axis_min, max(y1) OVER () AS axis_max FROM bars
 """

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators import experiments
-from moodmill.operators.boosting import TreeSettings
+from moodmill.operators import comparisons, tuning
+from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings
 from moodmill.operators.charts import error_chart
 from moodmill.operators.classifier import KeywordClassifier
+from moodmill.operators.keyword_labels import split_keyword_examples
 from moodmill.sources.scratch import scratch_path
 from moodmill.sources.tables import read_table, use_all_cores
 
@@ -16,29 +17,40 @@ LONG_RUN = TreeSettings(n_trees=30)
 DEFAULT_GRID = {"width": (2000, 3000), "max_depth": (4, 7), "n_trees": (10, 25)}
 
 
-def depth_sweep(spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 4, 7, 10)) -> DataFrame:
+def depth_sweep(
+    spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 4, 7, 10), settings: TreeSettings = STANDARD_TREES
+) -> DataFrame:
     """Training error, validation error and overfitting at several tree depths."""
-    return experiments.depth_sweep(_examples(spark, data_dir), depths)
+    return tuning.depth_sweep(_examples(spark, data_dir), depths, settings)
 
 
-def width_sweep(spark: SparkSession, data_dir: str, widths: Sequence[int] = (500, 2000, 3000)) -> DataFrame:
+def width_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    widths: Sequence[int] = (500, 2000, 3000),
+    settings: TreeSettings = STANDARD_TREES,
+) -> DataFrame:
     """The classifier's errors at several widths of the hashed vector."""
-    return experiments.parameter_sweep(_examples(spark, data_dir), {"width": widths})
+    return tuning.parameter_sweep(_examples(spark, data_dir), {"width": widths}, settings)
 
 
-def split_ratio_sweep(spark: SparkSession, data_dir: str, train_percents: Sequence[int] = (50, 70, 90)) -> DataFrame:
+def split_ratio_sweep(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 70, 90), settings: TreeSettings = STANDARD_TREES
+) -> DataFrame:
     """The classifier's errors when it is given more or fewer of the examples to train on."""
-    return experiments.split_ratio_sweep(_examples(spark, data_dir), train_percents)
+    return tuning.split_ratio_sweep(_examples(spark, data_dir), percents, settings)
 
 
-def iteration_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors after each of thirty trees, with a mark where adding trees should have stopped."""
-    return experiments.iteration_sweep(_examples(spark, data_dir), LONG_RUN)
+def iteration_sweep(spark: SparkSession, data_dir: str, settings: TreeSettings = LONG_RUN) -> DataFrame:
+    """The errors after each tree that boosting adds, with a mark where it should have stopped."""
+    return tuning.iteration_sweep(_examples(spark, data_dir), settings)
 
 
-def early_stopped_boosting(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def early_stopped_boosting(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = LONG_RUN, model_path: str | None = None
+) -> DataFrame:
     """Add trees only while the validation loss still falls, store the best model and report each step."""
-    report, model = experiments.early_stopping(_examples(spark, data_dir), LONG_RUN)
+    report, model = tuning.early_stopping(_examples(spark, data_dir), settings)
     KeywordClassifier(model).save(spark, model_path or scratch_path(spark, "early-stopped-classifier"))
     return report
 
@@ -47,28 +59,32 @@ def tune_classifier(
     spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence] = DEFAULT_GRID, model_path: str | None = None
 ) -> DataFrame:
     """Search width, depth and number of trees together, store the best model and report every combination."""
-    report, model = experiments.tune_classifier(_examples(spark, data_dir), grid)
+    report, model = tuning.tune_classifier(_examples(spark, data_dir), grid)
     KeywordClassifier(model).save(spark, model_path or scratch_path(spark, "tuned-classifier"))
     return report
 
 
-def error_chart_job(spark: SparkSession, data_dir: str, thirtieths: Sequence[int] = (1, 10, 20, 30)) -> DataFrame:
+def error_chart_job(
+    spark: SparkSession, data_dir: str, thirtieths: Sequence[int] = (1, 10, 20, 30), settings: TreeSettings = DEEP_TREES
+) -> DataFrame:
     """The learning curve as stacked and diverging bars: what more tweets do for training and validation error."""
-    curve = experiments.learning_curve(read_table(spark, data_dir, "tweets"), [part / 30 for part in thirtieths])
+    fractions = [part / 30 for part in thirtieths]
+    curve = comparisons.learning_curve(read_table(spark, data_dir, "tweets"), fractions, settings)
     size = F.round(F.col("fraction") * 30).cast("int").alias("thirtieths")
     return error_chart(curve).select(size, "split", "chart", "analysed", "examples", "error_rate", "y0", "y1")
 
 
-def per_topic_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_topic_classifiers(spark: SparkSession, data_dir: str, settings: TreeSettings = DEEP_TREES) -> DataFrame:
     """The errors of a separate keyword classifier for each topic, trained on that topic's tweets only."""
-    return experiments.per_topic_errors(read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "topics"))
+    tweets, topics = read_table(spark, data_dir, "tweets"), read_table(spark, data_dir, "topics")
+    return comparisons.per_topic_errors(tweets, topics, settings)
 
 
-def compare_label_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_label_sources(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Which does best against hand labels: the labeller, or trees trained on hand, labeller or keyword labels."""
     corpus = use_all_cores(read_table(spark, data_dir, "polarity_corpus"))
-    return experiments.compare_label_sources(read_table(spark, data_dir, "tweets"), corpus)
+    return comparisons.compare_label_sources(read_table(spark, data_dir, "tweets"), corpus, settings)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiments.split_keyword_examples(read_table(spark, data_dir, "tweets"))
+    return split_keyword_examples(read_table(spark, data_dir, "tweets"))

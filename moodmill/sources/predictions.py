@@ -34,4 +34,5 @@ def read_prediction_lines(spark: SparkSession, path: str, splits: Sequence[str]
 def read_predictions(spark: SparkSession, path: str, splits: Sequence[str] = SPLITS) -> DataFrame:
     """``split``, ``label`` and ``prediction`` of the pairs saved under a path, in either format."""
     pair = F.split(F.btrim("line", F.lit("()")), ",").cast("array<double>")
-    return read_prediction_lines(spark, path, splits).select("split", pair[0].alias("label"), pair[1].alias("prediction"))
+    lines = read_prediction_lines(spark, path, splits)
+    return lines.select("split", pair[0].alias("label"), pair[1].alias("prediction"))

@@ -33,4 +33,5 @@ def load_files(
 def file_counts(counts: AppendTable) -> DataFrame:
     """The lines kept, dropped and matching each keyword so far, per file."""
     per_batch = counts.read()
-    return per_batch.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in per_batch.drop("file_name").columns))
+    totals = [F.sum(name).alias(name) for name in per_batch.columns if name != "file_name"]
+    return per_batch.groupBy("file_name").agg(*totals)

@@ -42,10 +42,13 @@ def score_deliveries(feed: DataFrame, labeller: Labeller, scores: AppendTable, c
     return texts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
 
 
-def classify_deliveries(feed: DataFrame, model_path: str, predictions: AppendTable, checkpoint: str) -> DataStreamWriter:
+def classify_deliveries(
+    feed: DataFrame, model_path: str, predictions: AppendTable, checkpoint: str
+) -> DataStreamWriter:
     """Append a stored `KeywordClassifier`'s prediction for every delivery. A restart loads the same model."""
     classified = KeywordClassifier.load(feed.sparkSession, model_path).classify(feed)
-    return append_to(classified.select("delivery_id", "tweet_id", "keyword_label", "prediction"), predictions, checkpoint)
+    rows = classified.select("delivery_id", "tweet_id", "keyword_label", "prediction")
+    return append_to(rows, predictions, checkpoint)
 
 
 def update_weights(corpus: DataFrame, weights: KeyedTable, checkpoint: str) -> DataStreamWriter:

@@ -25,13 +25,16 @@ def count_topics_hourly(
     order by at most twice the tolerance, so the watermark frees old hours and drops none of them.
     """
     timely = keyword_rows(feed.where(_is_timely(tolerance_hours)))
-    mentions = topic_mentions(timely, topics).select("topic", utc_hour("created_at").alias("hour_start"), "tweet_id", "label")
+    hour_start = utc_hour("created_at").alias("hour_start")
+    mentions = topic_mentions(timely, topics).select("topic", hour_start, "tweet_id", "label")
     distinct = mentions.withWatermark("hour_start", f"{2 * tolerance_hours + 1} hours").distinct()
     hourly = distinct.groupBy(*HOURLY_KEY).agg(*label_counts())
     return upsert_into(hourly.select("*", label_percentage(HAPPY)), counts, checkpoint)
 
 
-def set_aside_untimely(feed: DataFrame, side_table: AppendTable, checkpoint: str, tolerance_hours: int = 1) -> DataStreamWriter:
+def set_aside_untimely(
+    feed: DataFrame, side_table: AppendTable, checkpoint: str, tolerance_hours: int = 1
+) -> DataStreamWriter:
     """Append, unchanged, the deliveries that `count_topics_hourly` leaves out for their timing."""
     return append_to(feed.where(~_is_timely(tolerance_hours)), side_table, checkpoint)
 

@@ -15,6 +15,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Not a whole number of hours from UTC, so that any use of the local zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

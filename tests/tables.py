@@ -23,15 +23,20 @@ TEXT_PIECES = [
     "wi-fi (free)",
 ]
 TEXT_GAPS = [" "] * 8 + ["", "  ", "\t", "\n", "\r\n", "\x0b", "\xa0"]
-EDGE_TEXTS = [None, "", " ", "   ", "\t", " \n", "happy", "sad", "happy sad", "sad \n", "sahappyd sad", "not", "not not"]
+EDGE_TEXTS = [None, "", " ", "  ", "\t", " \n", "happy", "sad", "happy sad", "sad \n", "sahappyd sad", "not", "not not"]
+
+
+def write_table(file: Path, name: str, rows: list[dict]) -> None:
+    """Write rows with the schema of the named table. Missing columns are null."""
+    columns = [column.split() for column in SCHEMAS[name].split(",")]
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+    pq.write_table(pa.Table.from_pylist(rows, schema), file)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write a data folder. Missing tables are empty and missing columns null."""
-    for name, columns in SCHEMAS.items():
-        fields = [column.split() for column in columns.split(",")]
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+    """Write a data folder. Missing tables are empty."""
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
@@ -51,6 +56,7 @@ def write_awkward_tables(folder: Path) -> str:
 
     sentiments = ["positive", "negative"] * 6 + [None, "", "neutral", "1", "Positive", " positive"]
     sentences = [(text, rng.choice(sentiments)) for text in EDGE_TEXTS * 2 + [random_text(rng) for _ in range(200)]]
+    dump = [[_number(rng), _number(rng), text, _number(rng), _number(rng), "a, b", _number(rng)] for text in texts]
     return write_tables(
         folder,
         tweets=tweets,
@@ -60,7 +66,7 @@ def write_awkward_tables(folder: Path) -> str:
             for index, (text, sentiment) in enumerate(sentences)
         ],
         topics=[{"topic": topic} for topic in TOPICS],
-        tweet_lines=_lines(rng, [[_number(rng), _number(rng), text, _number(rng), "1", "a, b", _number(rng)] for text in texts]),
+        tweet_lines=_lines(rng, dump),
         export_lines=_lines(rng, [["1", "noon", None, " ann ", text, "0", "web", None] for text in texts]),
         corpus_lines=_lines(rng, sentences),
     )
@@ -74,7 +80,7 @@ def _tweet(rng: random.Random, tweet_id: int, text: str | None) -> dict:
         "geo_lat": rng.choice([None, -91, -90, -5, -1, 0, 4, 90, 999]),
         "geo_long": rng.choice([None, -181, -180, -1, 0, 5, 180]),
         "place_id": rng.choice([None, 1, 1, 2, 3]),
-        "created_at": rng.choice([None] + [START + timedelta(days=day, minutes=30 * rng.randrange(4)) for day in (0, 1, 6, 7, 15)]),
+        "created_at": rng.choice([None] + [START + timedelta(d, 1800 * rng.randrange(4)) for d in (0, 1, 6, 7, 15)]),
     }
 
 
