@@ -8,7 +8,7 @@ from moodmill.operators.boosting import STANDARD_TREES, TreeSettings, describe_t
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.operators.evaluation import split_errors
 from moodmill.operators.keyword_labels import split_keyword_examples
-from moodmill.operators.messages import distinct_tweets
+from moodmill.operators.messages import select_text
 from moodmill.operators.splitting import TRAIN, in_split
 
 
@@ -40,7 +40,9 @@ def classify_archive(
     classifier = KeywordClassifier(train_gbt(train, settings), keywords)
 
     seen = train.select("tweet_id").distinct().withColumn("seen", F.lit(True))
-    predictions = classifier.classify(distinct_tweets(tweets)).join(seen, "tweet_id", "left")
+    # Copies are dropped after prediction, so that no text is shuffled.
+    classified = classifier.classify(select_text(tweets)).drop("text").dropDuplicates(["tweet_id"])
+    predictions = classified.join(seen, "tweet_id", "left")
     trained_on = F.col("seen").isNotNull().alias("trained_on")
     result = predictions.select("tweet_id", "keyword_label", trained_on, "prediction")
     result.write.parquet(output_path)

@@ -19,8 +19,6 @@ from moodmill.sources.scratch import materialize
 _BYTES_PER_BUCKET = 4
 _MIN_TASK_BYTES = 8 * 1024 * 1024
 _MAX_TASK_BYTES = 512 * 1024 * 1024
-# Room for the split statistics of a whole tree level, so that a level takes one pass over the data.
-_STATISTICS_MEGABYTES = 1024
 
 
 class UntrainableError(ValueError):
@@ -126,7 +124,6 @@ def _estimator(settings: TreeSettings) -> GBTClassifier:
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         seed=settings.seed,
-        maxMemoryInMB=_STATISTICS_MEGABYTES,
     )
 
 

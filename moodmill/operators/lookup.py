@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.operators.arrays import explode_all, explode_elements
-from moodmill.sources.scratch import materialize
+from moodmill.sources.scratch import materialize, stage_table
 
 BROADCAST_BYTES_SETTING = "spark.moodmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -33,11 +33,13 @@ class Lookup:
 
     def join(self, rows: DataFrame, keys: Column, keep: Sequence[str]) -> DataFrame:
         """The rows of `explode_all` for the array ``keys``, each with the table's entry or with nulls."""
-        wanted = explode_all(rows, keys, self.key, keep)
         if self.fits_broadcast:
-            return wanted.join(F.broadcast(self.table), self.key, "left")
+            return explode_all(rows, keys, self.key, keep).join(F.broadcast(self.table), self.key, "left")
 
-        common = self._common_entries(explode_elements(rows.sample(_SAMPLE_FRACTION, seed=0), keys, self.key))
+        # Stored, because the sample and both routes read these rows and their keys may be costly to compute.
+        keyed = stage_table(rows.select(*keep, keys.alias("_keys")))
+        common = self._common_entries(explode_elements(keyed.sample(_SAMPLE_FRACTION, seed=0), "_keys", self.key))
+        wanted = explode_all(keyed, "_keys", self.key, keep)
         no_key = F.col(self.key).isNull()
         local = wanted.join(F.broadcast(common), self.key, "left").where(F.col("_common") | no_key).drop("_common")
         rare = wanted.where(~no_key).join(F.broadcast(common), self.key, "left_anti")

@@ -40,5 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, but as a Parquet table, so that later reads can skip columns, files and folders."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # Rebalancing gathers each folder's rows into few files, and still gives a large folder many tasks.
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

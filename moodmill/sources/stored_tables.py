@@ -97,7 +97,13 @@ class KeyedTable(_Folders):
         if not batches:
             return snapshot
         changed = self._latest_rows(batches)
-        return changed.unionByName(snapshot.join(changed, list(self.key), "left_anti"))
+        # Where keys rise with time, most of the snapshot lies below all changed keys and can bypass the join.
+        lowest = changed.agg(F.min(self.key[0])).first()[0]
+        if lowest is None:
+            return snapshot
+        untouched = F.col(self.key[0]) < lowest
+        surviving = snapshot.where(~untouched).join(changed, list(self.key), "left_anti")
+        return snapshot.where(untouched).unionByName(surviving).unionByName(changed)
 
     def _latest_rows(self, batches: dict[int, str]) -> DataFrame:
         schema = self.spark.read.parquet(batches[max(batches)]).schema

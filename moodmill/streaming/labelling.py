@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodmill.functions.hashing import text_digest
-from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, keyword_tokens
+from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, has_keyword
 from moodmill.operators.classifier import KeywordClassifier
-from moodmill.operators.keyword_labels import keyword_rows
+from moodmill.operators.keyword_labels import with_label_and_tokens
 from moodmill.operators.labeller import Labeller, fit_polarity
 from moodmill.operators.messages import select_text
 from moodmill.sources.stored_tables import AppendTable, KeyedTable
+from moodmill.streaming.repeats import thin_repeats
 from moodmill.streaming.sinks import append_to, upsert_into
 
 WEIGHT_KEY = ("feature",)
@@ -23,9 +24,9 @@ def collect_keyword_examples(
     A repeat may come at any time, so the state never expires. It holds an id and a digest per
     version instead of the text.
     """
-    versions = keyword_rows(select_text(feed), keywords).withColumn("digest", text_digest("text"))
-    new = versions.dropDuplicates(["tweet_id", "digest"]).drop("digest")
-    return append_to(new.withColumn("tokens", keyword_tokens("text", keywords)), examples, checkpoint)
+    versions = thin_repeats(select_text(feed).where(has_keyword("text", keywords)))
+    new = versions.withColumn("digest", text_digest("text")).dropDuplicates(["tweet_id", "digest"]).drop("digest")
+    return append_to(with_label_and_tokens(new, keywords), examples, checkpoint)
 
 
 def score_deliveries(feed: DataFrame, labeller: Labeller, scores: AppendTable, checkpoint: str) -> DataStreamWriter:

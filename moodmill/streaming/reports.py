@@ -10,6 +10,7 @@ from moodmill.operators.keyword_labels import keyword_rows
 from moodmill.operators.polarity_reports import label_counts, label_percentage
 from moodmill.operators.topics import topic_mentions
 from moodmill.sources.stored_tables import AppendTable, KeyedTable
+from moodmill.streaming.repeats import thin_repeats
 from moodmill.streaming.sinks import append_to, upsert_into
 
 HOURLY_KEY = ("topic", "hour_start")
@@ -27,7 +28,7 @@ def count_topics_hourly(
     timely = keyword_rows(feed.where(_is_timely(tolerance_hours)))
     hour_start = utc_hour("created_at").alias("hour_start")
     mentions = topic_mentions(timely, topics).select("topic", hour_start, "tweet_id", "label")
-    distinct = mentions.withWatermark("hour_start", f"{2 * tolerance_hours + 1} hours").distinct()
+    distinct = thin_repeats(mentions).withWatermark("hour_start", f"{2 * tolerance_hours + 1} hours").distinct()
     hourly = distinct.groupBy(*HOURLY_KEY).agg(*label_counts())
     return upsert_into(hourly.select("*", label_percentage(HAPPY)), counts, checkpoint)
 
@@ -46,7 +47,7 @@ def profile_authors(feed: DataFrame, profiles: KeyedTable, checkpoint: str) -> D
     small row of counters.
     """
     rows = keyword_rows(feed.where(F.col("user_id").isNotNull()))
-    first_seen = rows.select("user_id", "tweet_id", "label").distinct()
+    first_seen = thin_repeats(rows.select("user_id", "tweet_id", "label")).distinct()
     arrivals = rows.select("user_id", F.struct("received_at", "delivery_id", "label").alias("arrival"))
     totals = (
         first_seen.unionByName(arrivals, allowMissingColumns=True)

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamReader
 from moodmill.sources.files import find_files, set_modified
 
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 1000
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A stream of ``file_name`` and ``line`` for the text files that land in a folder."""
     lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
     escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
@@ -21,7 +22,7 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -
 
 
 def replay_table(rows: DataFrame, folder: str, order_by: Sequence[str], batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Write a table to a new folder and stream it from there, in order, in about ``batches`` batches.
+    """Write a table to a new folder and stream it from there, in order, in about ``batches`` batches or more.
 
     End ``order_by`` with a unique column, so that rows which tie can still be spread over files.
     """
@@ -54,4 +55,5 @@ def replay_line_archive(lines: DataFrame, folder: str, batches: int = REPLAY_BAT
 
 
 def _reader(spark: SparkSession, n_files: int, batches: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(n_files / batches)))
+    files_per_batch = min(max(1, math.ceil(n_files / batches)), MAX_FILES_PER_BATCH)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)

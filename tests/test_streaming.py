@@ -11,6 +11,7 @@ from moodmill.plans import loading_sql, streams_sql
 from moodmill.sources.stored_tables import AppendTable, KeyedTable
 from moodmill.sources.tables import SCHEMAS, read_table
 from moodmill.streaming import labelling, reports
+from moodmill.streaming.repeats import thin_repeats
 from moodmill.streaming.sinks import run_available
 from moodmill.streaming.sources import replay_table
 from tests import brute_force
@@ -114,6 +115,11 @@ def test_dump_files_are_loaded_once_as_they_land(spark, tmp_path, sample_dir):
     assert_matches_sql(AppendTable(spark, f"{store}/tweets").read(), sample_dir, loading_sql.LOAD_TWEETS_STRICT)
 
 
+def test_a_much_repeated_row_leaves_each_task_once(spark):
+    rows = spark.range(9000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS id", "string(NULL) AS text")
+    assert rows_of(thin_repeats(rows)) == [(-1, None), *rows_of(rows.distinct())]
+
+
 def test_a_replay_comes_in_order_and_in_several_batches(spark, tmp_path):
     batches = []
     stream = replay_table(spark.range(500).repartition(5), str(tmp_path / "inbox"), ["id"])
