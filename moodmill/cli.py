@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"moodmill {args.command}").getOrCreate()
     try:
         result = args.run(spark, args)
-    except UntrainableError as error:
+    except (UntrainableError, FileNotFoundError) as error:
         raise SystemExit(f"moodmill: {error}") from error
     if args.output:
         result.write.parquet(args.output)

@@ -34,7 +34,7 @@ def classify_archive(
 ) -> DataFrame:
     """Train on 70% of the keyword examples, predict every distinct tweet and store the result as Parquet.
 
-    ``trained_on`` marks the tweets that the model has seen, so that the rest can be used to judge it.
+    ``trained_on`` marks the tweets that the model has seen, so that the rest can be used to test it.
     """
     train = split_keyword_examples(tweets, keywords).where(in_split(TRAIN))
     classifier = KeywordClassifier(train_gbt(train, settings), keywords)

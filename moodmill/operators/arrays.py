@@ -1,4 +1,4 @@
-"""Turn arrays into rows without computing the arrays twice."""
+"""Turn arrays and counts into rows."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 POSITION = "_position"
 
+_PORTIONS_PER_TASK = 8
+
 
 def explode_all(rows: DataFrame, array: Column | str, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, `POSITION` and ``name`` for each element. An empty or null array gives one row of nulls.
@@ -24,3 +26,17 @@ def explode_elements(rows: DataFrame, array: Column | str, name: str, keep: Sequ
     For a plain explode, Spark adds a filter for empty arrays that evaluates the array again.
     """
     return explode_all(rows, array, name, keep).where(F.col(name).isNotNull())
+
+
+def expand_copies(counted: DataFrame, tasks: int) -> DataFrame:
+    """Each of the distinct rows ``copies`` times, spread evenly over ``tasks`` partitions.
+
+    A row's copies travel as counted portions, so one with very many is written out by all tasks.
+    Where a copy ends up depends only on its content, not on the order of the input.
+    """
+    columns = [name for name in counted.columns if name != "copies"]
+    n_portions = F.least("copies", F.lit(_PORTIONS_PER_TASK * tasks))
+    portions = counted.withColumn("_portion", F.explode(F.sequence(F.lit(0), n_portions - 1)))
+    size = F.call_function("div", F.col("copies") + F.col("_portion"), n_portions).cast("int")
+    spread = portions.repartition(tasks, *columns, "_portion")
+    return spread.select(*columns, F.explode(F.array_repeat(F.lit(True), size))).select(*columns)

@@ -11,6 +11,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.operators.arrays import expand_copies
 from moodmill.operators.features import hashed_vectors, labeled_vectors
 from moodmill.operators.splitting import TRAIN, VALID, in_split
 from moodmill.sources.scratch import materialize
@@ -128,7 +129,10 @@ def _estimator(settings: TreeSettings) -> GBTClassifier:
 
 
 def _training_rows(examples: DataFrame, settings: TreeSettings, held_out: Column, allow_one_class: bool) -> DataFrame:
-    """Check the examples and lay them out for the trainer, in even partitions sized for its dense rows."""
+    """Check the examples and lay them out for the trainer, in even partitions sized for its dense rows.
+
+    Which of two equally good splits wins depends on the order of rows, so that follows from their content.
+    """
     rows = examples.select("label", "tokens", held_out.alias("held_out"))
     n_rows, labels = rows.agg(F.count("*"), F.collect_set(F.when(~F.col("held_out"), F.col("label")))).first()
     if not labels:
@@ -139,7 +143,8 @@ def _training_rows(examples: DataFrame, settings: TreeSettings, held_out: Column
     size = n_rows * settings.width * _BYTES_PER_BUCKET
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(size / _MAX_TASK_BYTES), min(cores, math.ceil(size / _MIN_TASK_BYTES)))
-    ordered = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    ordered = expand_copies(counted, tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
     # The trainer pairs rows with their residuals by position, so a partition that is read again
     # after the loss of an executor must come back in the same order.
     return materialize(labeled_vectors(ordered, settings.width).drop("tokens"))

@@ -16,6 +16,7 @@ from moodmill.operators.lookup import Lookup
 from moodmill.operators.messages import distinct_tweets
 from moodmill.operators.splitting import TRAIN, VALID, in_split, train_valid_split
 from moodmill.operators.summaries import share_of, stack_rows, sum_where, summary_rows
+from moodmill.operators.trials import run_trials
 
 
 def corpus_label_report(corpus: DataFrame) -> DataFrame:
@@ -92,12 +93,12 @@ def min_count_sweep(corpus: DataFrame, min_counts: Sequence[int] = (1, 2, 5, 20)
 
 def option_sweep(corpus: DataFrame, options: Sequence[tuple[int, int, int | None]]) -> DataFrame:
     """Training and validation error for each choice of ``(max_n, min_count, top_k)``, all on one split."""
-    return stack_rows(
-        split_errors(holdout_predictions(corpus, *option)).select(
-            *(F.lit(value).cast("int").alias(name) for name, value in zip(("max_n", "min_count", "top_k"), option)), "*"
-        )
-        for option in options
-    )
+
+    def trial(option: tuple[int, int, int | None]) -> DataFrame:
+        named = [F.lit(value).cast("int").alias(name) for name, value in zip(("max_n", "min_count", "top_k"), option)]
+        return split_errors(holdout_predictions(corpus, *option)).select(*named, "*")
+
+    return stack_rows(run_trials(corpus.sparkSession, trial, options))
 
 
 def keyword_rule_predictions(corpus: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:

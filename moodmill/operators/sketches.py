@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, contains, keyword_words, label_name
 from moodmill.functions.text import split_on_space
-from moodmill.operators.arrays import POSITION, explode_all
+from moodmill.operators.arrays import POSITION, expand_copies, explode_all
 from moodmill.operators.summaries import sum_where, summary_rows
 
 # 2^14 registers give a standard error of 0.8%.
@@ -16,7 +16,6 @@ _REGISTER_BITS = 14
 # A frequent-items sketch with n slots undercounts by at most 3.5 / n of all occurrences.
 _SLOTS_PER_FREQUENT_WORD = 20
 _QUANTILE_ACCURACY = 10_000
-_MAX_COPIES_PER_ROW = 100_000
 
 
 def vocabulary_size(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
@@ -73,17 +72,10 @@ def topic_authors(mentions: DataFrame) -> DataFrame:
 
 
 def score_quantiles(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """For each ``pct``, a ``score`` that occurs within 0.01% of that rank. A row stands for ``copies`` scores.
-
-    The sketch takes no weights, so copies are written out again. The rare score with very many
-    copies is first cut into portions that are shuffled to different tasks.
-    """
-    scored = scores.where(F.col("score").isNotNull()).select("score", "copies")
-    copies = F.col("copies")
-    starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_MAX_COPIES_PER_ROW))).alias("start")
-    portions = scored.select("*", starts).hint("rebalance")
-    portion_size = F.least(copies - F.col("start"), F.lit(_MAX_COPIES_PER_ROW)).cast("int")
-    each_copy = portions.select(F.explode(F.array_repeat("score", portion_size)).alias("score"))
+    """For each ``pct``, a ``score`` that occurs within 0.01% of that rank among the rows of `Labeller.score`."""
+    # The sketch takes no weights, so the copies of a tweet are written out again.
+    counted = scores.where(F.col("score").isNotNull()).groupBy("score").agg(F.sum("copies").alias("copies"))
+    each_copy = expand_copies(counted, int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     quantiles = F.percentile_approx("score", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
     report = [{"pct": pct, "score": quantiles[index], "n_scored": F.count("*")} for index, pct in enumerate(percents)]
     return summary_rows(each_copy, report)

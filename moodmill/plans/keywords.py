@@ -70,13 +70,15 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("split_share", share_of("examples", "split"))
 
 
-def upsert_labelled_tweets(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """The stored, labelled archive after the feed's new, edited and withheld tweets are merged in batch by batch."""
+def upsert_labelled_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, labelled archive after the feed's new, edited and withheld tweets are merged in, in two batches."""
     store = LabelledTweets(spark, scratch_path(spark, "labelled-tweets"))
     store.create(_texts(spark, data_dir))
     feed = read_table(spark, data_dir, "tweet_feed")
-    for batch in range(batches):
-        store.merge(feed.where(F.pmod(F.xxhash64("delivery_id"), F.lit(batches)) == batch))
+    arrival = F.unix_micros("received_at")
+    halfway = feed.agg(F.percentile_approx(arrival, 0.5)).first()[0]
+    store.merge(feed.where(arrival <= halfway))
+    store.merge(feed.where(arrival > halfway))
     return store.read().select("tweet_id", "text", "label", "delivery_id")
 
 

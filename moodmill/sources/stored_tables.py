@@ -2,15 +2,16 @@
 
 Every write goes to a new folder, and counts only once Spark has marked that folder complete.
 Nothing is overwritten or deleted, so readers always see whole batches. A table has one writer at
-a time.
+a time, and all its batches have the same columns.
 """
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodmill.sources.files import find_files
 
@@ -18,32 +19,37 @@ _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
 
-@dataclass(frozen=True)
-class _Folders:
-    spark: SparkSession
-    path: str
+class _BatchFolders:
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._schema: StructType | None = None
 
     def holds(self, version: int) -> bool:
         """Whether the batch of this version has been written in full."""
-        return self._is_complete(_BATCH, version)
+        return bool(self._complete(_BATCH, version))
 
-    def _is_complete(self, kind: str, version: int) -> bool:
-        return bool(find_files(self.spark, self.path, f"{kind}-{version:09d}-*/_SUCCESS"))
-
-    def _complete(self, kind: str) -> dict[int, str]:
-        """The complete folders of a kind, by version."""
-        markers = find_files(self.spark, self.path, f"{kind}-*/_SUCCESS")
+    def _complete(self, kind: str, version: int | None = None) -> dict[int, str]:
+        """The complete folders of a kind by version: all of them, or only the one asked for."""
+        number = "*" if version is None else f"{version:09d}"
+        markers = find_files(self._spark, self._path, f"{kind}-{number}-*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {int(folder.split("-")[-2]): folder for folder in folders}
 
     def _write_once(self, rows: DataFrame, kind: str, version: int) -> None:
-        if not self._is_complete(kind, version):
+        if not self._complete(kind, version):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.path}/{kind}-{version:09d}-{uuid.uuid4().hex}")
+            writer.parquet(f"{self._path}/{kind}-{version:09d}-{uuid.uuid4().hex}")
+            self._schema = rows.schema
+
+    def _scan(self, *folders: str) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"nothing has been written to {self._path}")
+        self._schema = self._schema or self._spark.read.parquet(folders[0]).schema
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
 
-@dataclass(frozen=True)
-class AppendTable(_Folders):
+class AppendTable(_BatchFolders):
     """A table to which each numbered batch is added exactly once."""
 
     def append(self, rows: DataFrame, version: int) -> None:
@@ -52,23 +58,21 @@ class AppendTable(_Folders):
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        batches = self._complete(_BATCH)
-        if not batches:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.parquet(*batches.values())
+        return self._scan(*self._complete(_BATCH).values())
 
 
-@dataclass(frozen=True)
-class KeyedTable(_Folders):
+class KeyedTable(_BatchFolders):
     """A table with one row per key, where the latest batch that holds a key wins.
 
     An upsert writes only the rows that changed, so its cost follows the batch and not the table.
-    After ``compact_after`` batches they are folded into a snapshot, which keeps reads short.
-    Keys must not be null.
+    After ``compact_after`` batches they are folded into a snapshot, which keeps reads short and
+    leaves all folders with a lower number unused. Keys must not be null.
     """
 
-    key: tuple[str, ...]
-    compact_after: int = 32
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
+        super().__init__(spark, path)
+        self._key = list(key)
+        self._compact_after = compact_after
 
     def create(self, rows: DataFrame) -> None:
         """Store the table's first contents, unless it already has them."""
@@ -81,7 +85,7 @@ class KeyedTable(_Folders):
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace the rows, which hold each key once, unless this version is already there."""
         self._write_once(rows, _BATCH, version)
-        if version + 1 - max(self._complete(_SNAPSHOT), default=0) >= self.compact_after:
+        if version + 1 - max(self._complete(_SNAPSHOT), default=0) >= self._compact_after:
             self._write_once(self.read(), _SNAPSHOT, self.next_version())
 
     def read(self) -> DataFrame:
@@ -89,27 +93,24 @@ class KeyedTable(_Folders):
         snapshots = self._complete(_SNAPSHOT)
         start = max(snapshots, default=0)
         batches = {version: folder for version, folder in self._complete(_BATCH).items() if version >= start}
-        if not snapshots and not batches:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
         if not snapshots:
             return self._latest_rows(batches)
-        snapshot = self.spark.read.parquet(snapshots[start])
-        if not batches:
-            return snapshot
-        changed = self._latest_rows(batches)
+        snapshot = self._scan(snapshots[start])
+        return self._overlay(snapshot, batches) if batches else snapshot
+
+    def _latest_rows(self, batches: dict[int, str]) -> DataFrame:
+        if len(batches) <= 1:
+            return self._scan(*batches.values())
+        versions = [self._scan(folder).withColumn("_version", F.lit(version)) for version, folder in batches.items()]
+        latest = F.max_by(F.struct(*self._schema.names), "_version").alias("_row")
+        return reduce(DataFrame.unionByName, versions).groupBy(*self._key).agg(latest).select("_row.*")
+
+    def _overlay(self, snapshot: DataFrame, batches: dict[int, str]) -> DataFrame:
+        changed_keys = self._scan(*batches.values()).select(*self._key)
         # Where keys rise with time, most of the snapshot lies below all changed keys and can bypass the join.
-        lowest = changed.agg(F.min(self.key[0])).first()[0]
+        lowest = changed_keys.agg(F.min(self._key[0])).first()[0]
         if lowest is None:
             return snapshot
-        untouched = F.col(self.key[0]) < lowest
-        surviving = snapshot.where(~untouched).join(changed, list(self.key), "left_anti")
-        return snapshot.where(untouched).unionByName(surviving).unionByName(changed)
-
-    def _latest_rows(self, batches: dict[int, str]) -> DataFrame:
-        schema = self.spark.read.parquet(batches[max(batches)]).schema
-        versions = [
-            self.spark.read.schema(schema).parquet(folder).withColumn("_version", F.lit(version))
-            for version, folder in batches.items()
-        ]
-        latest = F.max_by(F.struct(*schema.names), "_version").alias("_row")
-        return reduce(DataFrame.unionByName, versions).groupBy(*self.key).agg(latest).select("_row.*")
+        untouched = F.col(self._key[0]) < lowest
+        surviving = snapshot.where(~untouched).join(changed_keys, self._key, "left_anti")
+        return snapshot.where(untouched).unionByName(surviving).unionByName(self._latest_rows(batches))

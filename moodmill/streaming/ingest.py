@@ -23,11 +23,11 @@ def load_files(
     ]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        checked = check_lines(batch).where(F.col("verdict") != BLANK)
-        tweets.append(kept_records(checked), batch_id)
-        counts.append(checked.groupBy("file_name").agg(*measures), batch_id)
+        tweets.append(kept_records(batch), batch_id)
+        counts.append(batch.groupBy("file_name").agg(*measures), batch_id)
 
-    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    checked = check_lines(lines).where(F.col("verdict") != BLANK).drop("line")
+    return checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
 
 
 def file_counts(counts: AppendTable) -> DataFrame:

@@ -16,6 +16,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Enough for the recovery tests, which may take the same stage's input away many times.
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         # Not a whole number of hours from UTC, so that any use of the local zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

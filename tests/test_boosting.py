@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.functions.keywords import Keywords
+from moodmill.operators.arrays import expand_copies
 from moodmill.operators.boosting import (
     TreeSettings,
     UntrainableError,
@@ -66,6 +67,18 @@ def test_training_stops_clearly_on_useless_examples(examples, condition, message
         train_gbt(examples.where(condition), SETTINGS)
 
 
+def test_the_order_of_examples_does_not_change_the_trees(model, examples):
+    shuffled = examples.where("split = 'train'").repartition(3).sortWithinPartitions(F.desc("tweet_id"))
+    assert structure(train_gbt(shuffled, SETTINGS)) == structure(model)
+
+
+def test_the_copies_of_one_row_are_shared_among_all_tasks(spark):
+    counted = spark.createDataFrame([("hot", 40_001), ("pair", 2), ("single", 1)], "text string, copies long")
+    rows = expand_copies(counted, tasks=4)
+    assert rows_of(rows.groupBy("text").count()) == rows_of(counted)
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 20_000
+
+
 def test_first_trees_equal_a_shorter_fit(spark, model, examples):
     shorter = train_gbt(examples.where("split = 'train'"), replace(SETTINGS, n_trees=2))
     assert structure(first_trees(spark, model, 2)) == structure(shorter)
