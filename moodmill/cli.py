@@ -1,8 +1,7 @@
 """Run the sentiment jobs and the ready-made queries from the command line or through spark-submit."""
 
-import argparse
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from moodmill.jobs.sentiment import DEFAULT_TOPIC, run_keyword_job, run_labellin
 from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings, UntrainableError
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.sources.csv_files import EXPORT_TEXT_FIELD, EXPORT_WIDTH
+from moodmill.sources.files import require_new
 from moodmill.sources.stored_tables import AppendTable
 from moodmill.streaming.ingest import file_counts, load_files
 from moodmill.streaming.sinks import run_available
@@ -33,8 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"moodmill {args.command}").getOrCreate()
     try:
+        if args.output:
+            require_new(spark, args.output)
         result = args.run(spark, args)
-    except (UntrainableError, FileNotFoundError) as error:
+    except (UntrainableError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"moodmill: {error}") from error
     if args.output:
         result.write.parquet(args.output)
@@ -76,7 +78,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the dump files that have landed in a folder since the last run, and show the counts per file."""
     tweets, counts = AppendTable(spark, f"{args.store}/tweets"), AppendTable(spark, f"{args.store}/counts")
     lines = watch_lines(spark, args.inbox)
-    run_available(load_files(lines, tweets, counts, f"{args.store}/checkpoint", _keywords(args)))
+    run_available(load_files(lines, tweets, counts, _keywords(args)))
     return file_counts(counts)
 
 
@@ -92,7 +94,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable[[SparkSession, Namespace], DataFrame], *paths: str) -> ArgumentParser:
         added = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+            name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
         )
         for path in paths:
             added.add_argument(path)

@@ -42,6 +42,11 @@ def has_keyword(text: Column | str, keywords: Keywords = DEFAULT_KEYWORDS) -> Co
     return contains(text, keywords.happy) | contains(text, keywords.sad)
 
 
+def keyword_text(text: Column | str, keywords: Keywords = DEFAULT_KEYWORDS) -> Column:
+    """The text if it holds either keyword as written, else null."""
+    return F.when(has_keyword(text, keywords), F.col(text) if isinstance(text, str) else text)
+
+
 def keyword_label(text: Column | str, keywords: Keywords = DEFAULT_KEYWORDS) -> Column:
     """1 if the text holds the happy keyword in any case, else 0. Negation is not considered."""
     return contains_any_case(text, keywords.happy).cast("int")

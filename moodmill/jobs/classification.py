@@ -10,6 +10,7 @@ from moodmill.operators.evaluation import split_errors
 from moodmill.operators.keyword_labels import split_keyword_examples
 from moodmill.operators.messages import select_text
 from moodmill.operators.splitting import TRAIN, in_split
+from moodmill.sources.files import require_new
 
 
 def train_and_store(
@@ -21,6 +22,7 @@ def train_and_store(
     all taken from the model as it loads again.
     """
     spark = tweets.sparkSession
+    require_new(spark, model_path)
     examples = split_keyword_examples(tweets, keywords)
     KeywordClassifier(train_gbt(examples.where(in_split(TRAIN)), settings), keywords).save(spark, model_path)
 
@@ -36,6 +38,7 @@ def classify_archive(
 
     ``trained_on`` marks the tweets that the model has seen, so that the rest can be used to test it.
     """
+    require_new(tweets.sparkSession, output_path)
     train = split_keyword_examples(tweets, keywords).where(in_split(TRAIN))
     classifier = KeywordClassifier(train_gbt(train, settings), keywords)
 

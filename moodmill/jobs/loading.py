@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodmill.sources.csv_files import TWEET_SCHEMA, check_lines, kept_records, read_lines, rejected_lines
+from moodmill.sources.files import require_new
 from moodmill.sources.line_archive import write_lines
 
 
@@ -11,6 +12,7 @@ def load_dump(
     spark: SparkSession, dump_path: str, table_path: str, quarantine_path: str, schema: StructType = TWEET_SCHEMA
 ) -> DataFrame:
     """Write the lines that fit the schema to a Parquet table, which is returned, and the others to a text folder."""
+    require_new(spark, table_path, quarantine_path)
     checked = check_lines(read_lines(spark, dump_path), schema)
     records = kept_records(checked)
     records.write.parquet(table_path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords
+from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, keyword_text
 from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings, fit_and_predict
 from moodmill.operators.evaluation import evaluation_report
 from moodmill.operators.keyword_labels import keyword_counts, split_keyword_examples
@@ -11,7 +11,8 @@ from moodmill.operators.labeller import Labeller, model_examples, weak_label
 from moodmill.operators.messages import failure_counts, flag_failures
 from moodmill.operators.splitting import train_valid_split
 from moodmill.sources.csv_files import EXPORT_TEXT_FIELD, EXPORT_WIDTH, read_labeled_csv, read_raw_csv, read_tweet_texts
-from moodmill.sources.predictions import read_predictions, write_predictions
+from moodmill.sources.files import require_new
+from moodmill.sources.predictions import SPLITS, read_predictions, write_predictions
 from moodmill.sources.scratch import materialize, stage_table
 
 DEFAULT_TOPIC = "pizza"
@@ -30,7 +31,9 @@ def run_keyword_job(
     The pairs go to ``<output_path>/train`` and ``<output_path>/valid``, and the report is computed
     from those folders. ``topic`` names the dump in the report and filters nothing.
     """
-    tweets = stage_table(read_tweet_texts(spark, dump_path))
+    require_new(spark, *(f"{output_path}/{split}" for split in SPLITS))
+    # The dump is parsed once. Tweets without a keyword are only counted, so their text is not stored.
+    tweets = stage_table(read_tweet_texts(spark, dump_path).withColumn("text", keyword_text("text", keywords)))
     counts = keyword_counts(tweets, keywords).first()
     examples = split_keyword_examples(tweets, keywords)
     write_predictions(fit_and_predict(examples, settings), output_path)

@@ -1,8 +1,8 @@
 """Cut classes to equal size, exactly or by sampling.
 
 ``orderBy(...).limit(n)`` sends all ``n`` rows through one task, and so does a window over a class.
-Here histograms of the id find where the cut falls instead. Rows before it are kept by a filter
-that reaches the scan, and only the few rows around the cut are ever sorted.
+Here histograms of the id find where the cut falls instead. Rows before it are kept by a plain
+filter, and only the few rows around the cut are ever sorted.
 """
 
 from collections import defaultdict

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.hashing import drawn
-from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, has_keyword, keyword_tokens
+from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, has_keyword, keyword_text, keyword_tokens
 from moodmill.functions.text import sentiment_to_label, split_on_space
 from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings, predict_labels, train_gbt
 from moodmill.operators.evaluation import error_rate
@@ -57,7 +57,7 @@ def per_topic_errors(
     """
     spark = tweets.sparkSession
     # Mentions without a keyword are only counted, so their text is not stored. A hash names any topic's folder.
-    stored = {"text": F.when(has_keyword("text", keywords), F.col("text")), "folder": F.xxhash64("topic")}
+    stored = {"text": keyword_text("text", keywords), "folder": F.xxhash64("topic")}
     mentions = stage_table(topic_mentions(select_text(tweets), topics).withColumns(stored), "folder")
     counts = keyword_counts(mentions, keywords, by=["topic"])
     sizes = materialize(counts.select("topic", "analysed", (2 * F.col("branch_size")).alias("examples")))

@@ -20,7 +20,8 @@ from moodmill.functions.keywords import (
     keyword_label,
     keyword_tokens,
 )
-from moodmill.operators.balancing import balance_classes
+from moodmill.functions.numbers import utc_day
+from moodmill.operators.balancing import balance_classes, union_classes
 from moodmill.operators.messages import select_text
 from moodmill.operators.splitting import train_valid_split
 from moodmill.operators.summaries import summary_rows
@@ -76,6 +77,17 @@ def keyword_counts(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS, by:
     ).withColumn("branch_size", F.least("happy_matches", "sad_matches"))
 
 
+def balanced_periods(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+    """For each branch and UTC day, the rows ``available`` and those ``kept`` by balancing; undated rows have no day."""
+    branches = keyword_branches(tweets, keywords).select("branch", "tweet_id", utc_day("created_at").alias("utc_day"))
+    kept = balance_classes(branches, "branch", list(keywords.branches), ["tweet_id"])
+    both = union_classes(branches.withColumn("is_kept", F.lit(False)), kept.withColumn("is_kept", F.lit(True)))
+    counts = both.groupBy("branch", "utc_day").agg(
+        F.count_if(~F.col("is_kept")).alias("available"), F.count_if("is_kept").alias("kept")
+    )
+    return counts.withColumn("kept_share", F.col("kept") / F.col("available"))
+
+
 def audit_keyword_labels(tweets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
     """One row per branch, counting the ways in which its keyword can mislead or be missed."""
 

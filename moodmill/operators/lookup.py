@@ -17,7 +17,7 @@ _MAX_COMMON_KEYS = 100_000
 
 
 class Lookup:
-    """A table prepared for joins on a string or binary ``key``; its other columns must be short.
+    """A table prepared for joins on a string or binary ``key``. Columns of other types must be small.
 
     The table is computed once and measured. If it fits ``spark.moodmill.broadcastBytes`` it is
     broadcast. Otherwise only the entries for the most wanted keys are, and rows with the other
@@ -28,7 +28,8 @@ class Lookup:
         self.table = materialize(table)
         self.key = key
         self._budget = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._row_bytes = F.octet_length(key) + _ROW_OVERHEAD_BYTES
+        strings = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+        self._row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in strings), _ROW_OVERHEAD_BYTES)
         self.fits_broadcast = (self.table.agg(F.sum(self._row_bytes)).first()[0] or 0) <= self._budget
 
     def join(self, rows: DataFrame, keys: Column, keep: Sequence[str]) -> DataFrame:

@@ -31,6 +31,11 @@ def balance_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_labels.balanced_branches(_texts(spark, data_dir))
 
 
+def balance_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day balancing keeps per branch. Days left to one branch teach the trees dates, not moods."""
+    return keyword_labels.balanced_periods(read_table(spark, data_dir, "tweets"))
+
+
 def sample_balanced_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """About equally many distinct tweets of each label, drawn evenly over time instead of from the start."""
     labelled = keyword_labels.keyword_rows(_texts(spark, data_dir))

@@ -19,6 +19,15 @@ FROM branches QUALIFY row_no <= 20
 
 BALANCE_BRANCHES = f"WITH {BALANCED} SELECT * FROM balanced"
 
+BALANCE_DAY_COVERAGE = f"""
+WITH {BALANCED},
+days AS (SELECT DISTINCT tweet_id, make_timestamp(epoch_us(created_at))::DATE AS utc_day FROM tweets),
+stages AS (SELECT *, false AS is_kept FROM branches UNION ALL SELECT *, true FROM balanced)
+SELECT branch, utc_day, count(*) FILTER (NOT is_kept) AS available, count(*) FILTER (is_kept) AS kept,
+    kept / available AS kept_share
+FROM stages JOIN days USING (tweet_id) GROUP BY branch, utc_day
+"""
+
 KEYWORD_TRAINING_SET = f"WITH {KEYWORD_EXAMPLES} SELECT * FROM examples"
 
 LABEL_BY_CUSTOM_KEYWORDS = """

@@ -7,7 +7,7 @@ from moodmill.jobs.loading import load_dump
 from moodmill.operators.summaries import share_of
 from moodmill.sources import csv_files
 from moodmill.sources.line_archive import restore_files
-from moodmill.sources.scratch import scratch_path
+from moodmill.sources.scratch import scratch_path, stage_table
 from moodmill.sources.tables import read_table, use_all_cores
 
 
@@ -22,6 +22,13 @@ def load_tweet_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_tweet_texts(spark, restore_files(spark, data_dir, "tweet_lines"))
 
 
+def load_tweet_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who wrote what in the dump. Spark's own CSV reader drops a line only for damage in these three fields."""
+    tweets = csv_files.read_tweets_csv(spark, restore_files(spark, data_dir, "tweet_lines"))
+    # Stored, because a later query on fewer columns would otherwise get more rows.
+    return stage_table(tweets.select("tweet_id", "user_id", "text"))
+
+
 def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dump file, how many lines a strict load would keep or drop, why, and where to find the first."""
     checked = csv_files.check_lines(use_all_cores(read_table(spark, data_dir, "tweet_lines")))

@@ -18,7 +18,7 @@ def stream_load_tweet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "file-stream")
     lines = replay_line_archive(read_table(spark, data_dir, "tweet_lines"), f"{root}/inbox")
     tweets, counts = AppendTable(spark, f"{root}/tweets"), AppendTable(spark, f"{root}/counts")
-    run_available(ingest.load_files(lines, tweets, counts, f"{root}/checkpoint"))
+    run_available(ingest.load_files(lines, tweets, counts))
     return ingest.file_counts(counts)
 
 
@@ -26,7 +26,7 @@ def stream_keyword_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the keyword training set from the feed, with each version of a tweet once despite redelivery."""
     root = scratch_path(spark, "example-stream")
     examples = AppendTable(spark, f"{root}/examples")
-    run_available(labelling.collect_keyword_examples(_feed(spark, data_dir, root), examples, f"{root}/checkpoint"))
+    run_available(labelling.collect_keyword_examples(_feed(spark, data_dir, root), examples))
     return examples.read()
 
 
@@ -36,8 +36,8 @@ def stream_topic_hourly_polarity(spark: SparkSession, data_dir: str) -> DataFram
     feed, topics = _feed(spark, data_dir, root), read_table(spark, data_dir, "topics")
     counts = KeyedTable(spark, f"{root}/counts", reports.HOURLY_KEY)
     run_available(
-        reports.count_topics_hourly(feed, topics, counts, f"{root}/counts-checkpoint"),
-        reports.set_aside_untimely(feed, AppendTable(spark, f"{root}/untimely"), f"{root}/untimely-checkpoint"),
+        reports.count_topics_hourly(feed, topics, counts),
+        reports.set_aside_untimely(feed, AppendTable(spark, f"{root}/untimely")),
     )
     return counts.read()
 
@@ -48,7 +48,7 @@ def stream_score_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_polarity(use_all_cores(read_table(spark, data_dir, "polarity_corpus"))).write.parquet(f"{root}/weights")
     labeller = Labeller(spark.read.parquet(f"{root}/weights"))
     scores = AppendTable(spark, f"{root}/scores")
-    run_available(labelling.score_deliveries(_feed(spark, data_dir, root), labeller, scores, f"{root}/checkpoint"))
+    run_available(labelling.score_deliveries(_feed(spark, data_dir, root), labeller, scores))
     return scores.read()
 
 
@@ -58,7 +58,7 @@ def stream_classify_tweets(spark: SparkSession, data_dir: str, settings: TreeSet
     KeywordClassifier.fit(read_table(spark, data_dir, "tweets"), settings).save(spark, f"{root}/model")
     predictions = AppendTable(spark, f"{root}/predictions")
     feed = _feed(spark, data_dir, root)
-    run_available(labelling.classify_deliveries(feed, f"{root}/model", predictions, f"{root}/checkpoint"))
+    run_available(labelling.classify_deliveries(feed, f"{root}/model", predictions))
     return predictions.read()
 
 
@@ -67,7 +67,7 @@ def stream_update_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "weight-stream")
     corpus = replay_table(read_table(spark, data_dir, "polarity_corpus"), f"{root}/inbox", ["train_id"])
     weights = KeyedTable(spark, f"{root}/weights", labelling.WEIGHT_KEY)
-    run_available(labelling.update_weights(corpus, weights, f"{root}/checkpoint"))
+    run_available(labelling.update_weights(corpus, weights))
     return weights.read()
 
 
@@ -75,7 +75,7 @@ def stream_author_attitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a profile of each writer: their happy and sad tweets so far, and their latest mood."""
     root = scratch_path(spark, "author-stream")
     profiles = KeyedTable(spark, f"{root}/profiles", reports.PROFILE_KEY)
-    run_available(reports.profile_authors(_feed(spark, data_dir, root), profiles, f"{root}/checkpoint"))
+    run_available(reports.profile_authors(_feed(spark, data_dir, root), profiles))
     return profiles.read()
 
 

@@ -12,6 +12,14 @@ def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def require_new(spark: SparkSession, *locations: str) -> None:
+    """Fail now, instead of after hours of work, if any of these output paths is taken."""
+    for location in locations:
+        system, path = _locate(spark, location)
+        if system.exists(path):
+            raise FileExistsError(f"{location} already exists")
+
+
 def set_modified(spark: SparkSession, file: str, epoch_millis: int) -> None:
     """Set the modification time of a file."""
     system, path = _locate(spark, file)

@@ -19,12 +19,19 @@ _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
 
-class _BatchFolders:
+class StoredTable:
+    """The numbered folders under a path."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
         self._schema: StructType | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream that feeds this table keeps its progress. Its batch numbers are the table's versions."""
+        return f"{self._path}/_checkpoint"
+
     def holds(self, version: int) -> bool:
         """Whether the batch of this version has been written in full."""
         return bool(self._complete(_BATCH, version))
@@ -49,7 +56,7 @@ class _BatchFolders:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
 
-class AppendTable(_BatchFolders):
+class AppendTable(StoredTable):
     """A table to which each numbered batch is added exactly once."""
 
     def append(self, rows: DataFrame, version: int) -> None:
@@ -61,7 +68,7 @@ class AppendTable(_BatchFolders):
         return self._scan(*self._complete(_BATCH).values())
 
 
-class KeyedTable(_BatchFolders):
+class KeyedTable(StoredTable):
     """A table with one row per key, where the latest batch that holds a key wins.
 
     An upsert writes only the rows that changed, so its cost follows the batch and not the table.

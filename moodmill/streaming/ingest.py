@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, contains
 from moodmill.sources.csv_files import BLANK, OK, check_lines, kept_records
 from moodmill.sources.stored_tables import AppendTable
+from moodmill.streaming.sinks import batch_writer
 
 
 def load_files(
-    lines: DataFrame, tweets: AppendTable, counts: AppendTable, checkpoint: str, keywords: Keywords = DEFAULT_KEYWORDS
+    lines: DataFrame, tweets: AppendTable, counts: AppendTable, keywords: Keywords = DEFAULT_KEYWORDS
 ) -> DataStreamWriter:
     """Append the lines that fit the tweet schema to ``tweets``, and each batch's counts per file to ``counts``.
 
@@ -26,8 +27,8 @@ def load_files(
         tweets.append(kept_records(batch), batch_id)
         counts.append(batch.groupBy("file_name").agg(*measures), batch_id)
 
-    checked = check_lines(lines).where(F.col("verdict") != BLANK).drop("line")
-    return checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    # Counts are written last, so a batch that they hold is in both tables.
+    return batch_writer(check_lines(lines).where(F.col("verdict") != BLANK).drop("line"), counts, store)
 
 
 def file_counts(counts: AppendTable) -> DataFrame:

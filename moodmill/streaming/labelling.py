@@ -11,13 +11,13 @@ from moodmill.operators.labeller import Labeller, fit_polarity
 from moodmill.operators.messages import select_text
 from moodmill.sources.stored_tables import AppendTable, KeyedTable
 from moodmill.streaming.repeats import thin_repeats
-from moodmill.streaming.sinks import append_to, upsert_into
+from moodmill.streaming.sinks import append_to, batch_writer, upsert_into
 
 WEIGHT_KEY = ("feature",)
 
 
 def collect_keyword_examples(
-    feed: DataFrame, examples: AppendTable, checkpoint: str, keywords: Keywords = DEFAULT_KEYWORDS
+    feed: DataFrame, examples: AppendTable, keywords: Keywords = DEFAULT_KEYWORDS
 ) -> DataStreamWriter:
     """Append each version of a keyword tweet once, with its label and tokens.
 
@@ -26,10 +26,10 @@ def collect_keyword_examples(
     """
     versions = thin_repeats(select_text(feed).where(has_keyword("text", keywords)))
     new = versions.withColumn("digest", text_digest("text")).dropDuplicates(["tweet_id", "digest"]).drop("digest")
-    return append_to(with_label_and_tokens(new, keywords), examples, checkpoint)
+    return append_to(with_label_and_tokens(new, keywords), examples)
 
 
-def score_deliveries(feed: DataFrame, labeller: Labeller, scores: AppendTable, checkpoint: str) -> DataStreamWriter:
+def score_deliveries(feed: DataFrame, labeller: Labeller, scores: AppendTable) -> DataStreamWriter:
     """Append the labeller's score and verdict for every delivery.
 
     A delivery lies within one batch, so batches are scored as plain tables and there is no state.
@@ -39,22 +39,18 @@ def score_deliveries(feed: DataFrame, labeller: Labeller, scores: AppendTable, c
         scored = labeller.score(batch, ["delivery_id", "tweet_id"])
         scores.append(scored.select("delivery_id", "tweet_id", "score", "sentiment"), batch_id)
 
-    texts = feed.select("delivery_id", "tweet_id", "text")
-    return texts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    return batch_writer(feed.select("delivery_id", "tweet_id", "text"), scores, store)
 
 
-def classify_deliveries(
-    feed: DataFrame, model_path: str, predictions: AppendTable, checkpoint: str
-) -> DataStreamWriter:
+def classify_deliveries(feed: DataFrame, model_path: str, predictions: AppendTable) -> DataStreamWriter:
     """Append a stored `KeywordClassifier`'s prediction for every delivery. A restart loads the same model."""
     classified = KeywordClassifier.load(feed.sparkSession, model_path).classify(feed)
-    rows = classified.select("delivery_id", "tweet_id", "keyword_label", "prediction")
-    return append_to(rows, predictions, checkpoint)
+    return append_to(classified.select("delivery_id", "tweet_id", "keyword_label", "prediction"), predictions)
 
 
-def update_weights(corpus: DataFrame, weights: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def update_weights(corpus: DataFrame, weights: KeyedTable) -> DataStreamWriter:
     """Keep a table of labeller weights, keyed by ``feature``, current with a stream of labelled sentences.
 
     A weight depends only on its own feature's counts, so a batch rewrites only the features that it holds.
     """
-    return upsert_into(fit_polarity(corpus), weights, checkpoint)
+    return upsert_into(fit_polarity(corpus), weights)

@@ -18,7 +18,7 @@ PROFILE_KEY = ("user_id",)
 
 
 def count_topics_hourly(
-    feed: DataFrame, topics: DataFrame, counts: KeyedTable, checkpoint: str, tolerance_hours: int = 1
+    feed: DataFrame, topics: DataFrame, counts: KeyedTable, tolerance_hours: int = 1
 ) -> DataStreamWriter:
     """Keep the distinct happy and sad tweets per topic and posting hour current, from timely deliveries.
 
@@ -30,17 +30,15 @@ def count_topics_hourly(
     mentions = topic_mentions(timely, topics).select("topic", hour_start, "tweet_id", "label")
     distinct = thin_repeats(mentions).withWatermark("hour_start", f"{2 * tolerance_hours + 1} hours").distinct()
     hourly = distinct.groupBy(*HOURLY_KEY).agg(*label_counts())
-    return upsert_into(hourly.select("*", label_percentage(HAPPY)), counts, checkpoint)
+    return upsert_into(hourly.select("*", label_percentage(HAPPY)), counts)
 
 
-def set_aside_untimely(
-    feed: DataFrame, side_table: AppendTable, checkpoint: str, tolerance_hours: int = 1
-) -> DataStreamWriter:
+def set_aside_untimely(feed: DataFrame, side_table: AppendTable, tolerance_hours: int = 1) -> DataStreamWriter:
     """Append, unchanged, the deliveries that `count_topics_hourly` leaves out for their timing."""
-    return append_to(feed.where(~_is_timely(tolerance_hours)), side_table, checkpoint)
+    return append_to(feed.where(~_is_timely(tolerance_hours)), side_table)
 
 
-def profile_authors(feed: DataFrame, profiles: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def profile_authors(feed: DataFrame, profiles: KeyedTable) -> DataStreamWriter:
     """Keep each author's distinct happy and sad tweets and latest mood current, whatever the order of arrival.
 
     Seen tweets are state of their own, spread by tweet, so a very active author is still only one
@@ -55,7 +53,7 @@ def profile_authors(feed: DataFrame, profiles: KeyedTable, checkpoint: str) -> D
         .agg(*label_counts(), F.max("arrival").alias("last"))
     )
     latest = {"last_label": label_name(F.col("last.label")), "last_received_at": F.col("last.received_at")}
-    return upsert_into(totals.withColumns(latest).drop("last"), profiles, checkpoint)
+    return upsert_into(totals.withColumns(latest).drop("last"), profiles)
 
 
 def _is_timely(tolerance_hours: int) -> Column:

@@ -1,7 +1,6 @@
 """Write streams to stored tables, and run the writers as a scheduled job.
 
 A table takes each batch number once, so a batch that is repeated after a failure changes nothing.
-For the same reason, a table must stay with one checkpoint for life.
 """
 
 from collections.abc import Callable
@@ -9,17 +8,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodmill.sources.stored_tables import AppendTable, KeyedTable
+from moodmill.sources.stored_tables import AppendTable, KeyedTable, StoredTable
 
 
-def append_to(stream: DataFrame, table: AppendTable, checkpoint: str) -> DataStreamWriter:
+def append_to(stream: DataFrame, table: AppendTable) -> DataStreamWriter:
     """A writer that appends each batch's new rows."""
-    return _writer(stream, checkpoint, table.holds, table.append)
+    return batch_writer(stream, table, table.append)
 
 
-def upsert_into(aggregate: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def upsert_into(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A writer that upserts the groups that each batch changes."""
-    return _writer(aggregate, checkpoint, table.holds, table.upsert).outputMode("update")
+    return batch_writer(aggregate, table, table.upsert).outputMode("update")
+
+
+def batch_writer(stream: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that passes ``store`` each batch that the table does not hold yet, with its number."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.holds(batch_id):
+            # Spark saves a batch's state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, batch_id)
+
+    return stream.writeStream.option("checkpointLocation", table.checkpoint).foreachBatch(handle)
 
 
 def run_available(*writers: DataStreamWriter) -> None:
@@ -33,16 +45,3 @@ def run_available(*writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _writer(
-    stream: DataFrame, checkpoint: str, is_stored: Callable[[int], bool], store: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if is_stored(batch_id):
-            # Spark saves a batch's state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store(batch, batch_id)
-
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -6,10 +6,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from moodmill.jobs.loading import load_dump
+from moodmill.plans.loading import load_tweet_authors
 from moodmill.sources.csv_files import check_lines, read_lines, read_raw_csv, read_tweet_texts, read_tweets_csv
 from moodmill.sources.predictions import read_prediction_lines, read_predictions, write_predictions
 from tests import brute_force
 from tests.comparison import rows_of
+from tests.tables import write_tables
 
 # Made up for the test, with each line after the first three damaged in its own way.
 GOOD_LINES = ["1,10,so happy today,42,-71,Boston,7", "6,15,,1,2,Rome,3", '7,16,"sad, \\"so\\"",1,2,"Rome, IT",3']
@@ -48,6 +50,14 @@ def test_text_read_needs_only_a_readable_id(spark, dump):
     assert texts.count() == 7
 
 
+def test_authors_are_loaded_whatever_the_damage_in_later_fields(spark, tmp_path):
+    lines = [*GOOD_LINES, *BAD_LINES, "", "8,ann,a name for an id,,,,", ",17,no id,,,,", GOOD_LINES[0]]
+    archive = [{"line_id": index, "file_name": "a.csv", "line": line} for index, line in enumerate(lines)]
+    authors = load_tweet_authors(spark, write_tables(tmp_path, tweet_lines=archive))
+    assert rows_of(authors.select("tweet_id", "user_id")) == [(None, 17), (1, 10), *((n, n + 9) for n in range(1, 8))]
+    assert authors.count() == 9
+
+
 def test_lines_can_be_checked_against_another_schema(spark):
     lines = spark.createDataFrame([("1,4.5",), ("1,x",), ("3000000000,1",)], "line string")
     checked = check_lines(lines, StructType().add("id", "integer").add("rating", "double"))

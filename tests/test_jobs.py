@@ -67,6 +67,8 @@ def test_commands_from_a_dump_to_a_stored_classifier_and_its_use(spark, tmp_path
     assert rows_of(spark.read.parquet(classed).select("keyword_label", "prediction")) == [(0, 0)] * 30 + [(1, 1)] * 30
     with pytest.raises(SystemExit, match="training set is empty"):
         main(["train", table, str(tmp_path / "unused")])
+    with pytest.raises(SystemExit, match="already exists"):
+        main(["keyword-job", dump, pairs])
 
 
 def test_commands_that_use_the_labeller(spark, tmp_path):

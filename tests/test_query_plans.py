@@ -43,7 +43,7 @@ def test_shuffles_are_few_and_nothing_runs_in_python_or_as_a_nested_loop(plan_of
     assert not any(node in plan for node in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin"))
 
 
-def test_keywords_and_the_balancing_cut_reach_the_scan(plan_of):
+def test_keywords_and_the_id_range_around_the_cut_reach_the_scans(plan_of):
     scans = [line for line in plan_of("balance_branches").splitlines() if "FileScan" in line]
     assert all("StringContains(text,happy)" in scan for scan in scans)
     assert all(scan.endswith("struct<tweet_id:bigint,text:string>") for scan in scans)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodmill.cli import main
+from moodmill.operators.boosting import TreeSettings
+from moodmill.operators.classifier import KeywordClassifier
 from moodmill.operators.labeller import Labeller
 from moodmill.plans import loading_sql, streams_sql
 from moodmill.sources.stored_tables import AppendTable, KeyedTable
@@ -40,14 +42,13 @@ def run_in_three_parts(spark, tmp_path, monkeypatch):
         inbox = tmp_path / "inbox"
         inbox.mkdir()
         stream = spark.readStream.schema(SCHEMAS[name]).parquet(str(inbox))
-        checkpoint = str(tmp_path / "checkpoint")
         for part in range(3):
             write_table(inbox / f"{part}.parquet", name, rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3])
             if part == 1:
                 crash_after_next_write(monkeypatch, type(table))
                 with pytest.raises(StreamingQueryException, match="power cut"):
-                    run_available(job(stream, table, checkpoint))
-            run_available(job(stream, table, checkpoint))
+                    run_available(job(stream, table))
+            run_available(job(stream, table))
 
     return run
 
@@ -66,10 +67,19 @@ def test_keyword_examples(spark, tmp_path, awkward_dir, feed, run_in_three_parts
 def test_scores(spark, tmp_path, awkward_dir, feed, run_in_three_parts):
     table = AppendTable(spark, str(tmp_path / "table"))
     labeller = Labeller.fit(read_table(spark, awkward_dir, "polarity_corpus"))
-    run_in_three_parts("tweet_feed", feed, table, lambda stream, *to: labelling.score_deliveries(stream, labeller, *to))
+    run_in_three_parts("tweet_feed", feed, table, lambda stream, to: labelling.score_deliveries(stream, labeller, to))
     assert_matches_sql(table.read(), awkward_dir, streams_sql.STREAM_SCORE_POLARITY)
 
 
+def test_predictions(spark, tmp_path, awkward_dir, feed, run_in_three_parts):
+    table, model = AppendTable(spark, str(tmp_path / "table")), str(tmp_path / "model")
+    classifier = KeywordClassifier.fit(read_table(spark, awkward_dir, "tweets"), TreeSettings(100, 3, 2))
+    classifier.save(spark, model)
+    run_in_three_parts("tweet_feed", feed, table, lambda stream, to: labelling.classify_deliveries(stream, model, to))
+    in_one_batch = classifier.classify(read_table(spark, awkward_dir, "tweet_feed"))
+    assert rows_of(table.read()) == rows_of(in_one_batch.select(table.read().columns))
+
+
 def test_author_profiles(spark, tmp_path, awkward_dir, feed, run_in_three_parts):
     table = KeyedTable(spark, str(tmp_path / "table"), reports.PROFILE_KEY)
     run_in_three_parts("tweet_feed", feed, table, reports.profile_authors)
@@ -87,7 +97,7 @@ def test_hourly_counts(spark, tmp_path, awkward_dir, feed, run_in_three_parts):
     table = KeyedTable(spark, str(tmp_path / "table"), reports.HOURLY_KEY)
     topics = read_table(spark, awkward_dir, "topics")
     feed.sort(key=lambda row: row["received_at"])
-    run_in_three_parts("tweet_feed", feed, table, lambda stream, *to: reports.count_topics_hourly(stream, topics, *to))
+    run_in_three_parts("tweet_feed", feed, table, lambda stream, to: reports.count_topics_hourly(stream, topics, to))
     assert_matches_sql(table.read(), awkward_dir, streams_sql.STREAM_TOPIC_HOURLY_POLARITY)
 
 
