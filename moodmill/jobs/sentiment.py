@@ -15,6 +15,7 @@ from moodmill.sources.files import require_new
 from moodmill.sources.predictions import SPLITS, read_predictions, write_predictions
 from moodmill.sources.scratch import materialize, stage_table
 
+# What the report calls a dump that the caller has not named.
 DEFAULT_TOPIC = "pizza"
 
 

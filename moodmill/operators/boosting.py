@@ -37,6 +37,7 @@ class TreeSettings:
     seed: int = 42
 
 
+# The usual ensemble, and the larger one of the keyword job and the experiments that repeat it.
 STANDARD_TREES = TreeSettings()
 DEEP_TREES = TreeSettings(width=3000, max_depth=10, n_trees=30)
 

@@ -55,7 +55,8 @@ def predict_example_labels(spark: SparkSession, data_dir: str, settings: TreeSet
 
 def classify_all_tweets(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The stored prediction for every distinct tweet, including the many that hold no keyword."""
-    return classify_archive(read_table(spark, data_dir, "tweets"), scratch_path(spark, "classified-tweets"), settings)
+    tweets = use_all_cores(read_table(spark, data_dir, "tweets"))
+    return classify_archive(tweets, scratch_path(spark, "classified-tweets"), settings)
 
 
 def corpus_trained_classifier(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:

@@ -10,7 +10,7 @@ from moodmill.sources.stored_tables import AppendTable, KeyedTable
 from moodmill.sources.tables import read_table, use_all_cores
 from moodmill.streaming import ingest, labelling, reports
 from moodmill.streaming.sinks import run_available
-from moodmill.streaming.sources import replay_line_archive, replay_table
+from moodmill.streaming.sources import Replay, replay_line_archive, replay_table
 
 
 def stream_load_tweet_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_keyword_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the keyword training set from the feed, with each version of a tweet once despite redelivery."""
     root = scratch_path(spark, "example-stream")
     examples = AppendTable(spark, f"{root}/examples")
-    run_available(labelling.collect_keyword_examples(_feed(spark, data_dir, root), examples))
+    run_available(labelling.collect_keyword_examples(_feed(spark, data_dir, root).rows, examples))
     return examples.read()
 
 
@@ -36,8 +36,8 @@ def stream_topic_hourly_polarity(spark: SparkSession, data_dir: str) -> DataFram
     feed, topics = _feed(spark, data_dir, root), read_table(spark, data_dir, "topics")
     counts = KeyedTable(spark, f"{root}/counts", reports.HOURLY_KEY)
     run_available(
-        reports.count_topics_hourly(feed, topics, counts),
-        reports.set_aside_untimely(feed, AppendTable(spark, f"{root}/untimely")),
+        reports.count_topics_hourly(feed.rows, topics, counts, in_order=feed.in_order),
+        reports.set_aside_untimely(feed.rows, AppendTable(spark, f"{root}/untimely")),
     )
     return counts.read()
 
@@ -48,7 +48,7 @@ def stream_score_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_polarity(use_all_cores(read_table(spark, data_dir, "polarity_corpus"))).write.parquet(f"{root}/weights")
     labeller = Labeller(spark.read.parquet(f"{root}/weights"))
     scores = AppendTable(spark, f"{root}/scores")
-    run_available(labelling.score_deliveries(_feed(spark, data_dir, root), labeller, scores))
+    run_available(labelling.score_deliveries(_feed(spark, data_dir, root).rows, labeller, scores))
     return scores.read()
 
 
@@ -57,7 +57,7 @@ def stream_classify_tweets(spark: SparkSession, data_dir: str, settings: TreeSet
     root = scratch_path(spark, "classify-stream")
     KeywordClassifier.fit(read_table(spark, data_dir, "tweets"), settings).save(spark, f"{root}/model")
     predictions = AppendTable(spark, f"{root}/predictions")
-    feed = _feed(spark, data_dir, root)
+    feed = _feed(spark, data_dir, root).rows
     run_available(labelling.classify_deliveries(feed, f"{root}/model", predictions))
     return predictions.read()
 
@@ -67,7 +67,7 @@ def stream_update_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "weight-stream")
     corpus = replay_table(read_table(spark, data_dir, "polarity_corpus"), f"{root}/inbox", ["train_id"])
     weights = KeyedTable(spark, f"{root}/weights", labelling.WEIGHT_KEY)
-    run_available(labelling.update_weights(corpus, weights))
+    run_available(labelling.update_weights(corpus.rows, weights))
     return weights.read()
 
 
@@ -75,9 +75,9 @@ def stream_author_attitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a profile of each writer: their happy and sad tweets so far, and their latest mood."""
     root = scratch_path(spark, "author-stream")
     profiles = KeyedTable(spark, f"{root}/profiles", reports.PROFILE_KEY)
-    run_available(reports.profile_authors(_feed(spark, data_dir, root), profiles))
+    run_available(reports.profile_authors(_feed(spark, data_dir, root).rows, profiles))
     return profiles.read()
 
 
-def _feed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: str, root: str) -> Replay:
     return replay_table(read_table(spark, data_dir, "tweet_feed"), f"{root}/inbox", ["received_at", "delivery_id"])

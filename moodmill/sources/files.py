@@ -20,10 +20,11 @@ def require_new(spark: SparkSession, *locations: str) -> None:
             raise FileExistsError(f"{location} already exists")
 
 
-def set_modified(spark: SparkSession, file: str, epoch_millis: int) -> None:
-    """Set the modification time of a file."""
+def set_modified(spark: SparkSession, file: str, epoch_millis: int) -> bool:
+    """Set the modification time of a file and tell whether that worked; object stores ignore the request."""
     system, path = _locate(spark, file)
     system.setTimes(path, epoch_millis, -1)
+    return system.getFileStatus(path).getModificationTime() == epoch_millis
 
 
 def _locate(spark: SparkSession, location: str):

@@ -18,18 +18,21 @@ PROFILE_KEY = ("user_id",)
 
 
 def count_topics_hourly(
-    feed: DataFrame, topics: DataFrame, counts: KeyedTable, tolerance_hours: int = 1
+    feed: DataFrame, topics: DataFrame, counts: KeyedTable, tolerance_hours: int = 1, in_order: bool = True
 ) -> DataStreamWriter:
     """Keep the distinct happy and sad tweets per topic and posting hour current, from timely deliveries.
 
-    The feed must come in order of ``received_at``. Two timely deliveries are then out of posting
-    order by at most twice the tolerance, so the watermark frees old hours and drops none of them.
+    If the feed comes ``in_order`` of ``received_at``, two timely deliveries are out of posting order
+    by at most twice the tolerance, so a watermark can free old hours without dropping any. For a
+    feed in any other order, pass False: the state of every hour is then kept.
     """
     timely = keyword_rows(feed.where(_is_timely(tolerance_hours)))
     hour_start = utc_hour("created_at").alias("hour_start")
     mentions = topic_mentions(timely, topics).select("topic", hour_start, "tweet_id", "label")
-    distinct = thin_repeats(mentions).withWatermark("hour_start", f"{2 * tolerance_hours + 1} hours").distinct()
-    hourly = distinct.groupBy(*HOURLY_KEY).agg(*label_counts())
+    thinned = thin_repeats(mentions)
+    if in_order:
+        thinned = thinned.withWatermark("hour_start", f"{2 * tolerance_hours + 1} hours")
+    hourly = thinned.distinct().groupBy(*HOURLY_KEY).agg(*label_counts())
     return upsert_into(hourly.select("*", label_percentage(HAPPY)), counts)
 
 

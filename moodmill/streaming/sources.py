@@ -3,6 +3,7 @@
 import math
 import time
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 
+class Replay(NamedTuple):
+    """A table as a stream, and whether the file system lets its batches keep the requested order."""
+
+    rows: DataFrame
+    in_order: bool
+
+
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """A stream of ``file_name`` and ``line`` for the text files that land in a folder."""
     lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
@@ -21,7 +29,7 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = MAX_FIL
     return lines.select(F.url_decode(escaped_name).alias("file_name"), F.col("value").alias("line"))
 
 
-def replay_table(rows: DataFrame, folder: str, order_by: Sequence[str], batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(rows: DataFrame, folder: str, order_by: Sequence[str], batches: int = REPLAY_BATCHES) -> Replay:
     """Write a table to a new folder and stream it from there, in order, in about ``batches`` batches or more.
 
     End ``order_by`` with a unique column, so that rows which tie can still be spread over files.
@@ -32,9 +40,8 @@ def replay_table(rows: DataFrame, folder: str, order_by: Sequence[str], batches:
     files = sorted(find_files(spark, folder, "part-*"), key=lambda file: int(file.rsplit("/", 1)[1].split("-")[1]))
     # A file stream takes the oldest files first.
     start = int(time.time()) - len(files)
-    for age, file in enumerate(files):
-        set_modified(spark, file, (start + age) * 1000)
-    return _reader(spark, len(files), batches).schema(rows.schema).parquet(folder)
+    in_order = all(set_modified(spark, file, (start + index) * 1000) for index, file in enumerate(files))
+    return Replay(_reader(spark, len(files), batches).schema(rows.schema).parquet(folder), in_order)
 
 
 def replay_line_archive(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -44,7 +51,8 @@ def replay_line_archive(lines: DataFrame, folder: str, batches: int = REPLAY_BAT
     folder is named in hexadecimal, because not every file system accepts every name.
     """
     spark = lines.sparkSession
-    lines.select(F.concat(F.lit("x"), F.hex("file_name")).alias("file"), "line").write.partitionBy("file").text(folder)
+    by_file = lines.select(F.concat(F.lit("x"), F.hex("file_name")).alias("file"), "line")
+    by_file.hint("rebalance", "file").write.partitionBy("file").text(folder)
     n_files = len(find_files(spark, folder, "*/part-*"))
     if n_files == 0:
         # An empty file still makes a batch, so that a job on an empty archive creates its tables.

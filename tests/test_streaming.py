@@ -93,11 +93,14 @@ def test_weights(spark, tmp_path, awkward_dir, run_in_three_parts):
     assert_matches_sql(table.read(), awkward_dir, streams_sql.STREAM_UPDATE_WEIGHTS)
 
 
-def test_hourly_counts(spark, tmp_path, awkward_dir, feed, run_in_three_parts):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_hourly_counts(spark, tmp_path, awkward_dir, feed, run_in_three_parts, in_order):
+    def job(stream, table):
+        return reports.count_topics_hourly(stream, read_table(spark, awkward_dir, "topics"), table, in_order=in_order)
+
     table = KeyedTable(spark, str(tmp_path / "table"), reports.HOURLY_KEY)
-    topics = read_table(spark, awkward_dir, "topics")
-    feed.sort(key=lambda row: row["received_at"])
-    run_in_three_parts("tweet_feed", feed, table, lambda stream, to: reports.count_topics_hourly(stream, topics, to))
+    feed.sort(key=lambda row: row["received_at"], reverse=not in_order)
+    run_in_three_parts("tweet_feed", feed, table, job)
     assert_matches_sql(table.read(), awkward_dir, streams_sql.STREAM_TOPIC_HOURLY_POLARITY)
 
 
@@ -132,8 +135,8 @@ def test_a_much_repeated_row_leaves_each_task_once(spark):
 
 def test_a_replay_comes_in_order_and_in_several_batches(spark, tmp_path):
     batches = []
-    stream = replay_table(spark.range(500).repartition(5), str(tmp_path / "inbox"), ["id"])
+    stream, in_order = replay_table(spark.range(500).repartition(5), str(tmp_path / "inbox"), ["id"])
     writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
     run_available(writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch))))
-    assert len(batches) == 3
+    assert in_order and len(batches) == 3
     assert sum(batches, []) == [(key,) for key in range(500)]
