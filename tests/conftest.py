@@ -15,7 +15,11 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # These four cut the fixed cost of each small query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         # Enough for the recovery tests, which may take the same stage's input away many times.
         .config("spark.stage.maxConsecutiveAttempts", "50")
         # Not a whole number of hours from UTC, so that any use of the local zone shows.

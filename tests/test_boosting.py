@@ -107,6 +107,14 @@ def test_early_stopping_ends_with_the_first_tree_that_gains_too_little(examples,
     assert trial_errors(kept_model, examples).first().valid_error == pytest.approx(kept.valid_error)
 
 
+def test_early_stopping_reports_a_tree_that_raises_the_loss_but_does_not_keep_it(examples):
+    misleading = examples.withColumn("label", F.expr("if(split = 'valid', 1 - label, label)"))
+    report, kept_model = early_stopping(misleading, SETTINGS)
+    first, second = report.collect()
+    assert first.valid_loss < second.valid_loss
+    assert (first.kept, second.kept, kept_model.getNumTrees) == (True, False, 1)
+
+
 def test_early_stopping_needs_a_validation_side(examples):
     with pytest.raises(UntrainableError, match="validation set is empty"):
         early_stopping(examples.where("split = 'train'"), SETTINGS)

@@ -206,3 +206,19 @@ def test_every_source_of_labels_is_tested_on_the_same_hand_labels(spark, sample_
 def test_empty_tables_stop_with_a_clear_error(spark, empty_dir, query):
     with pytest.raises(UntrainableError, match="is empty"):
         query(spark, empty_dir)
+
+
+def test_experiments_on_empty_tables_report_zero_examples_and_no_errors(spark, empty_dir):
+    assert rows_of(tuning.depth_sweep(spark, empty_dir, [2])) == [(2, 0, 0, None, None, None)]
+    assert rows_of(tuning.split_ratio_sweep(spark, empty_dir, [50])) == [(50, 0, 0, None, None)]
+    assert {bar[3:] for bar in rows_of(tuning.error_chart_job(spark, empty_dir))} == {(0, 0, None, None, None)}
+    assert rows_of(tuning.per_topic_classifiers(spark, empty_dir)) == []
+
+
+def test_examples_without_any_token_are_still_predicted(spark, tmp_path):
+    tweets = [{"tweet_id": key, "text": ["happy ", "sad "][key % 2]} for key in range(40)]
+    data_dir = write_tables(tmp_path, tweets=tweets)
+    predictions = [row.prediction for row in classifier.predict_example_labels(spark, data_dir, SMALL).collect()]
+    assert predictions in ([0] * 40, [1] * 40)
+    assert {row[1:4] for row in classifier.train_boosted_trees(spark, data_dir, SMALL).collect()} == {(0, 1, 1)}
+    assert rows_of(classifier.bucket_importance(spark, data_dir, SMALL)) == []

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -74,11 +75,12 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (0,), (1,), (1,)]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster_session(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master, settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
         return SimpleNamespace(sparkContext=context, conf=settings)
 
-    assert shared_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_folder(session("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
+    assert Path(shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster_session({}))
+        shared_folder(session("yarn", {}))
