@@ -1,12 +1,13 @@
 """Find the topics that a text mentions: those it contains literally once both are in lower case."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import fold_case
 from moodmill.operators.lookup import Lookup
 
-MAX_INLINE_TOPICS = 200
+# Beyond about this many, searching a text for every topic costs more than the join.
+MAX_INLINE_TOPICS = 64
 
 _ANCHOR_BYTES = 4
 
@@ -30,15 +31,19 @@ def topic_mentions(rows: DataFrame, topics: DataFrame, max_inline: int = MAX_INL
 
 
 def _join_on_anchors(folded: DataFrame, needles: DataFrame) -> DataFrame:
-    anchor = F.substring(F.col("_needle").cast("binary"), 1, _ANCHOR_BYTES)
-    anchored = Lookup(needles.withColumn("_anchor", anchor), "_anchor")
-    sizes = anchored.table.agg(F.collect_set(F.length("_anchor"))).first()[0]
+    first_bytes = _piece(F.col("_needle").cast("binary"), 1, _ANCHOR_BYTES)
+    anchored = Lookup(needles.withColumn("_anchor", first_bytes), "_anchor")
+    sizes = anchored.table.agg(F.collect_set(F.length(F.unhex("_anchor")))).first()[0]
 
-    # Bytes, because cutting a string at a character position takes time in proportion to the position.
-    def pieces(text):
+    def all_pieces(text: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(text) + 1)
-        of_size = [F.transform(starts, lambda start: F.substring(text, start, size)) for size in sizes]
+        of_size = [F.transform(starts, lambda start: _piece(text, start, size)) for size in sizes]
         return F.array_distinct(F.concat(*of_size))
 
-    anchors = F.transform(F.array(F.col("_folded").cast("binary")), pieces)[0]
+    anchors = F.transform(F.array(F.col("_folded").cast("binary")), all_pieces)[0]
     return anchored.join(folded, anchors, folded.columns).where(F.contains("_folded", "_needle"))
+
+
+def _piece(encoded: Column, start: Column | int, size: int) -> Column:
+    """Some bytes as a string of digits. Cutting strings, or finding distinct byte arrays, would take quadratic time."""
+    return F.hex(F.substring(encoded, start, size))

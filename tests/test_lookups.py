@@ -1,3 +1,5 @@
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -49,3 +51,10 @@ def test_long_topic_lists_are_joined_with_the_same_result(spark, configure, awkw
     tweets = brute_force.read_rows(awkward_dir, "tweets")
     expected = [(row["tweet_id"], name) for row in tweets for name in names if brute_force.mentions(row["text"], name)]
     assert rows_of(mentions.select("tweet_id", "topic")) == sorted(expected)
+
+
+def test_a_long_topic_list_is_matched_to_the_end_of_a_very_long_text(spark):
+    text = "".join(random.Random(2).choices(string.ascii_letters, k=300_000)) + " topic 99"
+    topics = spark.range(500).select(F.concat(F.lit("Topic "), "id").alias("topic"))
+    mentions = topic_mentions(spark.createDataFrame([(text,)], "text string"), topics)
+    assert rows_of(mentions.select("topic")) == [("Topic 9",), ("Topic 99",)]
