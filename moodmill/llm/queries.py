@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from moodmill.llm import byte_bpe
 from moodmill.llm.exact_dedup import exact_duplicates
+from moodmill.llm.jaccard_join import similar_groups
+from moodmill.llm.suffix_arrays import remove_repeated_bytes
+from moodmill.llm.suffix_trees import remove_repeated_words
 from moodmill.llm.tables import read_table
 from moodmill.llm.token_counts import prefix_token_counts
 from moodmill.llm.vocabularies import vocabulary_path
@@ -40,3 +43,26 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word windows that an earlier document has."""
+    cut = remove_repeated_words(read_table(spark, data_dir, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group under a Jaccard similarity of 0.85 on 4-word shingles."""
+    groups = similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
