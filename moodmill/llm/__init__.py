@@ -3,9 +3,9 @@
 Nothing else in the library imports this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the code they run, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import moodmill
+
+# Tasks carry the code they run, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(moodmill)
