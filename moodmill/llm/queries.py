@@ -3,16 +3,21 @@
 Where an operator returns whole texts or token lists, its query returns their SHA-256 instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm import byte_bpe
+from moodmill.llm.decontamination import contamination
 from moodmill.llm.exact_dedup import exact_duplicates
+from moodmill.llm.html_extraction import MainTextModel, extract_main_text
 from moodmill.llm.jaccard_join import similar_groups
+from moodmill.llm.licences import LicenceModel, scan_licences
+from moodmill.llm.page_layouts import layout_pages
 from moodmill.llm.suffix_arrays import remove_repeated_bytes
 from moodmill.llm.suffix_trees import remove_repeated_words
 from moodmill.llm.tables import read_table
 from moodmill.llm.token_counts import prefix_token_counts
+from moodmill.llm.toxicity import ToxicityModel, score_toxicity
 from moodmill.llm.vocabularies import vocabulary_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -66,3 +71,44 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its group under a Jaccard similarity of 0.85 on 4-word shingles."""
     groups = similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it leaks a benchmark item, and the item that it covers best."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark).drop("text_hash")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, by trees trained on common page layouts."""
+    return extract_main_text(read_table(spark, data_dir, "pages"), MainTextModel.fit(layout_pages(spark)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a network that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, ToxicityModel.fit(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and how many predictions no template confirmed."""
+    docs = read_table(spark, data_dir, "documents")
+    confirmed = F.size(F.filter("findings", lambda found: found["confirmed"])).cast("long")
+    return scan_licences(docs, LicenceModel.fit(docs)).select(
+        "doc_id",
+        "family",
+        "probability",
+        F.array_join("families", ",").alias("families"),
+        confirmed.alias("n_confirmed"),
+        (F.size("findings") - confirmed).alias("n_unconfirmed"),
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A fifth of the documents is held out, to measure them on."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
