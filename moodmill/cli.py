@@ -136,6 +136,8 @@ def _add_tree_options(command: ArgumentParser, defaults: TreeSettings) -> None:
     command.add_argument("--width", type=int, default=defaults.width, help="hash buckets in a vector")
     command.add_argument("--max-depth", type=int, default=defaults.max_depth, help="splits on a tree's longest path")
     command.add_argument("--trees", type=int, default=defaults.n_trees, help="trees in the ensemble")
+    command.add_argument("--tasks", type=int, default=defaults.tasks, help="tasks that share a fit of moderate size")
+    command.add_argument("--max-train-rows", type=int, help="fit on at most this many examples, drawn by hash")
 
 
 def _keywords(args: Namespace) -> Keywords:
@@ -143,4 +145,4 @@ def _keywords(args: Namespace) -> Keywords:
 
 
 def _trees(args: Namespace) -> TreeSettings:
-    return TreeSettings(args.width, args.max_depth, args.trees)
+    return TreeSettings(args.width, args.max_depth, args.trees, tasks=args.tasks, max_train_rows=args.max_train_rows)

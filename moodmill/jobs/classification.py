@@ -24,7 +24,8 @@ def train_and_store(
     spark = tweets.sparkSession
     require_new(spark, model_path)
     examples = split_keyword_examples(tweets, keywords)
-    KeywordClassifier(train_gbt(examples.where(in_split(TRAIN)), settings), keywords).save(spark, model_path)
+    model = train_gbt(examples.where(in_split(TRAIN)), settings)
+    KeywordClassifier(model, settings, keywords).save(spark, model_path)
 
     stored = KeywordClassifier.load(spark, model_path).model
     errors = split_errors(predict_labels(stored, examples)).select(F.struct("examples", "valid_error")).scalar()
@@ -40,7 +41,7 @@ def classify_archive(
     """
     require_new(tweets.sparkSession, output_path)
     train = split_keyword_examples(tweets, keywords).where(in_split(TRAIN))
-    classifier = KeywordClassifier(train_gbt(train, settings), keywords)
+    classifier = KeywordClassifier(train_gbt(train, settings), settings, keywords)
 
     seen = train.select("tweet_id").distinct().withColumn("seen", F.lit(True))
     # Copies are dropped after prediction, so that no text is shuffled.

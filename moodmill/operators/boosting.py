@@ -5,21 +5,27 @@ materialize examples that are costly to compute.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators.arrays import expand_copies
 from moodmill.operators.features import hashed_vectors, labeled_vectors
-from moodmill.operators.splitting import TRAIN, VALID, in_split
+from moodmill.operators.splitting import TRAIN, in_split
 from moodmill.sources.scratch import materialize
+from moodmill.sources.tree_models import with_trees
 
 # The trainer holds an example as one int per bucket, however few tokens it has.
 _BYTES_PER_BUCKET = 4
 _MIN_TASK_BYTES = 8 * 1024 * 1024
 _MAX_TASK_BYTES = 512 * 1024 * 1024
+_DRAW_RANGE = 2**40
 
 
 class UntrainableError(ValueError):
@@ -28,13 +34,48 @@ class UntrainableError(ValueError):
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The width of the hashed vectors and the shape of the ensemble. The loss is always log loss."""
+    """The width of the hashed vectors and the shape of the ensemble. The loss is always log loss.
+
+    A fit is spread over ``tasks`` tasks: fewer if they would hold under 8 MB of examples each, more if
+    over 512 MB. The layout decides between equally good splits, so it is a setting and does not
+    follow the size of the cluster.
+
+    ``max_train_rows`` bounds the examples that a fit sees, since each costs 4 bytes per bucket. They
+    are drawn by hash; counts, predictions and errors still cover every example.
+    """
 
     width: int = 2000
     max_depth: int = 7
     n_trees: int = 25
     learning_rate: float = 0.1
     seed: int = 42
+    tasks: int = 8
+    max_train_rows: int | None = None
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Trees with their weights, and a fitted model whose parameters they share."""
+
+    origin: GBTClassificationModel
+    trees: Sequence[DecisionTreeRegressionModel]
+    weights: Sequence[float]
+
+    @classmethod
+    def of(cls, model: GBTClassificationModel) -> "Ensemble":
+        return cls(model, model.trees, model.treeWeights)
+
+    def first(self, spark: SparkSession, n_trees: int) -> GBTClassificationModel:
+        """The model that fitting would have given had it stopped after ``n_trees`` trees."""
+        if n_trees == self.origin.getNumTrees:
+            return self.origin
+        return with_trees(spark, self.origin, self.trees[:n_trees], self.weights[:n_trees])
+
+    def vote(self, vectors: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows with every tree's vote, and their margin after each tree."""
+        for index, tree in enumerate(self.trees):
+            vectors = tree.transform(vectors, {tree.predictionCol: f"vote_{index}"})
+        return vectors, list(accumulate(weight * F.col(f"vote_{index}") for index, weight in enumerate(self.weights)))
 
 
 # The usual ensemble, and the larger one of the keyword job and the experiments that repeat it.
@@ -46,21 +87,24 @@ def train_gbt(
     examples: DataFrame, settings: TreeSettings = STANDARD_TREES, allow_one_class: bool = False
 ) -> GBTClassificationModel:
     """Fit trees to all the given examples. Raises `UntrainableError` if they are empty or of one class."""
-    return _estimator(settings).fit(_training_rows(examples, settings, F.lit(False), allow_one_class))
+    return _estimator(settings).fit(_training_rows(examples, settings, allow_one_class))
 
 
-def train_while_improving(
-    examples: DataFrame, settings: TreeSettings, min_relative_gain: float | None
-) -> GBTClassificationModel:
-    """Fit trees to the ``train`` split until one fails to cut the ``valid`` loss by that fraction.
+def growing_ensembles(examples: DataFrame, settings: TreeSettings = STANDARD_TREES) -> Iterator[Ensemble]:
+    """The ensembles of 1 to ``n_trees`` trees. A tree is fitted only when its ensemble is asked for.
 
-    The failing tree is left out. Without a ``min_relative_gain`` the same trees are fitted, but all
-    ``n_trees`` of them.
+    Spark's trainer cannot be resumed, so each further tree is a regression on the gradient of the loss so far.
     """
-    rows = _training_rows(examples, settings, in_split(VALID), allow_one_class=False)
-    if min_relative_gain is None:
-        return _estimator(settings).fit(rows.where(~F.col("held_out")))
-    return _estimator(settings).setParams(validationIndicatorCol="held_out", validationTol=min_relative_gain).fit(rows)
+    rows = _training_rows(examples, settings, allow_one_class=False)
+    ensemble = Ensemble.of(_estimator(settings).setMaxIter(1).fit(rows))
+    yield ensemble
+    regressor = DecisionTreeRegressor(labelCol="residual", maxDepth=settings.max_depth, seed=settings.seed)
+    sign = 2 * F.col("label") - 1
+    for _ in range(1, settings.n_trees):
+        voted, margins = ensemble.vote(rows)
+        tree = regressor.fit(voted.withColumn("residual", 4 * sign / (1 + F.exp(2 * sign * margins[-1]))))
+        ensemble = Ensemble(ensemble.origin, [*ensemble.trees, tree], [*ensemble.weights, settings.learning_rate])
+        yield ensemble
 
 
 def predict_labels(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -69,26 +113,30 @@ def predict_labels(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return predicted.select(*rows.columns, F.when(F.col("tokens").isNotNull(), F.col("prediction")).alias("prediction"))
 
 
+def predict_probabilities(model: GBTClassificationModel, examples: DataFrame) -> DataFrame:
+    """Add ``probability``, the model's chance that the label is 1."""
+    predicted = model.transform(hashed_vectors(examples, model.numFeatures))
+    return predicted.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+
+
 def fit_and_predict(examples: DataFrame, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Fit trees to the ``train`` split and add their ``prediction`` to the examples of both splits."""
     return predict_labels(train_gbt(examples.where(in_split(TRAIN)), settings), examples)
 
 
-def staged_predictions(model: GBTClassificationModel, examples: DataFrame) -> DataFrame:
-    """Each example's ``split`` and ``label``, with the ``prediction`` and ``log_loss`` of every first ``n_trees``.
+def staged_predictions(ensemble: Ensemble, examples: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Each example's ``split`` and ``label``, with the ``prediction`` and ``log_loss`` of the first ``n_trees``.
 
-    Boosting never revisits a tree, so this describes every shorter ensemble without fitting it.
+    Boosting never revisits a tree, so this describes the ensembles of all these ``lengths`` without fitting them.
     """
-    votes = hashed_vectors(examples.select("split", "label", "tokens"), model.numFeatures)
-    margins = [F.lit(0.0)]
-    for index, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
-        votes = tree.transform(votes, {tree.predictionCol: f"vote_{index}"})
-        margins.append(margins[-1] + weight * F.col(f"vote_{index}"))
-    staged = votes.select("split", "label", F.posexplode(F.array(*margins[1:])).alias("index", "margin"))
+    vectors = hashed_vectors(examples.select("split", "label", "tokens"), ensemble.origin.numFeatures)
+    votes, margins = ensemble.vote(vectors)
+    stages = [F.struct(F.lit(length).alias("n_trees"), margins[length - 1].alias("margin")) for length in lengths]
+    staged = votes.select("split", "label", F.inline(F.array(*stages)))
     # The model's probability of label 1 is the logistic function of twice the margin.
     log_odds_of_label = 2 * F.col("margin") * (2 * F.col("label") - 1)
     return staged.select(
-        (F.col("index") + 1).alias("n_trees"),
+        "n_trees",
         "split",
         "label",
         (F.col("margin") > 0).cast("double").alias("prediction"),
@@ -96,27 +144,15 @@ def staged_predictions(model: GBTClassificationModel, examples: DataFrame) -> Da
     )
 
 
-def first_trees(spark: SparkSession, model: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
-    """The model that fitting would have given had it stopped after ``n_trees`` trees."""
-    if n_trees >= model.getNumTrees:
-        return model
-    # Only the JVM class can be built from existing trees; the alternative is to fit them all again.
-    whole = model._java_obj
-    shorter = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees], model.numFeatures, model.numClasses
-    )
-    return GBTClassificationModel(shorter).copy(model.extractParamMap({model.maxIter: n_trees}))
-
-
 def describe_trees(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
     """``tree_no``, ``depth``, ``leaves`` and ``nodes`` of each tree, in fitting order."""
     shapes = [(no, tree.depth, (tree.numNodes + 1) // 2, tree.numNodes) for no, tree in enumerate(model.trees, 1)]
     return spark.createDataFrame(shapes, "tree_no int, depth int, leaves int, nodes int")
 
 
-def bucket_importances(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
+def bucket_importances(spark: SparkSession, model: GBTClassificationModel | None) -> DataFrame:
     """Each ``bucket`` with its ``importance``: its share of the model's split gain, 0 if no tree splits on it."""
-    shares = enumerate(model.featureImportances.toArray().tolist())
+    shares = enumerate(model.featureImportances.toArray().tolist() if model else [])
     return spark.createDataFrame(shares, "bucket int, importance double")
 
 
@@ -129,23 +165,33 @@ def _estimator(settings: TreeSettings) -> GBTClassifier:
     )
 
 
-def _training_rows(examples: DataFrame, settings: TreeSettings, held_out: Column, allow_one_class: bool) -> DataFrame:
+def _training_rows(examples: DataFrame, settings: TreeSettings, allow_one_class: bool) -> DataFrame:
     """Check the examples and lay them out for the trainer, in even partitions sized for its dense rows.
 
     Which of two equally good splits wins depends on the order of rows, so that follows from their content.
     """
-    rows = examples.select("label", "tokens", held_out.alias("held_out"))
-    n_rows, labels = rows.agg(F.count("*"), F.collect_set(F.when(~F.col("held_out"), F.col("label")))).first()
+    rows = examples.select("label", "tokens")
+    n_rows, labels = rows.agg(F.count("*"), F.collect_set("label")).first()
+    counted = everything = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    share = 1.0
+    while settings.max_train_rows is not None and n_rows > settings.max_train_rows:
+        share *= 0.99 * settings.max_train_rows / n_rows
+        counted = materialize(_thinned(everything, share, settings.seed))
+        n_rows, labels = counted.agg(F.zeroifnull(F.sum("copies")), F.collect_set("label")).first()
     if not labels:
         raise UntrainableError("cannot train a classifier: the training set is empty")
     if len(labels) == 1 and not allow_one_class:
         raise UntrainableError(f"cannot train a classifier: the training set has one class, label {labels[0]}")
 
     size = n_rows * settings.width * _BYTES_PER_BUCKET
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(size / _MAX_TASK_BYTES), min(cores, math.ceil(size / _MIN_TASK_BYTES)))
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    tasks = max(math.ceil(size / _MAX_TASK_BYTES), min(settings.tasks, math.ceil(size / _MIN_TASK_BYTES)))
     ordered = expand_copies(counted, tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
     # The trainer pairs rows with their residuals by position, so a partition that is read again
     # after the loss of an executor must come back in the same order.
     return materialize(labeled_vectors(ordered, settings.width).drop("tokens"))
+
+
+def _thinned(counted: DataFrame, share: float, seed: int) -> DataFrame:
+    """Each example with a ``share`` of its copies, rounded up or down by a hash of its content."""
+    luck = F.pmod(F.xxhash64(F.lit(seed), "label", "tokens"), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
+    return counted.withColumn("copies", F.floor(F.col("copies") * share + luck)).where(F.col("copies") > 0)

@@ -1,6 +1,7 @@
 """A keyword-trained classifier that can be stored and later applied to any text."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from moodmill.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class KeywordClassifier:
-    """Boosted trees, with the keywords that must be removed from a text before they see it."""
+    """Boosted trees, the settings that repeat their fit, and the keywords to remove before they see a text."""
 
     model: GBTClassificationModel
+    settings: TreeSettings
     keywords: Keywords = DEFAULT_KEYWORDS
 
     @classmethod
@@ -25,7 +27,7 @@ class KeywordClassifier:
     ) -> "KeywordClassifier":
         """Train on all balanced keyword examples of the tweets, holding none back."""
         examples = materialize(keyword_examples(tweets, keywords).select("label", "tokens"))
-        return cls(train_gbt(examples, settings), keywords)
+        return cls(train_gbt(examples, settings), settings, keywords)
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the ``keyword_label`` of each ``text``, if any, and the trees' 0/1 ``prediction``. Works on streams."""
@@ -36,19 +38,12 @@ class KeywordClassifier:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store ``<path>/trees`` and, as JSON, ``<path>/settings``. Fails if they exist."""
         self.model.save(f"{path}/trees")
-        settings = {
-            "width": self.model.numFeatures,
-            "max_depth": self.model.getMaxDepth(),
-            "n_trees": self.model.getNumTrees,
-            "learning_rate": self.model.getStepSize(),
-            "happy_keyword": self.keywords.happy,
-            "sad_keyword": self.keywords.sad,
-        }
-        row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in settings.items()))
-        row.write.json(f"{path}/settings")
+        settings = asdict(self.settings) | {"happy_keyword": self.keywords.happy, "sad_keyword": self.keywords.sad}
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(settings))).write.text(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KeywordClassifier":
         """The classifier that `save` stored under a path."""
-        keywords = spark.read.schema("happy_keyword string, sad_keyword string").json(f"{path}/settings").first()
-        return cls(GBTClassificationModel.load(f"{path}/trees"), Keywords(*keywords))
+        stored = json.loads(spark.read.text(f"{path}/settings").first().value)
+        keywords = Keywords(stored.pop("happy_keyword"), stored.pop("sad_keyword"))
+        return cls(GBTClassificationModel.load(f"{path}/trees"), TreeSettings(**stored), keywords)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.hashing import drawn
 from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, has_keyword, keyword_text, keyword_tokens
 from moodmill.functions.text import sentiment_to_label, split_on_space
-from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings, predict_labels, train_gbt
+from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings
 from moodmill.operators.evaluation import error_rate
 from moodmill.operators.keyword_labels import keyword_counts, keyword_examples, split_keyword_examples
 from moodmill.operators.labeller import Labeller, model_examples
@@ -17,7 +17,7 @@ from moodmill.operators.messages import select_text
 from moodmill.operators.splitting import TRAIN, VALID, in_split
 from moodmill.operators.summaries import stack_rows
 from moodmill.operators.topics import topic_mentions
-from moodmill.operators.trials import fit_if_possible, run_trials, trial_errors
+from moodmill.operators.trials import fit_if_possible, predict_if_fitted, run_trials, trial_errors
 from moodmill.sources.scratch import materialize, stage_table
 
 
@@ -77,7 +77,10 @@ def per_topic_errors(
 def compare_label_sources(
     tweets: DataFrame, corpus: DataFrame, settings: TreeSettings = STANDARD_TREES, keywords: Keywords = DEFAULT_KEYWORDS
 ) -> DataFrame:
-    """The error on held-out hand labels of the labeller alone, and of trees trained on each source of labels."""
+    """The error on held-out hand labels of the labeller alone, and of trees trained on each source of labels.
+
+    A source without any example keeps its row, with null errors.
+    """
     sentences = split_corpus(corpus)
     train, valid = sentences.where(in_split(TRAIN)), sentences.where(in_split(VALID))
     labeller = Labeller.fit(train)
@@ -90,8 +93,8 @@ def compare_label_sources(
 
     def trial(approach: str) -> DataFrame:
         examples, tokens = examples_and_tokens[approach]
-        model = train_gbt(materialize(examples.select("label", "tokens")), settings, allow_one_class=True)
-        return predict_labels(model, valid.withColumn("tokens", tokens))
+        model = fit_if_possible(materialize(examples.select("label", "tokens")), settings)
+        return predict_if_fitted(model, valid.withColumn("tokens", tokens))
 
     verdicts = labeller.score(valid, ["train_id", "label"])
     predictions = {"labeller": verdicts.withColumn("prediction", sentiment_to_label("sentiment"))}
@@ -102,5 +105,5 @@ def compare_label_sources(
 def _keyword_trial(tweets: DataFrame, settings: TreeSettings, keywords: Keywords, **case: object) -> DataFrame:
     examples = split_keyword_examples(tweets, keywords)
     testable = not examples.where(in_split(VALID)).isEmpty()
-    model = fit_if_possible(examples, settings, allow_one_class=False) if testable else None
+    model = fit_if_possible(examples.where(in_split(TRAIN)), settings, allow_one_class=False) if testable else None
     return trial_errors(model, examples, **case).drop("train_examples")

@@ -2,7 +2,7 @@
 
 Errors are measured against the labels that the rows carry. Where keywords or the labeller made
 those, a low error means agreement with that source, not with a human reader. A ratio over no rows
-is null.
+is null, and so are the errors of rows that no model could predict.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,11 @@ def is_wrong() -> Column:
     return F.col("label") != F.col("prediction")
 
 
+def count_predicted(condition: Column, among: Column | bool = True) -> Column:
+    """The aggregate number of rows ``among`` these whose prediction meets a condition; null if one of them has none."""
+    return F.when(F.count_if(F.lit(among) & F.col("prediction").isNull()) == 0, F.count_if(F.lit(among) & condition))
+
+
 def split_error(split: str) -> Column:
     """The aggregate ``<split>_error``: the wrong fraction of that side's predictions."""
     return F.avg(F.when(in_split(split), is_wrong().cast("int"))).alias(f"{split}_error")
@@ -37,7 +42,7 @@ def class_accuracy(predictions: DataFrame, *by: str) -> DataFrame:
 
 def error_rate(predictions: DataFrame, *by: str) -> DataFrame:
     """The rows ``tested``, the ``errors`` among them and the ``error_rate``, overall or per group."""
-    counts = predictions.groupBy(*by).agg(F.count("*").alias("tested"), F.count_if(is_wrong()).alias("errors"))
+    counts = predictions.groupBy(*by).agg(F.count("*").alias("tested"), count_predicted(is_wrong()).alias("errors"))
     return counts.withColumn("error_rate", F.try_divide("errors", "tested"))
 
 
@@ -57,7 +62,7 @@ def validation_breakdown(predictions: DataFrame, by: str) -> DataFrame:
         F.count("*").alias("examples"),
         F.count_if(F.col("label") == 1).alias("happy_examples"),
         F.count_if(in_split(VALID)).alias("valid_examples"),
-        F.count_if(in_split(VALID) & is_wrong()).alias("valid_errors"),
+        count_predicted(is_wrong(), among=in_split(VALID)).alias("valid_errors"),
     )
     return counts.withColumn("valid_error", F.try_divide("valid_errors", "valid_examples"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.keywords import HAPPY, LABELS, SAD, keyword_words
 from moodmill.functions.numbers import floor_to, percentage, utc_day
 from moodmill.functions.text import NEGATIVE, POSITIVE
+from moodmill.operators.evaluation import count_predicted
 from moodmill.operators.summaries import sum_where, top_per_group
 from moodmill.operators.topics import topic_mentions
 
@@ -38,7 +39,7 @@ def topic_polarity_share(rows: DataFrame, topics: DataFrame, label_col: str = "l
 
 def predicted_share(classified_mentions: DataFrame) -> DataFrame:
     """Each topic's happy percentage by ``prediction``, and by ``keyword_label`` among the rows that have one."""
-    predicted_happy = F.count_if(F.col("prediction") == LABELS[HAPPY])
+    predicted_happy = count_predicted(F.col("prediction") == LABELS[HAPPY])
     return classified_mentions.groupBy("topic").agg(
         F.count("*").alias("mentions"),
         predicted_happy.alias("predicted_happy"),

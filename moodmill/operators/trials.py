@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.boosting import TreeSettings, UntrainableError, predict_labels, train_gbt
 from moodmill.operators.evaluation import split_errors
-from moodmill.operators.splitting import TRAIN, in_split
 
 CONCURRENT_FITS_SETTING = "spark.moodmill.concurrentFits"
 DEFAULT_CONCURRENT_FITS = 8
@@ -35,19 +34,21 @@ def run_trials(spark: SparkSession, trial: Callable[[Case], Outcome], cases: Ite
 
 
 def fit_if_possible(
-    examples: DataFrame, settings: TreeSettings, allow_one_class: bool = True
+    train: DataFrame, settings: TreeSettings, allow_one_class: bool = True
 ) -> GBTClassificationModel | None:
-    """Trees fitted to the ``train`` split, or None if that is not possible."""
+    """Trees fitted to all these examples, or None if that is not possible."""
     try:
-        return train_gbt(examples.where(in_split(TRAIN)), settings, allow_one_class)
+        return train_gbt(train, settings, allow_one_class)
     except UntrainableError:
         return None
 
 
+def predict_if_fitted(model: GBTClassificationModel | None, rows: DataFrame) -> DataFrame:
+    """`predict_labels`, with null predictions if there is no model."""
+    return rows.withColumn("prediction", F.lit(None).cast("double")) if model is None else predict_labels(model, rows)
+
+
 def trial_errors(model: GBTClassificationModel | None, examples: DataFrame, **case: object) -> DataFrame:
     """One row: the values that describe the ``case``, then its `split_errors`. Without a model the errors are null."""
-    if model is None:
-        predictions = examples.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        predictions = predict_labels(model, examples)
-    return split_errors(predictions).select(*(F.lit(value).alias(name) for name, value in case.items()), "*")
+    errors = split_errors(predict_if_fitted(model, examples))
+    return errors.select(*(F.lit(value).alias(name) for name, value in case.items()), "*")

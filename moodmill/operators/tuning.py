@@ -3,9 +3,10 @@
 Examples are rows with ``tokens``, ``label`` and ``split``. They are read many times, so materialize them.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from itertools import pairwise, product
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, replace
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -14,12 +15,11 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.boosting import (
     STANDARD_TREES,
+    Ensemble,
     TreeSettings,
     UntrainableError,
-    first_trees,
+    growing_ensembles,
     staged_predictions,
-    train_gbt,
-    train_while_improving,
 )
 from moodmill.operators.evaluation import split_error, split_errors
 from moodmill.operators.messages import count_messages
@@ -29,28 +29,24 @@ from moodmill.operators.trials import fit_if_possible, run_trials, trial_errors
 from moodmill.sources.scratch import materialize
 
 Grid = Mapping[str, Sequence]
-Models = dict[TreeSettings, GBTClassificationModel | None]
-
-# One tree votes between -1 and 1, so its log loss is below ln(1 + e^2).
-_MAX_FIRST_TREE_LOSS = 2.2
 
 
 class Selection(NamedTuple):
-    """The report of a search, and the model that it chose."""
+    """The report of a search, the model that it chose, if one could be trained, and that model's settings."""
 
     report: DataFrame
-    model: GBTClassificationModel
+    model: GBTClassificationModel | None
+    settings: TreeSettings
 
 
 def parameter_sweep(examples: DataFrame, grid: Grid, base: TreeSettings = STANDARD_TREES) -> DataFrame:
     """The `split_errors` of every combination in a grid, whose keys are fields of `TreeSettings`."""
-    return _grid_report(examples, grid, _fit_grid(examples, grid, base))
+    return _search(examples, grid, base)[0]
 
 
 def depth_sweep(examples: DataFrame, depths: Sequence[int], base: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Errors per ``max_depth``. Their ``gap``, validation minus training, measures overfitting."""
-    errors = parameter_sweep(examples, {"max_depth": depths}, base)
-    return errors.withColumn("gap", F.col("valid_error") - F.col("train_error"))
+    return _with_gap(parameter_sweep(examples, {"max_depth": depths}, base))
 
 
 def split_ratio_sweep(
@@ -60,88 +56,107 @@ def split_ratio_sweep(
 
     def trial(percent: int) -> DataFrame:
         split = train_valid_split(examples, key, weights=(percent, 100 - percent))
-        return trial_errors(fit_if_possible(split, settings), split, train_pct=percent)
+        return trial_errors(fit_if_possible(split.where(in_split(TRAIN)), settings), split, train_pct=percent)
 
     return stack_rows(run_trials(examples.sparkSession, trial, percents))
 
 
+def one_at_a_time(
+    examples: DataFrame, changes: Grid, base: TreeSettings = STANDARD_TREES, train_pct: int = 70, key: str = "tweet_id"
+) -> DataFrame:
+    """Errors and their ``gap`` for the base setting, and with each one of the ``changes`` made to it alone.
+
+    The keys of ``changes`` are ``train_pct`` and fields of `TreeSettings`. The examples are split here, by
+    ``key``. A setting whose training side is empty or of one class keeps its row, with null errors.
+    """
+    usual = {"train_pct": train_pct, **asdict(base)}
+    lengths = defaultdict(set)
+    for case in [usual, *(usual | {name: value} for name, values in changes.items() for value in values)]:
+        shape = TreeSettings(**{name: case[name] for name in asdict(base) if name != "n_trees"})
+        lengths[case["train_pct"], shape].add(case["n_trees"])
+
+    def trial(case: tuple[int, TreeSettings]) -> DataFrame:
+        percent, settings = case[0], replace(case[1], n_trees=max(lengths[case]))
+        split = train_valid_split(examples, key, weights=(percent, 100 - percent))
+        model = fit_if_possible(split.where(in_split(TRAIN)), settings, allow_one_class=False)
+        return _errors_by_length(model, split, lengths[case], changes, train_pct=percent, **asdict(settings))
+
+    return _with_gap(stack_rows(run_trials(examples.sparkSession, trial, lengths)))
+
+
 def tune_classifier(examples: DataFrame, grid: Grid, base: TreeSettings = STANDARD_TREES) -> Selection:
-    """A `parameter_sweep` that marks the lowest validation error as ``is_best``; ties go to the smaller model."""
-    models = _fit_grid(examples, grid, base)
-    if None in models.values():
-        raise UntrainableError("cannot tune a classifier: the training set is empty")
+    """A `parameter_sweep` that marks the lowest validation error as ``is_best``; ties go to the smaller model.
+
+    With nothing to train on, the errors are null and no model is chosen.
+    """
+    errors, models = _search(examples, grid, base)
     by_size = [name for name in ("n_trees", "max_depth", "width") if name in grid]
-    is_best = _sorts_first("valid_error", *by_size, *grid)
-    report = materialize(_grid_report(examples, grid, models).withColumn("is_best", is_best))
-    best = report.where("is_best").select(*grid).first()
-    return Selection(report, models[replace(base, **best.asDict())])
+    report = materialize(errors.withColumn("is_best", _sorts_first("valid_error", *by_size, *grid)))
+    best = replace(base, **report.where("is_best").select(*grid).first().asDict())
+    longest = next(model for own, model in models.items() if replace(own, n_trees=best.n_trees) == best)
+    return Selection(report, longest and Ensemble.of(longest).first(examples.sparkSession, best.n_trees), best)
 
 
 def iteration_sweep(examples: DataFrame, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """Errors after each tree of one fit. ``is_best`` marks the fewest trees with the lowest validation error."""
-    model = train_gbt(examples.where(in_split(TRAIN)), settings, allow_one_class=True)
-    errors = split_errors(staged_predictions(model, examples), "n_trees")
+    errors = parameter_sweep(examples, {"n_trees": range(1, settings.n_trees + 1)}, settings)
     return errors.withColumn("is_best", _sorts_first("valid_error", "n_trees")).orderBy("n_trees")
 
 
 def early_stopping(examples: DataFrame, settings: TreeSettings = STANDARD_TREES, min_gain: float = 0.001) -> Selection:
     """Add trees until one lowers the validation log loss by less than ``min_gain``, or there are ``n_trees``.
 
-    The report has a row per tree up to that last one, and ``kept`` marks the lowest loss.
+    Every tree is fitted once and has a row in the report, where ``kept`` marks the lowest loss.
     """
-    valid = examples.where(in_split(VALID))
+    spark, valid = examples.sparkSession, examples.where(in_split(VALID))
     if valid.isEmpty():
         raise UntrainableError("cannot stop early: the validation set is empty")
 
-    def learning_path(model: GBTClassificationModel) -> DataFrame:
-        by_length = staged_predictions(model, valid).groupBy("n_trees")
-        return materialize(by_length.agg(F.avg("log_loss").alias("valid_loss"), split_error(VALID)))
+    path = []
+    for n_trees, ensemble in enumerate(growing_ensembles(examples.where(in_split(TRAIN)), settings), 1):
+        latest = staged_predictions(ensemble, valid, [n_trees])
+        path.append(latest.agg(F.lit(n_trees), F.avg("log_loss").alias("loss"), split_error(VALID)).first())
+        if n_trees > 1 and path[-2].loss - path[-1].loss < min_gain:
+            break
 
-    # The trainer's own rule is relative. Scaled like this, it never stops before ours would.
-    model = train_while_improving(examples, settings, min_gain / _MAX_FIRST_TREE_LOSS)
-    path = learning_path(model)
-    last = _first_small_gain(path, min_gain) or min(model.getNumTrees + 1, settings.n_trees)
-    if last > model.getNumTrees:
-        # Both rules stopped at the same tree, and the trainer has discarded it.
-        model = train_while_improving(examples, replace(settings, n_trees=last), None)
-        path = learning_path(model)
-
-    report = path.where(F.col("n_trees") <= last).select(
+    kept = min(path, key=lambda step: step.loss)[0]
+    report = spark.createDataFrame(path, "n_trees int, valid_loss double, valid_error double").select(
         "n_trees",
         count_messages(examples).scalar().alias("examples"),
         "valid_loss",
         "valid_error",
-        _sorts_first("valid_loss", "n_trees").alias("kept"),
+        (F.col("n_trees") == kept).alias("kept"),
     )
-    (kept,) = report.where("kept").select("n_trees").first()
-    return Selection(report.orderBy("n_trees"), first_trees(examples.sparkSession, model, kept))
-
+    return Selection(report, ensemble.first(spark, kept), replace(settings, n_trees=kept))
 
-def _first_small_gain(path: DataFrame, min_gain: float) -> int | None:
-    steps = pairwise(sorted(path.collect()))
-    return next((after.n_trees for before, after in steps if before.valid_loss - after.valid_loss < min_gain), None)
 
-
-def _fit_grid(examples: DataFrame, grid: Grid, base: TreeSettings) -> Models:
-    """A model per combination. Those that differ only in ``n_trees`` are cut from one fit of the longest."""
-    spark = examples.sparkSession
+def _search(
+    examples: DataFrame, grid: Grid, base: TreeSettings
+) -> tuple[DataFrame, dict[TreeSettings, GBTClassificationModel | None]]:
+    """The errors of all combinations, and the fitted models. Those that differ only in ``n_trees`` share one fit."""
     wanted = [replace(base, **dict(zip(grid, values))) for values in product(*grid.values())]
-    most_trees = max(settings.n_trees for settings in wanted)
-    longest = list(dict.fromkeys(replace(settings, n_trees=most_trees) for settings in wanted))
-    fitted = dict(zip(longest, run_trials(spark, lambda settings: fit_if_possible(examples, settings), longest)))
+    lengths = {settings.n_trees for settings in wanted}
+    longest = list(dict.fromkeys(replace(settings, n_trees=max(lengths)) for settings in wanted))
+    train = examples.where(in_split(TRAIN))
+    models = dict(zip(longest, run_trials(train.sparkSession, lambda own: fit_if_possible(train, own), longest)))
+    reports = (_errors_by_length(model, examples, lengths, grid, **asdict(own)) for own, model in models.items())
+    return stack_rows(reports), models
 
-    def cut(settings: TreeSettings) -> GBTClassificationModel | None:
-        model = fitted[replace(settings, n_trees=most_trees)]
-        return None if model is None else first_trees(spark, model, settings.n_trees)
 
-    return {settings: cut(settings) for settings in wanted}
+def _errors_by_length(
+    model: GBTClassificationModel | None, examples: DataFrame, lengths: set[int], shown: Iterable[str], **case: object
+) -> DataFrame:
+    """For each number of trees in ``lengths``: the ``shown`` values of the case, then the `split_errors`."""
+    if model is None or len(lengths) == 1:
+        errors = trial_errors(model, examples).withColumn("n_trees", F.explode(F.lit(sorted(lengths))))
+    else:
+        errors = split_errors(staged_predictions(Ensemble.of(model), examples, sorted(lengths)), "n_trees")
+    described = [F.col(name) if name == "n_trees" else F.lit(case[name]).alias(name) for name in shown]
+    return errors.select(*described, *(name for name in errors.columns if name != "n_trees"))
 
 
-def _grid_report(examples: DataFrame, grid: Grid, models: Models) -> DataFrame:
-    return stack_rows(
-        trial_errors(model, examples, **{name: getattr(settings, name) for name in grid})
-        for settings, model in models.items()
-    )
+def _with_gap(errors: DataFrame) -> DataFrame:
+    return errors.withColumn("gap", F.col("valid_error") - F.col("train_error"))
 
 
 def _sorts_first(*order_by: str) -> Column:

@@ -3,24 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.keywords import keyword_tokens, optional_keyword_label
 from moodmill.functions.text import split_on_space
 from moodmill.jobs.classification import classify_archive, train_and_store
 from moodmill.jobs.sentiment import run_keyword_job, run_model_job
-from moodmill.operators.boosting import (
-    DEEP_TREES,
-    STANDARD_TREES,
-    TreeSettings,
-    bucket_importances,
-    fit_and_predict,
-    train_gbt,
-)
-from moodmill.operators.classifier import KeywordClassifier
+from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings, bucket_importances, fit_and_predict
 from moodmill.operators.evaluation import validation_breakdown
 from moodmill.operators.features import bucket_top_tokens
 from moodmill.operators.keyword_labels import keyword_examples, split_keyword_examples
 from moodmill.operators.labeller_checks import split_corpus
 from moodmill.operators.polarity_reports import predicted_share
+from moodmill.operators.splitting import TRAIN, in_split
 from moodmill.operators.topics import topic_mentions
+from moodmill.operators.trials import fit_if_possible, predict_if_fitted
 from moodmill.sources.line_archive import restore_files
 from moodmill.sources.scratch import materialize, scratch_path
 from moodmill.sources.tables import read_table, use_all_cores
@@ -68,7 +63,7 @@ def corpus_trained_classifier(spark: SparkSession, data_dir: str, settings: Tree
 def bucket_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """How much the keyword classifier relies on each bucket, with the bucket's commonest token as its name."""
     examples = materialize(keyword_examples(read_table(spark, data_dir, "tweets")).select("label", "tokens"))
-    importances = bucket_importances(spark, train_gbt(examples, settings, allow_one_class=True))
+    importances = bucket_importances(spark, fit_if_possible(examples, settings))
     named = bucket_top_tokens(examples, settings.width, k=1).select(
         "bucket", F.col("bucket_occurrences").alias("occurrences"), F.col("token").alias("top_token")
     )
@@ -77,7 +72,8 @@ def bucket_importance(spark: SparkSession, data_dir: str, settings: TreeSettings
 
 def topic_error_report(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """One keyword classifier's validation error by topic, to find the topics on which it cannot be trusted."""
-    predictions = fit_and_predict(split_keyword_examples(read_table(spark, data_dir, "tweets")), settings)
+    examples = split_keyword_examples(read_table(spark, data_dir, "tweets"))
+    predictions = predict_if_fitted(fit_if_possible(examples.where(in_split(TRAIN)), settings), examples)
     return validation_breakdown(topic_mentions(predictions, read_table(spark, data_dir, "topics")), "topic")
 
 
@@ -87,4 +83,6 @@ def topic_polarity_by_classifier(
     """Each topic's happy percentage as the trees predict it for all its tweets, beside that of its keyword tweets."""
     tweets = read_table(spark, data_dir, "tweets")
     mentions = topic_mentions(use_all_cores(tweets.select("text")), read_table(spark, data_dir, "topics"))
-    return predicted_share(KeywordClassifier.fit(tweets, settings).classify(mentions))
+    model = fit_if_possible(materialize(keyword_examples(tweets).select("label", "tokens")), settings)
+    prepared = mentions.withColumns({"keyword_label": optional_keyword_label("text"), "tokens": keyword_tokens("text")})
+    return predicted_share(predict_if_fitted(model, prepared))

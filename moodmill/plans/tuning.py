@@ -50,18 +50,14 @@ def early_stopped_boosting(
     spark: SparkSession, data_dir: str, settings: TreeSettings = LONG_RUN, model_path: str | None = None
 ) -> DataFrame:
     """Add trees only while the validation loss still falls, store the best model and report each step."""
-    report, model = tuning.early_stopping(_examples(spark, data_dir), settings)
-    KeywordClassifier(model).save(spark, model_path or scratch_path(spark, "early-stopped-classifier"))
-    return report
+    return _store(spark, tuning.early_stopping(_examples(spark, data_dir), settings), model_path)
 
 
 def tune_classifier(
     spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence] = DEFAULT_GRID, model_path: str | None = None
 ) -> DataFrame:
     """Search width, depth and number of trees together, store the best model and report every combination."""
-    report, model = tuning.tune_classifier(_examples(spark, data_dir), grid)
-    KeywordClassifier(model).save(spark, model_path or scratch_path(spark, "tuned-classifier"))
-    return report
+    return _store(spark, tuning.tune_classifier(_examples(spark, data_dir), grid), model_path)
 
 
 def error_chart_job(
@@ -86,5 +82,11 @@ def compare_label_sources(spark: SparkSession, data_dir: str, settings: TreeSett
     return comparisons.compare_label_sources(read_table(spark, data_dir, "tweets"), corpus, settings)
 
 
+def _store(spark: SparkSession, chosen: tuning.Selection, model_path: str | None) -> DataFrame:
+    if chosen.model is not None:
+        KeywordClassifier(chosen.model, chosen.settings).save(spark, model_path or scratch_path(spark, "classifier"))
+    return chosen.report
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_keyword_examples(read_table(spark, data_dir, "tweets"))

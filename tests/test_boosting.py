@@ -1,23 +1,32 @@
 import json
 import math
 import random
+import subprocess
+import sys
 from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from moodmill.functions.keywords import Keywords
+from moodmill.jobs.classification import train_and_store
 from moodmill.operators.arrays import expand_copies
 from moodmill.operators.boosting import (
+    Ensemble,
     TreeSettings,
     UntrainableError,
-    first_trees,
+    fit_and_predict,
+    growing_ensembles,
     predict_labels,
     staged_predictions,
     train_gbt,
 )
 from moodmill.operators.classifier import KeywordClassifier
+from moodmill.operators.evaluation import split_errors
 from moodmill.operators.features import labeled_vectors
 from moodmill.operators.splitting import train_valid_split
 from moodmill.operators.trials import run_trials, trial_errors
@@ -45,6 +54,20 @@ def model(examples):
     return train_gbt(examples.where("split = 'train'"), SETTINGS)
 
 
+@pytest.fixture
+def fits(monkeypatch) -> list[tuple[int, int]]:
+    """The trees and the rows of every fit that Spark is asked for."""
+    asked = []
+    for estimator, n_trees in ((GBTClassifier, GBTClassifier.getMaxIter), (DecisionTreeRegressor, lambda _: 1)):
+
+        def counting_fit(self, rows, fit=estimator.fit, n_trees=n_trees):
+            asked.append((n_trees(self), rows.count()))
+            return fit(self, rows)
+
+        monkeypatch.setattr(estimator, "fit", counting_fit)
+    return asked
+
+
 def structure(model) -> str:
     return model.toDebugString.partition("\n")[2]
 
@@ -72,6 +95,32 @@ def test_the_order_of_examples_does_not_change_the_trees(model, examples):
     assert structure(train_gbt(shuffled, SETTINGS)) == structure(model)
 
 
+def test_the_number_of_cores_does_not_change_the_trees(spark, sample_dir, tmp_path):
+    """The examples fill three tasks. The other fit runs in a session of its own, on one core."""
+    arguments = ["train", f"{sample_dir}/tweets.parquet", str(tmp_path / "one-core"), "--trees", "3"]
+    script = (
+        "import sys; from pyspark.sql import SparkSession; from moodmill.cli import main; "
+        "SparkSession.builder.master('local[1]').config('spark.ui.enabled', False).getOrCreate(); main(sys.argv[1:])"
+    )
+    subprocess.run([sys.executable, "-c", script, *arguments], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    train_and_store(spark.read.parquet(arguments[1]), str(tmp_path / "all-cores"), TreeSettings(n_trees=3))
+    one, other = (KeywordClassifier.load(spark, str(tmp_path / name)).model for name in ("one-core", "all-cores"))
+    assert structure(one) == structure(other)
+
+
+def test_a_bound_on_the_fit_leaves_predictions_and_errors_whole(examples, fits):
+    # Sorted by label and with one example a third of all, so that a prefix, or a draw of whole groups, would fail.
+    copies = examples.where("tweet_id = 1").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(300)))).drop("copy")
+    crowded = examples.union(copies).orderBy("label")
+    predictions = fit_and_predict(crowded, replace(SETTINGS, max_train_rows=200))
+    ((_, fitted_rows),) = fits
+    assert 150 < fitted_rows <= 200
+    assert predictions.where("prediction IS NOT NULL").count() == 900
+    errors = split_errors(predictions).first()
+    assert (errors.examples, errors.train_examples) == (900, crowded.where("split = 'train'").count())
+    assert errors.valid_error < 0.2
+
+
 def test_the_copies_of_one_row_are_shared_among_all_tasks(spark):
     counted = spark.createDataFrame([("hot", 40_001), ("pair", 2), ("single", 1)], "text string, copies long")
     rows = expand_copies(counted, tasks=4)
@@ -81,25 +130,33 @@ def test_the_copies_of_one_row_are_shared_among_all_tasks(spark):
 
 def test_first_trees_equal_a_shorter_fit(spark, model, examples):
     shorter = train_gbt(examples.where("split = 'train'"), replace(SETTINGS, n_trees=2))
-    assert structure(first_trees(spark, model, 2)) == structure(shorter)
+    assert structure(Ensemble.of(model).first(spark, 2)) == structure(shorter)
 
 
 @pytest.mark.parametrize("n_trees", [1, 3, 5])
 def test_staged_predictions_equal_those_of_the_first_trees(spark, model, examples, n_trees):
-    direct = first_trees(spark, model, n_trees).transform(labeled_vectors(examples, SETTINGS.width)).collect()
-    staged = staged_predictions(model, examples).where(F.col("n_trees") == n_trees).collect()
+    direct = Ensemble.of(model).first(spark, n_trees).transform(labeled_vectors(examples, SETTINGS.width)).collect()
+    staged = staged_predictions(Ensemble.of(model), examples, [1, 3, 5]).where(F.col("n_trees") == n_trees).collect()
     assert [row.prediction for row in staged] == [row.prediction for row in direct]
     assert [row.log_loss for row in staged] == pytest.approx([-math.log(r.probability[int(r.label)]) for r in direct])
 
 
+def test_trees_added_one_by_one_equal_those_of_a_single_fit(spark, model, examples):
+    *_, grown = growing_ensembles(examples.where("split = 'train'"), SETTINGS)
+    vectors = labeled_vectors(examples, SETTINGS.width)
+    ours, theirs = ([row.probability[1] for row in own.transform(vectors).collect()] for own in (grown.first(spark, 5), model))
+    assert ours == pytest.approx(theirs)
+
+
 @pytest.mark.parametrize("min_gain", [1e-9, 0.0005, 0.002, 0.5])
-def test_early_stopping_ends_with_the_first_tree_that_gains_too_little(examples, min_gain):
-    report, kept_model = early_stopping(examples, replace(SETTINGS, max_depth=1, n_trees=20), min_gain)
+def test_early_stopping_ends_with_the_first_tree_that_gains_too_little(examples, fits, min_gain):
+    report, kept_model, _ = early_stopping(examples, replace(SETTINGS, max_depth=1, n_trees=20), min_gain)
     steps = report.collect()
     gains = [before.valid_loss - after.valid_loss for before, after in pairwise(steps)]
     assert [(step.n_trees, step.examples) for step in steps] == [(n, 600) for n in range(1, len(steps) + 1)]
     assert all(gain >= min_gain for gain in gains[:-1])
     assert gains[-1] < min_gain or len(steps) == 20
+    assert sum(n_trees for n_trees, _ in fits) == len(steps)
 
     (kept,) = (step for step in steps if step.kept)
     assert kept == min(steps, key=lambda step: step.valid_loss)
@@ -109,7 +166,7 @@ def test_early_stopping_ends_with_the_first_tree_that_gains_too_little(examples,
 
 def test_early_stopping_reports_a_tree_that_raises_the_loss_but_does_not_keep_it(examples):
     misleading = examples.withColumn("label", F.expr("if(split = 'valid', 1 - label, label)"))
-    report, kept_model = early_stopping(misleading, SETTINGS)
+    report, kept_model, _ = early_stopping(misleading, SETTINGS)
     first, second = report.collect()
     assert first.valid_loss < second.valid_loss
     assert (first.kept, second.kept, kept_model.getNumTrees) == (True, False, 1)
@@ -121,7 +178,7 @@ def test_early_stopping_needs_a_validation_side(examples):
 
 
 def test_tuning_returns_the_smallest_model_with_the_lowest_error(examples):
-    report, best_model = tune_classifier(examples, {"width": (2, 64), "max_depth": (1, 2), "n_trees": (2, 4)})
+    report, best_model, _ = tune_classifier(examples, {"width": (2, 64), "max_depth": (1, 2), "n_trees": (2, 4)})
     rows = report.collect()
     best = min(rows, key=lambda row: (row.valid_error, row.n_trees, row.max_depth, row.width))
     assert len({row[:3] for row in rows}) == 8
@@ -139,15 +196,17 @@ def test_a_sweep_gives_null_errors_for_an_empty_side(examples):
 
 
 def test_a_stored_classifier_keeps_its_settings_keywords_and_predictions(spark, model, tmp_path):
-    classifier = KeywordClassifier(first_trees(spark, model, 3), Keywords(":)", ":("))
+    shorter = replace(SETTINGS, n_trees=3, tasks=5, max_train_rows=9000)
+    classifier = KeywordClassifier(Ensemble.of(model).first(spark, 3), shorter, Keywords(":)", ":("))
     classifier.save(spark, str(tmp_path))
     texts = spark.createDataFrame([("GOOD:(",), ("bad:) a",), ("fun",), (None,)], "text string")
 
     expected = [(None, None, None), ("GOOD:(", 0, 1), ("bad:) a", 1, 0), ("fun", None, 1)]
     assert rows_of(KeywordClassifier.load(spark, str(tmp_path)).classify(texts)) == expected
     assert rows_of(classifier.classify(texts)) == expected
-    settings = json.loads(next((tmp_path / "settings").glob("*.json")).read_text())
+    settings = json.loads(next((tmp_path / "settings").glob("part-*")).read_text())
     assert (settings["width"], settings["max_depth"], settings["n_trees"]) == (64, 2, 3)
+    assert KeywordClassifier.load(spark, str(tmp_path)).settings == shorter
 
 
 def test_trials_keep_their_order_and_the_callers_job_properties(spark):

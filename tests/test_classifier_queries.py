@@ -9,7 +9,9 @@ from statistics import mean
 import pytest
 
 from moodmill.operators.boosting import TreeSettings, UntrainableError
+from moodmill.operators.classifier import KeywordClassifier
 from moodmill.plans import classifier, streams, tuning
+from moodmill.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import rows_of
 from tests.tables import write_tables
@@ -97,11 +99,20 @@ def test_errors_are_broken_down_by_topic(spark, data_dir, tweets, topics):
     ]
     assert all(rate == (errors / held_out if held_out else None) for *_, held_out, errors, rate in result)
 
+    guesses = {row.tweet_id: row.prediction for row in classifier.predict_example_labels(spark, data_dir, SMALL).collect()}
+    wrong = [e for e in examples if e["split"] == "valid" and e["label"] != guesses[e["tweet_id"]]]
+    assert [row[4] for row in result] == [len(on_topic(wrong, row[0])) for row in result]
+    assert set(guesses.values()) == {0, 1}
+
 
 def test_predicted_shares_stand_beside_keyword_shares(spark, data_dir, tweets, topics):
     result = rows_of(classifier.topic_polarity_by_classifier(spark, data_dir, SMALL))
     assert [row[0] for row in result] == [topic for topic in topics if on_topic(tweets, topic)]
+    table = read_table(spark, data_dir, "tweets")
+    happy = KeywordClassifier.fit(table, SMALL).classify(table).where("prediction = 1").toArrow().to_pylist()
+    assert 0 < len(happy) < sum(row["text"] is not None for row in tweets)
     for topic, mentions, predicted_happy, happy_pct, keyword_pct in result:
+        assert predicted_happy == len(on_topic(happy, topic))
         labels = [brute_force.keyword_label(row["text"]) for row in on_topic(tweets, topic)]
         assert (mentions, happy_pct) == (len(labels), pytest.approx(100 * predicted_happy / mentions))
         assert keyword_pct == pytest.approx(100 * mean(label for label in labels if label is not None))
@@ -215,6 +226,50 @@ def test_experiments_on_empty_tables_report_zero_examples_and_no_errors(spark, e
     assert rows_of(tuning.per_topic_classifiers(spark, empty_dir)) == []
 
 
+@pytest.fixture(params=[[], ["happy rain", "rain"]], ids=["no tweets", "no sad tweet"])
+def untrainable_dir(request, tmp_path) -> str:
+    tweets = [{"tweet_id": key, "text": text} for key, text in enumerate(request.param)]
+    return write_tables(tmp_path, tweets=tweets, topics=[{"topic": "rain"}])
+
+
+def test_searches_without_examples_keep_their_rows_and_store_no_model(spark, untrainable_dir, tmp_path):
+    assert rows_of(tuning.iteration_sweep(spark, untrainable_dir)) == [(n, 0, 0, None, None, n == 1) for n in range(1, 31)]
+    searched = rows_of(tuning.tune_classifier(spark, untrainable_dir, model_path=str(tmp_path / "model")))
+    assert [row[3:] for row in searched] == [(0, 0, None, None, index == 0) for index in range(8)]
+    assert not (tmp_path / "model").exists()
+
+
+def test_reports_without_examples_have_no_predictions(spark, untrainable_dir):
+    assert rows_of(classifier.bucket_importance(spark, untrainable_dir)) == []
+    assert rows_of(classifier.topic_error_report(spark, untrainable_dir)) == []
+    mentioned = [("rain", 2, None, None, 100)] if brute_force.read_rows(untrainable_dir, "tweets") else []
+    assert rows_of(classifier.topic_polarity_by_classifier(spark, untrainable_dir)) == mentioned
+    assert [row[1:] for row in rows_of(tuning.compare_label_sources(spark, untrainable_dir, SMALL))] == [(0, 0, None)] * 4
+
+
+def test_a_source_of_labels_without_examples_has_unknown_errors(spark, tmp_path):
+    moods = [("warm", "positive"), ("cold", "negative")] * 20
+    corpus = [{"train_id": key, "train_text": text, "train_sentiment": mood} for key, (text, mood) in enumerate(moods)]
+    tested = sum(brute_force.split_of(key) == "valid" for key in range(40))
+    assert rows_of(tuning.compare_label_sources(spark, write_tables(tmp_path, polarity_corpus=corpus), SMALL)) == [
+        ("corpus_trees", tested, 0, 0),
+        ("keyword_trees", tested, None, None),
+        ("labeller", tested, 0, 0),
+        ("labeller_trees", tested, None, None),
+    ]
+
+
+def test_experiments_on_one_class_predict_that_class(spark, tmp_path):
+    tweets = [{"tweet_id": key, "text": "rain happy sad"} for key in range(20)]
+    data_dir = write_tables(tmp_path, tweets=tweets, topics=[{"topic": "rain"}])
+    assert {row[3:5] for row in rows_of(tuning.iteration_sweep(spark, data_dir, SMALL))} == {(0, 0)}
+    assert {row[3:5] for row in rows_of(tuning.tune_classifier(spark, data_dir, {"n_trees": (1, 2)}))} == {(0, 0)}
+    assert [row[1:] for row in rows_of(classifier.bucket_importance(spark, data_dir, SMALL))] == [(40, "rain", 0)]
+    assert [row[-2:] for row in rows_of(classifier.topic_error_report(spark, data_dir, SMALL))] == [(0, 0)]
+    assert rows_of(classifier.topic_polarity_by_classifier(spark, data_dir, SMALL)) == [("rain", 20, 20, 100, 100)]
+    assert len(rows_of(tuning.compare_label_sources(spark, data_dir, SMALL))) == 4
+
+
 def test_examples_without_any_token_are_still_predicted(spark, tmp_path):
     tweets = [{"tweet_id": key, "text": ["happy ", "sad "][key % 2]} for key in range(40)]
     data_dir = write_tables(tmp_path, tweets=tweets)
