@@ -2,23 +2,25 @@
 
 It follows Narayanan, Arora and Bhatia, "Fast and accurate sentiment classification using an
 enhanced Naive Bayes model" (2013): a feature counts once per text, and a word seen in one class is
-also evidence for its negated form in the other. Fitting is a grouped count and scoring is a join,
-so the vocabulary never has to fit on one machine.
+also evidence for its negated form in the other. Fitting is a grouped count and scoring can be a
+join, so the vocabulary never has to fit on one machine.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.annotation import NEGATION_PREFIX, text_features
-from moodmill.functions.hashing import text_digest
 from moodmill.functions.text import NEGATIVE, POSITIVE, sentiment_to_label, split_on_space
 from moodmill.operators.annotation import finish_annotations
 from moodmill.operators.arrays import POSITION, explode_elements
 from moodmill.operators.lookup import Lookup
+from moodmill.operators.row_sums import RowSums
 from moodmill.operators.summaries import top_per_group
+from moodmill.sources.scratch import stage_table
 
 # Weights have nine decimals and are added up as whole billionths, so a sum is exact in any order.
 WEIGHT_TYPE = "decimal(18,9)"
@@ -142,16 +144,27 @@ class Labeller:
             *key,
             "copies",
             _as_weight(total).alias("score"),
-            F.when(total > 0, POSITIVE).when(has_text, NEGATIVE).alias("sentiment"),
+            _verdict(total).alias("sentiment"),
             F.when(has_text, F.expr("int(known div copies)")).alias("known_features"),
         )
 
+    def with_scores(self, rows: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+        """Add the score of ``text_col`` to every row, null for a null text. Rows need no id.
+
+        Weights that fit the broadcast budget are added up inside the row, with no join or shuffle.
+        For larger ones the rows are stored with a number each, by which their sums come back.
+        """
+        if not self._weights.fits_broadcast:
+            numbered = stage_table(rows.withColumn("_row", F.monotonically_increasing_id()))
+            scores = self.score(numbered, ["_row"], text_col).select("_row", F.col("score").alias("_score"))
+            return numbered.join(scores, "_row").withColumn(score_col, F.col("_score")).drop("_row", "_score")
+        summed = self._row_sums.add(rows, text_features(text_col, self._max_n), "_total")
+        return summed.withColumn(score_col, F.when(F.col(text_col).isNotNull(), _as_weight(F.col("_total")))).drop("_total")
+
     def annotate(self, rows: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``result_sentiment`` to every row. Rows need no id: verdicts are matched to them by text."""
-        digest = text_digest(text_col)
-        scores = self.score(rows.withColumn("_digest", digest), ["_digest"], text_col)
-        verdicts = Lookup(scores.select("_digest", F.col("sentiment").alias("result_sentiment")), "_digest")
-        return verdicts.join(rows, F.array(digest), rows.columns).drop("_digest", POSITION)
+        """Add ``result_sentiment``, the verdict on the score of `with_scores`, to every row."""
+        scored = self.with_scores(rows, text_col, "result_sentiment")
+        return scored.withColumn("result_sentiment", _verdict(F.col("result_sentiment")))
 
     def explain(self, tweets: DataFrame, k: int = 3) -> DataFrame:
         """The ``k`` features that weigh most, for or against, in each tweet. Ids must be distinct."""
@@ -160,6 +173,10 @@ class Labeller:
         top = top_per_group(telling, ["tweet_id"], [F.abs("billionths").desc(), "feature"], k)
         return top.select("tweet_id", "rank_no", "feature", _as_weight(F.col("billionths")).alias("weight"))
 
+    @cached_property
+    def _row_sums(self) -> RowSums:
+        return RowSums(self._weights, "billionths")
+
 
 def score_polarity(tweets: DataFrame, weights: DataFrame, max_n: int = 1) -> DataFrame:
     """``score``, ``sentiment`` and ``known_features`` for each distinct ``tweet_id``."""
@@ -178,6 +195,10 @@ def model_examples(messages: DataFrame, labeller: Labeller) -> DataFrame:
     return labelled.withColumn("tokens", split_on_space("text"))
 
 
+def _verdict(score: Column) -> Column:
+    return F.when(score > 0, POSITIVE).when(score <= 0, NEGATIVE)
+
+
 def _as_weight(whole_billionths: Column) -> Column:
     return (whole_billionths.cast("decimal(18,0)") * F.lit(_BILLIONTH)).cast(WEIGHT_TYPE)
 

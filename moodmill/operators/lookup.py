@@ -21,7 +21,8 @@ class Lookup:
 
     The table is computed once and measured. If it fits ``spark.moodmill.broadcastBytes`` it is
     broadcast. Otherwise only the entries for the most wanted keys are, and rows with the other
-    keys meet the table in a shuffle, which no common key can then overload.
+    keys meet the table in a shuffle, which no common key can then overload. A stream cannot be
+    sampled for its common keys, so all its rows meet a large table in a plain join.
     """
 
     def __init__(self, table: DataFrame, key: str):
@@ -36,6 +37,8 @@ class Lookup:
         """The rows of `explode_all` for the array ``keys``, each with the table's entry or with nulls."""
         if self.fits_broadcast:
             return explode_all(rows, keys, self.key, keep).join(F.broadcast(self.table), self.key, "left")
+        if rows.isStreaming:
+            return explode_all(rows, keys, self.key, keep).join(self.table, self.key, "left")
 
         # Stored, because the sample and both routes read these rows and their keys may be costly to compute.
         keyed = stage_table(rows.select(*keep, keys.alias("_keys")))

@@ -11,14 +11,13 @@ from moodmill.functions.keywords import HAPPY, LABELS, SAD, keyword_words
 from moodmill.functions.numbers import floor_to, percentage, utc_day
 from moodmill.functions.text import NEGATIVE, POSITIVE
 from moodmill.operators.evaluation import count_predicted
-from moodmill.operators.summaries import sum_where, top_per_group
+from moodmill.operators.summaries import top_per_group
 from moodmill.operators.topics import topic_mentions
 
 
-def label_counts(label_col: str = "label", copies: Column | str | int = 1) -> list[Column]:
-    """The aggregates ``happy`` and ``sad``: the rows of each label, each standing for ``copies`` rows."""
-    copies = F.lit(copies) if isinstance(copies, int) else copies
-    return [sum_where(copies, F.col(label_col) == label).alias(name) for name, label in LABELS.items()]
+def label_counts(label_col: str = "label") -> list[Column]:
+    """The aggregates ``happy`` and ``sad``: the rows of each label."""
+    return [F.count_if(F.col(label_col) == label).alias(name) for name, label in LABELS.items()]
 
 
 def label_percentage(name: str) -> Column:
@@ -26,9 +25,9 @@ def label_percentage(name: str) -> Column:
     return percentage(F.col(name), F.col(HAPPY) + F.col(SAD)).alias(f"{name}_pct")
 
 
-def polarity_share(mentions: DataFrame, label_col: str = "label", copies: str | int = 1) -> DataFrame:
+def polarity_share(mentions: DataFrame, label_col: str = "label") -> DataFrame:
     """Each mentioned topic's ``happy`` and ``sad`` rows, and their percentages."""
-    counts = mentions.groupBy("topic").agg(*label_counts(label_col, copies))
+    counts = mentions.groupBy("topic").agg(*label_counts(label_col))
     return counts.select("*", label_percentage(HAPPY), label_percentage(SAD))
 
 

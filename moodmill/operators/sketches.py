@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords, contains, keyword_words, label_name
 from moodmill.functions.text import split_on_space
-from moodmill.operators.arrays import POSITION, expand_copies, explode_all
+from moodmill.operators.arrays import POSITION, explode_all
 from moodmill.operators.summaries import sum_where, summary_rows
 
 # 2^14 registers give a standard error of 0.8%.
@@ -72,13 +72,11 @@ def topic_authors(mentions: DataFrame) -> DataFrame:
 
 
 def score_quantiles(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """For each ``pct``, a ``score`` that occurs within 0.01% of that rank among the rows of `Labeller.score`."""
-    # The sketch takes no weights, so the copies of a tweet are written out again.
-    counted = scores.where(F.col("score").isNotNull()).groupBy("score").agg(F.sum("copies").alias("copies"))
-    each_copy = expand_copies(counted, int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """For each ``pct``, a ``score`` that occurs within 0.01% of that rank among the rows that have one."""
     quantiles = F.percentile_approx("score", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
-    report = [{"pct": pct, "score": quantiles[index], "n_scored": F.count("*")} for index, pct in enumerate(percents)]
-    return summary_rows(each_copy, report)
+    n_scored = F.count("score")
+    report = [{"pct": pct, "score": quantiles[index], "n_scored": n_scored} for index, pct in enumerate(percents)]
+    return summary_rows(scores, report)
 
 
 def _distinct_sketch(column: str) -> Column:

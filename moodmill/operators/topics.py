@@ -1,5 +1,7 @@
 """Find the topics that a text mentions: those it contains literally once both are in lower case."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,27 +14,46 @@ MAX_INLINE_TOPICS = 64
 _ANCHOR_BYTES = 4
 
 
-def topic_mentions(rows: DataFrame, topics: DataFrame, max_inline: int = MAX_INLINE_TOPICS) -> DataFrame:
+def topic_mentions(
+    rows: DataFrame,
+    topics: DataFrame,
+    max_inline: int = MAX_INLINE_TOPICS,
+    annotate: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Each row once for every ``topic`` that its ``text`` mentions, spelled as in ``topics``.
 
     A list of up to ``max_inline`` topics becomes part of the expression that scans the texts, with
-    no join at all. A longer one is joined on the first bytes of each topic, so a text is compared
-    only with the topics that could be in it.
+    no join at all. A longer one is joined on a few bytes of each topic, those that the fewest
+    others have, so a text is compared only with the topics that could be in it.
+
+    ``annotate`` adds columns that are costly to compute. It sees only rows that mention a topic.
     """
     needles = topics.select("topic", fold_case("topic").alias("_needle"))
     listed = needles.take(max_inline + 1)
     folded = rows.withColumn("_folded", fold_case("text"))
     if len(listed) > max_inline:
-        return _join_on_anchors(folded, needles).select(*rows.columns, "topic")
+        mentions = _join_on_anchors(folded, needles).select(*rows.columns, "topic")
+        return annotate(mentions) if annotate else mentions
 
-    found = [F.when(F.col("_folded").contains(needle), topic) for topic, needle in listed]
-    mentions = folded.select(*rows.columns, F.explode(F.array(*found).cast("array<string>")).alias("topic"))
-    return mentions.where(F.col("topic").isNotNull())
+    found = F.array(*(F.when(F.col("_folded").contains(needle), topic) for topic, needle in listed)).cast("array<string>")
+    if annotate:
+        # Through a generator, so that the filter does not search the text a second time.
+        searched = folded.select(*rows.columns, F.explode(F.array(found)).alias("topic"))
+        searched = annotate(searched.where(F.array_max("topic").isNotNull()))
+    else:
+        searched = folded.select(*rows.columns, found.alias("topic"))
+    others = [name for name in searched.columns if name != "topic"]
+    return searched.select(*others, F.explode_outer("topic").alias("topic")).where(F.col("topic").isNotNull())
 
 
 def _join_on_anchors(folded: DataFrame, needles: DataFrame) -> DataFrame:
-    first_bytes = _piece(F.col("_needle").cast("binary"), 1, _ANCHOR_BYTES)
-    anchored = Lookup(needles.withColumn("_anchor", first_bytes), "_anchor")
+    needle = F.col("_needle").cast("binary")
+    last_start = F.greatest(F.length(needle) - _ANCHOR_BYTES + 1, F.lit(1))
+    own_pieces = F.transform(F.sequence(F.lit(1), last_start), lambda start: _piece(needle, start, _ANCHOR_BYTES))
+    pieces = needles.withColumn("_anchor", F.explode(F.array_distinct(own_pieces)))
+    rarest = F.min_by("_anchor", F.struct("count", "_anchor")).alias("_anchor")
+    counted = pieces.join(pieces.groupBy("_anchor").count(), "_anchor")
+    anchored = Lookup(counted.groupBy(*needles.columns).agg(rarest), "_anchor")
     sizes = anchored.table.agg(F.collect_set(F.length(F.unhex("_anchor")))).first()[0]
 
     def all_pieces(text: Column) -> Column:

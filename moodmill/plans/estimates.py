@@ -32,4 +32,5 @@ def approx_score_quantiles(
 ) -> DataFrame:
     """The spread of the labeller's scores over all tweets, which shows how decisive its labels are."""
     labeller = Labeller.fit(use_all_cores(read_table(spark, data_dir, "polarity_corpus")))
-    return sketches.score_quantiles(labeller.score(use_all_cores(read_table(spark, data_dir, "tweets"))), percents)
+    texts = use_all_cores(read_table(spark, data_dir, "tweets").select("text"))
+    return sketches.score_quantiles(labeller.with_scores(texts), percents)

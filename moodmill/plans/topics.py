@@ -19,10 +19,9 @@ def topic_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_polarity_by_labeller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's happy and sad percentages over all its tweets, keyword or not, as the labeller judges them."""
     labeller = Labeller.fit(use_all_cores(read_table(spark, data_dir, "polarity_corpus")))
-    tweets = read_table(spark, data_dir, "tweets")
-    verdicts = labeller.score(use_all_cores(tweets)).withColumn("label", sentiment_to_label("sentiment"))
-    mentions = topic_mentions(tweets, read_table(spark, data_dir, "topics")).select("tweet_id", "topic").distinct()
-    return polarity_reports.polarity_share(mentions.join(verdicts, "tweet_id"), copies="copies")
+    texts = use_all_cores(read_table(spark, data_dir, "tweets").select("text"))
+    mentions = topic_mentions(texts, read_table(spark, data_dir, "topics"), annotate=labeller.annotate)
+    return polarity_reports.polarity_share(mentions.withColumn("label", sentiment_to_label("result_sentiment")))
 
 
 def author_topic_attitude(spark: SparkSession, data_dir: str) -> DataFrame:

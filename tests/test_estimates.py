@@ -86,5 +86,6 @@ def test_score_quantiles(spark, data_dir, tweets):
 
 def test_score_quantiles_count_every_copy_of_a_much_repeated_tweet(spark):
     rows = [(Decimal(-1), 100_000), (Decimal(2), 250_001), (Decimal(3), 1), (None, 9)]
-    scores = spark.createDataFrame(rows, "score decimal(18,9), copies long")
+    counted = spark.createDataFrame(rows, "score decimal(18,9), copies int")
+    scores = counted.select(F.explode(F.array_repeat("score", "copies")).alias("score"))
     assert rows_of(score_quantiles(scores, [25, 30, 100])) == [(25, -1, 350_002), (30, 2, 350_002), (100, 3, 350_002)]

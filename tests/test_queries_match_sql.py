@@ -30,6 +30,8 @@ def test_query_matches_its_sql(spark, request, tables, name):
     [
         "score_tweet_polarity",
         "weak_label_job",
+        "model_training_set",
+        "topic_polarity_by_labeller",
         "explain_tweet_polarity",
         "labeller_cross_validation",
         "labeller_min_count_sweep",

@@ -26,6 +26,10 @@ def plan_of(spark, small_dir, configure, capsys):
         ("load_tweet_texts", 0),
         ("balance_branches", 0),
         ("labelled_vectors", 0),
+        ("weak_label_job", 0),
+        ("model_training_set", 0),
+        ("topic_polarity_by_labeller", 1),
+        ("approx_score_quantiles", 1),
         ("keyword_label_audit", 1),
         ("normalize_tokens", 1),
         ("hashed_term_counts", 1),
@@ -43,6 +47,22 @@ def test_shuffles_are_few_and_nothing_runs_in_python_or_as_a_nested_loop(plan_of
     assert not any(node in plan for node in ("EvalPython", "InPandas", "CartesianProduct", "NestedLoopJoin"))
 
 
+@pytest.mark.parametrize(
+    "name", ["weak_label_job", "model_training_set", "topic_polarity_by_labeller", "approx_score_quantiles"]
+)
+def test_labelling_is_one_scan_of_the_tweets_with_no_join_and_no_stored_copy(plan_of, name):
+    plan = plan_of(name)
+    (scan,) = (line for line in plan.splitlines() if "Scan " in line)
+    assert "tweets.parquet" in scan
+    assert "Join" not in plan
+    assert plan_of(name, "formatted").count("array_distinct") == 1
+
+
+def test_only_tweets_that_mention_a_topic_are_scored(plan_of):
+    plan = plan_of("topic_polarity_by_labeller")
+    assert plan.index("array_distinct") < plan.index("Filter isnotnull(array_max")
+
+
 def test_keywords_and_the_id_range_around_the_cut_reach_the_scans(plan_of):
     scans = [line for line in plan_of("balance_branches").splitlines() if "FileScan" in line]
     assert all("StringContains(text,happy)" in scan for scan in scans)

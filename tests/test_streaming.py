@@ -9,7 +9,9 @@ from moodmill.cli import main
 from moodmill.operators.boosting import TreeSettings
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.operators.labeller import Labeller
-from moodmill.plans import loading_sql, streams_sql
+from moodmill.operators.lookup import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES
+from moodmill.operators.topics import MAX_INLINE_TOPICS
+from moodmill.plans import loading_sql, streams, streams_sql
 from moodmill.sources.stored_tables import AppendTable, KeyedTable
 from moodmill.sources.tables import SCHEMAS, read_table
 from moodmill.streaming import labelling, reports
@@ -18,7 +20,7 @@ from moodmill.streaming.sinks import run_available
 from moodmill.streaming.sources import replay_table
 from tests import brute_force
 from tests.comparison import assert_matches_sql, rows_of, sql_rows
-from tests.tables import write_table
+from tests.tables import TOPICS, write_table, write_tables
 
 
 def crash_after_next_write(monkeypatch, table_class) -> None:
@@ -104,6 +106,17 @@ def test_hourly_counts(spark, tmp_path, awkward_dir, feed, run_in_three_parts, i
     assert_matches_sql(table.read(), awkward_dir, streams_sql.STREAM_TOPIC_HOURLY_POLARITY)
 
 
+def test_hourly_counts_of_a_long_topic_list_are_the_same_on_any_budget(spark, configure, tmp_path, awkward_dir):
+    names = [*TOPICS, *(f"the topic {number}" for number in range(MAX_INLINE_TOPICS + 1 - len(TOPICS)))]
+    feed = brute_force.read_rows(awkward_dir, "tweet_feed")
+    data_dir = write_tables(tmp_path, tweet_feed=feed, topics=[{"topic": name} for name in names])
+    for budget in (DEFAULT_BROADCAST_BYTES, 2000):
+        configure(BROADCAST_BYTES_SETTING, budget)
+        counts = streams.stream_topic_hourly_polarity(spark, data_dir)
+        assert not counts.isEmpty()
+        assert_matches_sql(counts, data_dir, streams_sql.STREAM_TOPIC_HOURLY_POLARITY)
+
+
 def test_untimely_deliveries_are_set_aside(spark, tmp_path, feed, run_in_three_parts):
     table = AppendTable(spark, str(tmp_path / "table"))
     run_in_three_parts("tweet_feed", feed, table, reports.set_aside_untimely)
