@@ -1,11 +1,13 @@
 """Load a CSV tweet dump into a typed table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodmill.sources.csv_files import TWEET_SCHEMA, check_lines, kept_records, read_lines, rejected_lines
+from moodmill.sources.csv_files import OK, TWEET_SCHEMA, check_lines, kept_records, read_lines, rejected_lines
 from moodmill.sources.files import require_new
 from moodmill.sources.line_archive import write_lines
+from moodmill.sources.scratch import stage_table
 
 
 def load_dump(
@@ -14,6 +16,9 @@ def load_dump(
     """Write the lines that fit the schema to a Parquet table, which is returned, and the others to a text folder."""
     require_new(spark, table_path, quarantine_path)
     checked = check_lines(read_lines(spark, dump_path), schema)
+    # Each line is parsed once and stored in one form, so each output reads only the column that it needs.
+    kept = F.col("verdict") == OK
+    checked = stage_table(checked.withColumns({"record": F.when(kept, checked.record), "line": F.when(~kept, checked.line)}))
     records = kept_records(checked)
     records.write.parquet(table_path)
     write_lines(rejected_lines(checked), quarantine_path)

@@ -75,9 +75,9 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("split_share", share_of("examples", "split"))
 
 
-def upsert_labelled_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_labelled_tweets(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The stored, labelled archive after the feed's new, edited and withheld tweets are merged in, in two batches."""
-    store = LabelledTweets(spark, scratch_path(spark, "labelled-tweets"))
+    store = LabelledTweets(spark, output_path or scratch_path(spark, "labelled-tweets"))
     store.create(_texts(spark, data_dir))
     feed = read_table(spark, data_dir, "tweet_feed")
     arrival = F.unix_micros("received_at")

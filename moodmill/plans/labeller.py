@@ -84,12 +84,12 @@ def label_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeller_checks.outcome_counts(Labeller.fit(_corpus(spark, data_dir)).score(_texts(spark, data_dir)))
 
 
-def save_prediction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_prediction_pairs(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Save each keyword tweet's label beside the labeller's verdict, a folder per split, and count the saved lines."""
     annotated = Labeller.fit(_corpus(spark, data_dir)).annotate(keyword_rows(_texts(spark, data_dir)))
     prediction = sentiment_to_label("result_sentiment").alias("prediction")
     pairs = train_valid_split(annotated).select("split", "label", prediction)
-    path = scratch_path(spark, "prediction-pairs")
+    path = output_path or scratch_path(spark, "prediction-pairs")
     write_predictions(materialize(pairs), path)
     return read_prediction_lines(spark, path).groupBy("split", "line").agg(F.count("*").alias("n_lines"))
 

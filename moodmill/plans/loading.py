@@ -11,9 +11,9 @@ from moodmill.sources.scratch import scratch_path, stage_table
 from moodmill.sources.tables import read_table, use_all_cores
 
 
-def load_tweets_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_tweets_strict(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The dump as a stored, typed table. Every field is checked, and malformed lines go to a quarantine folder."""
-    output = scratch_path(spark, "strict-load")
+    output = output_path or scratch_path(spark, "strict-load")
     return load_dump(spark, restore_files(spark, data_dir, "tweet_lines"), f"{output}/tweets", f"{output}/quarantine")
 
 
@@ -23,7 +23,10 @@ def load_tweet_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_tweet_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who wrote what in the dump. Spark's own CSV reader drops a line only for damage in these three fields."""
+    """Who wrote what in the dump. Spark's own CSV reader drops a line only for damage in these three fields.
+
+    Unlike the other loaders, that reader takes a text cut off just after its opening quote to be the quote itself.
+    """
     tweets = csv_files.read_tweets_csv(spark, restore_files(spark, data_dir, "tweet_lines"))
     # Stored, because a later query on fewer columns would otherwise get more rows.
     return stage_table(tweets.select("tweet_id", "user_id", "text"))

@@ -13,27 +13,27 @@ from moodmill.streaming.sinks import run_available
 from moodmill.streaming.sources import Replay, replay_line_archive, replay_table
 
 
-def stream_load_tweet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_tweet_files(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Load dump files into a typed table as they land, and count each file's kept, dropped and keyword lines."""
-    root = scratch_path(spark, "file-stream")
-    lines = replay_line_archive(read_table(spark, data_dir, "tweet_lines"), f"{root}/inbox")
+    root = output_path or scratch_path(spark, "file-stream")
+    lines = replay_line_archive(read_table(spark, data_dir, "tweet_lines"), scratch_path(spark, "inbox"))
     tweets, counts = AppendTable(spark, f"{root}/tweets"), AppendTable(spark, f"{root}/counts")
     run_available(ingest.load_files(lines, tweets, counts))
     return ingest.file_counts(counts)
 
 
-def stream_keyword_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_keyword_examples(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Grow the keyword training set from the feed, with each version of a tweet once despite redelivery."""
-    root = scratch_path(spark, "example-stream")
+    root = output_path or scratch_path(spark, "example-stream")
     examples = AppendTable(spark, f"{root}/examples")
-    run_available(labelling.collect_keyword_examples(_feed(spark, data_dir, root).rows, examples))
+    run_available(labelling.collect_keyword_examples(_feed(spark, data_dir).rows, examples))
     return examples.read()
 
 
-def stream_topic_hourly_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_hourly_polarity(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Keep happy and sad counts per topic and posting hour, and set aside deliveries that come too late or early."""
-    root = scratch_path(spark, "hourly-stream")
-    feed, topics = _feed(spark, data_dir, root), read_table(spark, data_dir, "topics")
+    root = output_path or scratch_path(spark, "hourly-stream")
+    feed, topics = _feed(spark, data_dir), read_table(spark, data_dir, "topics")
     counts = KeyedTable(spark, f"{root}/counts", reports.HOURLY_KEY)
     run_available(
         reports.count_topics_hourly(feed.rows, topics, counts, in_order=feed.in_order),
@@ -42,42 +42,45 @@ def stream_topic_hourly_polarity(spark: SparkSession, data_dir: str) -> DataFram
     return counts.read()
 
 
-def stream_score_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_polarity(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Mark each delivery positive or negative with weights that were fitted and stored beforehand."""
-    root = scratch_path(spark, "score-stream")
+    root = output_path or scratch_path(spark, "score-stream")
     fit_polarity(use_all_cores(read_table(spark, data_dir, "polarity_corpus"))).write.parquet(f"{root}/weights")
     labeller = Labeller(spark.read.parquet(f"{root}/weights"))
     scores = AppendTable(spark, f"{root}/scores")
-    run_available(labelling.score_deliveries(_feed(spark, data_dir, root).rows, labeller, scores))
+    run_available(labelling.score_deliveries(_feed(spark, data_dir).rows, labeller, scores))
     return scores.read()
 
 
-def stream_classify_tweets(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
+def stream_classify_tweets(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES, output_path: str | None = None
+) -> DataFrame:
     """Class each delivery as happy or sad with trees that were trained on the archive and stored beforehand."""
-    root = scratch_path(spark, "classify-stream")
+    root = output_path or scratch_path(spark, "classify-stream")
     KeywordClassifier.fit(read_table(spark, data_dir, "tweets"), settings).save(spark, f"{root}/model")
     predictions = AppendTable(spark, f"{root}/predictions")
-    feed = _feed(spark, data_dir, root).rows
+    feed = _feed(spark, data_dir).rows
     run_available(labelling.classify_deliveries(feed, f"{root}/model", predictions))
     return predictions.read()
 
 
-def stream_update_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_weights(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Keep the labeller's stored weights current as labelled sentences arrive, without fitting from the start."""
-    root = scratch_path(spark, "weight-stream")
-    corpus = replay_table(read_table(spark, data_dir, "polarity_corpus"), f"{root}/inbox", ["train_id"])
+    root = output_path or scratch_path(spark, "weight-stream")
+    corpus = replay_table(read_table(spark, data_dir, "polarity_corpus"), scratch_path(spark, "inbox"), ["train_id"])
     weights = KeyedTable(spark, f"{root}/weights", labelling.WEIGHT_KEY)
     run_available(labelling.update_weights(corpus.rows, weights))
     return weights.read()
 
 
-def stream_author_attitude(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_attitude(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Keep a profile of each writer: their happy and sad tweets so far, and their latest mood."""
-    root = scratch_path(spark, "author-stream")
+    root = output_path or scratch_path(spark, "author-stream")
     profiles = KeyedTable(spark, f"{root}/profiles", reports.PROFILE_KEY)
-    run_available(reports.profile_authors(_feed(spark, data_dir, root).rows, profiles))
+    run_available(reports.profile_authors(_feed(spark, data_dir).rows, profiles))
     return profiles.read()
 
 
-def _feed(spark: SparkSession, data_dir: str, root: str) -> Replay:
-    return replay_table(read_table(spark, data_dir, "tweet_feed"), f"{root}/inbox", ["received_at", "delivery_id"])
+def _feed(spark: SparkSession, data_dir: str) -> Replay:
+    feed = read_table(spark, data_dir, "tweet_feed")
+    return replay_table(feed, scratch_path(spark, "inbox"), ["received_at", "delivery_id"])

@@ -1,10 +1,22 @@
 """Turn an archive of raw files, stored as one row per line, back into files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.sources.scratch import scratch_path
 from moodmill.sources.tables import read_table, use_all_cores
 
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def guard_marks(lines: DataFrame) -> DataFrame:
+    """Put a blank line, which is no record, before each ``line`` that begins with a byte order mark.
+
+    Readers strip that mark from the first line of a file, and any line may come first in a restored part.
+    """
+    line = F.col("line")
+    return lines.withColumn("line", F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line))
+
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the column ``line`` as text files, unchanged. Fails if the path exists."""
@@ -18,5 +30,5 @@ def restore_files(spark: SparkSession, data_dir: str, table: str) -> str:
     file would have to pass through one task.
     """
     path = scratch_path(spark, table)
-    write_lines(use_all_cores(read_table(spark, data_dir, table)), path)
+    write_lines(guard_marks(use_all_cores(read_table(spark, data_dir, table))), path)
     return path

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -12,15 +14,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 
-    A session that runs on one machine and names no folder gets a temporary one. On a cluster that
-    would be a different folder on each machine, so there the setting is required.
+    A session that runs on one machine and names no folder gets a temporary one, which goes when the
+    process ends. On a cluster that would be a different folder on each machine, so there the setting
+    is required.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="moodmill-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -44,3 +47,9 @@ def stage_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     arranged.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _temporary_folder() -> str:
+    made_here = tempfile.mkdtemp(prefix="moodmill-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here

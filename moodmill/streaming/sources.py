@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from moodmill.operators.lookup import Lookup
 from moodmill.sources.files import find_files, set_modified
+from moodmill.sources.line_archive import guard_marks
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
@@ -48,18 +50,21 @@ def replay_line_archive(lines: DataFrame, folder: str, batches: int = REPLAY_BAT
     """Restore an archive of raw files as text in a new folder, and stream it like `watch_lines`.
 
     Each file comes back as a folder of parts, so that a huge one is written by many tasks. The
-    folder is named in hexadecimal, because not every file system accepts every name.
+    folder is named by a digest, because not every file system accepts every name.
     """
     spark = lines.sparkSession
-    by_file = lines.select(F.concat(F.lit("x"), F.hex("file_name")).alias("file"), "line")
+    file = F.concat(F.lit("x"), F.sha2("file_name", 256)).alias("file")
+    names = Lookup(lines.select("file_name").distinct().select(file, "file_name"), "file")
+    by_file = guard_marks(lines).select(file, "line")
     by_file.hint("rebalance", "file").write.partitionBy("file").text(folder)
     n_files = len(find_files(spark, folder, "*/part-*"))
     if n_files == 0:
         # An empty file still makes a batch, so that a job on an empty archive creates its tables.
         lines.select("line").write.text(f"{folder}/file=x")
     parts = _reader(spark, n_files, batches).option("recursiveFileLookup", True).text(folder)
-    name = F.unhex(F.regexp_extract("_metadata.file_path", "file=x([0-9A-F]*)/[^/]*$", 1)).cast("string")
-    return parts.select(name.alias("file_name"), F.col("value").alias("line"))
+    own_folder = F.regexp_extract("_metadata.file_path", "file=(x[0-9a-f]*)/[^/]*$", 1)
+    landed = parts.select(F.col("value").alias("line"), own_folder.alias("folder"))
+    return names.join(landed, F.array("folder"), ["line"]).select("file_name", "line")
 
 
 def _reader(spark: SparkSession, n_files: int, batches: int) -> DataStreamReader:

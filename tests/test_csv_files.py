@@ -3,10 +3,13 @@ from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmill.jobs import loading
 from moodmill.jobs.loading import load_dump
-from moodmill.plans.loading import load_tweet_authors
+from moodmill.plans.loading import load_labelled_corpus, load_raw_export, load_tweet_authors
+from moodmill.plans.streams import stream_load_tweet_files
 from moodmill.sources.csv_files import check_lines, read_lines, read_raw_csv, read_tweet_texts, read_tweets_csv
 from moodmill.sources.predictions import read_prediction_lines, read_predictions, write_predictions
 from tests import brute_force
@@ -94,3 +97,35 @@ def test_predictions_are_read_back_as_written(spark, tmp_path, fmt, line):
     assert (tmp_path / "valid").is_dir()
     with pytest.raises(AnalysisException, match="already exists"):
         write_predictions(predictions, str(tmp_path), fmt)
+
+
+def archive(line: str, copies: int, file_name: str = "a.csv") -> list[dict]:
+    return [{"line_id": key, "file_name": file_name, "line": line} for key in range(copies)]
+
+
+@pytest.mark.parametrize("split_bytes", [64, 2**20])
+def test_a_byte_order_mark_stays_whichever_line_comes_first(spark, configure, tmp_path, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    data_dir = write_tables(
+        tmp_path,
+        corpus_lines=archive("\ufeffgood,positive", 40),
+        export_lines=archive("\ufeff1,,,,text,,,", 40),
+        tweet_lines=archive("\ufeff1,2,happy,,,,", 40),
+    )
+    assert rows_of(load_labelled_corpus(spark, data_dir)) == [("\ufeffgood", "positive")] * 40
+    assert rows_of(load_raw_export(spark, data_dir).select("c0")) == [("\ufeff1",)] * 40
+    assert rows_of(stream_load_tweet_files(spark, data_dir)) == [("a.csv", 0, 40, 0, 0)]
+
+
+def test_files_with_long_names_are_streamed(spark, tmp_path):
+    names = ["n" * 200, "имя" * 1000]
+    data_dir = write_tables(tmp_path, tweet_lines=[row for name in names for row in archive("1,2,sad,,,,", 2, name)])
+    assert rows_of(stream_load_tweet_files(spark, data_dir)) == [(name, 2, 0, 0, 2) for name in names]
+
+
+def test_loading_reads_each_line_once(spark, dump, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+    monkeypatch.setattr(loading, "read_lines", lambda *source: read_lines(*source).select(counted("line").alias("line")))
+    load_dump(spark, dump, str(tmp_path / "table"), str(tmp_path / "quarantine"))
+    assert reads.value == read_lines(spark, dump).count()
