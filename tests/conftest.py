@@ -32,13 +32,26 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root() -> str:
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return folder
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
