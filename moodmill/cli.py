@@ -3,14 +3,22 @@
 import inspect
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.catalog import all_queries
 from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords
-from moodmill.jobs.classification import train_and_store
+from moodmill.jobs.classification import backtest, train_and_store
 from moodmill.jobs.loading import load_dump
-from moodmill.jobs.sentiment import DEFAULT_TOPIC, run_keyword_job, run_labelling_job, run_model_job
+from moodmill.jobs.sentiment import (
+    DEFAULT_TOPIC,
+    TUNING_CHANGES,
+    run_keyword_job,
+    run_labelling_job,
+    run_model_job,
+    run_model_tuning,
+)
 from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings, UntrainableError
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.sources.csv_files import EXPORT_TEXT_FIELD, EXPORT_WIDTH
@@ -28,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
 
     spark = SparkSession.builder.appName(f"moodmill {args.command}").getOrCreate()
@@ -51,7 +59,18 @@ def _keyword_job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _model_job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Label a CSV export with the Naive Bayes labeller, train trees and report accuracy per class."""
-    return run_model_job(spark, args.export, args.corpus, args.fields, args.text_field, _trees(args))
+    return run_model_job(spark, args.export, args.corpus, args.fields, args.text_field, _trees(args), args.failures)
+
+
+def _model_tuning(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the model job's error and overfitting as the split, the number of trees and their depth change."""
+    return run_model_tuning(spark, args.export, args.corpus, TUNING_CHANGES, _trees(args), args.fields, args.text_field)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train on a Parquet table's tweets from before a UTC day, and report the accuracy on each day from then on."""
+    cut_off = datetime.combine(args.day, time.min, timezone.utc)
+    return backtest(spark.read.parquet(args.table), cut_off, _trees(args), _keywords(args)).orderBy("utc_day")
 
 
 def _label(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,13 +127,17 @@ def _parser() -> ArgumentParser:
     _add_tree_options(keyword_job, DEEP_TREES)
 
     model_job = command("model-job", _model_job, "export", "corpus")
-    model_job.add_argument("--fields", type=int, default=EXPORT_WIDTH, help="fields in a complete record")
-    model_job.add_argument("--text-field", type=int, default=EXPORT_TEXT_FIELD, help="the text's field, from 0")
-    _add_tree_options(model_job, STANDARD_TREES)
-
-    train = command("train", _train, "table", "model")
-    _add_keyword_options(train)
-    _add_tree_options(train, STANDARD_TREES)
+    model_job.add_argument("--failures", help="write the records that cannot be labelled to this new Parquet folder")
+    for on_export in (model_job, command("model-tuning", _model_tuning, "export", "corpus")):
+        on_export.add_argument("--fields", type=int, default=EXPORT_WIDTH, help="fields in a complete record")
+        on_export.add_argument("--text-field", type=int, default=EXPORT_TEXT_FIELD, help="the text's field, from 0")
+        _add_tree_options(on_export, STANDARD_TREES)
+
+    ageing = command("backtest", _backtest, "table")
+    ageing.add_argument("day", type=date.fromisoformat, help="the first day to test on, as YYYY-MM-DD")
+    for on_table in (command("train", _train, "table", "model"), ageing):
+        _add_keyword_options(on_table)
+        _add_tree_options(on_table, STANDARD_TREES)
 
     command("classify", _classify, "table", "model")
     command("label", _label, "table", "corpus").add_argument("--text-col", default="text", help="the column to label")

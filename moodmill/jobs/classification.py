@@ -1,16 +1,20 @@
-"""Train the keyword classifier on an archive, then store it or apply it to that archive."""
+"""Train the keyword classifier on an archive, then store it, apply it or test it on later tweets."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.keywords import DEFAULT_KEYWORDS, Keywords
+from moodmill.functions.numbers import utc_day
 from moodmill.operators.boosting import STANDARD_TREES, TreeSettings, describe_trees, predict_labels, train_gbt
 from moodmill.operators.classifier import KeywordClassifier
-from moodmill.operators.evaluation import split_errors
-from moodmill.operators.keyword_labels import split_keyword_examples
+from moodmill.operators.evaluation import accuracy_by, split_errors
+from moodmill.operators.keyword_labels import keyword_examples, keyword_rows, split_keyword_examples
 from moodmill.operators.messages import select_text
 from moodmill.operators.splitting import TRAIN, in_split
 from moodmill.sources.files import require_new
+from moodmill.sources.scratch import materialize
 
 
 def train_and_store(
@@ -51,3 +55,21 @@ def classify_archive(
     result = predictions.select("tweet_id", "keyword_label", trained_on, "prediction")
     result.write.parquet(output_path)
     return tweets.sparkSession.read.schema(result.schema).parquet(output_path)
+
+
+def backtest(
+    tweets: DataFrame, cut_off: datetime, settings: TreeSettings = STANDARD_TREES, keywords: Keywords = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """Train on the tweets posted before ``cut_off``, and give the accuracy on each later UTC day's keyword tweets.
+
+    Later tweets have no part in the balancing or the model, and are not balanced. Undated ones are ignored.
+    """
+    if cut_off.tzinfo is None:
+        raise ValueError("the cut-off needs a time zone")
+    is_past = F.col("created_at") < F.lit(cut_off)
+    examples = materialize(keyword_examples(tweets.where(is_past), keywords).select("label", "tokens"))
+    classifier = KeywordClassifier(train_gbt(examples, settings), settings, keywords)
+
+    later = classifier.classify(keyword_rows(tweets.where(~is_past), keywords))
+    daily = accuracy_by(later, utc_day("created_at").alias("utc_day"))
+    return daily.select("utc_day", F.lit(examples.count()).cast("long").alias("train_examples"), *daily.columns[1:])

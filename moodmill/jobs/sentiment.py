@@ -8,8 +8,9 @@ from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings
 from moodmill.operators.evaluation import evaluation_report
 from moodmill.operators.keyword_labels import keyword_counts, split_keyword_examples
 from moodmill.operators.labeller import Labeller, model_examples, weak_label
-from moodmill.operators.messages import failure_counts, flag_failures
+from moodmill.operators.messages import failure_counts, flag_failures, quarantine_failures
 from moodmill.operators.splitting import train_valid_split
+from moodmill.operators.tuning import Grid, one_at_a_time
 from moodmill.sources.csv_files import EXPORT_TEXT_FIELD, EXPORT_WIDTH, read_labeled_csv, read_raw_csv, read_tweet_texts
 from moodmill.sources.files import require_new
 from moodmill.sources.predictions import SPLITS, read_predictions, write_predictions
@@ -17,6 +18,8 @@ from moodmill.sources.scratch import materialize, stage_table
 
 # What the report calls a dump that the caller has not named.
 DEFAULT_TOPIC = "pizza"
+NULL_TEXT = "null_text"
+TUNING_CHANGES = {"train_pct": (50, 90), "n_trees": (10, 30), "max_depth": (2, 4, 10)}
 
 
 def run_keyword_job(
@@ -55,16 +58,18 @@ def run_model_job(
     export_width: int = EXPORT_WIDTH,
     text_field: int = EXPORT_TEXT_FIELD,
     settings: TreeSettings = STANDARD_TREES,
+    failures_path: str | None = None,
 ) -> DataFrame:
     """Fit the labeller on a CSV corpus, label an untyped CSV export, train trees on those labels and report.
 
-    ``text_field`` counts from 0. An export has no id to rely on, so its records are split by their
-    whole content, which keeps repeated lines on one side.
+    ``text_field`` counts from 0. Records that cannot be labelled are counted, and with a
+    ``failures_path`` also stored as by `save_failed_records`.
     """
-    records = read_raw_csv(spark, export_path, export_width)
-    split = train_valid_split(records, key=F.to_json(F.array(*records.columns)))
-    messages = stage_table(split.select(F.col(records.columns[text_field]).alias("text"), "split"))
-    counts = failure_counts(flag_failures(messages, {"text": "null_text"})).first()
+    if failures_path:
+        save_failed_records(spark, export_path, failures_path, export_width, text_field)
+    keyed = _export_messages(spark, export_path, export_width, text_field)
+    messages = stage_table(train_valid_split(keyed, "record").drop("record"))
+    counts = failure_counts(flag_failures(messages, {"text": NULL_TEXT})).first()
 
     labeller = Labeller.fit(read_labeled_csv(spark, corpus_path))
     examples = materialize(model_examples(messages, labeller).drop("text"))
@@ -72,6 +77,54 @@ def run_model_job(
     return evaluation_report(predictions, **counts.asDict(), labelled_happy=F.count_if(F.col("label") == 1))
 
 
+def save_failed_records(
+    spark: SparkSession,
+    export_path: str,
+    output_path: str,
+    export_width: int = EXPORT_WIDTH,
+    text_field: int = EXPORT_TEXT_FIELD,
+) -> DataFrame:
+    """Store as Parquet, and return, the export's records that cannot be labelled: all their fields and an ``error``.
+
+    Malformed lines are no records, and so no failures.
+    """
+    require_new(spark, output_path)
+    records = read_raw_csv(spark, export_path, export_width)
+    _, failed = quarantine_failures(records, {records.columns[text_field]: NULL_TEXT})
+    failed.write.parquet(output_path)
+    return spark.read.schema(failed.schema).parquet(output_path)
+
+
+def run_model_tuning(
+    spark: SparkSession,
+    export_path: str,
+    corpus_path: str,
+    changes: Grid = TUNING_CHANGES,
+    base: TreeSettings = STANDARD_TREES,
+    export_width: int = EXPORT_WIDTH,
+    text_field: int = EXPORT_TEXT_FIELD,
+) -> DataFrame:
+    """Errors and overfitting of `run_model_job` at its ``base`` setting, and with each of the ``changes`` alone.
+
+    The export is labelled once for all settings. One that cannot be trained keeps its row, with null errors.
+    """
+    labeller = Labeller.fit(read_labeled_csv(spark, corpus_path))
+    messages = _export_messages(spark, export_path, export_width, text_field)
+    examples = stage_table(model_examples(messages, labeller).drop("text"))
+    labelled_happy = F.lit(examples.where(F.col("label") == 1).count()).cast("long").alias("labelled_happy")
+    report = one_at_a_time(examples, changes, base, key="record")
+    return report.select(*changes, "examples", labelled_happy, "train_examples", "train_error", "valid_error", "gap")
+
+
 def run_labelling_job(messages: DataFrame, corpus_path: str, text_col: str = "text") -> DataFrame:
     """Fit the labeller on a CSV corpus and add ``final_sentiment``, its verdict on ``text_col``, to any table."""
     return weak_label(messages, read_labeled_csv(messages.sparkSession, corpus_path), text_col)
+
+
+def _export_messages(spark: SparkSession, export_path: str, export_width: int, text_field: int) -> DataFrame:
+    """Each record's ``text``, and the whole ``record`` as its key.
+
+    An export has no id to rely on, and splitting by content keeps repeated lines on one side.
+    """
+    records = read_raw_csv(spark, export_path, export_width)
+    return records.select(records[text_field].alias("text"), F.to_json(F.array(*records.columns)).alias("record"))

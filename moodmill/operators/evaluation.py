@@ -5,12 +5,16 @@ those, a low error means agreement with that source, not with a human reader. A
 is null, and so are the errors of rows that no model could predict.
 """
 
+from collections.abc import Sequence
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.keywords import LABELS
 from moodmill.operators.splitting import TRAIN, VALID, in_split
 from moodmill.operators.summaries import summary_rows
+from moodmill.sources.scratch import materialize
 
 ALL = "all"
 
@@ -67,6 +71,45 @@ def validation_breakdown(predictions: DataFrame, by: str) -> DataFrame:
     return counts.withColumn("valid_error", F.try_divide("valid_errors", "valid_examples"))
 
 
+def class_measures(member: Column | bool = True, wrong: Column | None = None) -> dict[str, Column]:
+    """Aggregates over the ``member`` rows: each class's total, correct and accuracy, then errors and their rate."""
+    member, wrong = F.lit(member), is_wrong() if wrong is None else wrong
+    measures = {}
+    for name, label in LABELS.items():
+        of_class = member & (F.col("label") == label)
+        total, correct = F.count_if(of_class), F.count_if(of_class & ~wrong)
+        measures[f"{name}_total"] = total
+        measures[f"{name}_correct"] = correct
+        measures[f"{name}_accuracy"] = F.try_divide(correct, total)
+    errors = F.count_if(member & wrong)
+    return measures | {"errors": errors, "error_rate": F.try_divide(errors, F.count_if(member))}
+
+
+def accuracy_by(predictions: DataFrame, group: Column | str) -> DataFrame:
+    """The `class_measures` of each group."""
+    return predictions.groupBy(group).agg(*(measure.alias(name) for name, measure in class_measures().items()))
+
+
+def threshold_report(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """The `class_measures` when a ``probability`` above each ``threshold_pct`` predicts 1, and the `roc_area`."""
+    scored = materialize(scored.select("label", "probability"))
+    rows = [
+        {"threshold_pct": pct, **class_measures(wrong=(F.col("probability") > pct / 100) != (F.col("label") == 1))}
+        for pct in percents
+    ]
+    return summary_rows(scored, rows).withColumn("auc", F.lit(roc_area(scored)).cast("double"))
+
+
+def roc_area(scored: DataFrame) -> float | None:
+    """The share of pairs of a 1 and a 0 in which the 1 has the higher ``probability``, ties counting half.
+
+    It is exact, from a distributed sort of the distinct probabilities. Without both labels it is None.
+    """
+    if scored.select("label").distinct().count() < len(LABELS):
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(scored)
+
+
 def evaluation_report(predictions: DataFrame, **tags: Column | str | int) -> DataFrame:
     """Totals and accuracy per class, and the error, in three rows: ``train``, ``valid`` and ``all``.
 
@@ -76,14 +119,6 @@ def evaluation_report(predictions: DataFrame, **tags: Column | str | int) -> Dat
     tags = {name: F.lit(tag).cast("long") if isinstance(tag, int) else tag for name, tag in tags.items()}
 
     def row(split: str, member: Column) -> dict[str, Column | str]:
-        report = {"split": split, **tags}
-        for name, label in LABELS.items():
-            of_class = member & (F.col("label") == label)
-            total, correct = F.count_if(of_class), F.count_if(of_class & ~is_wrong())
-            report[f"{name}_total"] = total
-            report[f"{name}_correct"] = correct
-            report[f"{name}_accuracy"] = F.try_divide(correct, total)
-        errors = F.count_if(member & is_wrong())
-        return report | {"errors": errors, "error_rate": F.try_divide(errors, F.count_if(member))}
+        return {"split": split, **tags, **class_measures(member)}
 
     return summary_rows(predictions, [row(TRAIN, in_split(TRAIN)), row(VALID, in_split(VALID)), row(ALL, F.lit(True))])

@@ -1,41 +1,86 @@
 """Train boosted trees, report on them and apply them."""
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.keywords import keyword_tokens, optional_keyword_label
 from moodmill.functions.text import split_on_space
-from moodmill.jobs.classification import classify_archive, train_and_store
-from moodmill.jobs.sentiment import run_keyword_job, run_model_job
-from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings, bucket_importances, fit_and_predict
-from moodmill.operators.evaluation import validation_breakdown
+from moodmill.jobs.classification import backtest, classify_archive, train_and_store
+from moodmill.jobs.sentiment import run_keyword_job, run_model_job, save_failed_records
+from moodmill.operators.boosting import (
+    DEEP_TREES,
+    STANDARD_TREES,
+    TreeSettings,
+    bucket_importances,
+    fit_and_predict,
+    predict_probabilities,
+    train_gbt,
+)
+from moodmill.operators.evaluation import threshold_report, validation_breakdown
 from moodmill.operators.features import bucket_top_tokens
 from moodmill.operators.keyword_labels import keyword_examples, split_keyword_examples
 from moodmill.operators.labeller_checks import split_corpus
 from moodmill.operators.polarity_reports import predicted_share
-from moodmill.operators.splitting import TRAIN, in_split
+from moodmill.operators.splitting import TRAIN, VALID, in_split
 from moodmill.operators.topics import topic_mentions
 from moodmill.operators.trials import fit_if_possible, predict_if_fitted
 from moodmill.sources.line_archive import restore_files
 from moodmill.sources.scratch import materialize, scratch_path
 from moodmill.sources.tables import read_table, use_all_cores
 
+BACKTEST_CUT_OFF = datetime(2024, 3, 9, tzinfo=timezone.utc)
+
 
-def keyword_sentiment_job(spark: SparkSession, data_dir: str, settings: TreeSettings = DEEP_TREES) -> DataFrame:
+def keyword_sentiment_job(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEEP_TREES, output_path: str | None = None
+) -> DataFrame:
     """The whole keyword job on the dump's files: label, balance, train, save the predictions and report."""
     dump = restore_files(spark, data_dir, "tweet_lines")
-    return run_keyword_job(spark, dump, scratch_path(spark, "keyword-job"), settings=settings)
+    return run_keyword_job(spark, dump, output_path or scratch_path(spark, "keyword-job"), settings=settings)
 
 
-def model_sentiment_job(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
+def model_sentiment_job(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES, failures_path: str | None = None
+) -> DataFrame:
     """The whole model-labelled job on the export's and the corpus's files: fit, label, train and report."""
     export, corpus = restore_files(spark, data_dir, "export_lines"), restore_files(spark, data_dir, "corpus_lines")
-    return run_model_job(spark, export, corpus, settings=settings)
+    return run_model_job(spark, export, corpus, settings=settings, failures_path=failures_path)
+
+
+def model_job_failed_records(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The export's records that the model-labelled job cannot label, stored with all their fields and the reason."""
+    export = restore_files(spark, data_dir, "export_lines")
+    return save_failed_records(spark, export, output_path or scratch_path(spark, "failed-records"))
+
+
+def classifier_backtest_job(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES, cut_off: datetime = BACKTEST_CUT_OFF
+) -> DataFrame:
+    """Whether the keyword classifier ages: its accuracy day by day on tweets posted after those it learnt from."""
+    return backtest(read_table(spark, data_dir, "tweets"), cut_off, settings).drop("errors")
+
+
+def classifier_threshold_report(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TreeSettings = STANDARD_TREES,
+    percents: Sequence[int] = range(5, 100, 5),
+) -> DataFrame:
+    """How held-out accuracy on happy tweets trades against that on sad ones as the decision threshold moves."""
+    examples = split_keyword_examples(read_table(spark, data_dir, "tweets"))
+    model = train_gbt(examples.where(in_split(TRAIN)), settings)
+    return threshold_report(predict_probabilities(model, examples.where(in_split(VALID))), percents).drop("errors")
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
+def train_boosted_trees(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES, model_path: str | None = None
+) -> DataFrame:
     """Train the keyword classifier, store it for later scoring and describe its trees."""
-    return train_and_store(read_table(spark, data_dir, "tweets"), scratch_path(spark, "classifier"), settings)
+    tweets = read_table(spark, data_dir, "tweets")
+    return train_and_store(tweets, model_path or scratch_path(spark, "classifier"), settings)
 
 
 def predict_example_labels(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
@@ -48,10 +93,12 @@ def predict_example_labels(spark: SparkSession, data_dir: str, settings: TreeSet
     )
 
 
-def classify_all_tweets(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
+def classify_all_tweets(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES, output_path: str | None = None
+) -> DataFrame:
     """The stored prediction for every distinct tweet, including the many that hold no keyword."""
     tweets = use_all_cores(read_table(spark, data_dir, "tweets"))
-    return classify_archive(tweets, scratch_path(spark, "classified-tweets"), settings)
+    return classify_archive(tweets, output_path or scratch_path(spark, "classified-tweets"), settings)
 
 
 def corpus_trained_classifier(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:

@@ -1,27 +1,48 @@
 """Experiments that compare several classifiers, to choose settings, data sizes and sources of labels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.jobs.sentiment import TUNING_CHANGES, run_model_tuning
 from moodmill.operators import comparisons, tuning
 from moodmill.operators.boosting import DEEP_TREES, STANDARD_TREES, TreeSettings
 from moodmill.operators.charts import error_chart
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.operators.keyword_labels import split_keyword_examples
-from moodmill.sources.scratch import scratch_path
+from moodmill.operators.labeller import Labeller, model_examples
+from moodmill.operators.messages import select_text
+from moodmill.operators.splitting import train_valid_split
+from moodmill.operators.tuning import Grid
+from moodmill.sources.line_archive import restore_files
+from moodmill.sources.scratch import scratch_path, stage_table
 from moodmill.sources.tables import read_table, use_all_cores
 
+LabelSource = Literal["keywords", "labeller"]
+
 LONG_RUN = TreeSettings(n_trees=30)
 DEFAULT_GRID = {"width": (2000, 3000), "max_depth": (4, 7), "n_trees": (10, 25)}
 
 
+def model_tuning_job(
+    spark: SparkSession, data_dir: str, changes: Grid = TUNING_CHANGES, settings: TreeSettings = STANDARD_TREES
+) -> DataFrame:
+    """The model-labelled job's error and overfitting as the split, the number of trees and their depth change."""
+    export, corpus = restore_files(spark, data_dir, "export_lines"), restore_files(spark, data_dir, "corpus_lines")
+    return run_model_tuning(spark, export, corpus, changes, settings)
+
+
 def depth_sweep(
-    spark: SparkSession, data_dir: str, depths: Sequence[int] = (2, 4, 7, 10), settings: TreeSettings = STANDARD_TREES
+    spark: SparkSession,
+    data_dir: str,
+    depths: Sequence[int] = (2, 4, 7, 10),
+    settings: TreeSettings = STANDARD_TREES,
+    labels: LabelSource = "keywords",
 ) -> DataFrame:
     """Training error, validation error and overfitting at several tree depths."""
-    return tuning.depth_sweep(_examples(spark, data_dir), depths, settings)
+    return tuning.depth_sweep(_examples(spark, data_dir, labels), depths, settings)
 
 
 def width_sweep(
@@ -29,35 +50,42 @@ def width_sweep(
     data_dir: str,
     widths: Sequence[int] = (500, 2000, 3000),
     settings: TreeSettings = STANDARD_TREES,
+    labels: LabelSource = "keywords",
 ) -> DataFrame:
     """The classifier's errors at several widths of the hashed vector."""
-    return tuning.parameter_sweep(_examples(spark, data_dir), {"width": widths}, settings)
+    return tuning.parameter_sweep(_examples(spark, data_dir, labels), {"width": widths}, settings)
 
 
 def split_ratio_sweep(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (50, 70, 90), settings: TreeSettings = STANDARD_TREES
+    spark: SparkSession,
+    data_dir: str,
+    percents: Sequence[int] = (50, 70, 90),
+    settings: TreeSettings = STANDARD_TREES,
+    labels: LabelSource = "keywords",
 ) -> DataFrame:
     """The classifier's errors when it is given more or fewer of the examples to train on."""
-    return tuning.split_ratio_sweep(_examples(spark, data_dir), percents, settings)
+    return tuning.split_ratio_sweep(_examples(spark, data_dir, labels), percents, settings)
 
 
-def iteration_sweep(spark: SparkSession, data_dir: str, settings: TreeSettings = LONG_RUN) -> DataFrame:
+def iteration_sweep(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = LONG_RUN, labels: LabelSource = "keywords"
+) -> DataFrame:
     """The errors after each tree that boosting adds, with a mark where it should have stopped."""
-    return tuning.iteration_sweep(_examples(spark, data_dir), settings)
+    return tuning.iteration_sweep(_examples(spark, data_dir, labels), settings)
 
 
 def early_stopped_boosting(
     spark: SparkSession, data_dir: str, settings: TreeSettings = LONG_RUN, model_path: str | None = None
 ) -> DataFrame:
     """Add trees only while the validation loss still falls, store the best model and report each step."""
-    return _store(spark, tuning.early_stopping(_examples(spark, data_dir), settings), model_path)
+    return _store(spark, tuning.early_stopping(_examples(spark, data_dir, "keywords"), settings), model_path)
 
 
 def tune_classifier(
-    spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence] = DEFAULT_GRID, model_path: str | None = None
+    spark: SparkSession, data_dir: str, grid: Grid = DEFAULT_GRID, model_path: str | None = None
 ) -> DataFrame:
     """Search width, depth and number of trees together, store the best model and report every combination."""
-    return _store(spark, tuning.tune_classifier(_examples(spark, data_dir), grid), model_path)
+    return _store(spark, tuning.tune_classifier(_examples(spark, data_dir, "keywords"), grid), model_path)
 
 
 def error_chart_job(
@@ -88,5 +116,12 @@ def _store(spark: SparkSession, chosen: tuning.Selection, model_path: str | None
     return chosen.report
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_keyword_examples(read_table(spark, data_dir, "tweets"))
+def _examples(spark: SparkSession, data_dir: str, labels: LabelSource) -> DataFrame:
+    """The split examples: the balanced tweets that ``keywords`` label, or all that the ``labeller`` does."""
+    tweets = read_table(spark, data_dir, "tweets")
+    if labels == "keywords":
+        return split_keyword_examples(tweets)
+    if labels == "labeller":
+        labeller = Labeller.fit(use_all_cores(read_table(spark, data_dir, "polarity_corpus")))
+        return stage_table(train_valid_split(model_examples(use_all_cores(select_text(tweets)), labeller)).drop("text"))
+    raise ValueError(f"labels must be 'keywords' or 'labeller', not {labels!r}")

@@ -4,6 +4,7 @@ Small ensembles keep these quick; `test_jobs` trains the full-sized ones.
 """
 
 from collections import Counter
+from datetime import date, timedelta
 from statistics import mean
 
 import pytest
@@ -173,6 +174,43 @@ def test_sweeps_have_one_row_per_setting_on_the_same_examples(spark, sample_dir,
     assert [step for step in steps if step.is_best] == [min(steps, key=lambda step: step.valid_error)]
 
 
+def test_sweeps_can_take_their_labels_from_the_labeller(spark, sample_dir):
+    with_text = [row["tweet_id"] for row in brute_force.read_rows(sample_dir, "tweets") if row["text"] is not None]
+    (row,) = tuning.depth_sweep(spark, sample_dir, [4], SMALL, labels="labeller").collect()
+    assert row[:3] == (4, len(with_text), sum(brute_force.split_of(key) == "train" for key in with_text))
+    assert row.valid_error < BETTER_THAN_GUESSING
+    with pytest.raises(ValueError, match="labels must be"):
+        tuning.width_sweep(spark, sample_dir, labels="emoji")
+
+
+def test_a_backtest_shows_a_classifier_that_ages(spark, tmp_path):
+    cut_off, tick = classifier.BACKTEST_CUT_OFF, timedelta(microseconds=1)
+    posted = [("sun happy", -tick), ("rain sad", -tick)] * 10 + [("sun happy", -tick)] * 5
+    posted += [("sun happy", 0 * tick), ("rain sad", timedelta(1) - tick), ("no keyword", timedelta(1))]
+    posted += [("rain happy", timedelta(2))] * 90 + [("sun happy", timedelta(2))] * 10
+    tweets = [{"tweet_id": -key, "text": text, "created_at": cut_off + late} for key, (text, late) in enumerate(posted)]
+    data_dir = write_tables(tmp_path, tweets=[*tweets, {"tweet_id": 1, "text": "undated sad"}])
+    assert rows_of(classifier.classifier_backtest_job(spark, data_dir, SMALL)) == [
+        (date(2024, 3, 9), 20, 1, 1, 1, 1, 1, 1, 0),
+        (date(2024, 3, 11), 20, 100, 10, 0.1, 0, 0, None, 0.9),
+    ]
+    assert rows_of(classifier.classifier_backtest_job(spark, data_dir, SMALL, cut_off + timedelta(3))) == []
+    with pytest.raises(ValueError, match="time zone"):
+        classifier.classifier_backtest_job(spark, data_dir, SMALL, cut_off.replace(tzinfo=None))
+
+
+def test_a_threshold_of_one_half_gives_the_usual_predictions(spark, data_dir):
+    report = rows_of(classifier.classifier_threshold_report(spark, data_dir, SMALL))
+    outcomes = Counter()
+    for row in classifier.predict_example_labels(spark, data_dir, SMALL).where("split = 'valid'").collect():
+        outcomes[row.label, row.prediction] += row.copies
+    percents, happy_totals, happy_correct, _, sad_totals, sad_correct, *_ = map(list, zip(*report))
+    assert percents == list(range(5, 100, 5))
+    assert set(zip(happy_totals, sad_totals)) == {(outcomes[1, 1] + outcomes[1, 0], outcomes[0, 0] + outcomes[0, 1])}
+    assert (happy_correct[9], sad_correct[9]) == (outcomes[1, 1], outcomes[0, 0])
+    assert (happy_correct, sad_correct) == (sorted(happy_correct, reverse=True), sorted(sad_correct))
+
+
 def test_searches_store_the_model_that_they_choose(spark, sample_dir, tmp_path):
     grid = {"max_depth": (1, 3), "n_trees": (1, 3)}
     best = tuning.tune_classifier(spark, sample_dir, grid, str(tmp_path / "tuned")).where("is_best").first()
@@ -211,6 +249,8 @@ def test_every_source_of_labels_is_tested_on_the_same_hand_labels(spark, sample_
         classifier.predict_example_labels,
         classifier.classify_all_tweets,
         classifier.corpus_trained_classifier,
+        classifier.classifier_backtest_job,
+        classifier.classifier_threshold_report,
         tuning.early_stopped_boosting,
     ],
 )

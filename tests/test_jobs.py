@@ -1,16 +1,21 @@
 """The end-to-end jobs at their full size, and the command line."""
 
 from collections import Counter
+from inspect import signature
 
 import pytest
 import regex
 
+from moodmill.catalog import all_queries
 from moodmill.cli import main
 from moodmill.jobs.sentiment import run_keyword_job
+from moodmill.operators.boosting import TreeSettings
 from moodmill.plans.classifier import model_sentiment_job
+from moodmill.plans.tuning import model_tuning_job
 from moodmill.sources.line_archive import restore_files
 from tests import brute_force
 from tests.comparison import rows_of
+from tests.tables import write_tables
 
 TINY_TREES = ["--width", "32", "--max-depth", "1", "--trees", "1"]
 
@@ -53,6 +58,49 @@ def test_model_job_learns_the_labellers_verdicts(spark, sample_dir):
     assert valid.error_rate < 0.27
 
 
+def test_the_tuning_study_changes_one_setting_of_the_model_job_at_a_time(spark, sample_dir):
+    base = TreeSettings(width=500, max_depth=3, n_trees=3)
+    changes = {"train_pct": (0, 90), "n_trees": (1, 4), "max_depth": (1,)}
+    study = {row[:3]: row for row in model_tuning_job(spark, sample_dir, changes, base).collect()}
+    assert set(study) == {(70, 3, 3), (0, 3, 3), (90, 3, 3), (70, 1, 3), (70, 4, 3), (70, 3, 1)}
+
+    train, valid, both = model_sentiment_job(spark, sample_dir, base).collect()
+    usual = (train.happy_total + train.sad_total, train.error_rate, valid.error_rate, valid.error_rate - train.error_rate)
+    assert study[70, 3, 3][5:] == pytest.approx(usual)
+    assert {row[3:5] for row in study.values()} == {(both.successes, both.labelled_happy)}
+    assert study[0, 3, 3][5:] == (0, None, None, None)
+    assert study[70, 3, 1].train_error > study[70, 3, 3].train_error
+    assert study[90, 3, 3].train_examples == pytest.approx(0.9 * both.successes, rel=0.05)
+
+
+@pytest.mark.parametrize("n_records", [0, 30])
+def test_the_tuning_study_keeps_its_rows_without_two_classes(spark, tmp_path, n_records):
+    lines = [{"line_id": key, "file_name": "a", "line": f"{key},,,,unknown words,,,"} for key in range(n_records)]
+    study = rows_of(model_tuning_job(spark, write_tables(tmp_path, export_lines=lines)))
+    assert [(*row[3:5], *row[6:]) for row in study] == [(n_records, 0, None, None, None)] * 8
+
+
+@pytest.mark.parametrize(
+    ("name", "argument", "stored"),
+    [
+        ("keyword_sentiment_job", "output_path", "valid"),
+        ("model_sentiment_job", "failures_path", "_SUCCESS"),
+        ("model_job_failed_records", "output_path", "_SUCCESS"),
+        ("train_boosted_trees", "model_path", "trees"),
+        ("classify_all_tweets", "output_path", "_SUCCESS"),
+        ("save_prediction_pairs", "output_path", "train"),
+        ("upsert_labelled_tweets", "output_path", "snapshot-*"),
+        ("load_tweets_strict", "output_path", "quarantine"),
+        ("stream_keyword_examples", "output_path", "examples"),
+    ],
+)
+def test_queries_store_their_results_where_they_are_told(spark, small_dir, tmp_path, name, argument, stored):
+    query = all_queries()[name]
+    small = {"settings": TreeSettings(32, 1, 1)} if "settings" in signature(query).parameters else {}
+    query(spark, small_dir, **{argument: str(tmp_path / "out")}, **small)
+    assert list((tmp_path / "out").glob(stored))
+
+
 def test_commands_from_a_dump_to_a_stored_classifier_and_its_use(spark, tmp_path, capsys):
     dump, pairs, table, rejects, model, classed = (str(tmp_path / name) for name in "abcdef")
     lines = [f"{key},1,{['cold tea :(', 'warm tea :)'][key % 2]},,,," for key in range(60)]
@@ -72,15 +120,25 @@ def test_commands_from_a_dump_to_a_stored_classifier_and_its_use(spark, tmp_path
 
 
 def test_commands_that_use_the_labeller(spark, tmp_path):
-    corpus, export, table, labelled, report = (str(tmp_path / name) for name in "abcde")
+    corpus, export, table, labelled, report, failures, study = (str(tmp_path / name) for name in "abcdefg")
     (tmp_path / "a").write_text("warm,positive\ncold,negative\n")
     (tmp_path / "b").write_text("".join(f"{['cold', 'warm', ''][key % 3]},{key}\n" for key in range(60)))
     spark.createDataFrame([("not cold",)], "body string").write.parquet(table)
 
     main(["label", table, corpus, "--text-col", "body", "--output", labelled])
     assert rows_of(spark.read.parquet(labelled)) == [("not cold", ["positive"])]
-    main(["model-job", export, corpus, "--fields", "2", "--text-field", "0", "--output", report, *TINY_TREES])
+    options = ["--fields", "2", "--text-field", "0", *TINY_TREES]
+    main(["model-job", export, corpus, "--output", report, "--failures", failures, *options])
     assert rows_of(spark.read.parquet(report))[0] == ("all", 60, 20, 40, 20, 20, 20, 1, 20, 20, 1, 0, 0)
+    assert set(rows_of(spark.read.parquet(failures))) == {(None, str(key), "null_text") for key in range(2, 60, 3)}
+    main(["model-tuning", export, corpus, "--output", study, *options])
+    assert rows_of(spark.read.parquet(study).select("examples", "valid_error")) == [(40, 0)] * 8
+
+
+def test_the_backtest_command_starts_on_the_given_day(spark, small_dir, capsys):
+    main(["backtest", f"{small_dir}/tweets.parquet", "2024-03-12", "--max-train-rows", "100", *TINY_TREES])
+    shown = capsys.readouterr().out
+    assert "2024-03-12" in shown and "2024-03-11" not in shown
 
 
 def test_queries_are_listed_and_run_by_name(spark, small_dir, capsys):

@@ -1,7 +1,7 @@
 import pytest
 
 from moodmill.operators.charts import diverging_stack, error_chart, with_axis
-from moodmill.operators.evaluation import class_accuracy, error_rate, evaluation_report, split_errors
+from moodmill.operators.evaluation import class_accuracy, error_rate, evaluation_report, split_errors, threshold_report
 from tests.comparison import rows_of
 
 
@@ -50,3 +50,13 @@ def test_error_bars(spark):
     assert bars[1, "valid", "diverging"] == (0.5, -0.5, 0)
     assert bars[2, "valid", "diverging"] == (0, 0, 0)
     assert [bar for key, bar in bars.items() if key[0] == 3] == [(None, None, None)] * 4
+
+
+def test_thresholds_must_be_exceeded_and_ties_count_half_in_the_area(spark):
+    scored = spark.createDataFrame([(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.2)], "label int, probability double")
+    assert rows_of(threshold_report(scored, [10, 50])) == [
+        (10, 2, 2, 1, 2, 0, 0, 2, 0.5, 0.875),
+        (50, 2, 1, 0.5, 2, 2, 1, 1, 0.25, 0.875),
+    ]
+    assert rows_of(threshold_report(scored.where("label = 1"), [50])) == [(50, 2, 1, 0.5, 0, 0, None, 1, 0.5, None)]
+    assert rows_of(threshold_report(scored.limit(0), [50])) == [(50, 0, 0, None, 0, 0, None, 0, None, None)]
