@@ -46,6 +46,7 @@ _CLOSED_BY = {tag: {"p", *_HEADINGS, *IMPLIED_ENDS.get(tag, "").split()} for tag
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_OPEN_MARKUP = re.compile("<[a-zA-Z!/?]")
 _COLUMNS = ("parent", "end", "role", "content", "clutter", "chars", "linked", "stops", "inline", "fields")
 _END, _FIELDS = _COLUMNS.index("end"), _COLUMNS.index("fields")
 
@@ -154,7 +155,9 @@ class _TreeBuilder(HTMLParser):
         self._in_link = False
         self._add_node(ROLES.index("page"))
         self.feed(_ENDLESS_REFERENCE.sub("�", page))
-        self.close()
+        # A tag or comment that is still open at the end of the page is no text.
+        if not _OPEN_MARKUP.match(self.rawdata):
+            self.close()
         self._end_run()
         while self._open:
             self._close_innermost()
@@ -199,6 +202,10 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data) * self._in_link
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do. The base class raises on those it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def _add_node(self, role: int, content: int = 0, clutter: int = 0, text: str | None = None) -> int:
         stops = sum(map(text.count, ".,。")) if text else 0
         sizes = (len(text), min(self._linked, len(text)), stops, self._inline) if text else (0, 0, 0, 0)
