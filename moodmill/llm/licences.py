@@ -2,7 +2,7 @@
 
 A multinomial logistic regression over sparse word unigrams and bigrams gives each paragraph a licence family or the
 class ``unknown``. Its temperature and the offset of ``unknown`` are calibrated on held-out examples. A prediction is
-confirmed if the paragraph also holds most n-grams of one of that family's templates. The model is compiled into one
+confirmed if the paragraph also holds most bigrams of one of that family's templates. The model is compiled into one
 column expression, so a scan needs no Python on the executors and no shuffle.
 """
 
@@ -31,7 +31,7 @@ _UNKNOWN_OFFSETS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``classes`` begins with ``unknown``. Each class has its ``templates`` as lists of n-grams."""
+    """``classes`` begins with ``unknown``. Each class has its ``templates`` as lists of bigrams."""
 
     classes: list[str]
     templates: list[list[list[str]]]
@@ -62,7 +62,7 @@ class LicenceModel:
             weights = [{} for _ in range(_LOOKUP_BUCKETS)]
             for (gram, bucket), column in zip(buckets.items(), columns):
                 weights[bucket][gram] = column
-            grams = [[row.grams for row in listed if row.label == label] for label in range(len(classes))]
+            grams = [[_pairs(row.grams) for row in listed if row.label == label] for label in range(len(classes))]
             return cls(classes, grams, intercepts, weights)
 
         examples = weighted([], [])._examples(docs.select(F.col(text_col).alias("text")), templates, background_paragraphs)
@@ -88,7 +88,7 @@ class LicenceModel:
 
     def _grams(self, paragraph: Column) -> Column:
         """The paragraph's distinct n-grams of words that the templates have. No other n-gram has a weight."""
-        known = sorted({gram for family in self.templates for grams in family for gram in grams if " " not in gram})
+        known = sorted({word for family in self.templates for grams in family for word in " ".join(grams).split()})
         return _ngrams(F.transform(_words(paragraph), lambda word: F.when(word.isin(known), word)))
 
     def _logits(self, grams: Column) -> Column:
@@ -190,6 +190,11 @@ def _ngrams(words: Column) -> Column:
     return F.array_distinct(F.array_compact(_let(words, with_pairs)))
 
 
+def _pairs(grams: list[str]) -> list[str]:
+    """The bigrams among a template's n-grams, or its only word."""
+    return [gram for gram in grams if " " in gram] or grams
+
+
 def _bucket(gram: Column) -> Column:
     return F.pmod(F.hash(gram), F.lit(_LOOKUP_BUCKETS))
 
