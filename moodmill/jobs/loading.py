@@ -18,7 +18,8 @@ def load_dump(
     checked = check_lines(read_lines(spark, dump_path), schema)
     # Each line is parsed once and stored in one form, so each output reads only the column that it needs.
     kept = F.col("verdict") == OK
-    checked = stage_table(checked.withColumns({"record": F.when(kept, checked.record), "line": F.when(~kept, checked.line)}))
+    one_form = {"record": F.when(kept, checked.record), "line": F.when(~kept, checked.line)}
+    checked = stage_table(checked.withColumns(one_form))
     records = kept_records(checked)
     records.write.parquet(table_path)
     write_lines(rejected_lines(checked), quarantine_path)

@@ -159,7 +159,8 @@ class Labeller:
             scores = self.score(numbered, ["_row"], text_col).select("_row", F.col("score").alias("_score"))
             return numbered.join(scores, "_row").withColumn(score_col, F.col("_score")).drop("_row", "_score")
         summed = self._row_sums.add(rows, text_features(text_col, self._max_n), "_total")
-        return summed.withColumn(score_col, F.when(F.col(text_col).isNotNull(), _as_weight(F.col("_total")))).drop("_total")
+        score = F.when(F.col(text_col).isNotNull(), _as_weight(F.col("_total")))
+        return summed.withColumn(score_col, score).drop("_total")
 
     def annotate(self, rows: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``result_sentiment``, the verdict on the score of `with_scores`, to every row."""

@@ -35,7 +35,8 @@ def topic_mentions(
         mentions = _join_on_anchors(folded, needles).select(*rows.columns, "topic")
         return annotate(mentions) if annotate else mentions
 
-    found = F.array(*(F.when(F.col("_folded").contains(needle), topic) for topic, needle in listed)).cast("array<string>")
+    tests = [F.when(F.col("_folded").contains(needle), topic) for topic, needle in listed]
+    found = F.array(*tests).cast("array<string>")
     if annotate:
         # Through a generator, so that the filter does not search the text a second time.
         searched = folded.select(*rows.columns, F.explode(F.array(found)).alias("topic"))

@@ -15,7 +15,8 @@ def guard_marks(lines: DataFrame) -> DataFrame:
     Readers strip that mark from the first line of a file, and any line may come first in a restored part.
     """
     line = F.col("line")
-    return lines.withColumn("line", F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line))
+    guarded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    return lines.withColumn("line", guarded)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

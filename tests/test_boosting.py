@@ -144,7 +144,8 @@ def test_staged_predictions_equal_those_of_the_first_trees(spark, model, example
 def test_trees_added_one_by_one_equal_those_of_a_single_fit(spark, model, examples):
     *_, grown = growing_ensembles(examples.where("split = 'train'"), SETTINGS)
     vectors = labeled_vectors(examples, SETTINGS.width)
-    ours, theirs = ([row.probability[1] for row in own.transform(vectors).collect()] for own in (grown.first(spark, 5), model))
+    ours = [row.probability[1] for row in grown.first(spark, 5).transform(vectors).collect()]
+    theirs = [row.probability[1] for row in model.transform(vectors).collect()]
     assert ours == pytest.approx(theirs)
 
 

@@ -100,7 +100,8 @@ def test_errors_are_broken_down_by_topic(spark, data_dir, tweets, topics):
     ]
     assert all(rate == (errors / held_out if held_out else None) for *_, held_out, errors, rate in result)
 
-    guesses = {row.tweet_id: row.prediction for row in classifier.predict_example_labels(spark, data_dir, SMALL).collect()}
+    predictions = classifier.predict_example_labels(spark, data_dir, SMALL).collect()
+    guesses = {row.tweet_id: row.prediction for row in predictions}
     wrong = [e for e in examples if e["split"] == "valid" and e["label"] != guesses[e["tweet_id"]]]
     assert [row[4] for row in result] == [len(on_topic(wrong, row[0])) for row in result]
     assert set(guesses.values()) == {0, 1}
@@ -273,7 +274,8 @@ def untrainable_dir(request, tmp_path) -> str:
 
 
 def test_searches_without_examples_keep_their_rows_and_store_no_model(spark, untrainable_dir, tmp_path):
-    assert rows_of(tuning.iteration_sweep(spark, untrainable_dir)) == [(n, 0, 0, None, None, n == 1) for n in range(1, 31)]
+    steps = rows_of(tuning.iteration_sweep(spark, untrainable_dir))
+    assert steps == [(n, 0, 0, None, None, n == 1) for n in range(1, 31)]
     searched = rows_of(tuning.tune_classifier(spark, untrainable_dir, model_path=str(tmp_path / "model")))
     assert [row[3:] for row in searched] == [(0, 0, None, None, index == 0) for index in range(8)]
     assert not (tmp_path / "model").exists()
@@ -284,7 +286,8 @@ def test_reports_without_examples_have_no_predictions(spark, untrainable_dir):
     assert rows_of(classifier.topic_error_report(spark, untrainable_dir)) == []
     mentioned = [("rain", 2, None, None, 100)] if brute_force.read_rows(untrainable_dir, "tweets") else []
     assert rows_of(classifier.topic_polarity_by_classifier(spark, untrainable_dir)) == mentioned
-    assert [row[1:] for row in rows_of(tuning.compare_label_sources(spark, untrainable_dir, SMALL))] == [(0, 0, None)] * 4
+    compared = rows_of(tuning.compare_label_sources(spark, untrainable_dir, SMALL))
+    assert [row[1:] for row in compared] == [(0, 0, None)] * 4
 
 
 def test_a_source_of_labels_without_examples_has_unknown_errors(spark, tmp_path):

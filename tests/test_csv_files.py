@@ -126,6 +126,7 @@ def test_files_with_long_names_are_streamed(spark, tmp_path):
 def test_loading_reads_each_line_once(spark, dump, tmp_path, monkeypatch):
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
-    monkeypatch.setattr(loading, "read_lines", lambda *source: read_lines(*source).select(counted("line").alias("line")))
+    lines = read_lines(spark, dump).select(counted("line").alias("line"))
+    monkeypatch.setattr(loading, "read_lines", lambda *_: lines)
     load_dump(spark, dump, str(tmp_path / "table"), str(tmp_path / "quarantine"))
     assert reads.value == read_lines(spark, dump).count()

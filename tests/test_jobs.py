@@ -65,7 +65,8 @@ def test_the_tuning_study_changes_one_setting_of_the_model_job_at_a_time(spark,
     assert set(study) == {(70, 3, 3), (0, 3, 3), (90, 3, 3), (70, 1, 3), (70, 4, 3), (70, 3, 1)}
 
     train, valid, both = model_sentiment_job(spark, sample_dir, base).collect()
-    usual = (train.happy_total + train.sad_total, train.error_rate, valid.error_rate, valid.error_rate - train.error_rate)
+    gap = valid.error_rate - train.error_rate
+    usual = (train.happy_total + train.sad_total, train.error_rate, valid.error_rate, gap)
     assert study[70, 3, 3][5:] == pytest.approx(usual)
     assert {row[3:5] for row in study.values()} == {(both.successes, both.labelled_happy)}
     assert study[0, 3, 3][5:] == (0, None, None, None)

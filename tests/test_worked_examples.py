@@ -26,7 +26,8 @@ def late_on(day: int) -> datetime:
 
 
 def test_keyword_label_audit(spark, tmp_path):
-    tweets = texts_of("happy", "Not happy", "unhappy", "unhappy, happy", "happy sad", "HAPPY sad", "crusade", "SAD", None)
+    happy = ["happy", "Not happy", "unhappy", "unhappy, happy", "happy sad"]
+    tweets = texts_of(*happy, "HAPPY sad", "crusade", "SAD", None)
     assert rows_of(keywords.keyword_label_audit(spark, write_tables(tmp_path, tweets=tweets))) == [
         ("happy", 5, 1, 5, 1, 1, 1),
         ("sad", 3, 1, 2, 0, 1, 1),
@@ -54,7 +55,8 @@ def test_topic_daily_polarity(spark, tmp_path):
 
 def test_topic_telling_words(spark, tmp_path):
     tweets = texts_of("tea warm warm happy", "tea Warm happy", "tea cold sad", "coffee cold happy")
-    assert rows_of(topics.topic_telling_words(spark, write_tables(tmp_path, tweets=tweets, topics=[{"topic": "tea"}]))) == [
+    data_dir = write_tables(tmp_path, tweets=tweets, topics=[{"topic": "tea"}])
+    assert rows_of(topics.topic_telling_words(spark, data_dir)) == [
         ("tea", "happy", 1, "warm", 2, 0, 3),
         ("tea", "happy", 2, "tea", 2, 1, 1.5),
         ("tea", "sad", 1, "cold", 1, 0, 2),
@@ -63,7 +65,8 @@ def test_topic_telling_words(spark, tmp_path):
 
 
 def test_geo_cell_polarity(spark, tmp_path):
-    located = [("happy", 1, -1, 4), ("happy", 1, -5, 0), ("happy", 2, -2, 3), ("sad", None, -3, 1), ("sad", 3, 90, -180)]
+    located = [("happy", 1, -1, 4), ("happy", 1, -5, 0), ("happy", 2, -2, 3)]
+    located += [("sad", None, -3, 1), ("sad", 3, 90, -180)]
     left_out = [("happy", 4, 91, 0), ("happy", 4, None, 0), ("calm", 4, 0, 0)]
     data_dir = write_tables(tmp_path, tweets=tweets_of("text user_id geo_lat geo_long", *located, *left_out))
     assert rows_of(topics.geo_cell_polarity(spark, data_dir)) == [(-5, 0, 3, 1, 2, 75), (90, -180, 0, 1, 1, 0)]
@@ -88,8 +91,9 @@ def test_labeller_cross_validation(spark, tmp_path):
 
 
 def test_balance_day_coverage(spark, tmp_path):
-    rows = [("happy", late_on(1)), *[("happy", late_on(2))] * 4, ("happy", late_on(3)), ("sad", late_on(3)), ("sad", None)]
-    assert rows_of(keywords.balance_day_coverage(spark, write_tables(tmp_path, tweets=tweets_of("text created_at", *rows)))) == [
+    rows = [("happy", late_on(day)) for day in (1, 2, 2, 2, 2, 3)] + [("sad", late_on(3)), ("sad", None)]
+    data_dir = write_tables(tmp_path, tweets=tweets_of("text created_at", *rows))
+    assert rows_of(keywords.balance_day_coverage(spark, data_dir)) == [
         ("happy", date(2024, 3, 1), 1, 1, 1),
         ("happy", date(2024, 3, 2), 4, 1, 0.25),
         ("happy", date(2024, 3, 3), 1, 0, 0),
