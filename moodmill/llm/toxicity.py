@@ -28,7 +28,7 @@ THRESHOLD = 0.5
 _GRAM_BYTES = (5, 7)
 _PUNCTUATION = "!\"'(),.:;?[]{}«»‘’“”„…¡¿"
 _BYTE_SYMBOLS = hash_all([bytes([byte]) for byte in range(256)])
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 512 << 10
 _WINDOWS_AT_ONCE = 192
 _ROW_OVERHEAD_BYTES = 256
 _MIN_DOCUMENTS = 2
@@ -90,9 +90,9 @@ class ToxicityModel:
 
         chosen = _draw(labelled, 0, settings.sample_bytes // 2).union(_draw(labelled, 1, settings.sample_bytes // 2))
         sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"])
-        sample = sample.select("label", _valid(F.col("text")).alias("text")).distinct().toArrow().sort_by("text")
-        examples = [sample.filter(pc.field("label") == wanted)["text"].combine_chunks() for wanted in (0, 1)]
-        return cls.from_texts(*examples, toxic / (total + 1), settings)
+        model = cls.from_texts(*_texts_by_class(sample), toxic / (total + 1), settings)
+        pa.default_memory_pool().release_unused()
+        return model
 
     @classmethod
     def from_texts(
@@ -263,17 +263,25 @@ def _draw(labelled: DataFrame, label: int, budget: int) -> DataFrame:
     return first.withColumn("spent", spent).where(F.col("spent") <= budget).select("doc_id", "text_hash", "label")
 
 
+def _texts_by_class(sample: DataFrame) -> list[pa.Array]:
+    """The distinct clean and toxic texts of the bounded sample, in an order that follows from their content."""
+    stored = stage_table(sample.select("label", _valid(F.col("text")).alias("text")).distinct())
+    classes = (stored.where(F.col("label") == label).toArrow()["text"] for label in (0, 1))
+    return [texts.combine_chunks().sort() for texts in classes]
+
+
 def _count_features(classes: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """The features that enough texts have, and the number of such texts in each class."""
-    tallies = [(np.empty(0, np.uint64), np.empty((0, 2), np.int32))]
-    for own, texts in zip(np.eye(2, dtype=np.int32), classes):
+    keys, counts = np.empty(0, np.uint64), np.empty((0, 2), np.int32)
+    for label, texts in enumerate(classes):
         for some in bounded_slices(byte_lengths(texts), _CHUNK_BYTES):
-            keys, counts = np.unique(np.concatenate(list(_Reading(texts[some]).features())), return_counts=True)
-            tallies.append((keys, np.outer(counts.astype(np.int32), own)))
-    keys, counts = map(np.concatenate, zip(*tallies))
-    totals = pd.DataFrame(counts).groupby(keys).sum()
-    totals = totals[totals.sum(axis=1) >= _MIN_DOCUMENTS]
-    return totals.index.to_numpy(np.uint64), totals.to_numpy()
+            found, documents = np.unique(np.concatenate(list(_Reading(texts[some]).features())), return_counts=True)
+            new = found[keys.searchsorted(found) == keys.searchsorted(found, "right")]
+            places = keys.searchsorted(new)
+            keys, counts = np.insert(keys, places, new), np.insert(counts, places, 0, axis=0)
+            counts[keys.searchsorted(found), label] += documents
+    common = counts.sum(axis=1) >= _MIN_DOCUMENTS
+    return keys[common], counts[common]
 
 
 def _log_odds(counts: np.ndarray, without: tuple[int, int] = (0, 0)) -> np.ndarray:
