@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodmill.sources.scratch import stage_table
+
 _SALTS = 1024
 
 
@@ -32,11 +34,14 @@ def keep_rows(
     Null ids match each other. With ``once``, rows that repeat both id and text come out a single time.
     """
     key, copy = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "copy"))
-    own = F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(utf8(F.col(text_col))).alias("text_hash"))
-    kept = docs.withColumn(key, own).join(chosen.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi")
+    keyed = docs.withColumn(key, F.concat_ws(":", F.col(id_col).cast("long"), F.xxhash64(utf8(F.col(text_col)))))
+    wanted = chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias(key)).distinct()
     if once:
-        kept = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(copy) == 1)
-    return kept.drop(key, copy)
+        # Spark drops a task's own repeats before the shuffle, which the join then shares.
+        numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+        return numbered.where(F.col(copy) == 1).join(wanted, key).drop(key, copy)
+    # Stored, because adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    return keyed.join(stage_table(wanted), key, "left_semi").drop(key)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
