@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import Words, offsets_of, run_starts, window_hashes
@@ -105,9 +105,7 @@ class _ShingleSets:
 
     def ordered(self, counts: np.ndarray, threshold: Fraction) -> pa.Table:
         """Each set's key and size; and its shared shingles in the global order, if they are enough for a link."""
-        # The top byte of a token grows with its count, so that sorting tokens puts them in the global order.
-        rarity = (3.9 * np.log2(counts)).astype(np.int64)
-        tokens = rarity << 56 | (self.fingerprints >> np.uint64(8)).view(np.int64)
+        tokens = _order_bits(counts) | (self.fingerprints >> np.uint64(8)).view(np.int64)
         shared = []
         for own, (start, stop) in zip(self._sets, pairwise(offsets_of(list(map(len, self._counted))))):
             elsewhere = tokens[start:stop][counts[start:stop] > 1]
@@ -123,6 +121,11 @@ class _ShingleSets:
         )
 
 
+def _order_bits(counts: np.ndarray) -> np.ndarray:
+    """The top byte of tokens with these counts. It grows with the count, so sorted tokens are in the global order."""
+    return (3.9 * np.log2(counts)).astype(np.int64) << 56
+
+
 def _link_sets(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """The components of all links between the distinct ``sets``."""
     weight = F.least(F.greatest(F.size("shared") / tile_shingles, F.lit(1 / _SETS_PER_TILE)), F.lit(1.0))
@@ -159,12 +162,13 @@ def _hub_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     least_overlap = F.expr(f"(size * {above} + {below - 1}) div {below}")
     prefix = F.slice("shared", 1, (n_shared - least_overlap + 1).cast("int"))
     holders = sets.select("set_key", "size", "weight", n_shared.alias("n_shared"), F.posexplode(prefix).alias("at", "token"))
-    hubs = holders.groupBy("token").agg(
-        F.min_by("set_key", F.struct(-F.col("n_shared") / size, "set_key")).alias("hub"),
-        F.min(size).alias("least_size"),
-        F.count("*").alias("holders"),
-    )
-    met = salted_join(holders, hubs.where(F.col("holders") > 1), "token", "set_key")
+    summary = {"hub": F.min_by("set_key", F.struct(-F.col("n_shared") / size, "set_key")), "least_size": F.min(size)}
+
+    # A token tells how common it is. The holders of a rare one can meet in one task, which saves a join.
+    is_rare = F.col("token") < int(_order_bits(np.array(_SETS_PER_TILE)))
+    few = holders.where(is_rare).withColumns({name: own.over(Window.partitionBy("token")) for name, own in summary.items()})
+    hubs = holders.where(~is_rare).groupBy("token").agg(*(own.alias(name) for name, own in summary.items()))
+    met = few.unionByName(salted_join(holders.where(~is_rare), hubs, "token", "set_key"))
     can_link = (F.col("n_shared") - F.col("at")) * (above + below) >= (size + F.col("least_size")) * above
     return stage_table(met.where(can_link).select("hub", "set_key", "weight").distinct())
 
