@@ -38,6 +38,7 @@ def similar_groups(
     text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
     tile_shingles: int = 2_000_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group documents that are linked, directly or through others, by a similarity of ``threshold`` or more.
 
@@ -47,6 +48,9 @@ def similar_groups(
     shingle; a null or blank one has none and is linked with nothing. Long texts are compared whole. Repeated rows
     are linked like any copies; a null id comes after all others. Other columns are ignored; no rows give no rows.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row is directly linked with. No pairs are
+    written, but all tiles of a hub must then meet, which takes time quadratic in the size of a crowd of near copies.
+
     ``block_bytes`` and ``tile_shingles`` bound the memory of a task and do not change the result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
@@ -60,9 +64,15 @@ def similar_groups(
     )
     ordered = stage_table(ordered)
     sets = ordered.where(F.col("shared").isNotNull()).select("set_key", "size", "shared").dropDuplicates(["set_key"])
-    components = _link_sets(stage_table(sets), ratio, tile_shingles)
-
-    rows = salted_join(ordered.drop("shared"), components.withColumnRenamed("node", "set_key"), "set_key", "doc_id", "left")
+    weight = F.least(F.greatest(F.size("shared") / tile_shingles, F.lit(1 / _SETS_PER_TILE)), F.lit(1.0))
+    sets = stage_table(sets.withColumn("weight", weight.cast("decimal(9, 8)")))
+    visits = _hub_visits(sets, ratio)
+    components = _link_sets(sets, visits, ratio).withColumnRenamed("node", "set_key")
+
+    rows = salted_join(ordered.drop("shared"), components, "set_key", "doc_id", "left")
+    if count_links:
+        copies = ordered.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.count("*").alias("copies"))
+        rows = salted_join(rows, _link_counts(sets, visits, copies, ratio), "set_key", "doc_id", "left")
     rows = stage_table(rows.withColumn("component", F.coalesce("component", "set_key")))
     seniority = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     groups = rows.groupBy("component").agg(F.min(seniority).alias("first"), F.count("*").alias("component_size"))
@@ -75,6 +85,7 @@ def similar_groups(
         F.coalesce("component_size", F.lit(1)).alias("component_size"),
         (first == seniority).alias("is_first"),
         "text_hash",
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -110,11 +121,12 @@ class _ShingleSets:
         for own, (start, stop) in zip(self._sets, pairwise(offsets_of(list(map(len, self._counted))))):
             elsewhere = tokens[start:stop][counts[start:stop] > 1]
             shared.append(np.sort(elsewhere) if len(elsewhere) >= max(threshold * len(own), 1) else None)
+        keys = [xxhash.xxh3_128_digest(own) if len(own) else None for own in self._sets]
         return pa.table(
             {
                 "doc_id": self._block.ids,
                 "text_hash": self._block.text_hashes,
-                "set_key": pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in self._sets], "binary"),
+                "set_key": pa.array(keys, pa.binary()),
                 "size": list(map(len, self._sets)),
                 "shared": pa.array(shared, pa.list_(pa.int64())),
             }
@@ -126,10 +138,9 @@ def _order_bits(counts: np.ndarray) -> np.ndarray:
     return (3.9 * np.log2(counts)).astype(np.int64) << 56
 
 
-def _link_sets(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+def _link_sets(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
     """The components of all links between the distinct ``sets``."""
-    weight = F.least(F.greatest(F.size("shared") / tile_shingles, F.lit(1 / _SETS_PER_TILE)), F.lit(1.0))
-    members = _tiled(_hub_members(sets.withColumn("weight", weight.cast("decimal(9, 8)")), threshold))
+    members = _tiled(stage_table(visits.drop("token").distinct()))
     visitors = members.select("hub", "tile", F.explode(F.array("set_key", "hub")).alias("set_key")).distinct()
     components = connected_components(_join_cells(visitors.withColumn("label", F.col("set_key")), sets, threshold))
 
@@ -143,7 +154,8 @@ def _link_sets(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> Data
     if outsiders.isEmpty():
         return components
     outsiders = _tiled(outsiders.select("hub", "set_key", "label", "weight", F.col("tiles").alias("hosts")), least=1)
-    guests = outsiders.select("hub", "set_key", "label", _each_below("hosts").alias("tile"), F.col("tile").alias("party"))
+    guests = outsiders.withColumnRenamed("tile", "party")
+    guests = guests.select("hub", "set_key", "label", _each_below("hosts").alias("tile"), "party")
     parties = outsiders.select("hub", F.col("tiles").alias("parties")).distinct()
     hosts = salted_join(split, parties, "hub", "set_key")
     hosts = hosts.select("hub", "set_key", "label", "tile", _each_below("parties").alias("party"))
@@ -152,25 +164,26 @@ def _link_sets(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> Data
     return stage_table(relabel(components, "component", merges).unionByName(newly_linked))
 
 
-def _hub_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of ``hub`` and ``set_key`` such that any two linked sets have a hub in common.
+def _hub_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``token`` values that can be the first it shares with a linked set, with the token's ``hub``.
 
-    From the first shingle that two linked sets share, each has at least their whole overlap left.
+    From that token on, each of two linked sets has at least their whole overlap left.
     """
     above, below = threshold.as_integer_ratio()
     size, n_shared = F.col("size"), F.size("shared").cast("long")
     least_overlap = F.expr(f"(size * {above} + {below - 1}) div {below}")
     prefix = F.slice("shared", 1, (n_shared - least_overlap + 1).cast("int"))
-    holders = sets.select("set_key", "size", "weight", n_shared.alias("n_shared"), F.posexplode(prefix).alias("at", "token"))
+    holders = sets.withColumn("n_shared", n_shared).select("*", F.posexplode(prefix).alias("at", "token"))
     summary = {"hub": F.min_by("set_key", F.struct(-F.col("n_shared") / size, "set_key")), "least_size": F.min(size)}
 
     # A token tells how common it is. The holders of a rare one can meet in one task, which saves a join.
     is_rare = F.col("token") < int(_order_bits(np.array(_SETS_PER_TILE)))
-    few = holders.where(is_rare).withColumns({name: own.over(Window.partitionBy("token")) for name, own in summary.items()})
+    few = holders.where(is_rare)
+    few = few.withColumns({name: own.over(Window.partitionBy("token")) for name, own in summary.items()})
     hubs = holders.where(~is_rare).groupBy("token").agg(*(own.alias(name) for name, own in summary.items()))
     met = few.unionByName(salted_join(holders.where(~is_rare), hubs, "token", "set_key"))
     can_link = (F.col("n_shared") - F.col("at")) * (above + below) >= (size + F.col("least_size")) * above
-    return stage_table(met.where(can_link).select("hub", "set_key", "weight").distinct())
+    return met.where(can_link).select("hub", "token", "set_key", "weight")
 
 
 def _tiled(members: DataFrame, least: int = 2) -> DataFrame:
@@ -191,10 +204,36 @@ def _join_cells(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         trie = SetTrie(threshold)
         # Sets with few shingles of their own go first: they link most others, whose subtrees can then be skipped.
         for row in np.argsort(cell["private"].to_numpy()).tolist():
-            trie.add(cell["label"][row].as_py(), cell["shared"][row].values.to_numpy(), cell["size"][row].as_py())
+            trie.link(cell["label"][row].as_py(), cell["shared"][row].values.to_numpy(), cell["size"][row].as_py())
         links = [{"a": label, "b": least} for label, least in trie.links()]
         return pa.Table.from_pylist(links, pa.schema({"a": pa.binary(), "b": pa.binary()}))
 
     cell = [name for name in cells.columns if name not in ("set_key", "label")]
     filled = cells.join(sets, "set_key").withColumn("private", F.col("size") - F.size("shared"))
     return filled.groupBy(*cell).applyInArrow(join, "a binary, b binary")
+
+
+def _link_counts(sets: DataFrame, visits: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``n_links``. A pair that meets at several hubs counts at that of the first token it shares."""
+
+    def count(key, cell):
+        rows = sorted(cell.to_pylist(), key=lambda row: row["tile"])
+        low, high = key[1].as_py(), key[2].as_py()
+        trie, links = SetTrie(threshold), [0] * len(rows)
+        for index, row in enumerate(rows):
+            tokens, of_this_hub = np.array(row["shared"]), set(row["tokens"])
+            for other, first in trie.similar(tokens, row["size"]) if row["tile"] == high else ():
+                if first in of_this_hub:
+                    links[index] += rows[other]["copies"]
+                    links[other] += row["copies"]
+            if row["tile"] == low:
+                trie.store(index, tokens, row["size"])
+        return pa.table({"set_key": [row["set_key"] for row in rows], "n_links": links})
+
+    members = visits.groupBy("hub", "set_key", "weight").agg(F.collect_list("token").alias("tokens"))
+    members = _tiled(stage_table(members)).join(sets.drop("weight"), "set_key").join(copies, "set_key")
+    cells = members.withColumn("other", _each_below("tiles"))
+    cells = cells.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    with_others = cells.groupBy("hub", "low", "high").applyInArrow(count, "set_key binary, n_links long")
+    with_copies = copies.select("set_key", (F.col("copies") - 1).alias("n_links"))
+    return with_others.unionByName(with_copies).groupBy("set_key").agg(F.sum("n_links").alias("n_links"))

@@ -1,6 +1,6 @@
 """A prefix tree of ordered sets that finds, for each new set, the stored ones with a high Jaccard similarity."""
 
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterator
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
 
@@ -25,7 +25,11 @@ class _Node:
 
 
 class SetTrie:
-    """Groups labelled sets by links of at least ``threshold`` similarity. Sets with one label are already linked."""
+    """Groups labelled sets by links of at least ``threshold`` similarity. Sets with one label are already linked.
+
+    A set is given as sorted ``tokens``, at least one. They may leave out those that no other set has, but its
+    ``size`` counts them too.
+    """
 
     def __init__(self, threshold: Fraction):
         self._threshold = threshold
@@ -33,43 +37,47 @@ class SetTrie:
         self._parents: dict[Hashable, Hashable] = {}
         self.nodes_compared = 0
 
-    def add(self, label: Hashable, tokens: np.ndarray, size: int) -> None:
-        """Link a set to the stored ones and store it.
-
-        ``tokens`` is sorted and not empty. It may leave out tokens that no other set has; ``size`` counts them too.
-        """
+    def link(self, label: Hashable, tokens: np.ndarray, size: int) -> None:
+        """Join a set's group to those of the similar stored sets, and store it."""
         self._parents.setdefault(label, label)
-        self._link(label, tokens, size)
-        self._insert(label, tokens, size)
+        for other, _ in self.similar(tokens, size, outside=label):
+            least, absorbed = sorted((self._find(label), self._find(other)))
+            self._parents[absorbed] = least
+        self.store(label, tokens, size)
 
     def links(self) -> list[tuple[Hashable, Hashable]]:
         """Each label that is not the least of its group, with the least."""
         return [(label, self._find(label)) for label in self._parents if self._find(label) != label]
 
-    def _link(self, label: Hashable, tokens: np.ndarray, size: int) -> None:
-        """Walk the tree. The overlap with a path is counted once for all the sets below it."""
+    def similar(self, tokens: np.ndarray, size: int, outside: Hashable | None = None) -> Iterator[tuple[Hashable, int]]:
+        """The label of each similar stored set, with the first token that the two share.
+
+        The overlap with a path is counted once for all the sets below it. A subtree is skipped if the tokens that
+        are left cannot reach the threshold, or if all its sets are in the group of the label ``outside``.
+        """
         above, below = self._threshold.as_integer_ratio()
-        group = self._find(label)
-        pending = [(root, 0, 0) for root in self._roots.values()]
+        pending = [(root, 0, 0, None) for root in self._roots.values()]
         while pending:
-            node, overlap, missed = pending.pop()
-            if node.label is not None and self._find(node.label) == group:
+            node, overlap, missed, first = pending.pop()
+            if outside is not None and node.label is not None and self._find(node.label) == self._find(outside):
                 continue
             self.nodes_compared += 1
             passed = tokens.searchsorted(node.edge, "right")
-            shared = int(np.count_nonzero(tokens[passed - 1] == node.edge))
-            overlap, missed, left = overlap + shared, missed + len(node.edge) - shared, len(tokens) - int(passed[-1])
+            shared = node.edge[tokens[passed - 1] == node.edge]
+            first = int(shared[0]) if len(shared) and not overlap else first
+            overlap, missed = overlap + len(shared), missed + len(node.edge) - len(shared)
+            left = len(tokens) - int(passed[-1])
             most_overlap = overlap + min(left, node.longest)
             least_union = size + missed + node.private + max(node.shortest - left, 0)
             if most_overlap * below < least_union * above:
                 continue
             for other, other_size in node.ending:
                 if overlap * below >= (size + other_size - overlap) * above:
-                    group, absorbed = sorted((group, self._find(other)))
-                    self._parents[absorbed] = group
-            pending += [(child, overlap, missed) for child in node.children.values()]
+                    yield other, first
+            pending += [(child, overlap, missed, first) for child in node.children.values()]
 
-    def _insert(self, label: Hashable, tokens: np.ndarray, size: int) -> None:
+    def store(self, label: Hashable, tokens: np.ndarray, size: int) -> None:
+        self._parents.setdefault(label, label)
         private, children = size - len(tokens), self._roots
         while len(tokens):
             node = children.setdefault(int(tokens[0]), _Node(tokens, 0, 0, private, label))

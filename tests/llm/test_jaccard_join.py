@@ -35,6 +35,14 @@ def test_no_link_is_lost_when_hubs_are_cut_into_tiles(spark):
     assert found == bag(brute_force.similar_groups(rows, 2, 0.8))
 
 
+def test_direct_links_are_counted_once_across_hubs_and_tiles(spark):
+    rows = repetitive_rows(3, 150) + odd_rows()
+    found = similar_groups(documents(spark, rows), 3, 0.5, tile_shingles=400, count_links=True).collect()
+    sets = [brute_force.shingles(text, 3) for _, text in rows]
+    links = [sum(0 < len(own | other) <= 2 * len(own & other) for other in sets if other is not own) for own in sets]
+    assert bag((row.doc_id, row.n_links) for row in found) == bag(zip((key for key, _ in rows), links))
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     def words(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
@@ -61,11 +69,14 @@ def test_a_threshold_out_of_range_is_refused(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2))), st.sampled_from([0.3, 0.6, 0.8, 1]))
+@given(
+    st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2))),
+    st.sampled_from([0.3, 0.6, 0.8, 1]),
+)
 def test_the_trie_groups_sets_as_comparing_all_pairs_does(drawn, threshold):
     trie = SetTrie(Fraction(str(threshold)))
     for label, (shared, private) in enumerate(drawn):
-        trie.add(label, np.array(sorted(shared)), len(shared) + private)
+        trie.link(label, np.array(sorted(shared)), len(shared) + private)
     sets = [shared | {(label, own) for own in range(private)} for label, (shared, private) in enumerate(drawn)]
     least = dict(trie.links())
     assert [least.get(label, label) for label in range(len(sets))] == brute_force.linked_groups(sets, threshold)
@@ -74,13 +85,14 @@ def test_the_trie_groups_sets_as_comparing_all_pairs_does(drawn, threshold):
 def test_the_trie_does_not_compare_all_pairs_of_near_copies():
     rng, trie = np.random.default_rng(0), SetTrie(Fraction(4, 5))
     for label in range(3000):
-        trie.add(label, np.sort(rng.choice(200, 196, replace=False)), 200)
+        trie.link(label, np.sort(rng.choice(200, 196, replace=False)), 200)
     assert len(trie.links()) == 2999
     assert trie.nodes_compared < 3000 * 50
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(node, node + 1) for node in range(60)] + [(100, leaf) for leaf in range(101, 140)] + [(200, 200)]
-    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).select("node", "component").collect())
+    components = connected_components(spark.createDataFrame(links, "a long, b long"))
+    found = {row.node: row.component for row in components.collect()}
     assert len(found) == 102
     assert [len({found[node] for node in nodes}) for nodes in (range(61), range(100, 140), found)] == [1, 1, 3]
