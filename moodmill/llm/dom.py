@@ -24,7 +24,9 @@ BLOCK_ROLES = {
     "box": "div section center figure details hgroup hr",
 }
 # Elements whose content a reader does not see as running text.
-UNSEEN_TAGS = frozenset("title script style noscript template svg iframe object canvas video audio select textarea button".split())
+UNSEEN_TAGS = frozenset(
+    "title script style noscript template svg iframe object canvas video audio select textarea button".split()
+)
 # Elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FIELD_TAGS = frozenset("input select textarea button label".split())
@@ -33,10 +35,11 @@ IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "
 # Words in class, id and role attributes that hint at the article, and at everything else.
 CONTENT_WORDS = frozenset("article blog body content entry main post prose story text".split())
 CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright discussion disqus foot footer gdpr login masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo recommended related replies reply respond responses search share
-    sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
+    """ad ads adsbygoogle advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright discussion disqus foot footer gdpr login
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related
+    replies reply respond responses search share sharing side sidebar signup social sponsor sponsored
+    subscribe tags toolbar topbar trending widget""".split()
 )
 
 ROLES = ("page", "text", *BLOCK_ROLES)
@@ -154,7 +157,7 @@ class _TreeBuilder(HTMLParser):
         self._linked = self._inline = 0
         self._in_link = False
         self._add_node(ROLES.index("page"))
-        self.feed(_ENDLESS_REFERENCE.sub("�", page))
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", page))
         # A tag or comment that is still open at the end of the page is no text.
         if not _OPEN_MARKUP.match(self.rawdata):
             self.close()

@@ -89,7 +89,8 @@ def extract_main_text(
     depth are read whole. Rows are read on their own, so ids may repeat or be null. Other columns are ignored, and
     no rows give no rows. Nothing is shuffled.
     """
-    return pages.select(*keep, model.main_text(html_col).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    extracted = pages.select(*keep, model.main_text(html_col).alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decode_tree(parent: np.ndarray, log_odds: np.ndarray) -> list[bool]:

@@ -36,7 +36,8 @@ def layout_pages(spark: SparkSession, count: int = 1000, first_seed: int = 0) ->
         for batch in batches:
             yield pa.RecordBatch.from_pylist([compose_page(seed) for seed in batch["id"].to_pylist()])
 
-    return spark.range(first_seed, first_seed + count, numPartitions=4).mapInArrow(compose_all, "html string, text string")
+    seeds = spark.range(first_seed, first_seed + count, numPartitions=4)
+    return seeds.mapInArrow(compose_all, "html string, text string")
 
 
 def compose_page(seed: int) -> dict[str, str]:
@@ -55,9 +56,12 @@ class _Page:
 
     def html(self) -> str:
         top = self._some(0.6, self._header, self._menu) + self._some(0.35, self._notice, self._advert)
-        column = self._article() + self._some(0.3, self._sharing, self._advert, self._sidebar, self._comments, self._form)
+        column = self._article()
+        column += self._some(0.3, self._sharing, self._advert, self._sidebar, self._comments, self._form)
         columns = [self._part("main", column) if self._chance(0.5) else column, self._some(0.5, self._sidebar)]
         self._rng.shuffle(columns)
+        if self._chance(0.05):
+            columns = ["<table><tr>", *(f"<td>{own}</td>" for own in columns), "</tr></table>"]
         page = top + self._framed("".join(columns)) + self._some(0.8, self._footer) + self._some(0.15, self._notice)
         page = f"<form><input type=hidden>{page}</form>" if self._chance(0.04) else self._framed(page)
         return f"<html><head><title>{self._words(2, 8)}</title></head><body>{page}</body></html>"
@@ -80,9 +84,11 @@ class _Page:
             rows = self._several(2, 4, lambda: f"<tr>{self._kept('td', 1, 4)}{self._kept('td', 1, 4)}</tr>")
             return f"<table>{rows}</table>"
         if kind == "quote":
-            return self._rng.choice(("<blockquote>{}</blockquote>", "<section>{}</section>")).format(self._kept("p", 5, 60))
+            outer, inner = self._rng.choice((("blockquote", "p"), ("section", "p"), ("figure", "figcaption")))
+            return f"<{outer}>{self._several(1, 3, lambda: self._kept(inner, 3, 60))}</{outer}>"
         if kind == "inset" and self._markup != "opaque":
-            return self._rng.choice((self._advert, self._sharing, self._sidebar, self._form, self._comments))()
+            insets = (self._advert, self._sharing, self._sidebar, self._form, self._comments, self._menu, self._footer)
+            return self._rng.choice(insets)()
         if kind == "short":
             return self._kept(self._rng.choice(("p", "p", "p", "pre", "div")), 1, self._rng.choice((1, 8)))
         return self._kept("h2", 1, 8) if kind == "h2" else self._kept("p", 12, 140)
@@ -91,7 +97,9 @@ class _Page:
         # The capital keeps a short block from being spelled like one of the others. No feature looks at case.
         self.main_text.append(self._words(least, most).capitalize())
         words = self.main_text[-1].split()
-        if len(words) > 3 and self._chance(0.3):
+        if self._markup == "semantic" and self._chance(0.04):
+            words = ["<a href=/x>", *words, "</a>"]
+        elif len(words) > 3 and self._chance(0.3):
             at = self._rng.randrange(len(words))
             words[at] = self._rng.choice(("<a href=/x>{}</a>", "<b>{}</b>", "<em>{}</em>")).format(words[at])
         return f"<{tag}>{' '.join(words)}</{tag}>"
@@ -99,7 +107,8 @@ class _Page:
     def _header(self) -> str:
         logo = self._rng.choice(("<h1><a href=/>{}</a></h1>", "<a href=/>{}</a>", "<div>{}</div>"))
         logo = "<h1>{}</h1>" if self._markup == "semantic" and self._chance(0.2) else logo
-        return self._part("header", logo.format(self._words(1, 3)) + self._some(0.4, lambda: self._line(3, 12), self._menu))
+        logo = logo.format(self._words(1, 3))
+        return self._part("header", logo + self._some(0.4, lambda: self._line(3, 12), self._menu))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(3))

@@ -43,8 +43,8 @@ def model(spark):
 
 def test_an_article_is_taken_from_among_every_kind_of_clutter(model):
     named = NEWS_PAGE
-    for tag, name in {"article": "post", "main": "content", "aside": "sidebar", "nav": "menu", "footer": "foot"}.items():
-        named = named.replace(f"<{tag}>", f'<div class="{name}">').replace(f"<{tag} ", "<div ").replace(f"</{tag}>", "</div>")
+    for tag, name in dict(article="post", main="content", aside="sidebar", nav="menu", footer="foot").items():
+        named = re.sub(rf"<(/?){tag}\b", r"<\1div", named.replace(f"<{tag}>", f'<div class="{name}">'))
     assert model.extract(Forest([NEWS_PAGE, named])) == ["\n".join(STORY)] * 2
 
 
