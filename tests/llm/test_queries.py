@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from moodmill.llm import byte_bpe, queries, queries_sql
+from moodmill.llm.__main__ import main
 from moodmill.llm.tables import read_table
 from moodmill.llm.vocabularies import vocabulary_path
 from tests.brute_force import read_rows
@@ -50,7 +51,7 @@ def test_suffix_array_dedup_matches_brute_force_while_executors_are_lost(spark,
     expected = brute_force.repeated_bytes(list(texts_of(small_dir).items()), 400)
     with losing_executors(spark):
         found = queries.suffix_array_dedup(spark, small_dir).collect()
-    assert bag(found) == bag((key, size, size - len(kept), len(spans), sha256(kept)) for key, size, spans, kept in expected)
+    assert bag(found) == bag((key, n, n - len(kept), len(spans), sha256(kept)) for key, n, spans, kept in expected)
 
 
 @pytest.mark.parametrize("query", [queries.suffix_array_dedup, queries.substring_dedup])
@@ -98,7 +99,8 @@ def test_toxicity_is_accurate_on_held_out_documents(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
     assert all(row.predicted == (row.score >= 0.5) for row in scored)
-    flagged = [mean(row.predicted for row in scored if row.held_out and labels.get(row.doc_id) == own) for own in (0, 1)]
+    held_out = [row for row in scored if row.held_out]
+    flagged = [mean(row.predicted for row in held_out if labels.get(row.doc_id) == own) for own in (0, 1)]
     assert flagged[0] < 0.02 and flagged[1] > 0.85
 
 
@@ -108,3 +110,13 @@ def test_held_out_labels_languages_and_sources_do_not_reach_the_scores(spark, sm
     read_table(spark, small_dir, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     original, altered = (bag(queries.toxicity_scores(spark, folder).collect()) for folder in (small_dir, str(tmp_path)))
     assert original == altered
+
+
+def test_the_command_line_writes_a_result_and_overwrites_none(spark, small_dir, tmp_path):
+    arguments = ["page_main_text", small_dir, str(tmp_path / "articles")]
+    main(arguments)
+    articles = spark.read.parquet(arguments[-1])
+    assert articles.dtypes == [("page_id", "bigint"), ("url", "string"), ("text", "string"), ("n_chars", "bigint")]
+    assert articles.where("n_chars > 0").count() == len(read_rows(small_dir, "pages"))
+    with pytest.raises(FileExistsError):
+        main(arguments)
