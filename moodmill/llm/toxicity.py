@@ -7,6 +7,7 @@ each document's worst window and fitting the network to those.
 """
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -26,7 +27,7 @@ from moodmill.sources.scratch import stage_table
 THRESHOLD = 0.5
 
 _GRAM_BYTES = (5, 7)
-_PUNCTUATION = "!\"'(),.:;?[]{}«»‘’“”„…¡¿"
+_PUNCTUATION = string.punctuation + "«»‘’“”„…¡¿"
 _BYTE_SYMBOLS = hash_all([bytes([byte]) for byte in range(256)])
 _CHUNK_BYTES = 512 << 10
 _WINDOWS_AT_ONCE = 192
@@ -169,7 +170,8 @@ class ToxicityModel:
             by_word = np.array([np.bincount(grid.ravel() + 1, own.ravel())[1:] for own in move], np.float32)
             for column, whole, spelled in zip(self._embeddings.T, *np.split(by_word, 2)):
                 np.add.at(column, word_rows, whole)
-                np.add.at(column, gram_rows.ravel(), np.tile(np.repeat(spelled / reading.sizes, reading.sizes), len(gram_rows)))
+                by_byte = np.repeat(spelled / reading.sizes, reading.sizes).astype(np.float32)
+                np.add.at(column, gram_rows.ravel(), np.tile(by_byte, len(gram_rows)))
         self._embeddings[-1] = 0
         return gradients
 

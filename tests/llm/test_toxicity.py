@@ -77,7 +77,8 @@ def test_training_sees_no_more_than_its_bound(training, monkeypatch):
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0)], 0), ([(1, 1), (2, 1), (3, 1)], 0.75)])
 def test_without_both_classes_every_text_scores_the_share_of_toxic_labels(spark, labels, score):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c")])
-    assert {row.score for row in score_toxicity(docs, ToxicityModel.fit(docs, labels_of(spark, labels))).collect()} == {score}
+    model = ToxicityModel.fit(docs, labels_of(spark, labels))
+    assert {row.score for row in score_toxicity(docs, model).collect()} == {score}
 
 
 def test_two_tiny_examples_are_enough_to_train(spark):
