@@ -25,17 +25,23 @@ WORD, NUMBER, NAME, UNIT = range(4)
 SHORTEST_ITEM = 4
 
 # Numbers that are spelled out.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"""
+NUMBER_WORDS = """
+zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
+"""
 # Units of money, proportion, length, mass, volume, speed, temperature and time.
-UNIT_WORDS = """$ € £ ¥ dollar dollars cent cents euro euros yen % percent mm cm m km meter meters metre metres kilometer
-kilometers kilometre kilometres centimeter centimeters inch inches ft foot feet yard yards mile miles mg g kg gram grams
-kilogram kilograms ton tons oz ounce ounces lb lbs pound pounds ml liter liters litre litres gallon gallons cup cups mph
-° degree degrees second seconds minute minutes hour hours day days week weeks month months year years"""
+UNIT_WORDS = """
+$ € £ ¥ dollar dollars cent cents euro euros yen % percent mm cm m km meter meters metre metres kilometer kilometers
+kilometre kilometres centimeter centimeters inch inches ft foot feet yard yards mile miles mg g kg gram grams
+kilogram kilograms ton tons oz ounce ounces lb lbs pound pounds ml liter liters litre litres gallon gallons cup cups
+mph ° degree degrees second seconds minute minutes hour hours day days week weeks month months year years
+"""
 # Words that are capitalised because they open a sentence, not because they are names.
-OPENING_WORDS = """a after all an and are as at but by calculate can did do does each every find for from given he her his
-how i if in is it its of on she so some suppose that the their then there these they this to was we what when where
-which while who why with you"""
+OPENING_WORDS = """
+a after all an and are as at but by calculate can did do does each every find for from given he her his how i if in
+is it its of on she so some suppose that the their then there these they this to was we what when where which while
+who why with you
+"""
 
 _KNOWN_KINDS = {
     word: kind
@@ -142,7 +148,9 @@ def contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The rows that `contamination` finds clean, with all their columns."""
     judged = contamination(docs, benchmark, id_col=id_col, text_col=text_col)
     return keep_rows(docs, judged.where(~F.col("contaminated")), id_col, text_col)

@@ -6,7 +6,7 @@ NAMES = {
     "apache": ("Apache License", "Apache License, Version 2.0", "Apache Software License", "Apache-2.0"),
     "bsd": ("BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
     "cc-by": ("Creative Commons Attribution", "Creative Commons Attribution 4.0 International", "CC BY", "CC-BY-4.0"),
-    "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "CC-BY-NC-4.0"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND"),
     "cc-by-nd": ("Creative Commons Attribution-NoDerivatives", "CC BY-ND", "CC-BY-ND-4.0"),
     "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "CC BY-SA", "CC-BY-SA-4.0"),
     "gfdl": ("GNU Free Documentation License", "GFDL", "GFDL-1.3"),
@@ -21,7 +21,9 @@ NAMES = {
 
 # For each family: sentences of its standard notices.
 NOTICES = {
-    "apache": ("You may not use this file except in compliance with the License. You may obtain a copy of the License at",),
+    "apache": (
+        "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
+    ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
@@ -39,8 +41,8 @@ NOTICES = {
         "General Public License as published by the Free Software Foundation",
     ),
     "isc": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted",
     ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -77,7 +79,7 @@ OPENINGS = (
     "Copyright (c) the authors.",
     "Use of this source code is governed",
 )
-CLOSINGS = ("", "version 2", "version 3", "3.0", "4.0", "or any later version", "License", "see the LICENSE file for details")
+CLOSINGS = ("", "version 2", "version 3", "3.0", "4.0", "or any later version", "License", "see the LICENSE file")
 
 # Sentences that use the words of licences without stating one.
 NEAR_MISSES = (

@@ -31,13 +31,15 @@ _UNKNOWN_OFFSETS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``classes`` begins with ``unknown``. Each class has its ``templates`` as lists of bigrams."""
+    """``classes`` begins with ``unknown``. Each class has its ``templates``, as lists of bigrams, and an intercept.
+
+    ``weights`` has those of each n-gram, in buckets by its hash, because Spark searches a map entry by entry.
+    """
 
     classes: list[str]
     templates: list[list[list[str]]]
-    intercepts: list[float]
-    # The weights of each n-gram, in buckets by its hash, because Spark searches a map entry by entry.
-    weights: list[dict[str, list[float]]]
+    intercepts: Sequence[float] = ()
+    weights: Sequence[dict[str, list[float]]] = ()
 
     @classmethod
     def fit(
@@ -53,23 +55,21 @@ class LicenceModel:
         """
         spark, templates = docs.sparkSession, templates or default_templates()
         classes = [UNKNOWN, *templates]
-        listed = [{"label": label, "text": text} for label, name in enumerate(classes) for text in templates.get(name, ())]
-        listed = _table(spark, listed, "label int, text string").select("label", _ngrams(_words(F.col("text"))).alias("grams"))
+        listed = [{"family": family, "text": text} for family, texts in templates.items() for text in texts]
+        listed = _table(spark, listed, "family string, text string").withColumn("grams", _ngrams(_words(F.col("text"))))
         listed = listed.withColumn("buckets", F.transform("grams", _bucket)).collect()
         buckets = {gram: bucket for row in listed for gram, bucket in zip(row.grams, row.buckets)}
+        model = cls(classes, [[_pairs(row.grams) for row in listed if row.family == family] for family in classes])
 
-        def weighted(intercepts: list[float], columns: list[list[float]]) -> LicenceModel:
-            weights = [{} for _ in range(_LOOKUP_BUCKETS)]
-            for (gram, bucket), column in zip(buckets.items(), columns):
-                weights[bucket][gram] = column
-            grams = [[_pairs(row.grams) for row in listed if row.label == label] for label in range(len(classes))]
-            return cls(classes, grams, intercepts, weights)
-
-        examples = weighted([], [])._examples(docs.select(F.col(text_col).alias("text")), templates, background_paragraphs)
+        examples = model._examples(docs.select(F.col(text_col).alias("text")), templates, background_paragraphs)
         vectoriser = CountVectorizerModel.from_vocabulary(list(buckets), "grams", "features", binary=True)
         trainer = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-4, standardization=False)
         fitted = trainer.fit(vectoriser.transform(examples.where(~F.col("held_out"))))
-        model = weighted(fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().T.tolist())
+
+        weights = [{} for _ in range(_LOOKUP_BUCKETS)]
+        for (gram, bucket), own in zip(buckets.items(), fitted.coefficientMatrix.toArray().T.tolist()):
+            weights[bucket][gram] = own
+        model = replace(model, intercepts=fitted.interceptVector.toArray().tolist(), weights=weights)
         return model._calibrated(examples.where("held_out"))
 
     def classify(self, paragraph: Column) -> Column:
@@ -117,7 +117,8 @@ class LicenceModel:
         heat, shift = F.col("trial")[0], F.col("trial")[1]
         moved = F.transform("logits", lambda logit, index: logit / heat + F.when(index == 0, shift).otherwise(0))
         loss = _let(moved, lambda logits: -_log_probability(logits, logits[F.col("label")]))
-        temperature, offset = trials.groupBy("trial").agg(F.avg(loss).alias("loss")).orderBy("loss", "trial").first().trial
+        losses = trials.groupBy("trial").agg(F.avg(loss).alias("loss"))
+        temperature, offset = losses.orderBy("loss", "trial").first().trial
         intercepts = [value / temperature + offset * (label == 0) for label, value in enumerate(self.intercepts)]
         weights = [{gram: [value / temperature for value in row] for gram, row in own.items()} for own in self.weights]
         return replace(self, intercepts=intercepts, weights=weights)
@@ -178,7 +179,8 @@ def _paragraphs(text: Column) -> Column:
 
 
 def _words(paragraph: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\d]+"), 0)
+    one_spelling = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(one_spelling, F.lit(r"[\p{L}\d]+"), 0)
 
 
 def _ngrams(words: Column) -> Column:
@@ -205,7 +207,8 @@ def _closest(templates: Column, grams: Column) -> Column:
 
 
 def _log_probability(logits: Column, chosen: Column) -> Column:
-    return _let(chosen, lambda own: -F.log(F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - own))))
+    odds_against = _let(chosen, lambda own: F.aggregate(logits, F.lit(0.0), lambda total, x: total + F.exp(x - own)))
+    return -F.log(odds_against)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

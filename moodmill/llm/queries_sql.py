@@ -36,7 +36,7 @@ GROUP BY doc_id
 JACCARD_GROUPS = f"""
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(list[i : i + 3], ' ') FOR i IN generate_series(1, greatest(len(list) - 3, 1))]) AS shingle
+        unnest([array_to_string(list[i:i + 3], ' ') FOR i IN generate_series(1, greatest(len(list) - 3, 1))]) AS shingle
     FROM (SELECT doc_id, {_WORDS.format(_ASCII_LOWER)} AS list FROM documents)
     WHERE len(list) > 0
 ), sizes AS (

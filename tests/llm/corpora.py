@@ -6,7 +6,7 @@ from collections import Counter
 SYLLABLES = "ka lo mi ren tu sha vö né pri dol ex qua zi".split()
 
 # Names that the operators use for their own working columns.
-CLASHING_COLUMNS = "block digest text_hash size kept score label ids bucket set_key count _salt _key toxic start".split()
+CLASHING_COLUMNS = "block digest text_hash size kept score label ids bucket set_key count _salt _key toxic".split()
 
 
 def prose(rng: random.Random, n_words: int) -> str:

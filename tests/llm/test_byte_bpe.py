@@ -17,7 +17,8 @@ def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def encoder_of(ranks: dict[bytes, int]) -> byte_bpe.Encoder:
-    return byte_bpe.Encoder(duckdb.connect(config={"threads": 1}), ranks, byte_bpe.merge_table(ranks), byte_bpe.SPLIT_PATTERN)
+    database = duckdb.connect(config={"threads": 1})
+    return byte_bpe.Encoder(database, ranks, byte_bpe.merge_table(ranks), byte_bpe.SPLIT_PATTERN)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def test_any_text_is_encoded_like_the_library_does(both_encoders, texts):
 def test_very_long_words_are_encoded_exactly(both_encoders):
     ours, theirs = both_encoders
     rng = random.Random(0)
-    words = ["a" * 200_001, "-" * 5003, " " * 3000, "语言" * 900, prose(rng, 600).replace(" ", ""), "ab" * 700 + "=" * 999]
+    words = ["a" * 200_001, "-" * 5003, " " * 3000, "语言" * 900, "ab" * 700 + "=" * 999]
+    words.append(prose(rng, 600).replace(" ", ""))
     assert ours.encode(words).to_pylist() == [theirs.encode_ordinary(word) for word in words]
 
 
@@ -69,7 +71,8 @@ def test_stored_ids_are_decoded_and_unknown_ones_give_null(spark, both_encoders)
     rows = [(1, ids), (1, ids[::-1]), (None, None), (3, []), (4, [5, 10**6]), (5, [None, 5])]
     found = byte_bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), vocabulary_path(BYTE_RANKS))
     backwards = both_encoders[1].decode_bytes(ids[::-1])
-    assert bag(found.collect()) == bag([(1, "Grüße 😀".encode()), (1, backwards), (None, b""), (3, b""), (4, None), (5, None)])
+    expected = [(1, "Grüße 😀".encode()), (1, backwards), (None, b""), (3, b""), (4, None), (5, None)]
+    assert bag(found.collect()) == bag(expected)
 
 
 def test_no_rows_give_no_rows(spark):

@@ -16,7 +16,8 @@ SERIES = "Continue: 2, 3, 5, 7, 11, 13, 17, 19, 23"
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = [(1, TRIP), (1, TRIP), (2, RIDDLE), (3, SERIES), (4, None), (5, ""), (6, "Why not?"), (None, "an item that has no id")]
+    items = [(1, TRIP), (1, TRIP), (2, RIDDLE), (3, SERIES), (4, None), (5, ""), (6, "Why not?")]
+    items.append((None, "an item that has no id"))
     return spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "0 AS doc_id", "0 AS template")
 
 
@@ -40,7 +41,8 @@ def test_leaks_are_found_in_any_dress_and_lookalikes_are_left(spark, benchmark):
     }
     rows = [(key, f"{prose(rng, 30)} {text} {prose(rng, 5)}") for key, (text, *_) in enumerate(cases.values())]
     found = sorted(contamination(documents(spark, rows), benchmark).collect())
-    assert {name: (row.contaminated, row.n_items, row.item_id, row.reparameterised) for name, row in zip(cases, found)} == {
+    verdicts = [(row.contaminated, row.n_items, row.item_id, row.reparameterised) for row in found]
+    assert dict(zip(cases, verdicts)) == {
         name: (item is not None, int(item is not None), item, changed) for name, (_, item, changed) in cases.items()
     }
     assert (found[0].coverage, found[-1].coverage) == (1, 0)

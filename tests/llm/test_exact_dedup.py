@@ -19,13 +19,14 @@ def test_matches_brute_force(spark):
     long_text = prose(random.Random(0), 600_000)
     rows = repetitive_rows(0) + odd_rows() + [(20, long_text + "a"), (21, long_text + "b"), (22, long_text + " a")]
     found = exact_duplicates(documents(spark, rows), bucket_bytes=500_000).collect()
-    assert bag((row.doc_id, row.keep_id, row.group_size, row.digest) for row in found) == bag(brute_force.exact_groups(rows))
+    assert bag((*row[:3], row.digest) for row in found) == bag(brute_force.exact_groups(rows))
     assert bag(row.digest for row in found if row.kept) == bag({row.digest for row in found})
     assert all(row.doc_id == row.keep_id for row in found if row.kept)
 
 
 def test_the_longest_copy_stays_then_the_first_and_only_once(spark):
-    rows = [(1, "ab"), (3, "a b"), (3, "a b"), (4, "a\tb"), (None, "a\nb"), (5, "a\xa0b"), (6, "AB"), (7, None), (8, "")]
+    rows = [(1, "ab"), (3, "a b"), (3, "a b"), (4, "a\tb"), (None, "a\nb")]
+    rows += [(5, "a\xa0b"), (6, "AB"), (7, None), (8, "")]
     docs = documents(spark, rows)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns

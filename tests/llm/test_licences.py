@@ -68,7 +68,8 @@ def test_odd_rows_and_empty_tables(spark):
 def test_own_templates_can_be_learnt_without_any_document(spark):
     model = LicenceModel.fit(documents(spark, []), {"house": ["for use inside Example Ltd only"]})
     assert scan_licences(documents(spark, []), model).collect() == []
-    assert scan_licences(documents(spark, [(1, "This memo is for use inside Example Ltd only.")]), model).first().family == "house"
+    memo = documents(spark, [(1, "This memo is for use inside Example Ltd only.")])
+    assert scan_licences(memo, model).first().family == "house"
 
 
 def test_a_scan_runs_no_python_and_shuffles_nothing(spark, model, small_dir, capsys):

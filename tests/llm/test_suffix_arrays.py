@@ -25,7 +25,7 @@ def test_matches_brute_force_in_any_layout(spark, length, layout):
 
 
 def test_a_match_must_be_long_enough_and_lie_within_one_text(spark):
-    rows = [(1, "<0123456789>"), (2, "[0123456789]"), (3, "(abcdefghi)"), (4, "{abcdefghi}"), (5, "01234"), (6, "56789")]
+    rows = list(enumerate(["<0123456789>", "[0123456789]", "(abcdefghi)", "{abcdefghi}", "01234", "56789"], 1))
     found = {row.doc_id: row.kept for row in remove_repeated_bytes(documents(spark, rows), 10).collect()}
     assert found == {1: b"<>", 2: b"[]", 3: b"(abcdefghi)", 4: b"{abcdefghi}", 5: b"01234", 6: b"56789"}
 

@@ -19,7 +19,7 @@ from moodmill.llm.token_counts import (
 from moodmill.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
-FRAGMENTS = [" ", "  ", " " * 15, "▁", "the", "ing", "a", "aaaa", "==", "-" * 7, "\r", "\n", ");", "<s>", "<0x41>", "語", "𝔘"]
+FRAGMENTS = [" ", "  ", " " * 15, "\r", "\n", *"▁ the ing a aaaa == ------- ); <s> <0x41> 語 𝔘".split()]
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +50,13 @@ def test_truncation_and_budget_questions_are_answered_from_the_stored_table(spar
     text = "International  cooperation, naïvely 😀!"
     counts = [count(text[:end]) for end in range(len(text) + 1)]
     assert counts != sorted(counts)
-    prefix_token_counts(documents(spark, [(1, text)]), vocabulary_path(PIECE_MODEL)).write.parquet(str(tmp_path / "table"))
+    table = prefix_token_counts(documents(spark, [(1, text)]), vocabulary_path(PIECE_MODEL))
+    table.write.parquet(str(tmp_path / "table"))
 
     limits = [None, -1, *range(len(text) + 3)]
     asked = spark.read.parquet(str(tmp_path / "table")).withColumn("limit", F.explode(F.lit(limits)))
-    answers = asked.select("limit", *(ask("prefix_steps", asked["limit"]) for ask in (tokens_in_prefix, longest_prefix_within)))
+    questions = (tokens_in_prefix, longest_prefix_within)
+    answers = asked.select("limit", *(ask("prefix_steps", asked["limit"]) for ask in questions))
     expected = [(n, count(text[:n]), max(end for end, own in enumerate(counts) if own <= n)) for n in limits[2:]]
     assert bag(answers.collect()) == bag([(None, None, None), (-1, 0, 0), *expected])
 
