@@ -26,6 +26,7 @@ class StoredTable:
         self._spark = spark
         self._path = path
         self._schema: StructType | None = None
+        self._highest: dict[str, int] = {}
 
     @property
     def checkpoint(self) -> str:
@@ -34,7 +35,16 @@ class StoredTable:
 
     def holds(self, version: int) -> bool:
         """Whether the batch of this version has been written in full."""
-        return bool(self._complete(_BATCH, version))
+        return self._holds(_BATCH, version)
+
+    def _holds(self, kind: str, version: int) -> bool:
+        return version <= self._highest_begun(kind) and bool(self._complete(kind, version))
+
+    def _highest_begun(self, kind: str) -> int:
+        """No folder has a higher version. The writer keeps track of it, so that a long stream need not list them."""
+        if kind not in self._highest:
+            self._highest[kind] = max(self._complete(kind), default=-1)
+        return self._highest[kind]
 
     def _complete(self, kind: str, version: int | None = None) -> dict[int, str]:
         """The complete folders of a kind by version: all of them, or only the one asked for."""
@@ -44,7 +54,8 @@ class StoredTable:
         return {int(folder.split("-")[-2]): folder for folder in folders}
 
     def _write_once(self, rows: DataFrame, kind: str, version: int) -> None:
-        if not self._complete(kind, version):
+        if not self._holds(kind, version):
+            self._highest[kind] = max(self._highest[kind], version)
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(f"{self._path}/{kind}-{version:09d}-{uuid.uuid4().hex}")
             self._schema = rows.schema
@@ -92,7 +103,7 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace the rows, which hold each key once, unless this version is already there."""
         self._write_once(rows, _BATCH, version)
-        if version + 1 - max(self._complete(_SNAPSHOT), default=0) >= self._compact_after:
+        if version + 1 - max(self._highest_begun(_SNAPSHOT), 0) >= self._compact_after:
             self._write_once(self.read(), _SNAPSHOT, self.next_version())
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.jobs.labelled_store import LabelledTweets
+from moodmill.sources import stored_tables
 from moodmill.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from moodmill.sources.stored_tables import AppendTable, KeyedTable
 from tests.comparison import rows_of
@@ -75,6 +76,16 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (0,), (1,), (1,)]
 
 
+def test_new_batches_do_not_list_the_earlier_ones(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), key=("id",))
+    table.upsert(spark.range(1), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(stored_tables, "find_files", None)
+        assert not table.holds(1)
+        table.upsert(spark.range(2), 1)
+    assert table.holds(1) and rows_of(table.read()) == [(0,), (1,)]
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
