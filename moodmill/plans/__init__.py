@@ -1,7 +1,6 @@
 """Ready-made queries over a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-The tables are described in `moodmill.sources.tables`. A query that stores something writes it to a
-new folder in the shared space; call the job underneath to choose the path. Where SQL can state a
-query's result, a ``*_sql`` module beside it holds that statement for DuckDB, and the tests compare
-the two.
+The tables are described in `moodmill.sources.tables`. A query that stores something takes a path for
+it, and otherwise writes to a new folder in the shared space. Where SQL can state a query's result, a
+``*_sql`` module beside it holds that statement for DuckDB, and the tests compare the two.
 """
