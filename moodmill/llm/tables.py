@@ -1,15 +1,12 @@
-"""The corpus tables of a data folder, each stored as ``<folder>/<name>.parquet``."""
+"""The corpus tables of a data folder, each stored as ``<folder>/<name>.parquet``.
 
-from pyspark.sql import DataFrame, SparkSession
+``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic``; ``benchmark`` has ``item_id`` and
+``text``; ``pages`` has ``page_id``, ``url`` and ``html``.
+"""
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with whatever further columns it has, which the filters pass on."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
