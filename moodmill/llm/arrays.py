@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -25,6 +25,12 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
     for batch in batches:
         for rows in bounded_slices(byte_lengths(batch["text"]), limit):
             yield batch[rows]
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Spark reuses its Python workers, which would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

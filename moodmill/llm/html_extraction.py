@@ -16,13 +16,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.arrays import bounded_slices, byte_lengths, text_chunks
+from moodmill.llm.arrays import CHUNK_BYTES, bounded_slices, byte_lengths, text_chunks
 from moodmill.llm.corpus import utf8
 from moodmill.llm.dom import Forest
 from moodmill.sources.scratch import materialize, scratch_path
 
-_CHUNK_BYTES = 2 << 20
-
 # A leaf's log-odds, or a split as (feature, threshold, tree up to the threshold, tree above it).
 Tree = float | tuple
 
@@ -67,7 +65,7 @@ class MainTextModel:
 
         @F.arrow_udf("string")
         def extract_batch(pages: pa.Array) -> pa.Array:
-            chunks = (_forest(pages[some]) for some in bounded_slices(byte_lengths(pages), _CHUNK_BYTES))
+            chunks = (_forest(pages[some]) for some in bounded_slices(byte_lengths(pages), CHUNK_BYTES))
             return pa.array([text for forest in chunks for text in self.extract(forest)], pa.string())
 
         return extract_batch(utf8(F.col(html) if isinstance(html, str) else html))
@@ -121,7 +119,7 @@ def _forest(pages: pa.Array) -> Forest:
 
 def _labelled_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node's features, and whether its subtree has a run that is a line of the page's main text."""
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches):
         forest, is_main = _forest(chunk["text"]), []
         for main_text, (start, stop) in zip(chunk["main_text"].to_pylist(), pairwise(forest.offsets)):
             unmatched = Counter(main_text.decode(errors="replace").split("\n"))

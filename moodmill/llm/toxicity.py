@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm import gru
-from moodmill.llm.arrays import Words, bounded_slices, byte_lengths, hash_all, offsets_of, ranges, window_hashes
+from moodmill.llm.arrays import (
+    Words,
+    bounded_slices,
+    byte_lengths,
+    hash_all,
+    offsets_of,
+    ranges,
+    release_memory,
+    window_hashes,
+)
 from moodmill.llm.corpus import select_texts, utf8
 from moodmill.sources.scratch import stage_table
 
@@ -92,7 +101,7 @@ class ToxicityModel:
         chosen = _draw(labelled, 0, settings.sample_bytes // 2).union(_draw(labelled, 1, settings.sample_bytes // 2))
         sample = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"])
         model = cls.from_texts(*_texts_by_class(sample), toxic / (total + 1), settings)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return model
 
     @classmethod
@@ -128,6 +137,7 @@ class ToxicityModel:
                 prior = math.log(self.toxic_share / (1 - self.toxic_share))
                 chances = gru.sigmoid(self._logits(reading, starts, stops, self._odds).astype(float) + prior)
             np.maximum.at(scores[some], owners, chances)
+            release_memory()
         return scores
 
     def _train(self, classes: list[pa.Array], counts: np.ndarray) -> None:
