@@ -54,8 +54,8 @@ class ToxicitySettings:
     stride: int = 96
     embedding: int = 4
     hidden: int = 8
-    rounds: int = 3
-    steps_per_round: int = 50
+    passes: int = 3
+    steps_per_pass: int = 50
     batch: int = 64
     learning_rate: float = 0.02
     embedding_rate: float = 0.03
@@ -146,10 +146,10 @@ class ToxicityModel:
         optimiser = gru.Adam(self.weights)
         # A training document gets the log-odds of the others, as a new document will.
         odds = [_log_odds(counts, without) for without in ((1, 0), (0, 1))]
-        for round_number in range(settings.rounds):
-            worst = [pa.array(list(self._worst_windows(*own, round_number > 0))) for own in zip(classes, odds)]
-            for step in range(settings.steps_per_round):
-                left = 1 - (round_number + step / settings.steps_per_round) / settings.rounds
+        for done in range(settings.passes):
+            worst = [pa.array(list(self._worst_windows(*own, done > 0))) for own in zip(classes, odds)]
+            for step in range(settings.steps_per_pass):
+                left = 1 - (done + step / settings.steps_per_pass) / settings.passes
                 batch = [_Reading(own.take(rng.integers(len(own), size=settings.batch // 2))) for own in worst]
                 optimiser.step(self._learn(batch, odds, left), left * settings.learning_rate)
 

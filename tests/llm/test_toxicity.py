@@ -10,7 +10,7 @@ from tests.llm.corpora import bag, documents, odd_rows, prose
 
 # Insults made up for these tests.
 INSULTS = ["blockheaded", "muttonbrain", "gormless"]
-QUICK = ToxicitySettings(window=32, stride=24, rounds=2, steps_per_round=60)
+QUICK = ToxicitySettings(window=32, stride=24, passes=2, steps_per_pass=60)
 
 
 def insulting(rng: random.Random, n_words: int) -> str:
