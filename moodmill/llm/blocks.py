@@ -3,63 +3,96 @@
 Repeat detection makes several passes over the texts and moves up to one record per word between them. The texts
 are shuffled once, into blocks, and Spark reuses that shuffle for each pass. A block always lays out its rows in
 the same order, so a record points into a text by block and offset, and a retried task finds the same offsets.
-Records with one destination travel as a compressed parcel, which saves the cost of a Spark row for each.
+Records with one destination share a Spark row, their parcel. The larger the corpus, the fewer they are, so a parcel
+costs no more than a plain row: it has no header, and Python touches only those that are worth compressing.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.arrays import mix, run_starts
+from moodmill.llm.arrays import byte_lengths, mix, offsets_of, run_starts
 from moodmill.llm.corpus import group_count, salted_join, select_texts, with_text_hash
 from moodmill.sources.scratch import stage_table
 
 BLOCK_BYTES = 4 << 20
-PARCELS = "receiver int, sender int, kind string, size long, payload binary"
+PARCELS = "receiver int, sender int, kind tinyint, compressed boolean, numbers binary, strings binary"
 LAST_ID = np.iinfo(np.int64).max
 
-_PARCEL_SCHEMA = pa.schema(
-    {"receiver": pa.int32(), "sender": pa.int32(), "kind": pa.string(), "size": pa.int64(), "payload": pa.binary()}
-)
+_COMPRESSED_FROM_BYTES = 256
 _ROW_OVERHEAD_BYTES = 64
 _SHARD_FINGERPRINTS = 1_000_000
 
 
 class Records:
-    """One kind of record: its columns, and how to pack it into parcels and back."""
+    """One kind of record, and how to pack it into parcels and back. Kinds that travel together need different numbers.
 
-    def __init__(self, kind: str, **columns: pa.DataType):
-        self._kind = kind
-        self._schema = pa.schema(columns)
+    A record has ``numbers`` of the given NumPy types, and bytes of any length if a ``string`` column is named.
+    """
+
+    def __init__(self, kind: int, string: str | None = None, **numbers: type):
+        self._kind, self._string, self._numbers = kind, string, list(numbers)
+        self._dtype = np.dtype([*numbers.items(), *([("length", np.int32)] if string else [])])
 
     def pack(self, sender: int, receivers: np.ndarray, **columns) -> pa.Table:
         """One parcel per receiver, with its records in the order given."""
         order = np.argsort(receivers, kind="stable")
-        receivers, records = receivers[order], pa.record_batch(columns, self._schema).take(order)
-        starts = run_starts(receivers)
-        plain = [records[start:stop].serialize() for start, stop in pairwise([*starts.tolist(), len(order)])]
-        parcels = {
-            "receiver": receivers[starts],
-            "sender": [sender] * len(plain),
-            "kind": [self._kind] * len(plain),
-            "size": list(map(len, plain)),
-            "payload": [pa.compress(buffer, "zstd", asbytes=True) for buffer in plain],
-        }
-        return pa.table(parcels, _PARCEL_SCHEMA)
+        bounds = np.append(run_starts(receivers[order]), len(order))
+        records = np.empty(len(order), self._dtype)
+        for name in self._numbers:
+            records[name] = columns[name][order]
+        strings = _cut(b"", np.zeros_like(bounds))
+        if self._string:
+            ordered = pa.array(columns[self._string], pa.binary()).take(order)
+            records["length"] = byte_lengths(ordered)
+            strings = _cut(_joined(ordered), offsets_of(records["length"])[bounds])
+        numbers = _cut(records.tobytes(), bounds * records.itemsize)
+
+        large = pa.array(byte_lengths(numbers) + byte_lengths(strings) >= _COMPRESSED_FROM_BYTES)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pa.table(
+            {
+                "receiver": receivers[order[bounds[:-1]]].astype(np.int32),
+                "sender": np.full(len(large), sender, np.int32),
+                "kind": np.full(len(large), self._kind, np.int8),
+                "compressed": large,
+                "numbers": _recoded(numbers, large, compress),
+                "strings": _recoded(strings, large, compress) if self._string else strings,
+            }
+        )
 
     def unpack(self, parcels: pa.Table) -> pa.Table:
         """The records of this kind, ordered by the added column ``sender``."""
-        own = sorted((row for row in parcels.to_pylist() if row["kind"] == self._kind), key=lambda row: row["sender"])
-        batches = [
-            pa.ipc.read_record_batch(pa.decompress(row["payload"], row["size"], "zstd"), self._schema) for row in own
-        ]
-        senders = np.repeat(np.array([row["sender"] for row in own], np.int32), list(map(len, batches)))
-        return pa.Table.from_batches(batches, self._schema).append_column("sender", pa.array(senders))
+        own = parcels.filter(pc.equal(parcels["kind"], self._kind)).sort_by("sender")
+        large, expand = own["compressed"].combine_chunks(), zstandard.ZstdDecompressor().decompress
+        numbers = _recoded(own["numbers"].combine_chunks(), large, expand)
+        records = np.frombuffer(_joined(numbers), self._dtype)
+        columns = {name: records[name].copy() for name in self._numbers}
+        if self._string:
+            strings = _recoded(own["strings"].combine_chunks(), large, expand)
+            columns[self._string] = _cut(_joined(strings), offsets_of(records["length"]))
+        senders = np.repeat(own["sender"].to_numpy(), byte_lengths(numbers) // records.itemsize)
+        return pa.table(columns | {"sender": senders})
+
+
+def _cut(data: bytes | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    narrow = pa.array(offsets).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, narrow.buffers()[1], pa.py_buffer(data)])
+
+
+def _joined(pieces: pa.Array) -> pa.Buffer:
+    whole = pa.ListArray.from_arrays([0, len(pieces)], pieces)
+    return pc.binary_join(whole, pa.scalar(b"", pieces.type))[0].as_buffer()
+
+
+def _recoded(pieces: pa.Array, chosen: pa.Array, recode: Callable[[bytes], bytes]) -> pa.Array:
+    return pc.replace_with_mask(pieces, chosen, pa.array(map(recode, pieces.filter(chosen).to_pylist()), pieces.type))
 
 
 def numpy_columns(table: pa.Table, *names: str) -> list[np.ndarray]:
@@ -98,7 +131,10 @@ Parsed = TypeVar("Parsed", bound=Fingerprinted)
 
 
 class TextBlocks:
-    """The rows of a corpus, dealt into blocks by a hash of id and text, so that a group of copies is spread out."""
+    """The rows of a corpus, dealt into blocks by a hash of id and text, so that a group of copies is spread out.
+
+    ``docs`` is read more than once, and must give the same rows each time.
+    """
 
     def __init__(self, docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES):
         texts = with_text_hash(select_texts(docs, id_col, text_col))
@@ -151,8 +187,8 @@ class TextBlocks:
         return self._rows.toDF(*self._rows.columns).groupBy("block")
 
 
-_TALLIES = Records("tally", key=pa.uint32(), count=pa.uint32())
-_TOTALS = Records("total", total=pa.uint32())
+_TALLIES = Records(0, key=np.uint32, count=np.uint32)
+_TOTALS = Records(0, total=np.uint32)
 
 
 def _short_keys(fingerprints: np.ndarray, shards: int) -> np.ndarray:

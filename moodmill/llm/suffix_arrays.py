@@ -41,10 +41,9 @@ _DIGESTS_AT_ONCE = 400_000
 _WINDOWS_AT_ONCE = 500_000
 
 # ``context`` holds consecutive windows from block offset ``start`` on; their anchor is ``lead`` bytes into it.
-_CONTEXT = {"start": pa.int64(), "lead": pa.int32(), "context": pa.binary()}
-_SUFFIXES = Records("suffix", **_CONTEXT)
-_DIGESTS = Records("digest", **_CONTEXT)
-_SPANS = Records("span", start=pa.int64(), stop=pa.int64())
+_SUFFIXES = Records(0, "context", start=np.int64, lead=np.int32)
+_DIGESTS = Records(1, "context", start=np.int64, lead=np.int32)
+_SPANS = Records(2, start=np.int64, stop=np.int64)
 
 
 def remove_repeated_bytes(

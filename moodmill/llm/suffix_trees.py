@@ -44,8 +44,8 @@ _SAMPLES_PER_GROUP = 64
 _FREQUENT_SAMPLES = 16
 
 # ``start`` is a word offset in the sending block; ``order`` is the id of the document there.
-_SUFFIXES = Records("suffix", start=pa.int32(), order=pa.int64(), words=pa.binary())
-_REPEATS = Records("repeat", start=pa.int32())
+_SUFFIXES = Records(0, "words", start=np.int32, order=np.int64)
+_REPEATS = Records(1, start=np.int32)
 
 
 def remove_repeated_words(
@@ -75,7 +75,8 @@ def remove_repeated_words(
     def search(group: int, parcels: pa.Table) -> pa.Table:
         suffixes = _SUFFIXES.unpack(parcels)
         symbols = Words(suffixes["words"].combine_chunks()).codes.reshape(-1, window)
-        later = suffixes.select(["start", "sender"]).filter(SuffixTree(symbols).later_leaves(suffixes["order"].to_numpy()))
+        is_later = SuffixTree(symbols).later_leaves(suffixes["order"].to_numpy())
+        later = suffixes.select(["start", "sender"]).filter(is_later)
         owners, starts = numpy_columns(pa.concat_tables([later, _REPEATS.unpack(parcels)]), "sender", "start")
         return _REPEATS.pack(group, owners, start=starts)
 
@@ -85,7 +86,8 @@ def remove_repeated_words(
         PARCELS,
         bytes_per_fingerprint=_BYTES_PER_WORD * (window // 2 + 2) / 2,
     )
-    schema = "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, stop: long>>, kept_text binary"
+    spans = "array<struct<start: long, stop: long>>"
+    schema = f"doc_id long, n_words long, n_removed long, repeats {spans}, kept_text binary"
     cut = blocks.receive(deliver(suffixes, search), lambda block, repeats: _cut(block, repeats, window), schema)
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
@@ -190,20 +192,23 @@ def _cut(block: Block, parcels: pa.Table, window: int) -> pa.Table:
     words = Words(block.texts)
     sizes = np.diff(words.offsets)
     starts = _REPEATS.unpack(parcels)["start"].to_numpy()
-    removed = covered(starts, starts + window, len(words.codes)) | np.repeat(block.later_copy & (sizes >= window), sizes)
+    removed = covered(starts, starts + window, len(words.codes))
+    removed |= np.repeat(block.later_copy & (sizes >= window), sizes)
 
     gone = np.flatnonzero(removed)
     owners = words.owners(gone)
     firsts = run_starts(gone + owners - np.arange(len(gone)))
     first_words = gone[firsts] - words.offsets[owners[firsts]]
-    spans = pa.StructArray.from_arrays([first_words, first_words + np.diff(firsts, append=len(gone))], ["start", "stop"])
+    stops = first_words + np.diff(firsts, append=len(gone))
+    spans = pa.StructArray.from_arrays([first_words, stops], ["start", "stop"])
     gone_before = gone.searchsorted(words.offsets)
+    kept = _joined(words.vocabulary.take(words.codes[~removed]), words.offsets - gone_before)
     return pa.table(
         {
             "doc_id": block.ids,
             "n_words": sizes,
             "n_removed": np.diff(gone_before),
             "repeats": pa.ListArray.from_arrays(gone[firsts].searchsorted(words.offsets).astype(np.int32), spans),
-            "kept_text": _joined(words.vocabulary.take(words.codes[~removed]), words.offsets - gone_before).cast("binary"),
+            "kept_text": kept.cast(pa.binary()),
         }
     )
