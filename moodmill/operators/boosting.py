@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.arrays import expand_copies
 from moodmill.operators.features import hashed_vectors, labeled_vectors
-from moodmill.operators.splitting import TRAIN, in_split
+from moodmill.operators.splitting import TRAIN, VALID, in_split
 from moodmill.sources.scratch import materialize
 from moodmill.sources.tree_models import with_trees
 
@@ -71,12 +71,6 @@ class Ensemble:
             return self.origin
         return with_trees(spark, self.origin, self.trees[:n_trees], self.weights[:n_trees])
 
-    def vote(self, vectors: DataFrame) -> tuple[DataFrame, list[Column]]:
-        """The rows with every tree's vote, and their margin after each tree."""
-        for index, tree in enumerate(self.trees):
-            vectors = tree.transform(vectors, {tree.predictionCol: f"vote_{index}"})
-        return vectors, list(accumulate(weight * F.col(f"vote_{index}") for index, weight in enumerate(self.weights)))
-
 
 # The usual ensemble, and the larger one of the keyword job and the experiments that repeat it.
 STANDARD_TREES = TreeSettings()
@@ -90,21 +84,31 @@ def train_gbt(
     return _estimator(settings).fit(_training_rows(examples, settings, allow_one_class))
 
 
-def growing_ensembles(examples: DataFrame, settings: TreeSettings = STANDARD_TREES) -> Iterator[Ensemble]:
-    """The ensembles of 1 to ``n_trees`` trees. A tree is fitted only when its ensemble is asked for.
+def growing_ensembles(examples: DataFrame, settings: TreeSettings) -> Iterator[tuple[Ensemble, DataFrame]]:
+    """The ensembles of 1 to ``n_trees`` trees on the ``train`` split. A tree is fitted only when it is asked for.
 
-    Spark's trainer cannot be resumed, so each further tree is a regression on the gradient of the loss so far.
+    Each comes with its ``prediction`` and ``log_loss`` for the ``valid`` split. Spark's trainer cannot be
+    resumed, so each further tree is a regression on the gradient of the loss so far.
     """
-    rows = _training_rows(examples, settings, allow_one_class=False)
-    ensemble = Ensemble.of(_estimator(settings).setMaxIter(1).fit(rows))
-    yield ensemble
+    train = _training_rows(examples.where(in_split(TRAIN)), settings, allow_one_class=False)
+    valid = labeled_vectors(examples.where(in_split(VALID)), settings.width).select("split", "label", "features")
+    train, valid = (rows.withColumn("margin", F.lit(0.0)) for rows in (train, valid))
     regressor = DecisionTreeRegressor(labelCol="residual", maxDepth=settings.max_depth, seed=settings.seed)
     sign = 2 * F.col("label") - 1
-    for _ in range(1, settings.n_trees):
-        voted, margins = ensemble.vote(rows)
-        tree = regressor.fit(voted.withColumn("residual", 4 * sign / (1 + F.exp(2 * sign * margins[-1]))))
+
+    def after_last_tree(rows: DataFrame) -> DataFrame:
+        margin = F.col("margin") + ensemble.weights[-1] * F.col("prediction")
+        return materialize(ensemble.trees[-1].transform(rows).withColumn("margin", margin).drop("prediction"))
+
+    ensemble = Ensemble.of(_estimator(settings).setMaxIter(1).fit(train))
+    while True:
+        valid = after_last_tree(valid)
+        yield ensemble, _judge_margins(valid)
+        if len(ensemble.trees) == settings.n_trees:
+            return
+        train = after_last_tree(train)
+        tree = regressor.fit(train.withColumn("residual", 4 * sign / (1 + F.exp(2 * sign * F.col("margin")))))
         ensemble = Ensemble(ensemble.origin, [*ensemble.trees, tree], [*ensemble.weights, settings.learning_rate])
-        yield ensemble
 
 
 def predict_labels(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -124,24 +128,17 @@ def fit_and_predict(examples: DataFrame, settings: TreeSettings = STANDARD_TREES
     return predict_labels(train_gbt(examples.where(in_split(TRAIN)), settings), examples)
 
 
-def staged_predictions(ensemble: Ensemble, examples: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def staged_predictions(model: GBTClassificationModel, examples: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Each example's ``split`` and ``label``, with the ``prediction`` and ``log_loss`` of the first ``n_trees``.
 
     Boosting never revisits a tree, so this describes the ensembles of all these ``lengths`` without fitting them.
     """
-    vectors = hashed_vectors(examples.select("split", "label", "tokens"), ensemble.origin.numFeatures)
-    votes, margins = ensemble.vote(vectors)
+    votes = hashed_vectors(examples.select("split", "label", "tokens"), model.numFeatures)
+    for index, tree in enumerate(model.trees):
+        votes = tree.transform(votes, {tree.predictionCol: f"vote_{index}"})
+    margins = list(accumulate(weight * F.col(f"vote_{index}") for index, weight in enumerate(model.treeWeights)))
     stages = [F.struct(F.lit(length).alias("n_trees"), margins[length - 1].alias("margin")) for length in lengths]
-    staged = votes.select("split", "label", F.inline(F.array(*stages)))
-    # The model's probability of label 1 is the logistic function of twice the margin.
-    log_odds_of_label = 2 * F.col("margin") * (2 * F.col("label") - 1)
-    return staged.select(
-        "n_trees",
-        "split",
-        "label",
-        (F.col("margin") > 0).cast("double").alias("prediction"),
-        F.log1p(F.exp(-log_odds_of_label)).alias("log_loss"),
-    )
+    return _judge_margins(votes.select("split", "label", F.inline(F.array(*stages))))
 
 
 def describe_trees(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
@@ -156,6 +153,13 @@ def bucket_importances(spark: SparkSession, model: GBTClassificationModel | None
     return spark.createDataFrame(shares, "bucket int, importance double")
 
 
+def _judge_margins(rows: DataFrame) -> DataFrame:
+    # The model's probability of label 1 is the logistic function of twice the margin.
+    log_odds_of_label = 2 * F.col("margin") * (2 * F.col("label") - 1)
+    prediction = (F.col("margin") > 0).cast("double")
+    return rows.withColumns({"prediction": prediction, "log_loss": F.log1p(F.exp(-log_odds_of_label))})
+
+
 def _estimator(settings: TreeSettings) -> GBTClassifier:
     return GBTClassifier(
         maxIter=settings.n_trees,

@@ -108,13 +108,12 @@ def early_stopping(examples: DataFrame, settings: TreeSettings = STANDARD_TREES,
 
     Every tree is fitted once and has a row in the report, where ``kept`` marks the lowest loss.
     """
-    spark, valid = examples.sparkSession, examples.where(in_split(VALID))
-    if valid.isEmpty():
+    spark = examples.sparkSession
+    if examples.where(in_split(VALID)).isEmpty():
         raise UntrainableError("cannot stop early: the validation set is empty")
 
     path = []
-    for n_trees, ensemble in enumerate(growing_ensembles(examples.where(in_split(TRAIN)), settings), 1):
-        latest = staged_predictions(ensemble, valid, [n_trees])
+    for n_trees, (ensemble, latest) in enumerate(growing_ensembles(examples, settings), 1):
         path.append(latest.agg(F.lit(n_trees), F.avg("log_loss").alias("loss"), split_error(VALID)).first())
         if n_trees > 1 and path[-2].loss - path[-1].loss < min_gain:
             break
@@ -150,7 +149,7 @@ def _errors_by_length(
     if model is None or len(lengths) == 1:
         errors = trial_errors(model, examples).withColumn("n_trees", F.explode(F.lit(sorted(lengths))))
     else:
-        errors = split_errors(staged_predictions(Ensemble.of(model), examples, sorted(lengths)), "n_trees")
+        errors = split_errors(staged_predictions(model, examples, sorted(lengths)), "n_trees")
     described = [F.col(name) if name == "n_trees" else F.lit(case[name]).alias(name) for name in shown]
     return errors.select(*described, *(name for name in errors.columns if name != "n_trees"))
 

@@ -136,13 +136,13 @@ def test_first_trees_equal_a_shorter_fit(spark, model, examples):
 @pytest.mark.parametrize("n_trees", [1, 3, 5])
 def test_staged_predictions_equal_those_of_the_first_trees(spark, model, examples, n_trees):
     direct = Ensemble.of(model).first(spark, n_trees).transform(labeled_vectors(examples, SETTINGS.width)).collect()
-    staged = staged_predictions(Ensemble.of(model), examples, [1, 3, 5]).where(F.col("n_trees") == n_trees).collect()
+    staged = staged_predictions(model, examples, [1, 3, 5]).where(F.col("n_trees") == n_trees).collect()
     assert [row.prediction for row in staged] == [row.prediction for row in direct]
     assert [row.log_loss for row in staged] == pytest.approx([-math.log(r.probability[int(r.label)]) for r in direct])
 
 
 def test_trees_added_one_by_one_equal_those_of_a_single_fit(spark, model, examples):
-    *_, grown = growing_ensembles(examples.where("split = 'train'"), SETTINGS)
+    *_, (grown, _) = growing_ensembles(examples, SETTINGS)
     vectors = labeled_vectors(examples, SETTINGS.width)
     ours = [row.probability[1] for row in grown.first(spark, 5).transform(vectors).collect()]
     theirs = [row.probability[1] for row in model.transform(vectors).collect()]
