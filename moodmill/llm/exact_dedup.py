@@ -7,8 +7,10 @@ the size from the stored digests.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -95,20 +97,19 @@ class DigestIndex:
 
     def insert(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> "DigestIndex":
         """The index with these documents added."""
-        return self._changed(self._entries(docs, id_col, text_col), _insert_entries)
+        return DigestIndex(_replay(self.state, self._entries(docs, id_col, text_col), _Bucket.insert), self.buckets)
 
     def delete(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> "DigestIndex":
         """The index without the texts of these documents, however often they were added. Others are ignored."""
-        return self._changed(self._entries(docs, id_col, text_col), _delete_entries)
+        return DigestIndex(_replay(self.state, self._entries(docs, id_col, text_col), _Bucket.delete), self.buckets)
 
     def lookup(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """One row per input row: ``doc_id``, ``known`` (its text is live), ``keep_id`` and ``text_hash``.
 
         Only the texts that hit a filter are compared with stored content.
         """
-        filters = self.state.where(F.col("filter").isNotNull()).select("bucket", "filter")
-        probes = self._entries(docs, id_col, text_col).select("bucket", "digest", "content")
-        hits = filters.groupBy("bucket").cogroup(probes.groupBy("bucket")).applyInArrow(_filter_hits, probes.schema)
+        filters = self.state.where(F.col("filter").isNotNull())
+        hits = _replay(filters, self._entries(docs, id_col, text_col), _Bucket.probe).select("digest", "content")
         live = self.state.join(hits, ["digest", "content"], "left_semi").select("digest", "keep_id", "group_size")
         found = salted_join(_members(docs, id_col, text_col), live, "digest", "doc_id", "left")
         return found.select("doc_id", F.col("group_size").isNotNull().alias("known"), "keep_id", "text_hash")
@@ -126,22 +127,24 @@ class DigestIndex:
 
         return select_texts(docs, id_col, text_col).mapInArrow(combine, from_arrow_schema(_STATE))
 
-    def _changed(self, entries: DataFrame, change) -> "DigestIndex":
-        paired = self.state.groupBy("bucket").cogroup(entries.groupBy("bucket"))
-        return DigestIndex(paired.applyInArrow(change, from_arrow_schema(_STATE)), self.buckets)
-
 
 class _Bucket:
     """A cuckoo filter and the entries whose digests it holds."""
 
-    def __init__(self, stored: Iterable[dict] = ()):
+    def __init__(self):
         self.filter = CuckooFilter()
         self.entries: dict[bytes, dict] = {}
-        for row in stored:
-            if row["filter"] is None:
-                self.entries[row["digest"]] = row
-            else:
-                self.filter = CuckooFilter.from_bytes(row["filter"])
+
+    def restore(self, row: dict) -> None:
+        if row["filter"] is None:
+            self.entries[row["digest"]] = row
+        else:
+            self.filter = CuckooFilter.from_bytes(row["filter"])
+
+    def probe(self, entry: dict) -> None:
+        """Hold on to an entry only if it hits the filter."""
+        if entry["digest"] in self.filter:
+            self.entries[entry["digest"]] = entry
 
     def insert(self, entry: dict) -> None:
         live = self._verified_hit(entry)
@@ -158,9 +161,9 @@ class _Bucket:
             self.filter.remove(entry["digest"])
             del self.entries[entry["digest"]]
 
-    def to_table(self, bucket: int) -> pa.Table:
+    def to_batch(self, bucket: int) -> pa.RecordBatch:
         rows = [*self.entries.values(), {"bucket": bucket, "filter": self.filter.to_bytes()}]
-        return pa.Table.from_pylist(rows, _STATE)
+        return pa.RecordBatch.from_pylist(rows, _STATE)
 
     def _verified_hit(self, entry: dict) -> dict | None:
         if entry["digest"] not in self.filter:
@@ -208,20 +211,20 @@ def _members(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return stage_table(with_text_hash(select_texts(docs, id_col, text_col)).mapInArrow(describe, schema))
 
 
-def _insert_entries(key: tuple, stored: pa.Table, entries: pa.Table) -> pa.Table:
-    bucket = _Bucket(stored.to_pylist())
-    for entry in entries.to_pylist():
-        bucket.insert(entry)
-    return bucket.to_table(key[0].as_py())
-
-
-def _delete_entries(key: tuple, stored: pa.Table, entries: pa.Table) -> pa.Table:
-    bucket = _Bucket(stored.to_pylist())
-    for entry in entries.to_pylist():
-        bucket.delete(entry)
-    return bucket.to_table(key[0].as_py())
+def _replay(state: DataFrame, entries: DataFrame, change: Callable[[_Bucket, dict], None]) -> DataFrame:
+    """Restore each bucket, apply ``change`` for each of its entries, and return the new state.
 
+    Rows stream through, so a task holds one bucket's distinct texts, however many copies arrive.
+    """
 
-def _filter_hits(stored: pa.Table, probes: pa.Table) -> pa.Table:
-    known = _Bucket(stored.to_pylist()).filter
-    return probes.filter(pa.array([digest in known for digest in probes["digest"].to_pylist()], pa.bool_()))
+    def replay_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for number, own in groupby(rows, itemgetter("bucket")):
+            bucket = _Bucket()
+            for row in own:
+                (change if row.pop("is_new") else _Bucket.restore)(bucket, row)
+            yield bucket.to_batch(number)
+
+    both = state.withColumn("is_new", F.lit(False)).unionByName(entries.withColumn("is_new", F.lit(True)))
+    in_order = both.repartition("bucket").sortWithinPartitions("bucket", "is_new")
+    return in_order.mapInArrow(replay_buckets, from_arrow_schema(_STATE))
