@@ -33,13 +33,15 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def run(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, Backward]:
     """Each window's logit, and a function from the logits' gradient to those of the weights and the inputs.
 
-    ``present`` has the shape (steps, windows) and marks the steps that attention may look at.
+    ``present`` has the shape (steps, windows) and is false for padding, which changes nothing.
     """
     steps, _, windows = inputs.shape
     size = weights["query"].size
     both_ways = np.stack((inputs, inputs[::-1]))
     driven = weights["input"] @ both_ways
     driven += weights["bias"]
+    # A saturated update gate carries the state across padding.
+    driven[:, :, size : 2 * size] += np.float32(50) * ~np.stack((present, present[::-1]))[:, :, None]
     states = np.zeros((2, steps + 1, size, windows), inputs.dtype)
 
     def cell(step: int) -> tuple[np.ndarray, ...]:

@@ -55,7 +55,7 @@ class ToxicitySettings:
     embedding: int = 4
     hidden: int = 8
     passes: int = 3
-    steps_per_pass: int = 50
+    steps_per_pass: int = 80
     batch: int = 64
     learning_rate: float = 0.02
     embedding_rate: float = 0.03

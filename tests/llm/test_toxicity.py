@@ -92,6 +92,13 @@ def test_no_rows_give_no_rows(spark):
     assert score_toxicity(docs, ToxicityModel.fit(docs, labels_of(spark, [(1, 1)]))).collect() == []
 
 
+def test_padding_does_not_change_a_logit():
+    rng = np.random.default_rng(0)
+    weights, inputs = gru.initial_weights(3, 4, rng), rng.normal(size=(50, 3, 1))
+    present = np.arange(50)[:, None] < 6
+    assert gru.run(weights, inputs, present)[0] == pytest.approx(gru.run(weights, inputs[:6], present[:6])[0])
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: rng.normal(size=own.shape) for name, own in gru.initial_weights(3, 2, rng).items()}
