@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -37,6 +37,17 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 
 
+def cut_bytes(data: bytes | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """The bytes between each two offsets, as a binary array that shares their memory."""
+    narrow = pa.array(offsets).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, narrow.buffers()[1], pa.py_buffer(data)])
+
+
+def joined_bytes(pieces: pa.Array) -> pa.Buffer:
+    whole = pa.ListArray.from_arrays([0, len(pieces)], pieces)
+    return pc.binary_join(whole, pa.scalar(b"", pieces.type))[0].as_buffer()
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts when all are laid end to end, followed by the total."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
@@ -48,6 +59,14 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def expand(
+    values: np.ndarray, sizes: np.ndarray, codes: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each code ``c`` by its ``sizes[c]`` of the ``values``, and move ``offsets`` in the codes along."""
+    used = sizes[codes]
+    return values[ranges(offsets_of(sizes)[codes], used)], offsets_of(used)[offsets]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The first index of each run of equal values."""
     changed = np.ones(len(values), bool)
@@ -102,11 +121,43 @@ def hash_all(items: list[bytes] | list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
 
 
+def owners_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each position, the index of the last offset at or before it."""
+    return offsets.searchsorted(positions, "right") - 1
+
+
 def windows_within(offsets: np.ndarray, width: int) -> np.ndarray:
     """The positions at which ``width`` consecutive items lie between two neighbouring offsets."""
     return ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
 
 
+def split_words(texts: pa.Array, lower_ascii: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, which ASCII white space separates, and the offset at which each text's words begin."""
+    strings = texts.cast(pa.large_binary()).view(pa.large_string())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(strings) if lower_ascii else strings)
+    pieces = split.flatten().view(pa.large_binary())
+    filled = pc.binary_length(pieces).to_numpy() > 0
+    bounds = split.offsets.to_numpy().astype(np.int64)
+    return pieces.filter(pa.array(filled)), bounds - np.searchsorted(np.flatnonzero(~filled), bounds)
+
+
+def distinct_stretches(
+    texts: list[bytes], starts_at: Callable[[np.ndarray], np.ndarray]
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts before the bytes that ``starts_at`` flags, so that work on a stretch can be done once for all its uses.
+
+    Gives the distinct stretches, the index among them of each in turn, and the offset at which each text's begin.
+    """
+    data, bounds = b"".join(texts), offsets_of(list(map(len, texts)))
+    is_start = np.append(starts_at(np.frombuffer(data, np.uint8)), True)
+    # A flag on a text's last byte may have looked at the next text.
+    is_start[bounds - 1] = False
+    is_start[bounds] = True
+    cuts = np.flatnonzero(is_start)
+    encoded = cut_bytes(data, cuts).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy(), cuts.searchsorted(bounds)
+
+
 class Words:
     """The words of some binary texts, laid end to end. ASCII white space separates words.
 
@@ -114,13 +165,8 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, lower_ascii: bool = False):
-        strings = texts.cast(pa.large_binary()).view(pa.large_string())
-        split = pc.ascii_split_whitespace(pc.ascii_lower(strings) if lower_ascii else strings)
-        pieces = split.flatten().view(pa.large_binary())
-        filled = pc.binary_length(pieces).to_numpy() > 0
-        encoded = pieces.filter(pa.array(filled)).dictionary_encode()
-        bounds = split.offsets.to_numpy().astype(np.int64)
-        self.offsets = bounds - np.searchsorted(np.flatnonzero(~filled), bounds)
+        words, self.offsets = split_words(texts, lower_ascii)
+        encoded = words.dictionary_encode()
         self.codes = encoded.indices.to_numpy()
         self.vocabulary = encoded.dictionary
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.arrays import Words, hash_all, offsets_of, ranges, text_chunks, window_hashes, windows_within
+from moodmill.llm.arrays import Words, expand, hash_all, offsets_of, text_chunks, window_hashes, windows_within
 from moodmill.llm.bit_filter import BitFilter
 from moodmill.llm.corpus import keep_rows, select_texts, with_text_hash
 from moodmill.sources.scratch import stage_table
@@ -214,8 +214,8 @@ def _canonical_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     tokens, sizes = list(chain.from_iterable(split)), np.fromiter(map(len, split), np.int64, len(split))
     kinds = np.fromiter(map(kind_of, tokens), np.int8, len(tokens))
     values = hash_all([token.casefold().encode() for token in tokens])
-    used = ranges(offsets_of(sizes)[words.codes], sizes[words.codes])
-    return kinds[used], values[used], offsets_of(sizes[words.codes])[words.offsets]
+    used, offsets = expand(np.arange(len(tokens)), sizes, words.codes, words.offsets)
+    return kinds[used], values[used], offsets
 
 
 def _template_hashes(kinds: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
