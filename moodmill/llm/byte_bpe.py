@@ -8,7 +8,7 @@ aggregates them in order.
 import base64
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import chain, count, islice
 from pathlib import Path
 
 import duckdb
@@ -19,15 +19,25 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.arrays import bounded_slices, offsets_of, ranges, text_chunks
+from moodmill.llm.arrays import (
+    bounded_slices,
+    byte_lengths,
+    cut_bytes,
+    distinct_stretches,
+    expand,
+    joined_bytes,
+    offsets_of,
+    ranges,
+    text_chunks,
+)
 from moodmill.llm.corpus import select_texts
 
 # How byte-level rank files expect a text to be cut into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CHUNK_BYTES = 2 << 20
+_WORD = regex.compile(SPLIT_PATTERN)
 _CONTRACTED_BYTES = 256 << 10
-_DECODED_TOKENS = 100_000
+_DECODED_TOKENS = 300_000
 _CACHED_WORDS = 400_000
 _SEGMENT_BYTES = 512
 
@@ -67,22 +77,23 @@ def encode(
     ranks_path: str | Path,
     id_col: str = "doc_id",
     text_col: str = "text",
-    pattern: str = SPLIT_PATTERN,
     round_trip: bool = False,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and its token ``ids``; with ``round_trip``, also the ids ``decoded``.
 
-    Each match of ``pattern`` is encoded on its own, and there are no special tokens. Null and empty texts give
+    Each match of `SPLIT_PATTERN` is encoded on its own, and there are no special tokens. Null and empty texts give
     no ids; texts and words of any length are encoded whole. Rows are encoded on their own, so ids may repeat
     or be null. Other columns are ignored, and no rows give no rows. Nothing is shuffled.
+
+    The pattern's letters and numbers are those of the Unicode version that the ``regex`` package knows.
     """
     ranks = read_ranks(ranks_path)
     merges = merge_table(ranks)
 
     def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _connect() as database:
-            encoder, decoder = Encoder(database, ranks, merges, pattern), Decoder(database, ranks)
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
+            encoder, decoder = Encoder(database, ranks, merges), Decoder(database, ranks)
+            for chunk in text_chunks(batches):
                 ids = encoder.encode(text.decode(errors="replace") for text in chunk["text"].to_pylist())
                 decoded = {"decoded": decoder.decode(ids)} if round_trip else {}
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, **decoded})
@@ -131,13 +142,30 @@ def _connect() -> duckdb.DuckDBPyConnection:
     return duckdb.connect(config={"threads": 1, "temp_directory": ""})
 
 
+def _space_before_word(data: np.ndarray) -> np.ndarray:
+    """The spaces at which a match of the pattern surely begins: those before a byte that starts no white space."""
+    after = np.roll(data, -1)
+    return (data == ord(" ")) & (after > ord(" ")) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+
+
+def _split(stretches: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The words of all stretches, and how many each has. Those that surely begin a match are searched in one go."""
+    data, lengths = joined_bytes(stretches), byte_lengths(stretches)
+    starts = offsets_of(lengths)[:-1]
+    can_follow = _space_before_word(np.frombuffer(data, np.uint8))[starts] & (lengths > 1)
+    runs = cut_bytes(data, np.concatenate(([0], starts[~can_follow], [len(data)]))).to_pylist()
+    words = list(chain.from_iterable(_WORD.findall(run.decode(), concurrent=False) for run in runs))
+    word_starts = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+    stretch_starts = offsets_of(pc.utf8_length(stretches.cast(pa.string())).to_numpy())
+    return words, np.diff(word_starts.searchsorted(stretch_starts))
+
+
 class Encoder:
     """Encodes texts, contracting each distinct word once while it stays in a bounded cache."""
 
-    def __init__(self, database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int], merges: pa.Table, pattern: str):
+    def __init__(self, database: duckdb.DuckDBPyConnection, ranks: dict[bytes, int], merges: pa.Table):
         self._database = database
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._token_bytes = {rank: len(token) for token, rank in ranks.items()}
         database.from_arrow(merges).create("merges")
@@ -147,18 +175,19 @@ class Encoder:
         if len(self._numbers) > _CACHED_WORDS or len(self._tokens) > 16 * _CACHED_WORDS:
             self._forget()
         known = len(self._numbers)
-        split = [np.fromiter(map(self._numbers.__getitem__, self._split(text)), np.int32) for text in texts]
+        stretches, codes, offsets = distinct_stretches([text.encode() for text in texts], _space_before_word)
+        words, sizes = _split(stretches)
+        numbers = np.fromiter(map(self._numbers.__getitem__, words), np.int32, len(words))
         self._remember([word.encode() for word in islice(self._numbers, known, None)])
-        words = np.concatenate(split)
-        sizes = self._sizes[words]
-        bounds = offsets_of(sizes)[offsets_of(list(map(len, split)))]
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), self._tokens[ranges(self._starts[words], sizes)])
+        numbers, offsets = expand(numbers, sizes, codes, offsets)
+        ids, offsets = expand(self._tokens, self._sizes, numbers, offsets)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def _forget(self) -> None:
-        """Empty the cache, in which word ``n`` has ``_sizes[n]`` tokens from ``_tokens[_starts[n]]`` on."""
+        """Empty the cache, in which word ``n`` has the next ``_sizes[n]`` of the ``_tokens``."""
         self._numbers: dict[str, int] = defaultdict(count().__next__)
         self._tokens = np.empty(0, np.int32)
-        self._starts = self._sizes = np.empty(0, np.int64)
+        self._sizes = np.empty(0, np.int64)
 
     def _remember(self, words: list[bytes]) -> None:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -174,7 +203,6 @@ class Encoder:
             parts.append((np.full(len(tokens), index), tokens))
         owners, tokens = map(np.concatenate, zip(*parts))
         sizes = np.bincount(owners, minlength=len(words))
-        self._starts = np.concatenate((self._starts, len(self._tokens) + offsets_of(sizes)[:-1]))
         self._sizes = np.concatenate((self._sizes, sizes))
         self._tokens = np.concatenate((self._tokens, tokens[np.argsort(owners, kind="stable")]))
 

@@ -11,14 +11,17 @@ from moodmill.llm.queries import BYTE_RANKS
 from moodmill.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
+# White space of one, two and three bytes, and what else the split pattern treats specially.
+TRICKY = " \n\t\x1c\x85\u1680\u2003\u3000'sdle1.é"
+
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def encoder_of(ranks: dict[bytes, int]) -> byte_bpe.Encoder:
-    database = duckdb.connect(config={"threads": 1})
-    return byte_bpe.Encoder(database, ranks, byte_bpe.merge_table(ranks), byte_bpe.SPLIT_PATTERN)
+def encoder_of(ranks: dict[bytes, int]):
+    encoder = byte_bpe.Encoder(duckdb.connect(config={"threads": 1}), ranks, byte_bpe.merge_table(ranks))
+    return lambda texts: encoder.encode(texts).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +39,11 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, file):
     assert bag(found) == bag((doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in rows)
 
 
-@settings(max_examples=60, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \n\t\x1c\x85'sdle1."), min_size=1))
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(TRICKY), min_size=1))
 def test_any_text_is_encoded_like_the_library_does(both_encoders, texts):
     ours, theirs = both_encoders
-    assert ours.encode(texts).to_pylist() == [theirs.encode_ordinary(text) for text in texts]
+    assert ours(texts) == [theirs.encode_ordinary(text) for text in texts]
 
 
 def test_very_long_words_are_encoded_exactly(both_encoders):
@@ -48,22 +51,22 @@ def test_very_long_words_are_encoded_exactly(both_encoders):
     rng = random.Random(0)
     words = ["a" * 200_001, "-" * 5003, " " * 3000, "语言" * 900, "ab" * 700 + "=" * 999]
     words.append(prose(rng, 600).replace(" ", ""))
-    assert ours.encode(words).to_pylist() == [theirs.encode_ordinary(word) for word in words]
+    assert ours(words) == [theirs.encode_ordinary(word) for word in words]
 
 
 def test_one_pair_is_contracted_at_a_time_and_a_whole_token_needs_no_merges():
     # A made-up vocabulary, in which a merge makes a pair of lower rank than its own, and "xyz" has no parts.
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aba": 256, b"ab": 257, b"xyz": 258}
     texts = ["abab", "xyz", "xyzz", "ab" * 701]
-    assert encoder_of(ranks).encode(texts).to_pylist() == [library(ranks).encode_ordinary(text) for text in texts]
-    assert encoder_of(ranks).encode(texts[:2]).to_pylist() == [[256, ord("b")], [258]]
+    assert encoder_of(ranks)(texts) == [library(ranks).encode_ordinary(text) for text in texts]
+    assert encoder_of(ranks)(texts[:2]) == [[256, ord("b")], [258]]
 
 
 def test_ids_stay_the_same_when_the_word_cache_is_emptied(both_encoders, monkeypatch):
     ours, theirs = both_encoders
     monkeypatch.setattr(byte_bpe, "_CACHED_WORDS", 10)
     for text in (prose(random.Random(seed), 50) for seed in range(3)):
-        assert ours.encode([text]).to_pylist() == [theirs.encode_ordinary(text)]
+        assert ours([text]) == [theirs.encode_ordinary(text)]
 
 
 def test_stored_ids_are_decoded_and_unknown_ones_give_null(spark, both_encoders):
