@@ -7,23 +7,23 @@ gives the count of every prefix; any truncation or budget is then a look-up.
 """
 
 import math
-import os
-import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.arrays import byte_lengths, text_chunks
+from moodmill.llm.arrays import byte_lengths, distinct_stretches, expand, joined_bytes, offsets_of, ranges, text_chunks
 from moodmill.llm.corpus import select_texts
 
 _SPACE_MARK = "▁"
-_WORD = re.compile(" +[^ ]*")
-_CACHED_WORDS = 400_000
+_CODE_POINTS = 0x110000
 _CACHED_PAIRS = 400_000
 
 
@@ -104,62 +104,107 @@ def read_piece_scores(model_path: str | Path) -> dict[str, float]:
 
 
 class PrefixCounter:
-    """The recurrence, run once per distinct word, with bounded caches of words and of neighbouring pieces."""
+    """The recurrence, run once per distinct word and for all words side by side.
+
+    A symbol is a single character's code point, or a number beyond those for a longer piece.
+    """
 
     def __init__(self, scores: dict[str, float]):
         self._scores = scores
-        self._openings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
-        self._word_steps: dict[str, bytes] = {}
-        self._can_follow: dict[tuple[str, str], bool] = {}
+        # A trie of the pieces, with a symbol for every node. The empty string stands before the start of a word.
+        self._nodes = sorted({""} | {piece[:end] for piece in scores for end in range(2, len(piece) + 1)})
+        symbols = {node: _CODE_POINTS + index for index, node in enumerate(self._nodes)}
+        edges = (symbols.get(node[:-1], ord(node[0])) * _CODE_POINTS + ord(node[-1]) for node in self._nodes[1:])
+        self._edges = pd.Index([-1, *edges])
+        self._is_piece = np.zeros(_CODE_POINTS + len(self._nodes), bool)
+        self._is_piece[[symbols.get(piece, ord(piece[0])) for piece in scores]] = True
+        self._can_follow: dict[int, bool] = {}
+        self._histories: dict[int, list[tuple[float, str, str]] | None] = {}
 
     def steps(self, texts: list[str]) -> list[bytes]:
         """For each text, the change in its token count at each code point, as signed bytes."""
-        if len(self._word_steps) > _CACHED_WORDS:
-            self._word_steps.clear()
-        split = [_WORD.findall(" " + text.replace(_SPACE_MARK, " ")) for text in texts]
-        self._solve(sorted(set().union(*split).difference(self._word_steps)))
-        joined = (b"".join(map(self._word_steps.__getitem__, words)) for words in split)
+        spaced = [(" " + text.replace(_SPACE_MARK, " ")).encode() for text in texts]
+        words, codes, offsets = distinct_stretches(spaced, lambda data: (data == 32) & (np.roll(data, 1) != 32))
+        sizes = pc.utf8_length(words.cast(pa.string())).to_numpy()
+        letters = np.frombuffer(str(joined_bytes(words), "utf-8").encode("utf-32-le"), np.int32).astype(np.int64)
+        steps, offsets = expand(self._solve(letters, sizes), sizes, codes, offsets)
         # The space that the model puts before a text is paid for with the text's first code point.
-        return [bytes([(own[0] + own[1]) & 0xFF]) + own[2:] if len(own) > 1 else b"" for own in joined]
-
-    def _solve(self, words: list[str]) -> None:
-        """Fill in the steps of sorted words. Each takes over the table of the start it shares with the last."""
-        scores, openings, can_follow = self._scores, self._openings, self._can_follow
-        # Per prefix: its last piece, its token count, and the earliest start of a piece that may still grow.
-        table, steps, previous = [("", 0, 0)], bytearray(), ""
-        for word in words:
-            shared = len(os.path.commonprefix((previous, word)))
-            del table[shared + 1 :], steps[shared:]
-            _, count, earliest = table[shared]
-            for end in range(shared + 1, len(word) + 1):
-                while earliest < end - 1 and word[earliest:end] not in openings:
-                    earliest += 1
-                for start in range(earliest, end):
-                    piece = word[start:end]
-                    if start == end - 1:
-                        break
-                    if piece in scores:
-                        pair = table[start][0], piece
-                        fits = can_follow.get(pair)
-                        if fits or fits is None and self._learn(pair):
-                            break
-                grown = table[start][1] + (1 if piece in scores else len(piece.encode()))
-                table.append((piece, grown, earliest))
-                steps.append((grown - count) & 0xFF)
-                count = grown
-            self._word_steps[word], previous = bytes(steps), word
-
-    def _learn(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the pair's characters, best score first and then leftmost, gives the pair back."""
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            merits = [self._scores.get(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-            best = max(merits)
-            if best == -math.inf:
-                break
-            at = merits.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        spaces = offsets[:-1][np.diff(offsets) > 1]
+        steps[spaces + 1] += steps[spaces]
+        return [steps[start + 1 : stop].tobytes() for start, stop in pairwise(offsets)]
+
+    def _solve(self, letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The steps of words whose ``letters`` lie end to end."""
+        firsts = offsets_of(sizes)[:-1]
+        candidates = self._pieces_within(letters, ranges(0 * firsts, sizes))
+        by_place = candidates[0].searchsorted(np.arange(sizes.max() + 1))
+        # Unless a longer piece fits, a prefix ends in its last character: one token, or one for each byte.
+        last = letters.copy()
+        counts = np.where(self._is_piece[letters], 1, 1 + sum(letters >= limit for limit in (0x80, 0x800, 0x10000)))
+        at, left = firsts, sizes
+        for place in range(1, sizes.max()):
+            at, left = at[left > place] + 1, left[left > place]
+            counts[at] += counts[at - 1]
+            _, ends, lengths, pieces = candidates[:, by_place[place] : by_place[place + 1]]
+            before, is_whole = ends - lengths, lengths > place
+            fits = self._fits(np.where(is_whole, _CODE_POINTS, last[before]), pieces)
+            last[ends[fits]], counts[ends[fits]] = pieces[fits], counts[before[fits]] * ~is_whole[fits] + 1
+        steps = np.diff(counts, prepend=0)
+        steps[firsts] = counts[firsts]
+        return steps.astype(np.int8)
+
+    def _pieces_within(self, letters: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Every piece of several characters in a word, as a column: the place of its end, that end, length, symbol.
+
+        ``places`` counts each word's letters from 0, and the columns are sorted by it.
+        """
+        goes_on = np.append(places[1:] > 0, False)
+        found, ends, nodes = [], np.flatnonzero(goes_on), letters[goes_on]
+        while not found or len(ends):
+            reached = self._edges.get_indexer(nodes * _CODE_POINTS + letters[ends + 1])
+            ends, nodes = ends[reached >= 0] + 1, reached[reached >= 0] + _CODE_POINTS
+            whole = np.flatnonzero(self._is_piece[nodes])
+            lengths = np.full(len(whole), len(found) + 2)
+            found.append(np.array([places[ends[whole]], ends[whole], lengths, nodes[whole]], np.int32))
+            ends, nodes = ends[goes_on[ends]], nodes[goes_on[ends]]
+        found = np.concatenate(found, axis=1)
+        return found.take(np.argsort(found[0].astype(np.min_scalar_type(places.max())), kind="stable"), axis=1)
+
+    def _fits(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         if len(self._can_follow) > _CACHED_PAIRS:
-            self._can_follow.clear()
-        fits = self._can_follow[pair] = parts == [piece for piece in pair if piece]
-        return fits
+            self._can_follow, self._histories = {}, {}
+        which, pairs = pd.factorize(lefts << 32 | rights)
+        known, pairs = self._can_follow, pairs.tolist()
+        known.update((pair, self._stay_apart(*divmod(pair, 1 << 32))) for pair in pairs if pair not in known)
+        return np.fromiter(map(known.__getitem__, pairs), bool, len(pairs))[which]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether two symbols, encoded together, stay those two: no merge across their border ever comes first."""
+        before, after = self._history(left), self._history(right)
+        if after is None or left == _CODE_POINTS:
+            return after is not None
+        i = j = 0
+        while True:
+            (left_score, _, left_edge), (right_score, right_edge, _) = before[i], after[j]
+            if left_score < self._scores.get(left_edge + right_edge, -math.inf) >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return True
+            i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
+
+    def _history(self, symbol: int) -> list[tuple[float, str, str]] | None:
+        """Each merge of a symbol's characters, best score and then leftmost first, with the outer parts before it.
+
+        The last entry has no merge left. None if the characters do not end up as the one symbol.
+        """
+        if symbol not in self._histories:
+            parts, history = list(chr(symbol) if symbol < _CODE_POINTS else self._nodes[symbol - _CODE_POINTS]), []
+            while parts:
+                merits = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
+                history.append((max(merits, default=-math.inf), parts[0], parts[-1]))
+                if history[-1][0] == -math.inf:
+                    break
+                at = merits.index(history[-1][0])
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self._histories[symbol] = history if len(parts) == 1 else None
+        return self._histories[symbol]
