@@ -173,7 +173,3 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         return hash_all(self.vocabulary.to_pylist())[self.codes]
-
-    def owners(self, positions: np.ndarray) -> np.ndarray:
-        """The text in which each word position lies."""
-        return np.searchsorted(self.offsets, positions, side="right") - 1

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.arrays import byte_lengths, mix, offsets_of, run_starts
+from moodmill.llm.arrays import byte_lengths, cut_bytes, joined_bytes, mix, offsets_of, run_starts
 from moodmill.llm.corpus import group_count, salted_join, select_texts, with_text_hash
 from moodmill.sources.scratch import stage_table
 
@@ -47,12 +47,12 @@ class Records:
         records = np.empty(len(order), self._dtype)
         for name in self._numbers:
             records[name] = columns[name][order]
-        strings = _cut(b"", np.zeros_like(bounds))
+        strings = cut_bytes(b"", np.zeros_like(bounds))
         if self._string:
             ordered = pa.array(columns[self._string], pa.binary()).take(order)
             records["length"] = byte_lengths(ordered)
-            strings = _cut(_joined(ordered), offsets_of(records["length"])[bounds])
-        numbers = _cut(records.tobytes(), bounds * records.itemsize)
+            strings = cut_bytes(joined_bytes(ordered), offsets_of(records["length"])[bounds])
+        numbers = cut_bytes(records.tobytes(), bounds * records.itemsize)
 
         large = pa.array(byte_lengths(numbers) + byte_lengths(strings) >= _COMPRESSED_FROM_BYTES)
         compress = zstandard.ZstdCompressor(level=1).compress
@@ -72,25 +72,15 @@ class Records:
         own = parcels.filter(pc.equal(parcels["kind"], self._kind)).sort_by("sender")
         large, expand = own["compressed"].combine_chunks(), zstandard.ZstdDecompressor().decompress
         numbers = _recoded(own["numbers"].combine_chunks(), large, expand)
-        records = np.frombuffer(_joined(numbers), self._dtype)
+        records = np.frombuffer(joined_bytes(numbers), self._dtype)
         columns = {name: records[name].copy() for name in self._numbers}
         if self._string:
             strings = _recoded(own["strings"].combine_chunks(), large, expand)
-            columns[self._string] = _cut(_joined(strings), offsets_of(records["length"]))
+            columns[self._string] = cut_bytes(joined_bytes(strings), offsets_of(records["length"]))
         senders = np.repeat(own["sender"].to_numpy(), byte_lengths(numbers) // records.itemsize)
         return pa.table(columns | {"sender": senders})
 
 
-def _cut(data: bytes | pa.Buffer, offsets: np.ndarray) -> pa.Array:
-    narrow = pa.array(offsets).cast(pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, narrow.buffers()[1], pa.py_buffer(data)])
-
-
-def _joined(pieces: pa.Array) -> pa.Buffer:
-    whole = pa.ListArray.from_arrays([0, len(pieces)], pieces)
-    return pc.binary_join(whole, pa.scalar(b"", pieces.type))[0].as_buffer()
-
-
 def _recoded(pieces: pa.Array, chosen: pa.Array, recode: Callable[[bytes], bytes]) -> pa.Array:
     return pc.replace_with_mask(pieces, chosen, pa.array(map(recode, pieces.filter(chosen).to_pylist()), pieces.type))
 

@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 from moodmill.llm.arrays import (
     Words,
     covered,
+    hash_all,
     mix,
     offsets_of,
+    owners_of,
     run_starts,
+    split_words,
     text_chunks,
     window_hashes,
     window_minima,
@@ -127,13 +130,13 @@ def frequent_prefixes(texts: DataFrame, window: int, group_suffixes: int) -> Bit
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words = Words(chunk["text"])
-            starts, hashes = windows_within(words.offsets, window), words.hashes()
+            words, offsets = split_words(chunk["text"])
+            starts = windows_within(offsets, window)
             wanted = min(math.ceil(len(starts) * _SAMPLES_PER_GROUP / group_suffixes), len(starts))
             starts = np.random.default_rng(len(starts)).choice(starts, wanted, replace=False)
             prefixes = [np.zeros(wanted, np.uint64)]
             for depth in range(window):
-                prefixes.append(mix(prefixes[-1] + hashes[starts + depth]))
+                prefixes.append(mix(prefixes[-1] + hash_all(words.take(starts + depth).to_pylist())))
             yield pa.record_batch({"prefix": np.concatenate(prefixes[1:]).view(np.int64)})
 
     counted = texts.select("text").mapInArrow(sample, "prefix long").groupBy("prefix").count()
@@ -163,14 +166,14 @@ class _Suffixes:
         self._starts = starts[~np.repeat(block.later_copy, np.diff(self._words.offsets))[starts]]
         anchors = window_minima(window_hashes(self._hashes, window - window // 2), window // 2 + 1)[self._starts]
         # A run also ends with its text, where the starts jump.
-        runs = np.union1d(run_starts(anchors), run_starts(self._words.owners(self._starts)))
+        runs = np.union1d(run_starts(anchors), run_starts(owners_of(self._starts, self._words.offsets)))
         self.fingerprints = anchors[runs]
         self._run_sizes = np.diff(runs, append=len(anchors))
 
     def parcels(self, counts: np.ndarray, frequent: BitFilter, groups: int) -> Iterator[pa.Table]:
         number, words, window = self._block.number, self._words, self._window
         starts = self._starts[np.repeat(counts > 1, self._run_sizes)]
-        order = self._block.order[words.owners(starts)]
+        order = self._block.order[owners_of(starts, words.offsets)]
         later = SuffixTree(sliding_window_view(np.pad(words.codes, (0, window)), window)[starts]).later_leaves(order)
         yield _REPEATS.pack(number, np.full(later.sum(), number % groups), start=starts[later])
 
@@ -189,26 +192,26 @@ def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
 
 
 def _cut(block: Block, parcels: pa.Table, window: int) -> pa.Table:
-    words = Words(block.texts)
-    sizes = np.diff(words.offsets)
+    words, offsets = split_words(block.texts)
+    sizes = np.diff(offsets)
     starts = _REPEATS.unpack(parcels)["start"].to_numpy()
-    removed = covered(starts, starts + window, len(words.codes))
+    removed = covered(starts, starts + window, len(words))
     removed |= np.repeat(block.later_copy & (sizes >= window), sizes)
 
     gone = np.flatnonzero(removed)
-    owners = words.owners(gone)
+    owners = owners_of(gone, offsets)
     firsts = run_starts(gone + owners - np.arange(len(gone)))
-    first_words = gone[firsts] - words.offsets[owners[firsts]]
+    first_words = gone[firsts] - offsets[owners[firsts]]
     stops = first_words + np.diff(firsts, append=len(gone))
     spans = pa.StructArray.from_arrays([first_words, stops], ["start", "stop"])
-    gone_before = gone.searchsorted(words.offsets)
-    kept = _joined(words.vocabulary.take(words.codes[~removed]), words.offsets - gone_before)
+    gone_before = gone.searchsorted(offsets)
+    kept = _joined(words.filter(pa.array(~removed)), offsets - gone_before)
     return pa.table(
         {
             "doc_id": block.ids,
             "n_words": sizes,
             "n_removed": np.diff(gone_before),
-            "repeats": pa.ListArray.from_arrays(gone[firsts].searchsorted(words.offsets).astype(np.int32), spans),
+            "repeats": pa.ListArray.from_arrays(gone[firsts].searchsorted(offsets).astype(np.int32), spans),
             "kept_text": kept.cast(pa.binary()),
         }
     )
