@@ -92,24 +92,26 @@ def benchmark_matches(
     found = _windows(select_texts(docs, id_col, text_col), widths, BitFilter(wanted, "template", log_bits=27))
     found = found.selectExpr("template", "id AS doc_id", "text_hash", "at AS doc_at", "values AS fillers")
     wanted = wanted.withColumnsRenamed({"id": "item_id", "text_hash": "variant", "n_tokens": "item_tokens"})
-    tokens = F.transform(
-        F.arrays_zip("kinds", "values", "fillers"), lambda token, index: token.withField("at", F.col("at") + index)
-    )
-    matches = found.join(wanted, "template").withColumn("tokens", tokens)
+    tokens = F.arrays_zip("kinds", "values", "fillers")
+    slots, names = F.filter(tokens, lambda t: t["kinds"] != WORD), F.filter(tokens, lambda t: t["kinds"] == NAME)
+    places, changed = F.sequence("at", F.col("at") + F.size("values") - 1), F.col("values") != F.col("fillers")
 
-    # An alignment has at most one match per window of its item, which bounds these lists.
+    # An alignment has at most one match per window of its item, which bounds its lists.
     offset = (F.col("doc_at") - F.col("at")).alias("offset")
+    matches = found.join(wanted, "template")
     alignments = matches.groupBy(*_ROW, "item_id", "item_tokens", "variant", offset).agg(
-        _union(F.col("tokens")).alias("tokens"),
-        _union(F.when(F.col("values") == F.col("fillers"), F.col("tokens"))).alias("unchanged"),
+        (_determines(slots, "values") & _determines(names, "fillers")).alias("consistent"),
+        F.bool_or(changed).alias("changed"),
+        _union(places).alias("places"),
+        _union(F.when(~changed, places)).alias("unchanged_places"),
     )
-    counted = F.when(_consistent(F.col("tokens")), F.col("tokens")).otherwise(F.col("unchanged"))
+    counted = F.when(F.col("consistent"), F.col("places")).otherwise(F.col("unchanged_places"))
     return (
-        alignments.select(*_ROW, "item_id", "item_tokens", F.inline(counted))
+        alignments.withColumn("place", F.explode(counted))
         .groupBy(*_ROW, "item_id", "item_tokens")
         .agg(
-            F.size(F.collect_set("at")).cast("long").alias("matched_tokens"),
-            F.bool_or(F.col("values") != F.col("fillers")).alias("reparameterised"),
+            F.size(F.collect_set("place")).cast("long").alias("matched_tokens"),
+            F.bool_or(F.col("consistent") & F.col("changed")).alias("reparameterised"),
         )
     )
 
@@ -160,15 +162,10 @@ def _union(lists: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(lists)))
 
 
-def _consistent(tokens: Column) -> Column:
-    """Whether each value of the item has one filler, and each filler of a name stands for one name."""
-
-    def determines(slots: Column, side: str) -> Column:
-        pairs = F.transform(slots, lambda slot: F.struct(slot["values"], slot["fillers"]))
-        return F.size(F.array_distinct(slots[side])) == F.size(F.array_distinct(pairs))
-
-    slots, names = F.filter(tokens, lambda t: t["kinds"] != WORD), F.filter(tokens, lambda t: t["kinds"] == NAME)
-    return determines(slots, "values") & determines(names, "fillers")
+def _determines(slots: Column, side: str) -> Column:
+    """The aggregate of whether slots that agree on one ``side``, values or fillers, always agree on the other."""
+    pairs = F.transform(slots, lambda slot: F.xxhash64(slot["values"], slot["fillers"]))
+    return F.size(_union(slots[side])) == F.size(_union(pairs))
 
 
 def _windows(texts: DataFrame, widths: Iterable[int], wanted: BitFilter | None = None) -> DataFrame:

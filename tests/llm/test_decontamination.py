@@ -58,6 +58,12 @@ def test_rows_with_repeated_or_null_ids_are_judged_by_their_own_text(spark, benc
     assert bag(row[:2] for row in kept.collect()) == bag(odd_rows())
 
 
+def test_a_very_long_item_is_matched_whole(spark):
+    item = prose(random.Random(0), 30_000)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert contamination(documents(spark, [(1, f"before {item} after")]), items).first().coverage == 1
+
+
 def test_empty_tables(spark, benchmark):
     assert contamination(documents(spark, []), benchmark).collect() == []
     assert not contamination(documents(spark, [(1, TRIP)]), benchmark.limit(0)).first().contaminated
