@@ -61,6 +61,10 @@ class ToxicitySettings:
     embedding_rate: float = 0.03
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.stride <= self.window:
+            raise ValueError("stride must be from 1 to the window's length, or words would go unread")
+
 
 class ToxicityModel:
     """Get one from `fit`, or from `from_texts` if the examples are at hand."""

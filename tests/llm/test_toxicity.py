@@ -92,6 +92,11 @@ def test_no_rows_give_no_rows(spark):
     assert score_toxicity(docs, ToxicityModel.fit(docs, labels_of(spark, [(1, 1)]))).collect() == []
 
 
+def test_windows_may_not_leave_gaps():
+    with pytest.raises(ValueError, match="stride"):
+        ToxicitySettings(window=32)
+
+
 def test_padding_does_not_change_a_logit():
     rng = np.random.default_rng(0)
     weights, inputs = gru.initial_weights(3, 4, rng), rng.normal(size=(50, 3, 1))
