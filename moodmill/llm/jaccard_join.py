@@ -63,9 +63,9 @@ def similar_groups(
         bytes_per_fingerprint=_BYTES_PER_WORD,
     )
     ordered = stage_table(ordered)
-    sets = ordered.where(F.col("shared").isNotNull()).select("set_key", "size", "shared").dropDuplicates(["set_key"])
+    sets = ordered.where(F.col("shared").isNotNull()).select("set_key", "size", "shared")
     weight = F.least(F.greatest(F.size("shared") / tile_shingles, F.lit(1 / _SETS_PER_TILE)), F.lit(1.0))
-    sets = stage_table(sets.withColumn("weight", weight.cast("decimal(9, 8)")))
+    sets = sets.withColumn("weight", weight.cast("decimal(9, 8)"))
     visits = _hub_visits(sets, ratio)
     components = _link_sets(sets, visits, ratio).withColumnRenamed("node", "set_key")
 
@@ -139,31 +139,40 @@ def _order_bits(counts: np.ndarray) -> np.ndarray:
 
 
 def _link_sets(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components of all links between the distinct ``sets``."""
-    members = _tiled(stage_table(visits.drop("token").distinct()))
-    visitors = members.select("hub", "tile", F.explode(F.array("set_key", "hub")).alias("set_key")).distinct()
-    components = connected_components(_join_cells(visitors.withColumn("label", F.col("set_key")), sets, threshold))
-
+    """The components of all links between ``sets``."""
+    members = stage_table(_with_tokens(_tiled(visits.drop("token").distinct()), sets))
+    members = members.withColumn("label", F.col("set_key"))
     split = members.where(F.col("tiles") > 1)
-    if split.isEmpty():
-        return components
-    split = relabel(split.withColumn("label", F.col("set_key")), "label", components)
+    hub_sets = split.where(F.col("set_key") == F.col("hub")).drop("tile")
+    hub_copies = salted_join(split.select("hub", "tile").distinct(), hub_sets, "hub", "tile")
+    components = connected_components(_join_cells(members.unionByName(hub_copies), ["hub", "tile"], threshold))
+    return components if split.isEmpty() else _link_outsiders(split, components, threshold)
+
+
+def _link_outsiders(split: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
+    """The components once the sets outside their hub's component have, in parties, visited all of its tiles."""
     hubs = components.select(F.col("node").alias("hub"), F.col("component").alias("hub_label"))
-    split = stage_table(salted_join(split, hubs, "hub", "set_key", "left"))
-    outsiders = split.where(F.col("label") != F.coalesce("hub_label", "hub"))
+    members = relabel(split.drop("size", "shared"), "label", components)
+    members = stage_table(salted_join(members, hubs, "hub", "set_key", "left"))
+    outsiders = members.where(F.col("label") != F.coalesce("hub_label", "hub"))
     if outsiders.isEmpty():
         return components
-    outsiders = _tiled(outsiders.select("hub", "set_key", "label", "weight", F.col("tiles").alias("hosts")), least=1)
-    guests = outsiders.withColumnRenamed("tile", "party")
-    guests = guests.select("hub", "set_key", "label", _each_below("hosts").alias("tile"), "party")
-    parties = outsiders.select("hub", F.col("tiles").alias("parties")).distinct()
-    hosts = salted_join(split, parties, "hub", "set_key")
+
+    outsiders = outsiders.select("hub", "set_key", "label", "weight", F.col("tiles").alias("hosts"))
+    outsiders = stage_table(_tiled(outsiders, least=1)).withColumnsRenamed({"tile": "party", "tiles": "parties"})
+    guests = outsiders.select("hub", "set_key", "label", _each_below("hosts").alias("tile"), "party")
+    hosts = salted_join(members, outsiders.select("hub", "parties").distinct(), "hub", "set_key")
     hosts = hosts.select("hub", "set_key", "label", "tile", _each_below("parties").alias("party"))
-    merges = connected_components(_join_cells(guests.unionByName(hosts), sets, threshold))
+    cells = _with_tokens(guests.unionByName(hosts), split)
+    merges = connected_components(_join_cells(cells, ["hub", "tile", "party"], threshold))
     newly_linked = merges.join(components, "node", "left_anti")
     return stage_table(relabel(components, "component", merges).unionByName(newly_linked))
 
 
+def _with_tokens(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    return rows.join(sets.select("set_key", "size", "shared").dropDuplicates(["set_key"]), "set_key")
+
+
 def _hub_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's ``token`` values that can be the first it shares with a linked set, with the token's ``hub``.
 
@@ -183,22 +192,23 @@ def _hub_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     hubs = holders.where(~is_rare).groupBy("token").agg(*(own.alias(name) for name, own in summary.items()))
     met = few.unionByName(salted_join(holders.where(~is_rare), hubs, "token", "set_key"))
     can_link = (F.col("n_shared") - F.col("at")) * (above + below) >= (size + F.col("least_size")) * above
-    return met.where(can_link).select("hub", "token", "set_key", "weight")
+    return met.where(can_link | (F.col("set_key") == F.col("hub"))).select("hub", "token", "set_key", "weight")
 
 
 def _tiled(members: DataFrame, least: int = 2) -> DataFrame:
     """Deal the members of each hub that has at least ``least`` into ``tiles`` of a total weight of about 1."""
+    members = stage_table(members)
     hubs = members.groupBy("hub").agg(F.ceil(F.sum("weight")).cast("int").alias("tiles"), F.count("*").alias("members"))
     dealt = salted_join(members, hubs.where(F.col("members") >= least).drop("members"), "hub", "set_key")
-    return stage_table(dealt.withColumn("tile", F.pmod(F.hash("set_key", "hub"), "tiles")))
+    return dealt.withColumn("tile", F.pmod(F.hash("set_key", "hub"), "tiles"))
 
 
 def _each_below(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _join_cells(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between the labels of sets that share a cell: all columns of ``cells`` but ``set_key`` and ``label``."""
+def _join_cells(members: DataFrame, cell_columns: list[str], threshold: Fraction) -> DataFrame:
+    """Links between the labels of the sets that share a cell."""
 
     def join(cell):
         trie = SetTrie(threshold)
@@ -208,9 +218,9 @@ def _join_cells(cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         links = [{"a": label, "b": least} for label, least in trie.links()]
         return pa.Table.from_pylist(links, pa.schema({"a": pa.binary(), "b": pa.binary()}))
 
-    cell = [name for name in cells.columns if name not in ("set_key", "label")]
-    filled = cells.join(sets, "set_key").withColumn("private", F.col("size") - F.size("shared"))
-    return filled.groupBy(*cell).applyInArrow(join, "a binary, b binary")
+    private = (F.col("size") - F.size("shared")).alias("private")
+    cells = members.select(*cell_columns, "label", "size", "shared", private).groupBy(*cell_columns)
+    return cells.applyInArrow(join, "a binary, b binary")
 
 
 def _link_counts(sets: DataFrame, visits: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
@@ -231,7 +241,7 @@ def _link_counts(sets: DataFrame, visits: DataFrame, copies: DataFrame, threshol
         return pa.table({"set_key": [row["set_key"] for row in rows], "n_links": links})
 
     members = visits.groupBy("hub", "set_key", "weight").agg(F.collect_list("token").alias("tokens"))
-    members = _tiled(stage_table(members)).join(sets.drop("weight"), "set_key").join(copies, "set_key")
+    members = _with_tokens(_tiled(members), sets).join(copies, "set_key")
     cells = members.withColumn("other", _each_below("tiles"))
     cells = cells.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     with_others = cells.groupBy("hub", "low", "high").applyInArrow(count, "set_key binary, n_links long")
