@@ -41,13 +41,17 @@ _BYTE_SYMBOLS = hash_all([bytes([byte]) for byte in range(256)])
 _CHUNK_BYTES = 512 << 10
 _WINDOWS_AT_ONCE = 192
 _ROW_OVERHEAD_BYTES = 256
+_WINDOWS_PER_STUTTER = 10
 _MIN_DOCUMENTS = 2
 _PRIOR_DOCUMENTS = 6
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``sample_bytes`` bounds the labelled text that training sees, half for each class. Scoring has no bound."""
+    """``sample_bytes`` bounds the labelled text that training sees, half for each class. Scoring has no bound.
+
+    ``odds_noise`` blurs the log-odds in training, so that a few windows cannot be learnt by heart.
+    """
 
     sample_bytes: int = 16 << 20
     window: int = 128
@@ -58,7 +62,8 @@ class ToxicitySettings:
     steps_per_pass: int = 80
     batch: int = 64
     learning_rate: float = 0.02
-    embedding_rate: float = 0.03
+    embedding_rate: float = 0.01
+    odds_noise: float = 0.4
     seed: int = 0
 
     def __post_init__(self):
@@ -152,10 +157,11 @@ class ToxicityModel:
         odds = [_log_odds(counts, without) for without in ((1, 0), (0, 1))]
         for done in range(settings.passes):
             worst = [pa.array(list(self._worst_windows(*own, done > 0))) for own in zip(classes, odds)]
+            worst = [self._with_stutters(*own, rng) for own in zip(worst, odds)]
             for step in range(settings.steps_per_pass):
                 left = 1 - (done + step / settings.steps_per_pass) / settings.passes
                 batch = [_Reading(own.take(rng.integers(len(own), size=settings.batch // 2))) for own in worst]
-                optimiser.step(self._learn(batch, odds, left), left * settings.learning_rate)
+                optimiser.step(self._learn(batch, odds, left, rng), left * settings.learning_rate)
 
     def _worst_windows(self, texts: pa.Array, odds: np.ndarray, trained: bool) -> Iterator[bytes]:
         """Each text's highest-scoring window. Before any training, that is the one with the most telling words."""
@@ -171,11 +177,23 @@ class ToxicityModel:
             for best in pd.Series(merits).groupby(owners).idxmax():
                 yield b" ".join(words.vocabulary.take(words.codes[starts[best] : stops[best]]).to_pylist())
 
-    def _learn(self, batch: list["_Reading"], odds: list[np.ndarray], pace: float) -> gru.Weights:
+    def _with_stutters(self, windows: pa.Array, odds: np.ndarray, rng: np.random.Generator) -> pa.Array:
+        """Add the most telling word of some windows, over and over. Repeating a word does not change its class."""
+        reading = _Reading(windows.take(rng.integers(len(windows), size=len(windows) // _WINDOWS_PER_STUTTER + 1)))
+        words, telling = reading.words, odds[self._rows(reading)[0]]
+        tops = [max(words.codes[start:stop], key=telling.__getitem__) for start, stop in pairwise(words.offsets)]
+        repeats = rng.integers(self.settings.window, size=len(tops)) + 1
+        stutters = [b" ".join([word] * times) for word, times in zip(words.vocabulary.take(tops).to_pylist(), repeats)]
+        return pa.concat_arrays([windows, pa.array(stutters)])
+
+    def _learn(
+        self, batch: list["_Reading"], odds: list[np.ndarray], pace: float, rng: np.random.Generator
+    ) -> gru.Weights:
         """Move the embeddings for a batch of clean and of toxic windows, and return the network's gradients."""
         rows = [self._rows(reading) for reading in batch]
         grids = [reading.grid(*reading.windows(self.settings)[1:], self.settings.window) for reading in batch]
         inputs = np.concatenate([self._inputs(*own)[grid] for *own, grid in zip(batch, rows, odds, grids)], axis=1)
+        inputs[..., :2] += rng.normal(0, self.settings.odds_noise, inputs[..., :2].shape)
         logits, backward = gru.run(self.weights, inputs.swapaxes(1, 2), np.concatenate(grids, axis=1) >= 0)
         labels = np.repeat(np.float32([0, 1]), len(logits) // 2)
         gradients, d_inputs = backward((gru.sigmoid(logits) - labels) / len(logits))

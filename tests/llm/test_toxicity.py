@@ -2,6 +2,7 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodmill.llm import gru
@@ -53,6 +54,12 @@ def test_every_window_of_a_very_long_text_is_scored(spark, model):
     assert [row.predicted for row in found] == [1, 1, 1, 0]
 
 
+def test_repeating_a_word_does_not_change_its_class(model):
+    words = INSULTS + prose(random.Random(3), 300).split()
+    scores = model.score_texts(pa.array([f"{word} " * 50 for word in words]))
+    assert (scores >= 0.5).tolist() == [word in INSULTS for word in words]
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, odd_rows() + [(4, " ".join(INSULTS))] * 2)
     found = score_toxicity(docs, model).collect()
