@@ -55,6 +55,15 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     return salted.join(wanted, [key, "_salt"], how).drop("_salt")
 
 
+def least_hashes(rows: DataFrame, hash_col: str, count: int, total: int) -> DataFrame:
+    """A sample of at most ``count`` distinct rows out of about ``total``: those with the least 64-bit hashes.
+
+    Only about twice as many pass the filter, so what reaches the one task that sorts them does not grow with the table.
+    """
+    ceiling = min(2**64 * 2 * count // max(total, 1), 2**64 - 1) - 2**63
+    return rows.where(F.col(hash_col) <= ceiling).distinct().orderBy(hash_col).limit(count)
+
+
 def group_count(spark: SparkSession, total: float, per_group: int) -> int:
     """How many groups hold ``total`` at ``per_group`` each; at least one for every core."""
     return max(math.ceil(total / per_group), spark.sparkContext.defaultParallelism)

@@ -17,6 +17,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.llm.corpus import least_hashes
 from moodmill.llm.licence_templates import CLOSINGS, NEAR_MISSES, OPENINGS, default_templates
 from moodmill.sources.scratch import materialize
 
@@ -102,7 +103,8 @@ class LicenceModel:
         written = written.select("label", F.xxhash64("text").alias("draw"), self._grams(F.col("text")).alias("grams"))
         # One paragraph of each text, so that the sample is not that of a few long ones.
         drawn = _let(_paragraphs(F.col("text")), lambda own: F.get(own, F.pmod(F.hash("text"), F.size(own))))
-        ordinary = texts.select(drawn.alias("text"), F.xxhash64("text").alias("draw")).orderBy("draw").limit(background)
+        ordinary = texts.select(drawn.alias("text"), F.xxhash64("text").alias("draw"))
+        ordinary = least_hashes(ordinary, "draw", background, texts.count())
         ordinary = ordinary.select(F.lit(0).alias("label"), "draw", self._grams(F.col("text")).alias("grams"))
         any_template = F.flatten(_constant(self.templates, "array<array<array<string>>>"))
         ordinary = materialize(ordinary).where(_closest(any_template, F.col("grams")) < 1)
