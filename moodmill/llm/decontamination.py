@@ -9,10 +9,11 @@ asks another question in the same words, so only its unchanged windows count.
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,29 +44,14 @@ is it its of on she so some suppose that the their then there these they this to
 who why with you
 """
 
-_KNOWN_KINDS = {
-    word: kind
-    for kind, words in ((WORD, OPENING_WORDS), (NUMBER, NUMBER_WORDS), (UNIT, UNIT_WORDS))
-    for word in words.split()
-}
-# Kana and Han are written without spaces, so each of their characters is a token.
-_TOKEN = re.compile(r"[^\W\d_぀-鿿]+|\d+(?:[.,/:]\d+)*|[$€£¥%°぀-鿿]")
+_LISTED = {WORD: OPENING_WORDS, NUMBER: NUMBER_WORDS, UNIT: UNIT_WORDS}
+_KNOWN_KINDS = {word: kind for kind, words in _LISTED.items() for word in words.split()}
+# Kana and Han are written without spaces, so each of their characters is a token. A line break marks a word's end.
+_TOKEN = re.compile(r"[^\W\d_\u3040-\u9fff]+|\d+(?:[.,/:]\d+)*|[\n$€£¥%°\u3040-\u9fff]")
 _WINDOWS = "id long, text_hash long, n_tokens long, at long, template long, kinds array<tinyint>, values array<long>"
 _ROW = ["doc_id", "text_hash"]
 
 
-def tokens_of(word: str) -> list[str]:
-    return [word] if word.isascii() and word.isalpha() else _TOKEN.findall(unicodedata.normalize("NFKC", word))
-
-
-def kind_of(token: str) -> int:
-    """The placeholder that stands for a token, or WORD if it stands for itself."""
-    kind = _KNOWN_KINDS.get(token.casefold())
-    if kind is not None:
-        return kind
-    return NAME if token.istitle() else NUMBER if token[0].isdigit() else WORD
-
-
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -207,10 +193,17 @@ def _windows(texts: DataFrame, widths: Iterable[int], wanted: BitFilter | None =
 def _canonical_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The kind and the case-folded value's hash of all tokens, and the offset at which each text's begin."""
     words = Words(texts)
-    split = [tokens_of(word.decode(errors="replace")) for word in words.vocabulary.to_pylist()]
-    tokens, sizes = list(chain.from_iterable(split)), np.fromiter(map(len, split), np.int64, len(split))
-    kinds = np.fromiter(map(kind_of, tokens), np.int8, len(tokens))
-    values = hash_all([token.casefold().encode() for token in tokens])
+    lines = b"\n".join([*words.vocabulary.to_pylist(), b""]).decode(errors="replace")
+    found = _TOKEN.findall(unicodedata.normalize("NFKC", lines))
+    tokens = pa.array(found, pa.string())
+    is_end = np.asarray(pc.equal(tokens, "\n"))
+    tokens, sizes = tokens.filter(~is_end), np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+    values = hash_all(" ".join(found).casefold().encode().split())
+
+    is_name, is_number = pc.utf8_is_title(tokens), pc.utf8_is_decimal(pc.utf8_slice_codeunits(tokens, 0, 1))
+    kinds = np.select([np.asarray(is_name), np.asarray(is_number)], [NAME, NUMBER], WORD).astype(np.int8)
+    listed = pd.Index(hash_all(list(_KNOWN_KINDS))).get_indexer(values)
+    kinds[listed >= 0] = np.array(list(_KNOWN_KINDS.values()))[listed[listed >= 0]]
     used, offsets = expand(np.arange(len(tokens)), sizes, words.codes, words.offsets)
     return kinds[used], values[used], offsets
 
