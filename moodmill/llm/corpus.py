@@ -31,7 +31,7 @@ def keep_rows(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` and ``text_hash`` are in ``chosen``.
 
-    Null ids match each other. With ``once``, rows that repeat both id and text come out a single time.
+    Null ids match each other. With ``once``, any one of the rows that repeat both id and text comes out.
     """
     key, copy = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "copy"))
     keyed = docs.withColumn(key, F.concat_ws(":", F.col(id_col).cast("long"), F.xxhash64(utf8(F.col(text_col)))))
