@@ -30,7 +30,7 @@ from moodmill.llm.arrays import (
     release_memory,
     window_hashes,
 )
-from moodmill.llm.corpus import select_texts, utf8
+from moodmill.llm.corpus import least_hashes, select_texts, utf8
 from moodmill.sources.scratch import stage_table
 
 THRESHOLD = 0.5
@@ -292,7 +292,7 @@ def _draw(labelled: DataFrame, label: int, budget: int) -> DataFrame:
     """The texts of one class with the least hashes that together fit ``budget`` bytes, each once."""
     fitting = labelled.where((F.col("label") == label) & (F.col("size") <= budget))
     distinct = fitting.groupBy("text_hash", "label", "size").agg(F.min("doc_id").alias("doc_id"))
-    first = distinct.orderBy("text_hash").limit(budget // _ROW_OVERHEAD_BYTES)
+    first = least_hashes(distinct, "text_hash", budget // _ROW_OVERHEAD_BYTES, fitting.count())
     spent = F.sum("size").over(Window.partitionBy("label").orderBy("text_hash"))
     return first.withColumn("spent", spent).where(F.col("spent") <= budget).select("doc_id", "text_hash", "label")
 
