@@ -4,6 +4,8 @@ A multinomial logistic regression over sparse word unigrams and bigrams gives ea
 class ``unknown``. Its temperature and the offset of ``unknown`` are calibrated on held-out examples. A prediction is
 confirmed if the paragraph also holds most bigrams of one of that family's templates. The model is compiled into one
 column expression, so a scan needs no Python on the executors and no shuffle.
+
+Notices are often wrapped, so a scan judges each line and each run of neighbouring lines that a template could span.
 """
 
 import json
@@ -35,10 +37,12 @@ class LicenceModel:
     """``classes`` begins with ``unknown``. Each class has its ``templates``, as lists of bigrams, and an intercept.
 
     ``weights`` has those of each n-gram, in buckets by its hash, because Spark searches a map entry by entry.
+    ``reach`` is the number of words in the longest template.
     """
 
     classes: list[str]
     templates: list[list[list[str]]]
+    reach: int
     intercepts: Sequence[float] = ()
     weights: Sequence[dict[str, list[float]]] = ()
 
@@ -58,9 +62,11 @@ class LicenceModel:
         classes = [UNKNOWN, *templates]
         listed = [{"family": family, "text": text} for family, texts in templates.items() for text in texts]
         listed = _table(spark, listed, "family string, text string").withColumn("grams", _ngrams(_words(F.col("text"))))
+        listed = listed.withColumn("n_words", F.size(_words(F.col("text"))))
         listed = listed.withColumn("buckets", F.transform("grams", _bucket)).collect()
         buckets = {gram: bucket for row in listed for gram, bucket in zip(row.grams, row.buckets)}
-        model = cls(classes, [[_pairs(row.grams) for row in listed if row.family == family] for family in classes])
+        pairs = [[_pairs(row.grams) for row in listed if row.family == family] for family in classes]
+        model = cls(classes, pairs, max(row.n_words for row in listed))
 
         examples = model._examples(docs.select(F.col(text_col).alias("text")), templates, background_paragraphs)
         vectoriser = CountVectorizerModel.from_vocabulary(list(buckets), "grams", "features", binary=True)
@@ -75,6 +81,10 @@ class LicenceModel:
 
     def classify(self, paragraph: Column) -> Column:
         """A struct of the likeliest ``family``, its ``probability`` and the ``similarity`` to its closest template."""
+        return _let(self._verdict(self._grams(paragraph)), lambda own: own.dropFields("evidence"))
+
+    def _verdict(self, grams: Column) -> Column:
+        """`classify` for n-grams, with the ``evidence``: those of them that the family's templates have."""
 
         def verdict(grams: Column, logits: Column) -> Column:
             best = F.array_position(logits, F.array_max(logits)).cast("int")
@@ -83,14 +93,19 @@ class LicenceModel:
                 F.element_at(_constant(self.classes, "array<string>"), best).alias("family"),
                 F.exp(_log_probability(logits, F.array_max(logits))).alias("probability"),
                 _closest(own_templates, grams).alias("similarity"),
+                F.array_intersect(F.flatten(own_templates), grams).alias("evidence"),
             )
 
-        return _let(self._grams(paragraph), lambda grams: _let(self._logits(grams), lambda own: verdict(grams, own)))
+        return _let(grams, lambda own: _let(self._logits(own), lambda logits: verdict(own, logits)))
 
     def _grams(self, paragraph: Column) -> Column:
         """The paragraph's distinct n-grams of words that the templates have. No other n-gram has a weight."""
+        return _ngrams(self._known_words(paragraph))
+
+    def _known_words(self, paragraph: Column) -> Column:
+        """The paragraph's words, with null for each that no template has."""
         known = sorted({word for family in self.templates for grams in family for word in " ".join(grams).split()})
-        return _ngrams(F.transform(_words(paragraph), lambda word: F.when(word.isin(known), word)))
+        return F.transform(_words(paragraph), lambda word: F.when(word.isin(known), word))
 
     def _logits(self, grams: Column) -> Column:
         table = _constant(self.weights, "array<map<string, array<double>>>")
@@ -129,19 +144,22 @@ class LicenceModel:
 def scan_licences(
     docs: DataFrame, model: LicenceModel, min_similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per input row, with the licence statements among its paragraphs. Line breaks separate paragraphs.
+    """One row per input row, with the licence statements in its lines, also those wrapped over several.
+
+    A statement may be wrapped at any width, but not across a line without words, which ends a paragraph.
 
-    Gives ``doc_id``; ``findings``, every paragraph not classed as unknown, with its line number from 0, its
-    `LicenceModel.classify` and whether it is ``confirmed``; ``families``, the confirmed ones in order of name; and
-    the ``family`` and ``probability`` of the likeliest confirmed finding, the last by name among equals. Without
-    one, as for null and empty texts, these are ``unknown`` and null. Long texts are scanned whole. Rows are scanned
-    on their own, so ids may repeat or be null. Other columns are ignored, and no rows give no rows.
+    Gives ``doc_id``; ``findings``, each confirmed statement and every other line not classed as unknown, with its
+    first ``line`` from 0, its `LicenceModel.classify`, whether it is ``confirmed`` and the ``n_lines`` that this
+    took; ``families``, the confirmed ones in order of name; and the ``family`` and ``probability`` of the likeliest
+    confirmed finding, the last by name among equals. Without one, as for null and empty texts, these are ``unknown``
+    and null. Long texts are scanned whole. Rows are scanned on their own, so ids may repeat or be null. Other
+    columns are ignored, and no rows give no rows.
     """
-    verdicts = F.transform(_paragraphs(F.col(text_col)), lambda own, line: _numbered(model.classify(own), line))
-    findings = F.transform(
-        F.filter(verdicts, lambda found: found["family"] != UNKNOWN),
-        lambda found: found.withField("confirmed", found["similarity"] >= min_similarity),
-    )
+    lines = F.transform(_paragraphs(F.col(text_col)), lambda line: model._known_words(line))
+    by_line = _let(lines, lambda own: F.transform(own, lambda _, at: _findings_from(own, at, model, min_similarity)))
+    for gives_way in (_is_padded, _is_repeat, _is_fragment):
+        by_line = _without(by_line, gives_way, model.reach)
+    findings = F.transform(F.flatten(by_line), lambda found: found.dropFields("evidence"))
     confirmed = F.filter("findings", lambda found: found["confirmed"])
     best = F.array_max(F.transform(confirmed, lambda found: found.dropFields("line")))
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), findings.alias("findings")).select(
@@ -153,9 +171,70 @@ def scan_licences(
     )
 
 
-def _numbered(verdict: Column, line: Column) -> Column:
-    fields = ("probability", "family", "similarity")
-    return _let(verdict, lambda own: F.struct(line.alias("line"), *(own[name].alias(name) for name in fields)))
+def _findings_from(lines: Column, line: Column, model: LicenceModel, min_similarity: float) -> Column:
+    """The verdict on one line unless it is unknown, and those on the runs that begin there if they are confirmed."""
+
+    def finding(verdict: Column, n_lines: Column) -> Column:
+        fields = (verdict[name].alias(name) for name in ("probability", "family", "similarity", "evidence"))
+        confirmed = verdict["similarity"] >= min_similarity
+        return F.struct(line.alias("line"), *fields, confirmed.alias("confirmed"), n_lines.alias("n_lines"))
+
+    def judge(n_lines: Column) -> Column:
+        words = F.flatten(_between(lines, line, line + n_lines - 1))
+        return _let(model._verdict(_ngrams(words)), lambda verdict: finding(verdict, n_lines))
+
+    runs = F.transform(F.sequence(F.lit(1), _longest_run(lines, line, model.reach)), judge)
+    return F.filter(runs, lambda run: (run["family"] != UNKNOWN) & (run["confirmed"] | (run["n_lines"] == 1)))
+
+
+def _longest_run(lines: Column, line: Column, reach: int) -> Column:
+    """The most lines of one paragraph that ``reach`` words can span, if the first of them is in ``line``."""
+
+    def run(n_lines: Column, words_left: Column) -> Column:
+        return F.struct(n_lines.alias("n_lines"), words_left.alias("words_left"))
+
+    def extend(own: Column, step: Column) -> Column:
+        size = F.array_size(F.get(lines, line + step))
+        longer, ended = run(own["n_lines"] + 1, own["words_left"] - size), run(own["n_lines"], F.lit(0))
+        return F.when(own["words_left"] <= 0, own).when(size > 0, longer).otherwise(ended)
+
+    longest = F.aggregate(F.sequence(F.lit(1), F.lit(reach)), run(F.lit(1), F.lit(reach - 1)), extend)
+    return F.when(F.size(lines[line]) > 0, longest["n_lines"]).otherwise(1)
+
+
+def _without(by_line: Column, gives_way: Callable[[Column, Column], Column], reach: int) -> Column:
+    """Each line's findings, less those that give way to a confirmed one with which they share a line."""
+
+    def stays(every: Column, found: Column) -> Column:
+        first = found["line"]
+        near = F.flatten(_between(every, F.greatest(first - reach, F.lit(0)), first + found["n_lines"] - 1))
+        rivals = F.filter(near, lambda other: other["confirmed"] & (other["line"] + other["n_lines"] > first))
+        return ~F.exists(rivals, lambda other: gives_way(found, other))
+
+    return _let(by_line, lambda every: F.transform(every, lambda own: F.filter(own, lambda found: stays(every, found))))
+
+
+def _is_padded(found: Column, other: Column) -> Column:
+    """A run adds nothing if a shorter one holds as much of the statement."""
+    no_better = (found["n_lines"] > other["n_lines"]) & (found["similarity"] <= other["similarity"])
+    return (found["family"] == other["family"]) & no_better
+
+
+def _is_repeat(found: Column, other: Column) -> Column:
+    """Many runs hold most of one statement. The most complete stands for it, and of those the first."""
+    later = F.struct(-found["similarity"], found["line"]) > F.struct(-other["similarity"], other["line"])
+    return (found["family"] == other["family"]) & later
+
+
+def _is_fragment(found: Column, other: Column) -> Column:
+    """A piece of a wrapped statement is no finding of its own, even if it reads as one: CC BY of CC BY-NC."""
+    explained = F.size(F.array_except(found["evidence"], other["evidence"])) == 0
+    return (found["n_lines"] < other["n_lines"]) & (~found["confirmed"] | explained)
+
+
+def _between(items: Column, first: Column, last: Column) -> Column:
+    """The items from ``first`` to ``last``, counted from 0, in a time that does not depend on the array's length."""
+    return F.transform(F.sequence(first, last), lambda at: items[at])
 
 
 def _variations(templates: Mapping[str, Sequence[str]]) -> Iterator[dict]:

@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import pytest
 
@@ -26,6 +27,17 @@ STATEMENTS = {
     "Apache is also the name of several peoples.": UNKNOWN,
     "We reserved a table for all, by rights.": UNKNOWN,
 }
+# The openings of public notices. The copyright lines that the tests put above them are made up.
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction.',
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met:",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "lgpl": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    "Lesser General Public License as published by the Free Software Foundation.",
+}
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +50,40 @@ def test_new_statements_get_their_family_and_near_misses_none(spark, model):
     assert dict(zip(STATEMENTS, (row.family for row in found))) == STATEMENTS
 
 
+def test_notices_are_found_however_they_are_wrapped(spark, model):
+    cases = [
+        (family, ending.join(mark + line for line in ["(c) 2021 Example Ltd", "", *textwrap.wrap(notice, width)]))
+        for family, notice in NOTICES.items()
+        for width in (15, 40, 72, 80)
+        for mark, ending in (("", "\n"), (" * ", "\n"), ("# ", "\r\n"))
+    ]
+    docs = documents(spark, [(key, text) for key, (_, text) in enumerate(cases)])
+    found = sorted(scan_licences(docs, model).collect())
+    assert [(row.family, row.families) for row in found] == [(family, [family]) for family, _ in cases]
+
+
+def test_wrapped_notices_count_once_and_their_neighbours_hide_none(spark, model):
+    mit, bsd, isc = (textwrap.fill(NOTICES[family], 72) for family in ("mit", "bsd", "isc"))
+    cases = {
+        f"Copyright (c) Example Ltd.\nAll rights reserved.\n\n{bsd}": ["proprietary", "bsd"],
+        f"All rights reserved.\n{bsd}\n{mit}\n{isc}": ["proprietary", "bsd", "mit", "isc"],
+        "Released under the\nMIT License.\nAll rights\nreserved.": ["mit", "proprietary"],
+        "This work is licensed under a Creative Commons Attribution-\nNonCommercial licence.": ["cc-by-nc"],
+        "Photographs appear under CC BY.\nMaps appear under CC BY-SA.": ["cc-by", "cc-by-sa"],
+        "They gave up all rights\n\nReserved seats were scarce.": [],
+    }
+    rows = sorted(scan_licences(documents(spark, list(enumerate(cases))), model).collect())
+    assert [[found.family for found in row.findings if found.confirmed] for row in rows] == list(cases.values())
+    assert (rows[0].family, rows[0].findings[-1].line, rows[0].findings[-1].n_lines) == ("bsd", 3, 3)
+
+
+def test_a_wrapped_notice_is_scored_whole_and_outweighs_reserved_rights(spark, model):
+    cases = [(family, width) for family in ("mit", "bsd", "isc") for width in (15, 30, 72, 80, 120)]
+    texts = [f"All rights reserved.\n\n{textwrap.fill(NOTICES[family], width)}" for family, width in cases]
+    found = sorted(scan_licences(documents(spark, list(enumerate(texts))), model).collect())
+    assert [(row.family, row.findings[-1].similarity) for row in found] == [(family, 1) for family, _ in cases]
+
+
 def test_a_prediction_that_no_template_confirms_is_reported_but_not_counted(spark, model):
     row = scan_licences(documents(spark, [(1, "GNU General Public License")]), model).first()
     assert [(found.family, found.confirmed) for found in row.findings] == [("gpl", False)]
