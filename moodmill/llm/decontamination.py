@@ -4,6 +4,9 @@ Both sides are canonicalised: case and punctuation go, and numbers, names and un
 Windows of these templates are hash-joined. Matches at one offset form an alignment, whose slots must be consistent:
 a value of the item always has the same replacement, and different names stay different. An inconsistent alignment
 asks another question in the same words, so only its unchanged windows count.
+
+Some windows say too little to be known by their template, and match only with their own values: those without any
+fixed word, and lists, which are mostly slots (6 of 8 tokens, 5 of 7 or 6, 4 of 5) that are all of one kind.
 """
 
 import re
@@ -65,14 +68,19 @@ def benchmark_matches(
 
     Gives ``doc_id``, ``text_hash``, ``item_id``, ``item_tokens``, ``matched_tokens`` (the item's tokens that such
     windows cover) and ``reparameterised`` (some slot was filled anew). An item shorter than a window must match
-    whole, and one of fewer than 4 tokens matches nothing.
+    whole, and one of fewer than 4 tokens matches nothing. A window without any fixed word, or one that is mostly
+    slots and has only one kind of them, matches only with its own values.
     """
     items = select_texts(benchmark, item_col, item_text_col)
     # Names are known by their capitals, so a copy in another case has another template.
     spelled = F.col("text").cast("string")
-    cases = F.explode(F.array(spelled, F.lower(spelled), F.initcap(F.regexp_replace(spelled, r"\s", " "))))
-    items = items.select("doc_id", cases.alias("text")).distinct().withColumn("text", F.col("text").cast("binary"))
-    wanted = stage_table(_windows(items, range(min(SHORTEST_ITEM, window), window + 1)))
+    cases = {False: [spelled, F.lower(spelled)], True: [F.initcap(F.regexp_replace(spelled, r"\s", " "))]}
+    variants = []
+    for titled, texts in cases.items():
+        own = items.select("doc_id", F.explode(F.array(*texts).cast("array<binary>")).alias("text")).distinct()
+        own = _windows(own, range(min(SHORTEST_ITEM, window), window + 1))
+        variants.append(own.withColumn("titled", F.lit(titled)))
+    wanted = stage_table(variants[0].unionByName(variants[1]))
     widths = [row[0] for row in wanted.select(F.size("values")).distinct().collect()]
 
     found = _windows(select_texts(docs, id_col, text_col), widths, BitFilter(wanted, "template", log_bits=27))
@@ -82,9 +90,13 @@ def benchmark_matches(
     slots, names = F.filter(tokens, lambda t: t["kinds"] != WORD), F.filter(tokens, lambda t: t["kinds"] == NAME)
     places, changed = F.sequence("at", F.col("at") + F.size("values") - 1), F.col("values") != F.col("fillers")
 
-    # An alignment has at most one match per window of its item, which bounds its lists.
+    # Title case makes names of ordinary words. Where little else is fixed they must stay, or any headline would match.
+    renamed = F.exists(names, lambda t: t["values"] != t["fillers"])
+    reworded = F.col("titled") & _is_most(F.size(slots), F.size("values")) & renamed
+
+    # An alignment has at most two matches per window of its item, which bounds its lists.
     offset = (F.col("doc_at") - F.col("at")).alias("offset")
-    matches = found.join(wanted, "template")
+    matches = found.join(wanted, "template").where(~reworded)
     alignments = matches.groupBy(*_ROW, "item_id", "item_tokens", "variant", offset).agg(
         (_determines(slots, "values") & _determines(names, "fillers")).alias("consistent"),
         F.bool_or(changed).alias("changed"),
@@ -117,7 +129,8 @@ def contamination(
     those the one with the smallest id, ``item_id``, ``coverage`` and ``reparameterised``. Null and blank texts match
     nothing, on either side; long ones are searched whole. Ids may repeat or be null: rows are judged by their own
     text, and a repeated item counts once. Other columns are ignored. No documents give no rows, and an empty
-    benchmark leaves all clean. ``matching`` goes to `benchmark_matches`.
+    benchmark leaves all clean. ``matching`` goes to `benchmark_matches`, which also says which windows, such as bare
+    lists of numbers, are found only with their own values.
     """
     matches = benchmark_matches(docs, benchmark, id_col=id_col, text_col=text_col, **matching)
     coverage = F.col("matched_tokens") / F.col("item_tokens")
@@ -208,10 +221,18 @@ def _canonical_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return kinds[used], values[used], offsets
 
 
+def _is_most(n_slots: np.ndarray | Column, width: int | Column) -> np.ndarray | Column:
+    return 2 * n_slots > width + 2
+
+
 def _template_hashes(kinds: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each window's template. A window that is mostly slots says too little, so it keeps its values."""
+    """A hash of each window's template. Slots alone, or a list of one kind, say too little and keep their values."""
     placeholders = hash_all([b"", b"<number>", b"<name>", b"<unit>"])
-    slots_before = offsets_of(kinds != WORD)
-    mostly_slots = 2 * (slots_before[width:] - slots_before[:-width]) > width + 2
+    n_slots = commonest = 0
+    for kind in (NUMBER, NAME, UNIT):
+        before = offsets_of(kinds == kind)
+        inside = before[width:] - before[:-width]
+        n_slots, commonest = n_slots + inside, np.maximum(commonest, inside)
+    says_little = _is_most(n_slots, width) & ((n_slots == width) | (n_slots == commonest))
     templates = window_hashes(np.where(kinds == WORD, values, placeholders[kinds]), width)
-    return np.where(mostly_slots, window_hashes(values, width), templates)
+    return np.where(says_little, window_hashes(values, width), templates)

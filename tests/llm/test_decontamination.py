@@ -48,6 +48,24 @@ def test_leaks_are_found_in_any_dress_and_lookalikes_are_left(spark, benchmark):
     assert (found[0].coverage, found[-1].coverage) == (1, 0)
 
 
+def test_questions_dense_in_slots_are_found_with_other_values(spark):
+    # Questions and lookalikes made up for this test.
+    questions = ["Convert 5 feet 3 inches to cm", "Add 4 kg 4 g and 9 kg", "The train covers 300 km without stopping"]
+    cases = {
+        "Convert 5 feet 3 inches to cm": (0, False),
+        "Convert 6 feet 2 inches to cm": (0, True),
+        "convert 6 yards 2 feet to mm": (0, True),
+        "Add 7 lb 7 oz and 2 lb": (1, True),
+        "Add 7 lb 8 oz and 2 lb": (None, None),
+        "The Train Covers 80 Miles Without Stopping": (2, True),
+        "The Harbour Run 26 Miles Course Map": (None, None),
+        "Height 6 feet 2 inches 188 cm": (None, None),
+    }
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = sorted(contamination(documents(spark, list(enumerate(cases))), items).collect())
+    assert dict(zip(cases, ((row.item_id, row.reparameterised) for row in found))) == cases
+
+
 def test_rows_with_repeated_or_null_ids_are_judged_by_their_own_text(spark, benchmark):
     leaks = [(4, TRIP), (4, TRIP), (None, RIDDLE), (30, "an item that has no id"), (31, f"{RIDDLE} {TRIP}")]
     docs = documents(spark, odd_rows() + leaks)
