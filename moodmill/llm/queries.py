@@ -68,9 +68,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its group under a Jaccard similarity of 0.85 on 4-word shingles."""
-    groups = similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+    """For each document, its group under a Jaccard similarity of 0.85 on 4-word shingles, and its number of links."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = similar_groups(docs, shingle_words=4, threshold=0.85, count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,10 @@ WITH RECURSIVE shingles AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, there FROM reached JOIN links USING (here)
+), linked AS (
+    SELECT here AS doc_id, count(*) AS n_others FROM links WHERE here <> there GROUP BY here
 )
-SELECT doc_id, n_shingles, min(here) AS component_id, count(*) AS component_size
-FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(here) AS component_id, count(*) AS component_size, coalesce(min(n_others), 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN linked USING (doc_id)
 GROUP BY doc_id, n_shingles
 """

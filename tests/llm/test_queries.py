@@ -16,7 +16,7 @@ from moodmill.llm.tables import read_table
 from moodmill.llm.vocabularies import vocabulary_path
 from tests.brute_force import read_rows
 from tests.llm import brute_force
-from tests.llm.corpora import bag
+from tests.llm.corpora import bag, documents
 from tests.test_recovery import losing_executors
 
 LICENCE_LINES = {
@@ -47,6 +47,14 @@ def test_query_matches_its_sql_while_executors_are_lost(spark, sample_dir, name)
     assert found.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()
 
 
+def test_jaccard_groups_count_the_direct_links_of_each_document(spark, tmp_path):
+    words = [f"w{number}" for number in range(120)]
+    texts = [" ".join(words[start : start + 103]) for start in (0, 6, 12, 12)] + ["quite another text", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.jaccard_groups(spark, str(tmp_path)).collect())
+    assert [(row.component_id, row.n_links) for row in found] == [(0, 1), (0, 3), (0, 2), (0, 2), (4, 0), (5, 0)]
+
+
 def test_suffix_array_dedup_matches_brute_force_while_executors_are_lost(spark, small_dir):
     expected = brute_force.repeated_bytes(list(texts_of(small_dir).items()), 400)
     with losing_executors(spark):
