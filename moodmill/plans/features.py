@@ -14,7 +14,8 @@ from moodmill.sources.tables import read_table
 
 def hashed_term_counts(spark: SparkSession, data_dir: str, width: int = 2000) -> DataFrame:
     """Each distinct tweet as a bag of words of fixed width: its token count in each bucket that it uses."""
-    return features.hashed_term_counts(_with_raw_tokens(distinct_tweets(read_table(spark, data_dir, "tweets"))), width)
+    tweets = distinct_tweets(read_table(spark, data_dir, "tweets"))
+    return features.hashed_term_counts(_with_raw_tokens(tweets), width, distinct_keys=True)
 
 
 def labelled_vectors(spark: SparkSession, data_dir: str, width: int = 3000) -> DataFrame:
