@@ -5,6 +5,7 @@ Examples are rows with ``tokens``, ``label`` and ``split``. They are read many t
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, replace
 from itertools import product
 from typing import NamedTuple
@@ -113,10 +114,11 @@ def early_stopping(examples: DataFrame, settings: TreeSettings = STANDARD_TREES,
         raise UntrainableError("cannot stop early: the validation set is empty")
 
     path = []
-    for n_trees, (ensemble, latest) in enumerate(growing_ensembles(examples, settings), 1):
-        path.append(latest.agg(F.lit(n_trees), F.avg("log_loss").alias("loss"), split_error(VALID)).first())
-        if n_trees > 1 and path[-2].loss - path[-1].loss < min_gain:
-            break
+    with closing(growing_ensembles(examples, settings)) as ensembles:
+        for n_trees, (ensemble, latest) in enumerate(ensembles, 1):
+            path.append(latest.agg(F.lit(n_trees), F.avg("log_loss").alias("loss"), split_error(VALID)).first())
+            if n_trees > 1 and path[-2].loss - path[-1].loss < min_gain:
+                break
 
     kept = min(path, key=lambda step: step.loss)[0]
     report = spark.createDataFrame(path, "n_trees int, valid_loss double, valid_error double").select(

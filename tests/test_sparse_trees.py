@@ -12,6 +12,7 @@ from moodmill.operators.boosting import DENSE_FIT_BYTES_SETTING, Ensemble, TreeS
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.operators.features import labeled_vectors
 from moodmill.operators.splitting import train_valid_split
+from moodmill.operators.tuning import early_stopping
 from moodmill.sources.scratch import materialize
 from tests.test_recovery import losing_executors
 
@@ -107,3 +108,16 @@ def test_the_model_can_be_shortened_stored_and_loaded(spark, examples, configure
     loaded = KeywordClassifier.load(spark, str(tmp_path)).model
     assert (loaded.numFeatures, loaded.getMaxDepth(), loaded.getNumTrees) == (64, 3, 2)
     assert structure(loaded) == structure(train_gbt(examples, shorter))
+
+
+@pytest.mark.parametrize("min_gain", [-1, 0.5])
+def test_early_stopping_takes_the_same_steps_without_dense_examples(spark, examples, configure, request, min_gain):
+    dense = early_stopping(examples, SETTINGS, min_gain)
+    configure(DENSE_FIT_BYTES_SETTING, 0)
+    request.getfixturevalue("no_dense_fits")
+    cached = set(spark._jsc.getPersistentRDDs())
+    sparse = early_stopping(examples, SETTINGS, min_gain)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+    expected = [pytest.approx(tuple(step)) for step in dense.report.collect()]
+    assert [tuple(step) for step in sparse.report.collect()] == expected
+    assert (sparse.settings, splits(sparse.model)) == (dense.settings, splits(dense.model))
