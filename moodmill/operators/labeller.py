@@ -6,18 +6,19 @@ also evidence for its negated form in the other. Fitting is a grouped count and
 join, so the vocabulary never has to fit on one machine.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.annotation import NEGATION_PREFIX, text_features
+from moodmill.functions.hashing import drawn
 from moodmill.functions.text import NEGATIVE, POSITIVE, sentiment_to_label, split_on_space
 from moodmill.operators.annotation import finish_annotations
 from moodmill.operators.arrays import POSITION, explode_elements
-from moodmill.operators.lookup import Lookup
+from moodmill.operators.lookup import SAMPLE_FRACTION, Lookup
 from moodmill.operators.row_sums import RowSums
 from moodmill.operators.summaries import top_per_group
 from moodmill.sources.scratch import stage_table
@@ -169,11 +170,33 @@ class Labeller:
 
     def explain(self, tweets: DataFrame, k: int = 3) -> DataFrame:
         """The ``k`` features that weigh most, for or against, in each tweet. Ids must be distinct."""
-        features = self._weights.join(tweets, text_features("text", self._max_n), ["tweet_id"])
-        telling = features.where(F.col("billionths") != 0)
-        top = top_per_group(telling, ["tweet_id"], [F.abs("billionths").desc(), "feature"], k)
+        features = text_features("text", self._max_n)
+        if self._weights.fits_broadcast:
+            top = _heaviest(self._weights.join(tweets, features, ["tweet_id"]), k)
+        else:
+            top = self._heaviest_of_many(tweets, features, k)
         return top.select("tweet_id", "rank_no", "feature", _as_weight(F.col("billionths")).alias("weight"))
 
+    def _heaviest_of_many(self, tweets: DataFrame, features: Column, k: int) -> DataFrame:
+        """`_heaviest` for weights beyond the broadcast budget. Only tweets with a rare feature are shuffled."""
+        # Drawn by id, so that Spark can take the sample ahead of a step that makes the ids distinct.
+        sample = tweets.where(drawn(F.col("tweet_id"), SAMPLE_FRACTION, seed="common"))
+        common = self._weights.common_entries(sample, features)
+        ranked = common.withColumn("_rank", F.row_number().over(Window.orderBy(*_by_weight())))
+        staged = _reduce_common(
+            tweets, features, ["tweet_id"], ranked, "_rank", lambda ranks: F.slice(F.sort_array(ranks), 1, max(k, 0))
+        )
+
+        def picks(rows: DataFrame) -> DataFrame:
+            ranks = explode_elements(rows, F.col("_reduced").cast("array<int>"), "_rank", ["tweet_id"])
+            named = ranks.join(F.broadcast(ranked), "_rank").where(F.col("billionths") != 0)
+            return named.select("tweet_id", "feature", "billionths", (F.col(POSITION) + 1).alias("rank_no"))
+
+        pending = staged.where("_pending")
+        rare = self._weights.join_rare(pending, "_features", ["tweet_id"], common).drop(POSITION)
+        contested = _heaviest(picks(pending).drop("rank_no").unionByName(rare), k)
+        return picks(staged.where(~F.col("_pending"))).unionByName(contested)
+
     @cached_property
     def _row_sums(self) -> RowSums:
         return RowSums(self._weights, "billionths")
@@ -196,6 +219,34 @@ def model_examples(messages: DataFrame, labeller: Labeller) -> DataFrame:
     return labelled.withColumn("tokens", split_on_space("text"))
 
 
+def _reduce_common(
+    rows: DataFrame,
+    features: Column,
+    keep: Sequence[Column | str],
+    common: DataFrame,
+    value: str,
+    reduce: Callable[[Column], Column],
+) -> DataFrame:
+    """Store the ``keep`` columns with ``_reduced``: what ``reduce`` makes of the values of a row's common features.
+
+    A row that has other features too is ``_pending``, and only then are its ``_features`` stored.
+    """
+    table = Lookup(common.select("feature", F.zeroifnull(value).alias(value)), "feature")
+    found = RowSums(table, value).values(rows.withColumn("_features", features), F.col("_features"), "_known")
+    pending = F.col("_features").isNotNull() & (F.size("_known") < F.size("_features"))
+    rest = [pending.alias("_pending"), F.when(pending, F.col("_features")).alias("_features")]
+    return stage_table(found.select(*keep, reduce(F.col("_known")).alias("_reduced"), *rest))
+
+
+def _heaviest(features: DataFrame, k: int) -> DataFrame:
+    """Each tweet's ``k`` features with the largest weights either way, numbered by ``rank_no``."""
+    return top_per_group(features.where(F.col("billionths") != 0), ["tweet_id"], _by_weight(), k)
+
+
+def _by_weight() -> list[Column | str]:
+    return [F.abs("billionths").desc_nulls_last(), "feature"]
+
+
 def _verdict(score: Column) -> Column:
     return F.when(score > 0, POSITIVE).when(score <= 0, NEGATIVE)
 

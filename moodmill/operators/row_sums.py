@@ -25,9 +25,16 @@ class RowSums:
 
     def add(self, rows: DataFrame, keys: Column, total: str) -> DataFrame:
         """Add the column ``total``: the sum over the array ``keys``. It is exact below 2^53, and 0 for a null array."""
+        return self.values(rows, keys, total).withColumn(total, add_up(F.col(total)))
+
+    def values(self, rows: DataFrame, keys: Column, name: str) -> DataFrame:
+        """Add the array ``name``: for each of the distinct ``keys`` that the table has, its value, in any order."""
         if self._is_empty:
-            return rows.withColumn(total, F.lit(0).cast("long"))
-        keyed = rows.withColumn("_keys", F.coalesce(keys, F.array()))
-        values = F.unwrap_udt("_values")["values"]
-        summed = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value).cast("long")
-        return self._scaler.transform(self._indexer.transform(keyed)).select(*rows.columns, summed.alias(total))
+            return rows.withColumn(name, F.array().cast("array<double>"))
+        found = self._indexer.transform(rows.withColumn("_keys", F.coalesce(keys, F.array())))
+        return self._scaler.transform(found).select(*rows.columns, F.unwrap_udt("_values")["values"].alias(name))
+
+
+def add_up(values: Column) -> Column:
+    """The sum of the whole numbers that `RowSums.values` found."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value).cast("long")
