@@ -19,7 +19,7 @@ from moodmill.functions.text import NEGATIVE, POSITIVE, sentiment_to_label, spli
 from moodmill.operators.annotation import finish_annotations
 from moodmill.operators.arrays import POSITION, explode_elements
 from moodmill.operators.lookup import SAMPLE_FRACTION, Lookup
-from moodmill.operators.row_sums import RowSums
+from moodmill.operators.row_sums import RowSums, add_up
 from moodmill.operators.summaries import top_per_group
 from moodmill.sources.scratch import stage_table
 
@@ -153,13 +153,13 @@ class Labeller:
         """Add the score of ``text_col`` to every row, null for a null text. Rows need no id.
 
         Weights that fit the broadcast budget are added up inside the row, with no join or shuffle.
-        For larger ones the rows are stored with a number each, by which their sums come back.
+        Of larger ones the common weights still are, and only rows with a rare feature are shuffled.
         """
-        if not self._weights.fits_broadcast:
-            numbered = stage_table(rows.withColumn("_row", F.monotonically_increasing_id()))
-            scores = self.score(numbered, ["_row"], text_col).select("_row", F.col("score").alias("_score"))
-            return numbered.join(scores, "_row").withColumn(score_col, F.col("_score")).drop("_row", "_score")
-        summed = self._row_sums.add(rows, text_features(text_col, self._max_n), "_total")
+        features = text_features(text_col, self._max_n)
+        if self._weights.fits_broadcast:
+            summed = self._row_sums.add(rows, features, "_total")
+        else:
+            summed = self._sums_of_many(rows, features)
         score = F.when(F.col(text_col).isNotNull(), _as_weight(F.col("_total")))
         return summed.withColumn(score_col, score).drop("_total")
 
@@ -177,6 +177,17 @@ class Labeller:
             top = self._heaviest_of_many(tweets, features, k)
         return top.select("tweet_id", "rank_no", "feature", _as_weight(F.col("billionths")).alias("weight"))
 
+    def _sums_of_many(self, rows: DataFrame, features: Column) -> DataFrame:
+        """Add ``_total`` for weights beyond the broadcast budget. Rare weights come back by the number of their row."""
+        common = self._weights.common_entries(rows.sample(SAMPLE_FRACTION, seed=0), features)
+        keep = [*rows.columns, F.monotonically_increasing_id().alias("_row")]
+        staged = _reduce_common(rows, features, keep, common, "billionths", add_up)
+        pending = staged.where("_pending")
+        rare = self._weights.join_rare(pending, "_features", ["_row"], common).where(F.col("billionths") != 0)
+        completed = pending.join(rare.groupBy("_row").agg(F.sum("billionths").alias("_rare")), "_row", "left")
+        both = staged.where(~F.col("_pending")).unionByName(completed, allowMissingColumns=True)
+        return both.select(*rows.columns, (F.col("_reduced") + F.zeroifnull("_rare")).alias("_total"))
+
     def _heaviest_of_many(self, tweets: DataFrame, features: Column, k: int) -> DataFrame:
         """`_heaviest` for weights beyond the broadcast budget. Only tweets with a rare feature are shuffled."""
         # Drawn by id, so that Spark can take the sample ahead of a step that makes the ids distinct.

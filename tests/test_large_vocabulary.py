@@ -46,3 +46,14 @@ def test_explanations_are_the_same_and_few_tweets_are_shuffled(configure, capsys
     assert 0 < shuffled < N_TWEETS / 5
     configure(BROADCAST_BYTES_SETTING, 0)
     assert rows_of(Labeller(weights).explain(tweets)) == expected
+
+
+def test_scores_are_the_same_and_few_rows_are_shuffled(configure, capsys, weights, tweets):
+    repeated = tweets.union(tweets.where("tweet_id < 500"))
+    expected = rows_of(Labeller(weights).with_scores(repeated))
+    configure(BROADCAST_BYTES_SETTING, 1000)
+    found, shuffled = rows_and_shuffled(Labeller(weights).with_scores(repeated), capsys)
+    assert found == expected
+    assert 0 < shuffled < N_TWEETS / 5
+    configure(BROADCAST_BYTES_SETTING, 0)
+    assert rows_of(Labeller(weights).with_scores(repeated)) == expected
