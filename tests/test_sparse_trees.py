@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from moodmill.operators import sparse_trees
@@ -68,6 +69,16 @@ def test_trees_and_importances_equal_those_of_sparks_trainer(examples, configure
     assert sparse.featureImportances.toArray() == pytest.approx(dense.featureImportances.toArray(), abs=1e-9)
 
 
+def test_a_sparse_fit_counts_repeated_tokens_without_building_vectors(spark, configure, monkeypatch):
+    configure(DENSE_FIT_BYTES_SETTING, 0)
+    rows = spark.range(600).selectExpr("int(id >= 300) AS label", "array_repeat('ha', int(id)) AS tokens")
+    with monkeypatch.context() as patch:
+        patch.setattr(CountVectorizerModel, "transform", lambda *_: pytest.fail("vectors were built"))
+        model = train_gbt(rows, replace(SETTINGS, n_trees=1))
+    assert "<= 299.5" in model.toDebugString
+    assert predict_labels(model, rows).where("prediction = label").count() == 600
+
+
 def test_the_layout_does_not_change_the_trees(examples, configure, monkeypatch):
     configure(DENSE_FIT_BYTES_SETTING, 0)
     settings = replace(SETTINGS, n_trees=2)
