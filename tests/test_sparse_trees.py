@@ -79,6 +79,27 @@ def test_a_sparse_fit_counts_repeated_tokens_without_building_vectors(spark, con
     assert predict_labels(model, rows).where("prediction = label").count() == 600
 
 
+def test_nodes_keep_their_variance_though_tasks_send_only_counts_and_sums(
+    spark, examples, configure, monkeypatch, tmp_path
+):
+    def node_statistics(name: str) -> list[float]:
+        train_gbt(examples, SETTINGS).save(str(tmp_path / name))
+        nodes = spark.read.parquet(str(tmp_path / name / "data")).orderBy("treeID", "nodeData.id").select("nodeData.*")
+        return [value for node in nodes.collect() for value in (node.impurity, *node.impurityStats)]
+
+    def add_up(*arguments, original=sparse_trees._add_up):
+        keys, totals = original(*arguments)
+        sent.add(len(totals))
+        return keys, totals
+
+    expected, sent = node_statistics("dense"), set()
+    configure(DENSE_FIT_BYTES_SETTING, 0)
+    for name, value in {"_BLOCK_ROWS": 500, "_MIN_TASK_ROWS": 1000, "_add_up": add_up}.items():
+        monkeypatch.setattr(sparse_trees, name, value)
+    assert node_statistics("sparse") == pytest.approx(expected, abs=1e-6)
+    assert sent == {2}
+
+
 def test_the_layout_does_not_change_the_trees(examples, configure, monkeypatch):
     configure(DENSE_FIT_BYTES_SETTING, 0)
     settings = replace(SETTINGS, n_trees=2)
