@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -119,6 +120,29 @@ def test_lost_executors_do_not_change_the_trees_and_nothing_stays_cached(spark,
         assert structure(train_gbt(examples, settings)) == undisturbed
 
 
+def test_lost_executors_do_not_change_the_trees_of_several_tasks(spark, examples, configure, monkeypatch):
+    configure(DENSE_FIT_BYTES_SETTING, 0)
+    settings = replace(SETTINGS, max_depth=2, n_trees=12)
+    undisturbed = structure(train_gbt(examples, settings))
+    for name, value in {"_BLOCK_ROWS": 500, "_MIN_TASK_ROWS": 1000}.items():
+        monkeypatch.setattr(sparse_trees, name, value)
+    with losing_executors(spark, times=8):
+        assert structure(train_gbt(examples, settings)) == undisturbed
+
+
+def test_deeper_trees_take_no_more_jobs_where_the_examples_fill_only_one_task(examples, configure, monkeypatch):
+    def collect(rows, original=RDD.collect):
+        jobs[depth] += 1
+        return original(rows)
+
+    configure(DENSE_FIT_BYTES_SETTING, 0)
+    monkeypatch.setattr(RDD, "collect", collect)
+    jobs = {2: 0, 8: 0}
+    for depth in jobs:
+        assert train_gbt(examples, replace(SETTINGS, max_depth=depth)).trees[0].depth == depth
+    assert jobs[8] == jobs[2] > 0
+
+
 @pytest.mark.parametrize("condition", ["label = 1", "tweet_id < 2"])
 def test_one_class_or_no_tokens_give_trees_without_splits(examples, configure, condition):
     configure(DENSE_FIT_BYTES_SETTING, 0)
