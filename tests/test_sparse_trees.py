@@ -1,8 +1,12 @@
 """Large training sets are fitted from their sparse rows, and get the trees that Spark's own trainer would give."""
 
+import pickle
 import random
+import time
+import timeit
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
@@ -101,6 +105,21 @@ def test_nodes_keep_their_variance_though_tasks_send_only_counts_and_sums(
     assert sent == {2}
 
 
+def test_a_block_from_the_cache_is_tallied_as_fast_as_a_fresh_one():
+    def seconds(block: sparse_trees.Block) -> float:
+        timer = timeit.Timer(lambda: sparse_trees._tally_blocks([], [0], 3, [block]), timer=time.thread_time)
+        return min(timer.repeat(repeat=20, number=20))
+
+    fresh = {
+        "signs": np.ones(4000, np.int8),
+        "residuals": np.arange(4000, dtype=np.int64),
+        "cells": np.arange(2),
+        "starts": np.arange(3) * 4000,
+        "rows": np.tile(np.arange(4000, dtype=np.uint16), 2),
+    }
+    assert seconds(pickle.loads(pickle.dumps(fresh))) < 2.5 * seconds(fresh)
+
+
 def test_the_layout_does_not_change_the_trees(examples, configure, monkeypatch):
     configure(DENSE_FIT_BYTES_SETTING, 0)
     settings = replace(SETTINGS, n_trees=2)
