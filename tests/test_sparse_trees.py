@@ -8,7 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -18,6 +18,7 @@ from moodmill.operators.boosting import DENSE_FIT_BYTES_SETTING, Ensemble, TreeS
 from moodmill.operators.classifier import KeywordClassifier
 from moodmill.operators.features import labeled_vectors
 from moodmill.operators.splitting import train_valid_split
+from moodmill.operators.trials import run_trials
 from moodmill.operators.tuning import early_stopping
 from moodmill.sources.scratch import materialize
 from tests.test_recovery import losing_executors
@@ -196,3 +197,20 @@ def test_early_stopping_takes_the_same_steps_without_dense_examples(spark, examp
     expected = [pytest.approx(tuple(step)) for step in dense.report.collect()]
     assert [tuple(step) for step in sparse.report.collect()] == expected
     assert (sparse.settings, splits(sparse.model)) == (dense.settings, splits(dense.model))
+
+
+def test_fits_side_by_side_share_the_cores_and_give_the_same_trees(spark, examples, configure, monkeypatch):
+    def add_up(blocks, tally, original=sparse_trees._add_up):
+        tasks.append(blocks.getNumPartitions())
+        return original(blocks, tally)
+
+    def fit(_) -> list[str]:
+        return structure(train_gbt(examples, replace(SETTINGS, n_trees=1)))
+
+    tasks = []
+    configure(DENSE_FIT_BYTES_SETTING, 0)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    for name, value in {"_BLOCK_ROWS": 100, "_MIN_TASK_ROWS": 100, "_add_up": add_up}.items():
+        monkeypatch.setattr(sparse_trees, name, value)
+    assert run_trials(spark, fit, range(3)) == [fit(None)] * 3
+    assert (tasks[0], tasks[-1]) == (4, 8)
