@@ -129,7 +129,11 @@ def topic_polarity_by_classifier(
 ) -> DataFrame:
     """Each topic's happy percentage as the trees predict it for all its tweets, beside that of its keyword tweets."""
     tweets = read_table(spark, data_dir, "tweets")
-    mentions = topic_mentions(use_all_cores(tweets.select("text")), read_table(spark, data_dir, "topics"))
     model = fit_if_possible(materialize(keyword_examples(tweets).select("label", "tokens")), settings)
-    prepared = mentions.withColumns({"keyword_label": optional_keyword_label("text"), "tokens": keyword_tokens("text")})
-    return predicted_share(predict_if_fitted(model, prepared))
+
+    def classify(texts: DataFrame) -> DataFrame:
+        prepared = {"keyword_label": optional_keyword_label("text"), "tokens": keyword_tokens("text")}
+        return predict_if_fitted(model, texts.withColumns(prepared))
+
+    topics = read_table(spark, data_dir, "topics")
+    return predicted_share(topic_mentions(use_all_cores(tweets.select("text")), topics, annotate=classify))

@@ -4,7 +4,7 @@ import pytest
 
 from moodmill.operators import trials
 from moodmill.operators.boosting import TreeSettings
-from moodmill.plans import tuning
+from moodmill.plans import classifier, tuning
 from tests.tables import write_tables
 
 TINY = TreeSettings(width=64, max_depth=2, n_trees=2)
@@ -37,3 +37,9 @@ def test_the_fits_of_a_sweep_do_not_tokenize_the_texts_again(spark, data_dir, sc
     for rows in scored:
         rows.explain()
     assert len(scored) == 2 and "split(" not in capsys.readouterr().out
+
+
+def test_a_tweet_on_several_topics_is_predicted_once(spark, data_dir, scored):
+    report = classifier.topic_polarity_by_classifier(spark, data_dir, TINY)
+    assert sorted(row[:3] for row in report.collect()) == [("rain", 40, 20), ("tea", 20, 20), ("train", 20, 20)]
+    assert [rows.count() for rows in scored] == [40]
