@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,8 +121,9 @@ def bucket_importance(spark: SparkSession, data_dir: str, settings: TreeSettings
 def topic_error_report(spark: SparkSession, data_dir: str, settings: TreeSettings = STANDARD_TREES) -> DataFrame:
     """One keyword classifier's validation error by topic, to find the topics on which it cannot be trusted."""
     examples = split_keyword_examples(read_table(spark, data_dir, "tweets"))
-    predictions = predict_if_fitted(fit_if_possible(examples.where(in_split(TRAIN)), settings), examples)
-    return validation_breakdown(topic_mentions(predictions, read_table(spark, data_dir, "topics")), "topic")
+    predict = partial(predict_if_fitted, fit_if_possible(examples.where(in_split(TRAIN)), settings))
+    mentions = topic_mentions(examples, read_table(spark, data_dir, "topics"), annotate=predict)
+    return validation_breakdown(mentions, "topic")
 
 
 def topic_polarity_by_classifier(

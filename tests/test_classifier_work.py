@@ -43,3 +43,9 @@ def test_a_tweet_on_several_topics_is_predicted_once(spark, data_dir, scored):
     report = classifier.topic_polarity_by_classifier(spark, data_dir, TINY)
     assert sorted(row[:3] for row in report.collect()) == [("rain", 40, 20), ("tea", 20, 20), ("train", 20, 20)]
     assert [rows.count() for rows in scored] == [40]
+
+
+def test_errors_by_topic_need_no_prediction_for_examples_without_a_topic(spark, data_dir, scored):
+    report = classifier.topic_error_report(spark, data_dir, TINY).select("topic", "examples", "valid_errors")
+    assert sorted(report.collect()) == [("rain", 40, 0), ("tea", 20, 0), ("train", 20, 0)]
+    assert [rows.count() for rows in scored] == [40]
