@@ -1,5 +1,6 @@
 """Large training sets are fitted from their sparse rows, and get the trees that Spark's own trainer would give."""
 
+import gc
 import pickle
 import random
 import time
@@ -121,6 +122,14 @@ def test_a_block_from_the_cache_is_tallied_as_fast_as_a_fresh_one():
     assert seconds(pickle.loads(pickle.dumps(fresh))) < 2.5 * seconds(fresh)
 
 
+def test_a_worker_does_not_search_its_libraries_for_garbage_after_every_level(spark):
+    def count_objects(_) -> sparse_trees.Tally:
+        return np.arange(1), np.array([[len(gc.get_objects())], [gc.get_freeze_count()]])
+
+    _, ((searched,), (spared,)) = sparse_trees._add_up(spark.sparkContext.parallelize([0, 1], 2), count_objects)
+    assert searched < spared
+
+
 def test_the_layout_does_not_change_the_trees(examples, configure, monkeypatch):
     configure(DENSE_FIT_BYTES_SETTING, 0)
     settings = replace(SETTINGS, n_trees=2)
