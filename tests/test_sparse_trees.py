@@ -124,10 +124,10 @@ def test_a_block_from_the_cache_is_tallied_as_fast_as_a_fresh_one():
 
 def test_a_worker_does_not_search_its_libraries_for_garbage_after_every_level(spark):
     def count_objects(_) -> sparse_trees.Tally:
-        return np.arange(1), np.array([[len(gc.get_objects())], [gc.get_freeze_count()]])
+        return np.arange(1), np.array([[1], [len(gc.get_objects()) < gc.get_freeze_count()]])
 
-    _, ((searched,), (spared,)) = sparse_trees._add_up(spark.sparkContext.parallelize([0, 1], 2), count_objects)
-    assert searched < spared
+    _, ((tasks,), (spared,)) = sparse_trees._add_up(spark.sparkContext.parallelize([0, 1], 2), count_objects)
+    assert tasks == spared == 2
 
 
 def test_the_layout_does_not_change_the_trees(examples, configure, monkeypatch):
