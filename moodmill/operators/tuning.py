@@ -19,6 +19,7 @@ from moodmill.operators.boosting import (
     Ensemble,
     TreeSettings,
     UntrainableError,
+    compared_predictions,
     growing_ensembles,
     staged_predictions,
 )
@@ -140,10 +141,28 @@ def _search(
     longest = list(dict.fromkeys(replace(settings, n_trees=max(lengths)) for settings in wanted))
     train = examples.where(in_split(TRAIN))
     models = dict(zip(longest, run_trials(train.sparkSession, lambda own: fit_if_possible(train, own), longest)))
+    if None not in models.values():
+        return _errors_side_by_side(models, examples, lengths, grid), models
     reports = (_errors_by_length(model, examples, lengths, grid, **asdict(own)) for own, model in models.items())
     return stack_rows(reports), models
 
 
+def _errors_side_by_side(
+    models: Mapping[TreeSettings, GBTClassificationModel], examples: DataFrame, lengths: set[int], shown: Iterable[str]
+) -> DataFrame:
+    """The `_errors_by_length` of one model after another, from a single pass over the examples."""
+    if len(lengths) == 1:
+        # As in `trial_errors`, an example with null tokens is counted but not judged.
+        examples = examples.withColumn("label", F.when(F.col("tokens").isNotNull(), F.col("label")))
+    errors = split_errors(compared_predictions(list(models.values()), examples, sorted(lengths)), "model_no", "n_trees")
+
+    def setting(name: str) -> Column:
+        return F.lit([getattr(own, name) for own in models])[F.col("model_no")].alias(name)
+
+    described = [F.col(name) if name == "n_trees" else setting(name) for name in shown]
+    return errors.orderBy("model_no", "n_trees").select(*described, *errors.columns[2:])
+
+
 def _errors_by_length(
     model: GBTClassificationModel | None, examples: DataFrame, lengths: set[int], shown: Iterable[str], **case: object
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """The tree queries do not repeat costly work on a text, which no result would reveal."""
 
+from dataclasses import replace
+
 import pytest
 
 from moodmill.operators import trials
 from moodmill.operators.boosting import TreeSettings
+from moodmill.operators.tuning import parameter_sweep
 from moodmill.plans import classifier, tuning
 from tests.tables import write_tables
 
@@ -49,3 +52,21 @@ def test_errors_by_topic_need_no_prediction_for_examples_without_a_topic(spark,
     report = classifier.topic_error_report(spark, data_dir, TINY).select("topic", "examples", "valid_errors")
     assert sorted(report.collect()) == [("rain", 40, 0), ("tea", 20, 0), ("train", 20, 0)]
     assert [rows.count() for rows in scored] == [40]
+
+
+@pytest.mark.parametrize("lengths", [[2], [1, 2]])
+def test_all_models_of_a_search_are_tested_in_one_pass(spark, capsys, lengths):
+    examples = spark.range(200, numPartitions=1).selectExpr(
+        "if(id % 4 = 0, 'valid', 'train') AS split",
+        "int(id % 7 + id % 5 > 4) AS label",
+        f"if(id > 2 OR {len(lengths) > 1}, array('a' || id % 7, 'b' || id % 5), NULL) AS tokens",
+    )
+    report = parameter_sweep(examples, {"width": [61, 5], "n_trees": lengths}, TINY)
+    report.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+    def alone(**case: int):
+        model = trials.fit_if_possible(examples.where("split = 'train'"), replace(TINY, **case))
+        return trials.trial_errors(model, examples, **case).first()
+
+    assert report.collect() == [alone(width=width, n_trees=n_trees) for width in (61, 5) for n_trees in lengths]

@@ -223,3 +223,15 @@ def test_fits_side_by_side_share_the_cores_and_give_the_same_trees(spark, exampl
         monkeypatch.setattr(sparse_trees, name, value)
     assert run_trials(spark, fit, range(3)) == [fit(None)] * 3
     assert (tasks[0], tasks[-1]) == (4, 8)
+
+
+def test_cached_examples_are_not_decompressed_for_every_level(examples, configure, monkeypatch):
+    def add_up(blocks, tally, original=sparse_trees._add_up):
+        levels.append(blocks.getStorageLevel())
+        return original(blocks, tally)
+
+    levels = []
+    configure(DENSE_FIT_BYTES_SETTING, 0)
+    monkeypatch.setattr(sparse_trees, "_add_up", add_up)
+    train_gbt(examples, replace(SETTINGS, n_trees=1))
+    assert {(level.deserialized, level.useDisk) for level in levels} == {(True, True)}
