@@ -8,11 +8,13 @@ import timeit
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD, SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import Row
 
 from moodmill.operators import sparse_trees
 from moodmill.operators.boosting import DENSE_FIT_BYTES_SETTING, Ensemble, TreeSettings, predict_labels, train_gbt
@@ -235,3 +237,28 @@ def test_cached_examples_are_not_decompressed_for_every_level(examples, configur
     monkeypatch.setattr(sparse_trees, "_add_up", add_up)
     train_gbt(examples, replace(SETTINGS, n_trees=1))
     assert {(level.deserialized, level.useDisk) for level in levels} == {(True, True)}
+
+
+def packed_block(buckets: list[list[int]]) -> Row:
+    examples = pa.table({"label": [1.0] * len(buckets), "buckets": pa.array(buckets, pa.list_(pa.int32()))})
+    return Row(**sparse_trees._packed_block(examples).to_pylist()[0])
+
+
+@pytest.mark.parametrize("bucket", [0, 499, 2**16 - 1, 2**16, 2**31 - 1])
+def test_a_block_keeps_buckets_and_counts_of_any_size(bucket):
+    block = packed_block([[bucket] * 70_000, [], [bucket], [bucket] * 256, [bucket]])
+    assert block.cells == [bucket * 2**32 + count for count in (1, 256, 70_000)]
+    assert np.frombuffer(block.starts, np.int64).tolist() == [0, 2, 3, 4]
+    assert np.frombuffer(block.rows, np.uint16).tolist() == [2, 4, 3, 0]
+
+
+def test_rows_find_their_leaves_with_one_lookup_per_level(monkeypatch):
+    def of_rows(values, rows):
+        lookups.append(len(rows))
+        return values[rows]
+
+    packed = packed_block([[bit for bit in range(6) if row >> bit & 1] for row in range(64)])
+    moves, lookups = [(group, bit, bit + 1) for bit in range(6) for group in range(2**bit)], []
+    monkeypatch.setattr(sparse_trees, "_of_rows", of_rows)
+    groups = sparse_trees._groups(sparse_trees._unpack(np.array(packed.cells), 1.0, packed), moves)
+    assert (groups.tolist(), len(lookups)) == (list(range(64)), 6)
